@@ -1,12 +1,21 @@
 """Column expressions for codes, dates, amounts and runs. All of them run inside the JVM."""
 
 from claimtrail.functions.amounts import parse_charge
-from claimtrail.functions.codes import Codes, as_flag, clean_code, ever, is_listed, matches_any
+from claimtrail.functions.codes import (
+    Codes,
+    all_clean,
+    as_flag,
+    clean_code,
+    ever,
+    is_listed,
+    matches_any,
+)
 from claimtrail.functions.dates import complete_months, in_year_or_later, month_number
 from claimtrail.functions.runs import fold_runs
 
 __all__ = [
     "Codes",
+    "all_clean",
     "as_flag",
     "clean_code",
     "complete_months",

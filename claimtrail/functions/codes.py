@@ -36,6 +36,14 @@ def clean_code(code: Column | str) -> Column:
     return F.upper(F.regexp_replace(code, "[^A-Za-z0-9]", ""))
 
 
+def all_clean(*columns: str) -> Column:
+    """Whether cleaning would change none of the codes in these string or array columns.
+
+    Nearly all lines pass, and this one test is several times cheaper than cleaning each code.
+    """
+    return F.concat_ws("", *columns).rlike(r"\A[A-Z0-9]*+\z")
+
+
 def as_flag(condition: Column) -> Column:
     """1 where the condition holds, and 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)

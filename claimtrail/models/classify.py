@@ -6,10 +6,16 @@ from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A feature is considered if about this many training patients, and this share of them, have it.
+_MIN_PATIENTS = 10
+_MIN_SHARE = 0.001
+# Over sqrt(n), the L1 penalty drops effects within 1.4 standard errors of none, at any size.
+_PENALTY = 0.7
 # Tasks finish in any order, which moves the last bits of a fit. Fewer digits make reruns agree.
 _DIGITS = 6
 
@@ -17,26 +23,32 @@ _DIGITS = 6
 def class_chances(training: DataFrame, scored: DataFrame, label: str) -> DataFrame:
     """Add to ``scored`` the array of ``chances`` of labels 0, 1, ..., learned from ``training``.
 
-    Most codes are rare and irrelevant. An L1 penalty of 1 / sqrt(n) keeps only those whose effect
-    stands out from chance at that sample size, so nothing needs tuning as the data grows. With a
-    single label to learn from, that label is certain; with none, 0 and 1 are even.
+    Where there is nothing to learn, for want of patients, of a second label or of common
+    features, everyone gets the labels' smoothed shares.
     """
-    size, lowest, highest = training.agg(F.count("*"), F.min(label), F.max(label)).first()
-    if size == 0:
-        return scored.withColumn("chances", F.lit([0.5, 0.5]))
-    if lowest == highest:
-        certain = [float(value == highest) for value in range(max(highest + 1, 2))]
-        return scored.withColumn("chances", F.lit(certain))
-    lasso = LogisticRegression(
+    counts = dict(training.groupBy(label).count().collect())
+    size = sum(counts.values())
+    if len(counts) > 1:
+        rarity = max(_MIN_PATIENTS / size, _MIN_SHARE)
+        common = VarianceThresholdSelector(varianceThreshold=rarity, outputCol="used").fit(training)
+        if common.selectedFeatures:
+            model = _lasso(label, size).fit(common.transform(training))
+            predicted = model.transform(common.transform(scored))
+            return predicted.select(*scored.columns, vector_to_array("probability").alias("chances"))
+    labels = range(max([1, *counts]) + 1)
+    shares = [(counts.get(value, 0) + 1) / (size + len(labels)) for value in labels]
+    return scored.withColumn("chances", F.lit(shares))
+
+
+def _lasso(label: str, size: int) -> LogisticRegression:
+    return LogisticRegression(
+        featuresCol="used",
         labelCol=label,
-        probabilityCol="chances",
-        predictionCol="",
-        rawPredictionCol="",
-        regParam=1 / math.sqrt(size),
+        regParam=_PENALTY / math.sqrt(size),
         elasticNetParam=1.0,
-        tol=1e-4,
+        maxIter=20,
+        tol=1e-3,
     )
-    return lasso.fit(training).transform(scored).withColumn("chances", vector_to_array("chances"))
 
 
 def predict(training: DataFrame, scored: DataFrame, label: str, name: str) -> DataFrame:
@@ -51,7 +63,8 @@ def predict_out_of_fold(patients: DataFrame, label: str, name: str, folds: int =
 
     @inheritable_thread_target(patients.sparkSession)
     def score(held_out: int) -> DataFrame:
-        return predict(patients.where(fold != held_out), patients.where(fold == held_out), label, name)
+        others, own = patients.where(fold != held_out), patients.where(fold == held_out)
+        return predict(others, own, label, name)
 
     with ThreadPoolExecutor(folds) as pool:
         return reduce(DataFrame.union, pool.map(score, range(folds)))

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.operators.cohort import known
-from claimtrail.operators.skew import join_lookup
+from claimtrail.operators.skew import Lookup
 from claimtrail.sources.schemas import DIAGNOSIS_COLUMNS
+from claimtrail.sources.workspace import materialize
 
 SLOTS = 1 << 15
 
@@ -44,24 +45,23 @@ def coded_history(
     return coded(medical, "service_from_date").union(coded(pharmacy, "date_of_service"))
 
 
-def history_through(history: DataFrame, patients: DataFrame, last_day: Column) -> DataFrame:
-    """The patients' history up to and including their own ``last_day``, which is added."""
-    limits = patients.select("patient_id", last_day.alias("last_day"))
-    dated = join_lookup(history, limits, ["patient_id"])
-    return dated.where(F.col("service_date") <= F.col("last_day"))
+def with_features(patients: Lookup, history: DataFrame, *traits: str) -> DataFrame:
+    """The numbered patients' rows with 0/1 ``features``, stored for repeated reading.
 
-
-def with_features(patients: DataFrame, history: DataFrame, *traits: str) -> DataFrame:
-    """Add 0/1 ``features`` for the facts in the history and the patient's ``traits`` columns."""
+    The features are the patient's ``traits`` columns and the facts in ``history``, which must
+    already be joined to ``patients`` and cut off wherever the model's knowledge ends.
+    """
     slots = (
-        history.select("patient_id", F.explode("facts").alias("fact"))
+        history.select("patient_no", F.explode("facts").alias("fact"))
         .where(F.isnotnull("fact"))
-        .groupBy("patient_id")
-        .agg(F.collect_set(F.pmod("fact", SLOTS)).alias("slots"))
+        .select("patient_no", F.pmod("fact", SLOTS).alias("slot"))
+        .distinct()
+        .groupBy("patient_no")
+        .agg(F.collect_list("slot").alias("slots"))
     )
     own = F.array(*(F.hash(F.lit(trait), trait) for trait in traits)).cast("array<int>")
-    described = patients.join(slots, "patient_id", "left").withColumn(
+    described = patients.facts.join(slots, "patient_no", "left").withColumn(
         "slots", F.coalesce(F.concat("slots", own), own)
     )
     vectorizer = HashingTF(inputCol="slots", outputCol="features", numFeatures=SLOTS, binary=True)
-    return vectorizer.transform(described).drop("slots")
+    return materialize(vectorizer.transform(described).drop("patient_no", "slots"))

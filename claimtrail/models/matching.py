@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from claimtrail.functions import as_flag
 from claimtrail.models.classify import predict
-from claimtrail.models.features import history_through, with_features
+from claimtrail.models.features import with_features
+from claimtrail.operators.cohort import numbered
 from claimtrail.operators.skew import number_rows
 from claimtrail.sources.workspace import materialize
 
@@ -26,7 +27,7 @@ def treatment_propensity(patients: DataFrame, fills: DataFrame, history: DataFra
     The predictors are the claims dated before the ``metastasis_date``, and its ``year``.
     """
     last_fills = fills.groupBy("patient_id").agg(F.max("fill_date").alias("last_fill"))
-    labelled = materialize(
+    labelled = numbered(
         patients.join(last_fills, "patient_id", "left").select(
             "patient_id",
             "metastasis_date",
@@ -34,8 +35,8 @@ def treatment_propensity(patients: DataFrame, fills: DataFrame, history: DataFra
             as_flag(F.col("last_fill") >= F.col("metastasis_date")).alias("treated"),
         )
     )
-    earlier = history_through(history, labelled, F.date_sub("metastasis_date", 1))
-    described = materialize(with_features(labelled, earlier, "year"))
+    earlier = labelled.join(history).where("service_date < metastasis_date")
+    described = with_features(labelled, earlier, "year")
     scored = predict(described, described, "treated", "propensity")
     return scored.select("patient_id", "year", "treated", "propensity")
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.models.classify import class_chances
-from claimtrail.models.features import history_through, with_features
+from claimtrail.models.features import with_features
+from claimtrail.operators.cohort import numbered
 from claimtrail.operators.survival import kaplan_meier
 from claimtrail.operators.therapy import therapy_lines
-from claimtrail.sources.workspace import materialize
 
 OTHER = "OTHER"
 
@@ -65,15 +65,15 @@ def compare_regimens(
     their own are pooled as OTHER. The intervals take the weights as known, which errs on the wide
     side.
     """
-    treated = materialize(treated.withColumn("year", F.year("start_date")))
-    sizes = treated.groupBy("regimen").count().where(F.col("count") >= min_patients)
+    patients = numbered(treated.withColumn("year", F.year("start_date")))
+    baseline = patients.join(history).where("service_date < start_date")
+    sizes = patients.facts.groupBy("regimen").count().where(F.col("count") >= min_patients)
     arms = [row.regimen for row in sizes.orderBy(F.desc("count"), "regimen").take(max_arms)]
     names = F.lit([*arms, OTHER])
     position = F.nullif(F.array_position(names, F.col("regimen")), F.lit(0))
-    assigned = treated.withColumn("arm", F.coalesce(position - 1, F.lit(len(arms))).cast("int"))
+    arm = F.coalesce(position - 1, F.lit(len(arms))).cast("int")
 
-    baseline = history_through(history, treated, F.date_sub("start_date", 1))
-    described = materialize(with_features(assigned, baseline, "year"))
+    described = with_features(patients, baseline, "year").withColumn("arm", arm)
     weighted = class_chances(described, described, "arm").select(
         "arm", "duration_days", "event", (1 / F.get("chances", "arm")).alias("weight")
     )

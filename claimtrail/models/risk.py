@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from claimtrail.functions import as_flag
 from claimtrail.models.classify import predict, predict_out_of_fold
-from claimtrail.models.features import coded_history, history_through, with_features
+from claimtrail.models.features import coded_history, with_features
+from claimtrail.operators.cohort import numbered
 from claimtrail.operators.progression import at_risk
-from claimtrail.sources.workspace import materialize
 
 
 def score_progression(
@@ -25,15 +25,15 @@ def score_progression(
     was known on the index date. ``label`` is what really happened.
     """
     label = as_flag(F.datediff("metastasis_date", "index_date") <= horizon_days)
-    labelled = materialize(at_risk(patients).select("patient_id", "index_date", label.alias("label")))
-    history = history_through(coded_history(medical, pharmacy), labelled, F.col("index_date"))
+    labelled = numbered(at_risk(patients).select("patient_id", "index_date", label.alias("label")))
+    history = labelled.join(coded_history(medical, pharmacy)).where("service_date <= index_date")
     # What is done on the day of diagnosis says more than the same code at some earlier time.
     same_day = F.when(
-        F.col("service_date") == F.col("last_day"),
+        F.col("service_date") == F.col("index_date"),
         F.concat("facts", F.transform("facts", lambda fact: F.bitwise_not(fact))),
     )
     history = history.withColumn("facts", F.coalesce(same_day, "facts"))
-    described = materialize(with_features(labelled, history))
+    described = with_features(labelled, history)
     earlier = F.col("index_date") <= F.lit(train_through)
     scored = predict(described.where(earlier), described.where(~earlier), "label", "risk")
     return scored.select("patient_id", "label", "risk")
@@ -45,7 +45,7 @@ def score_uncoded(patients: DataFrame, medical: DataFrame, pharmacy: DataFrame)
     No diagnosis is a predictor and no patient is scored by a model that saw them, so a high score
     with ``label`` 0 points to a metastasis that was treated but not coded.
     """
-    labelled = patients.select("patient_id", as_flag(F.col("metastatic")).alias("label"))
+    labelled = numbered(patients.select("patient_id", as_flag(F.col("metastatic")).alias("label")))
     care = coded_history(medical, pharmacy, ["procedure", "drug"])
-    described = materialize(with_features(labelled, care))
+    described = with_features(labelled, labelled.join(care))
     return predict_out_of_fold(described, "label", "score").select("patient_id", "label", "score")

@@ -7,13 +7,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimtrail.operators.skew import Lookup
 from claimtrail.sources.workspace import materialize
 
 _PROFILES_PER_TASK = 200_000
 
 
 def segment_patients(
-    patients: DataFrame, diagnoses: DataFrame, segments: int = 5, num_of_codes: int = 50, seed: int = 1
+    patients: Lookup, diagnoses: DataFrame, segments: int = 5, num_of_codes: int = 50, seed: int = 1
 ) -> DataFrame:
     """A ``segment`` for each patient, from which of the commonest codes ``diagnoses`` gives them.
 
@@ -23,7 +24,7 @@ def segment_patients(
     """
     if num_of_codes > 63:
         raise ValueError("A profile holds at most 63 codes")
-    profiles = materialize(_profiles(patients, materialize(diagnoses), num_of_codes))
+    profiles = materialize(_profiles(patients.facts, materialize(diagnoses), num_of_codes))
     bits = F.transform(F.sequence(F.lit(0), F.lit(num_of_codes - 1)), lambda i: F.getbit("profile", i))
     features = array_to_vector(bits.cast("array<double>"))
 
@@ -44,7 +45,7 @@ def _profiles(patients: DataFrame, diagnoses: DataFrame, num_of_codes: int) -> D
     words = (
         diagnoses.withColumn("bit", F.array_position(commonest, F.col("code")) - 1)
         .where(F.col("bit") >= 0)
-        .groupBy("patient_id")
+        .groupBy("patient_no")
         .agg(F.expr("bit_or(shiftleft(1L, int(bit)))").alias("profile"))
     )
-    return patients.join(words, "patient_id", "left").fillna({"profile": 0})
+    return patients.join(words, "patient_no", "left").fillna({"profile": 0})

@@ -5,5 +5,5 @@ One patient id may hold a third of all lines, so the operators keep to three hab
 * Lines are aggregated before they are shuffled, to one row per patient where that is enough.
 * A window or an array over a patient only sees rows already reduced to one per day or code. Its
   size is bounded by the calendar and the code lists, not by the number of lines.
-* Where every line must be kept, the join goes through ``skew.join_lookup``.
+* Where every line must be kept, the join goes through ``skew.Lookup``.
 """

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.functions import Codes, as_flag, is_listed
-from claimtrail.operators.skew import join_lookup
+from claimtrail.operators.skew import Lookup
 
 
 def select_lines(
@@ -32,9 +32,17 @@ def patient_ids(rows: DataFrame) -> DataFrame:
     return known(rows, "patient_id").select("patient_id").distinct()
 
 
+def numbered(patients: DataFrame) -> Lookup:
+    """A lookup of one-row-per-patient facts that also gives each a short, unique ``patient_no``.
+
+    Ids are long tokens. Work that makes several rows of each line is much cheaper by number.
+    """
+    return Lookup(patients.withColumn("patient_no", F.monotonically_increasing_id()))
+
+
 def lines_of_patients(lines: DataFrame, patients: DataFrame) -> DataFrame:
     """The lines whose patient occurs in ``patients``, however often."""
-    return join_lookup(lines, patient_ids(patients), ["patient_id"], "left_semi")
+    return Lookup(patient_ids(patients)).join(lines, "left_semi")
 
 
 def first_dates(lines: DataFrame, date: str = "service_from_date") -> DataFrame:
@@ -44,7 +52,7 @@ def first_dates(lines: DataFrame, date: str = "service_from_date") -> DataFrame:
 
 def lines_on(lines: DataFrame, days: DataFrame) -> DataFrame:
     """The lines that fall on one of the distinct (patient, date) rows of ``days``."""
-    return join_lookup(lines, days, days.columns, "left_semi")
+    return Lookup(days, days.columns).join(lines, "left_semi")
 
 
 def index_lines(lines: DataFrame, date: str = "service_from_date") -> DataFrame:
@@ -68,8 +76,8 @@ def index_day_values(lines: DataFrame, column: str) -> DataFrame:
 
 def flag_days(lines: DataFrame, days: DataFrame, flag: str) -> DataFrame:
     """Set ``flag`` to 1 on lines that fall on a (patient, date) row of ``days``, else to 0."""
-    marked = join_lookup(lines.drop(flag), days.withColumn(flag, F.lit(1)), days.columns, "left")
-    return marked.fillna({flag: 0})
+    marks = Lookup(days.withColumn(flag, F.lit(1)), days.columns)
+    return marks.join(lines.drop(flag), "left").fillna({flag: 0})
 
 
 def flag_metastatic(lines: DataFrame, codes: Codes, column: str = "diagnosis_code_2") -> DataFrame:
@@ -92,7 +100,8 @@ def flag_pharmacy(pharmacy: DataFrame, cohort: DataFrame, metastatic_codes: Code
     first_fills = first_dates(pharmacy, "date_of_service").toDF("patient_id", "first_fill")
     patients = patient_ids(cohort).join(first_fills, "patient_id", "left")
     flagged = (
-        join_lookup(pharmacy, patients, ["patient_id"])
+        Lookup(patients)
+        .join(pharmacy)
         .withColumn("first_diagnosis", as_flag(F.col("date_of_service") == F.col("first_fill")))
         .drop("first_fill")
     )

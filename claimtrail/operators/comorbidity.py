@@ -6,9 +6,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtrail.operators.cohort import first_dates, known
-from claimtrail.operators.counts import count_patients
-from claimtrail.operators.skew import join_lookup
+from claimtrail.operators.cohort import first_dates, known, numbered
+from claimtrail.operators.skew import Lookup
 from claimtrail.sources.claims import inline_if_short
 from claimtrail.sources.schemas import DIAGNOSIS_COLUMNS
 from claimtrail.sources.workspace import materialize
@@ -16,7 +15,7 @@ from claimtrail.sources.workspace import materialize
 
 def diagnoses_before_index(medical: DataFrame, cohort: DataFrame, months: int = 6) -> DataFrame:
     """Patients per diagnosis in the ``months`` before their index date, and their share of all."""
-    indexed = materialize(first_dates(cohort).toDF("patient_id", "index_date"))
+    indexed = numbered(first_dates(cohort).toDF("patient_id", "index_date"))
     lines = known(medical, "patient_id", "service_from_date").select(
         "patient_id", "service_from_date", *DIAGNOSIS_COLUMNS
     )
@@ -24,24 +23,26 @@ def diagnoses_before_index(medical: DataFrame, cohort: DataFrame, months: int =
         F.add_months("index_date", -months), F.date_sub("index_date", 1)
     )
     mentions = (
-        join_lookup(lines, indexed, ["patient_id"])
+        indexed.join(lines)
         .where(in_look_back)
-        .select("patient_id", F.explode(F.array(*DIAGNOSIS_COLUMNS)).alias("diagnosis_code"))
+        .select("patient_no", F.explode(F.array(*DIAGNOSIS_COLUMNS)).alias("diagnosis_code"))
     )
-    share = F.col("num_of_patients") / indexed.agg(F.count("*")).scalar()
-    return count_patients(known(mentions, "diagnosis_code"), "diagnosis_code").withColumn(
-        "share", share
+    return (
+        known(mentions, "diagnosis_code")
+        .groupBy("diagnosis_code")
+        .agg(F.count_distinct("patient_no").alias("num_of_patients"))
+        .withColumn("share", F.col("num_of_patients") / indexed.count)
     )
 
 
-def further_diagnoses(medical: DataFrame, patients: DataFrame) -> DataFrame:
-    """One row per given patient and ``code`` that follows the main one on any of their lines."""
+def further_diagnoses(medical: DataFrame, patients: Lookup) -> DataFrame:
+    """One row per ``patient_no`` and ``code`` that follows the main one on any of their lines."""
+    further = DIAGNOSIS_COLUMNS[1:]
     return (
-        known(medical, "patient_id")
-        .select("patient_id", F.explode(F.array(*DIAGNOSIS_COLUMNS[1:])).alias("code"))
+        patients.join(known(medical, "patient_id").select("patient_id", *further))
+        .select("patient_no", F.explode(F.array(*further)).alias("code"))
         .where(F.col("code") != "")
         .distinct()
-        .join(patients, "patient_id")
     )
 
 
@@ -57,7 +58,7 @@ def frequent_sets(
 ) -> DataFrame:
     """Pairs and triples of codes that enough patients have in full, with their lift.
 
-    ``diagnoses`` has one row per patient and code. The search is level by level (Apriori): a
+    ``diagnoses`` comes from ``further_diagnoses``. The search is level by level (Apriori): a
     patient's basket holds frequent codes only, and only frequent pairs are extended. The sets are
     counted within the task that finds them, so only counts are shuffled. FP-growth has no limit
     on length and would list every subset of the long baskets that chronic patients share.
@@ -72,9 +73,9 @@ def frequent_sets(
     singles = materialize(frequent(diagnoses, "code"))
     baskets = materialize(
         diagnoses.where(F.col("code").isin(inline_if_short(singles.select("code"))))
-        .groupBy("patient_id")
+        .groupBy("patient_no")
         .agg(F.sort_array(F.collect_list("code")).alias("rest"))
-        .drop("patient_id")
+        .drop("patient_no")
     )
     held_pairs = _pick_next(_pick_next(baskets, "code_a"), "code_b")
     pairs = materialize(frequent(held_pairs, "code_a", "code_b"))

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from claimtrail.functions import Codes, clean_code, ever, is_listed, matches_any
+from claimtrail.functions import Codes, all_clean, clean_code, ever, is_listed, matches_any
 from claimtrail.operators.cohort import known
 from claimtrail.sources.claims import inline_if_short
 from claimtrail.sources.schemas import DIAGNOSIS_COLUMNS
@@ -79,11 +79,14 @@ def cohort_overlap(medical: DataFrame, primary: Codes, early: Codes) -> DataFram
 def loose_cohort(medical: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Patients with a cohort code in any position and spelling, marked if the strict rule agrees."""
     strict = is_listed("diagnosis_code_1", codes)
-    wanted = [clean_code(F.lit(code)) for code in codes]
-    diagnoses = F.array_union(F.array(*DIAGNOSIS_COLUMNS), F.coalesce("diagnosis_array", F.array()))
+    wanted = F.array(*(clean_code(F.lit(code)) for code in codes))
+    written = F.concat(F.array(*DIAGNOSIS_COLUMNS), F.coalesce("diagnosis_array", F.array()))
+    cleaned = F.when(all_clean(*DIAGNOSIS_COLUMNS, "diagnosis_array"), written).otherwise(
+        F.transform(written, clean_code)
+    )
     return (
         known(medical, "patient_id")
-        .where(F.exists(diagnoses, lambda code: clean_code(code).isin(wanted)))
+        .where(strict | F.arrays_overlap(cleaned, wanted))
         .groupBy("patient_id")
         .agg(
             F.min("service_from_date").alias("first_date"),
@@ -100,26 +103,30 @@ def code_coverage(medical: DataFrame, members: DataFrame) -> DataFrame:
     per code before they meet ``members``, so a common code skews no join.
     """
     listed = members.withColumn("cleaned", clean_code("code"))
-    as_written = _mentions(medical, [F.col(c) for c in DIAGNOSIS_COLUMNS], listed, "code").agg(
+    written = F.array(*DIAGNOSIS_COLUMNS)
+    cleaned = F.when(all_clean(*DIAGNOSIS_COLUMNS), written).otherwise(
+        F.array(*map(clean_code, DIAGNOSIS_COLUMNS))
+    )
+    exact = _mentions(medical, written, listed, "code").agg(
         F.count("*").alias("num_of_lines"), F.count_distinct("patient_id").alias("num_of_patients")
     )
-    cleaned = _mentions(medical, [clean_code(c) for c in DIAGNOSIS_COLUMNS], listed, "cleaned").agg(
+    loose = _mentions(medical, cleaned, listed, "cleaned").agg(
         F.count("*").alias("num_of_loose_lines")
     )
     counts = ["num_of_lines", "num_of_patients", "num_of_loose_lines"]
     return (
-        listed.join(as_written, "code", "left")
-        .join(cleaned, "cleaned", "left")
+        listed.join(exact, "code", "left")
+        .join(loose, "cleaned", "left")
         .fillna(0, counts)
         .select(*members.columns, *counts)
     )
 
 
-def _mentions(medical: DataFrame, values: Sequence[Column], listed: DataFrame, name: str):
-    """The lines, grouped by each of their distinct ``values`` found in ``listed[name]``."""
+def _mentions(medical: DataFrame, codes: Column, listed: DataFrame, name: str) -> GroupedData:
+    """The lines, grouped by each of their distinct ``codes`` found in ``listed[name]``."""
     wanted = inline_if_short(listed.select(name))
     return (
-        medical.select("patient_id", F.explode(F.array_distinct(F.array(*values))).alias(name))
+        medical.select("patient_id", F.explode(F.array_distinct(codes)).alias(name))
         .where(F.col(name).isin(wanted))
         .groupBy(name)
     )

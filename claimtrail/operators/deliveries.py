@@ -5,7 +5,7 @@ Both merges take a maximum or a minimum, so deliveries may come in any order or
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.operators.cohort import known
@@ -30,10 +30,10 @@ def split_by_arrival(lines: DataFrame, cutoff: datetime.date) -> tuple[DataFrame
     return lines.where(received.isNull() | ~later), lines.where(later)
 
 
-def lacks_line_key() -> Column:
-    """Whether some part of the line's key is null, so that its versions can't be told."""
-    vendor, claim, line = map(F.isnull, LINE_KEY)
-    return vendor | claim | line
+def unkeyed(lines: DataFrame) -> DataFrame:
+    """The lines with a null in their key, whose other versions can't be recognized."""
+    no_vendor, no_claim, no_number = map(F.isnull, LINE_KEY)
+    return lines.where(no_vendor | no_claim | no_number)
 
 
 def latest_versions(lines: DataFrame) -> DataFrame:

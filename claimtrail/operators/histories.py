@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimtrail.functions import Codes, ever, fold_runs, is_listed
 from claimtrail.operators.cohort import known
-from claimtrail.operators.skew import join_lookup
+from claimtrail.operators.skew import Lookup
 
 
 def summarize_patients(
@@ -13,22 +13,21 @@ def summarize_patients(
 ) -> DataFrame:
     """One row per cohort patient with their diagnosis, follow-up and therapy facts.
 
-    Follow-up counts lines of any diagnosis, so the cohort is picked out in the same scan.
+    Follow-up counts lines of any diagnosis, so the cohort is picked out in the same scan. The set
+    of visit days is bounded by the calendar, and saves the second shuffle of a distinct count.
     """
     date = F.col("service_from_date")
     in_cohort = is_listed("diagnosis_code_1", cohort_codes)
     metastatic = in_cohort & is_listed("diagnosis_code_2", metastatic_codes)
     visits = (
         known(medical, "patient_id")
-        .groupBy("patient_id", date)
-        .agg(ever(in_cohort).alias("in_cohort"), ever(metastatic).alias("metastatic"))
         .groupBy("patient_id")
         .agg(
-            F.bool_or("in_cohort").alias("in_cohort"),
-            F.min(F.when(F.col("in_cohort"), date)).alias("index_date"),
-            F.min(F.when(F.col("metastatic"), date)).alias("metastasis_date"),
+            ever(in_cohort).alias("in_cohort"),
+            F.min(F.when(in_cohort, date)).alias("index_date"),
+            F.min(F.when(metastatic, date)).alias("metastasis_date"),
             F.max(date).alias("last_service_date"),
-            F.count(date).alias("num_of_visit_days"),
+            F.size(F.collect_set(date)).cast("bigint").alias("num_of_visit_days"),
         )
     )
     therapies = fills.groupBy("patient_id").agg(
@@ -150,4 +149,4 @@ def backfill_diagnosis(fills: DataFrame, medical: DataFrame, max_age_days: int =
     latest = F.last(F.when(F.isnotnull("code"), visit), ignorenulls=True).over(so_far)
     recent = F.datediff("date_of_service", "visit.source_date") <= max_age_days
     sources = days.withColumn("visit", latest).where(F.col("filled") & recent)
-    return join_lookup(fills, sources.select(*keys, "visit.*"), keys, "left")
+    return Lookup(sources.select(*keys, "visit.*"), keys).join(fills, "left")

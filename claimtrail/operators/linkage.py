@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.operators.cohort import known, patient_ids
-from claimtrail.operators.skew import find_hot_keys, join_lookup
+from claimtrail.operators.skew import Lookup, find_hot_keys, salted_join
 from claimtrail.sources.workspace import materialize
 
 CLAIM_KEY = ("vendorname", "vendor_claim_number")
@@ -18,10 +18,10 @@ CLAIM_KEY = ("vendorname", "vendor_claim_number")
 def link_patients(medical: DataFrame) -> DataFrame:
     """Every patient id with its ``person_id`` (the smallest linked id) and ``num_of_ids``."""
     stars = connect(shared_claim_links(medical))
-    sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("num_of_ids"))
+    sizes = Lookup(stars.groupBy("low").agg((F.count("*") + 1).alias("num_of_ids")), ["low"])
     linked = (
-        join_lookup(stars, sizes, ["low"])
-        .union(sizes.select("low", "low", "num_of_ids"))
+        sizes.join(stars)
+        .union(sizes.facts.select("low", "low", "num_of_ids"))
         .toDF("patient_id", "person_id", "num_of_ids")
     )
     return (
@@ -43,7 +43,7 @@ def shared_claim_links(medical: DataFrame) -> DataFrame:
         .where(F.col("low") < F.col("highest"))
         .drop("highest")
     )
-    links = join_lookup(lines, materialize(shared), CLAIM_KEY).select("high", "low")
+    links = Lookup(shared, CLAIM_KEY).join(lines).select("high", "low")
     return links.where(F.col("high") > F.col("low")).distinct()
 
 
@@ -74,14 +74,14 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame, hubs: list[int]) -> DataFrame:
     """Move the low end of each link on to its own least neighbour."""
     onward = _least_neighbours(links).toDF("low", "least")
-    moved = join_lookup(links, onward, ["low"], "left", hubs)
+    moved = salted_join(links, onward, ["low"], "left", hubs)
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame, hubs: list[int]) -> DataFrame:
     """Tie each id, and all its smaller neighbours, to the least of them."""
     return (
-        join_lookup(links, _least_neighbours(links), ["high"], "inner", hubs)
+        salted_join(links, _least_neighbours(links), ["high"], "inner", hubs)
         .select(F.explode(F.array("high", "low")).alias("high"), F.col("least").alias("low"))
         .where(F.col("high") > F.col("low"))
         .distinct()

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.functions import month_number, parse_charge
-from claimtrail.operators.cohort import known
+from claimtrail.operators.cohort import known, numbered
 from claimtrail.operators.counts import count_patients
-from claimtrail.operators.skew import join_lookup
 
 
 def top_payers(lines: DataFrame, places: int = 3) -> DataFrame:
@@ -31,11 +30,11 @@ def charges_around(medical: DataFrame, events: DataFrame, months: int = 12) -> D
     ``events`` has two columns: a patient id and one date for it. Every line repeats the total of
     its claim, so a claim counts once, with its earliest date and its greatest readable charge.
     """
-    claim = ["patient_id", "vendorname", "vendor_claim_number"]
-    lines = known(medical, *claim, "service_from_date").select(
-        *claim, "service_from_date", "total_claim_charge_amount_vendor"
-    )
-    charged = join_lookup(lines, events.toDF("patient_id", "event_date"), ["patient_id"]).select(
+    needed = ["patient_id", "vendorname", "vendor_claim_number", "service_from_date"]
+    lines = known(medical, *needed).select(*needed, "total_claim_charge_amount_vendor")
+    claim = ["patient_no", "vendorname", "vendor_claim_number"]
+    patients = numbered(events.toDF("patient_id", "event_date"))
+    charged = patients.join(lines).select(
         *claim,
         (month_number("service_from_date") - month_number("event_date")).alias("month"),
         parse_charge("total_claim_charge_amount_vendor").alias("charge"),
@@ -50,7 +49,7 @@ def charges_around(medical: DataFrame, events: DataFrame, months: int = 12) -> D
         .groupBy("relative_month")
         .agg(
             F.count("*").alias("num_of_claims"),
-            F.count_distinct("patient_id").alias("num_of_patients"),
+            F.count_distinct("patient_no").alias("num_of_patients"),
             F.sum("charge").cast("decimal(38,2)").alias("total_charge"),
         )
     )

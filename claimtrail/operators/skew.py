@@ -2,14 +2,53 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimtrail.sources.workspace import materialize
+
+BROADCAST_SETTING = "spark.claimtrail.lookup.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 << 20
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 256
+
 _SAMPLE_SHARE = 0.001
-_SALT = "_salt"
 _NUMBERING_SHARDS = 256
+_BYTES_PER_VALUE = 16
+_SALT = "_salt"
+
+
+class Lookup:
+    """Facts with one row per key, to be joined to many claim lines.
+
+    The facts are computed, stored and measured when the lookup is made. If they fit within
+    ``BROADCAST_SETTING`` they are broadcast and no line is shuffled. Beyond that the join is a
+    shuffle in which hot keys are salted.
+    """
+
+    def __init__(self, facts: DataFrame, keys: Sequence[str] = ("patient_id",)):
+        self.keys = list(keys)
+        self.facts = materialize(facts)
+        texts = [F.octet_length(name) for name, kind in facts.dtypes if kind == "string"]
+        self.count, *text_bytes = self.facts.agg(F.count("*"), *map(F.sum, texts)).first()
+        fixed_bytes = self.count * len(facts.columns) * _BYTES_PER_VALUE
+        self.bytes = fixed_bytes + sum(filter(None, text_bytes))
+
+    def join(self, lines: DataFrame, how: str = "inner") -> DataFrame:
+        """``lines`` with their facts appended; ``how`` is inner, left, left_semi or left_anti."""
+        if self.bytes <= _broadcast_limit(lines.sparkSession):
+            joined = lines.join(F.broadcast(self.facts), self.keys, how)
+        else:
+            joined = salted_join(lines, self.facts, self.keys, how, find_hot_keys(lines, self.keys))
+        own = lines.columns
+        return joined.select(*own, *(column for column in joined.columns if column not in own))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    """A session that has turned broadcasts off gets none from a lookup either."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def find_hot_keys(lines: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -24,33 +63,21 @@ def find_hot_keys(lines: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key_hash for key_hash, _ in heavy.take(MAX_HOT_KEYS)]
 
 
-def join_lookup(
-    lines: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    hot_keys: Sequence[int] | None = None,
+def salted_join(
+    lines: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, hot_keys: Sequence[int]
 ) -> DataFrame:
-    """Join ``lines`` to a ``lookup`` that has one row per key, spreading hot keys over all tasks.
-
-    ``how`` is inner, left, left_semi or left_anti. The columns of ``lines`` keep their order.
-    Unless ``hot_keys`` is given, one pass over the key columns finds them straight away.
+    """Join ``lines`` to ``facts``, which has one row per key, spreading hot keys over all tasks.
 
     Lines of a hot key are salted with their input partition, which separates even exact copies
-    and comes out the same when a task is retried. Only the hot lookup rows are replicated.
+    and comes out the same when a task is retried. Only the facts of hot keys are replicated.
     """
-    if hot_keys is None:
-        hot_keys = find_hot_keys(lines, keys)
-    if hot_keys:
-        partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(F.xxhash64(*keys).isin(list(hot_keys)), 4 * partitions).otherwise(1)
-        salted = lines.withColumn(_SALT, F.spark_partition_id() % salts)
-        replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        joined = salted.join(replicated, [*keys, _SALT], how).drop(_SALT)
-    else:
-        joined = lines.join(lookup, list(keys), how)
-    own = lines.columns
-    return joined.select(*own, *(column for column in joined.columns if column not in own))
+    if not hot_keys:
+        return lines.join(facts, list(keys), how)
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.xxhash64(*keys).isin(list(hot_keys)), 4 * partitions).otherwise(1)
+    salted = lines.withColumn(_SALT, F.spark_partition_id() % salts)
+    replicated = facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(replicated, [*keys, _SALT], how).drop(_SALT)
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], key: str, name: str) -> DataFrame:
@@ -63,5 +90,5 @@ def number_rows(rows: DataFrame, group: Sequence[str], key: str, name: str) -> D
     shard = [*group, _SALT]
     rows_before = F.sum("count").over(Window.partitionBy(*group).orderBy(_SALT)) - F.col("count")
     shifts = sharded.groupBy(*shard).count().select(*shard, rows_before.alias(name))
-    within_shard = F.row_number().over(Window.partitionBy(*shard).orderBy(key)) - 1
-    return sharded.join(shifts, shard).select(*rows.columns, (F.col(name) + within_shard).alias(name))
+    number = F.col(name) + F.row_number().over(Window.partitionBy(*shard).orderBy(key)) - 1
+    return sharded.join(shifts, shard).select(*rows.columns, number.alias(name))

@@ -72,7 +72,6 @@ def quarterly_share(fills: DataFrame, cohort: DataFrame) -> DataFrame:
     quarters = (
         fills.select("patient_id", F.trunc("fill_date", "quarter").alias("quarter_start"), "therapy")
         .distinct()
-        .repartition("patient_id")
         .join(patient_ids(cohort), "patient_id")
     )
 

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from claimtrail.codes import THYROID, TRACED_DRUG_NAME, StudyCodes
 from claimtrail.functions import matches_any
 from claimtrail.operators import comorbidity, definitions
-from claimtrail.operators.cohort import patient_ids
+from claimtrail.operators.cohort import numbered, patient_ids
 from claimtrail.operators.counts import count_patients
 from claimtrail.plans.terms import TERMS, Study
 from claimtrail.sources.schemas import DIAGNOSIS_COLUMNS
-from claimtrail.sources.workspace import materialize
 
 _FIVE_CODES = f"[{', '.join(DIAGNOSIS_COLUMNS)}]"
 _CLEANED = "upper(regexp_replace(code, '[^A-Za-z0-9]', '', 'g'))"
@@ -57,9 +56,9 @@ def comorbidity_sets(
 ) -> DataFrame:
     """Find the pairs and triples of further diagnoses that many cohort patients share."""
     study = Study(spark, data_dir, codes)
-    patients = materialize(patient_ids(study.cohort_lines()))
+    patients = numbered(patient_ids(study.cohort_lines()))
     diagnoses = comorbidity.further_diagnoses(study.medical, patients)
-    return comorbidity.frequent_sets(diagnoses, patients.count(), min_share, min_patients)
+    return comorbidity.frequent_sets(diagnoses, patients.count, min_share, min_patients)
 
 
 COMORBIDITY_SETS_SQL = f"""{TERMS},

@@ -10,7 +10,7 @@ from claimtrail.codes import SURGERY_CODE, THYROID, StudyCodes
 from claimtrail.models import flow, forecast, hazards, matching, outcomes, risk
 from claimtrail.models.features import coded_history
 from claimtrail.models.segments import segment_patients
-from claimtrail.operators.cohort import patient_ids
+from claimtrail.operators.cohort import numbered, patient_ids
 from claimtrail.operators.comorbidity import further_diagnoses
 from claimtrail.operators.progression import holds_on_index_date
 from claimtrail.operators.survival import follow_up
@@ -75,7 +75,7 @@ def patient_segments(
 ) -> DataFrame:
     """Group the cohort's patients into segments with similar further diagnoses."""
     study = Study(spark, data_dir, codes)
-    patients = patient_ids(study.cohort_lines())
+    patients = numbered(patient_ids(study.cohort_lines()))
     diagnoses = further_diagnoses(study.medical, patients)
     return segment_patients(patients, diagnoses, segments, num_of_codes)
 

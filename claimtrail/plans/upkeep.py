@@ -73,17 +73,21 @@ def claim_line_upsert(
 
     If the workspace has no such table yet, it is first loaded from the earlier lines. Lines with
     an incomplete key are set aside in ``unkeyed_lines``. A stopped merge leaves the table as it
-    was, and a repeated one changes nothing.
+    was, and a repeated one changes nothing. The table is bucketed by its key, so that a merge
+    shuffles only the delivery.
     """
     workspace = workspace or Workspace.scratch(spark)
-    medical = Study(spark, data_dir).medical
-    earlier, delivery = deliveries.split_by_arrival(medical, datetime.date.fromisoformat(since))
-    table = workspace.table("current_lines")
+    day = datetime.date.fromisoformat(since)
+    earlier, delivery = deliveries.split_by_arrival(Study(spark, data_dir).medical, day)
+    table = workspace.table("current_lines", bucket_by=deliveries.LINE_KEY)
+    aside = workspace.table("unkeyed_lines")
     if not table.exists():
+        aside.save(deliveries.unkeyed(earlier), overwrite=True)
         table.save(deliveries.latest_versions(earlier))
-    table.rewrite(lambda current: deliveries.merge_lines(current, delivery))
-    workspace.table("unkeyed_lines").save(medical.where(deliveries.lacks_line_key()), overwrite=True)
-    return table.read()
+    aside.rewrite(
+        lambda stored: deliveries.split_by_arrival(stored, day)[0].union(deliveries.unkeyed(delivery))
+    )
+    return table.rewrite(lambda current: deliveries.merge_lines(current, delivery)).read()
 
 
 CLAIM_LINE_UPSERT_SQL = f"""

@@ -25,3 +25,6 @@ class Folder:
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)

@@ -1,4 +1,4 @@
-"""Named Parquet tables that can be replaced and updated without a moment of being unreadable.
+"""Named Parquet tables that can be replaced and updated while others read them.
 
 Parquet files can't be changed in place. A table therefore lives in numbered version folders
 under its path: a change is written to the next folder, and the catalog is pointed there once the
@@ -6,6 +6,7 @@ write has finished. A job that stops half way leaves the previous version in use
 """
 
 import re
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from claimtrail.sources.folders import Folder
 from claimtrail.sources.schemas import Columns, ddl
 
-_VERSION = re.compile(r"v([0-9]+)")
+# The files of a bucketed version don't say how many buckets there are, so its folder's name does.
+_VERSION = re.compile(r"v(?P<number>[0-9]{9})(-b(?P<buckets>[0-9]+))?")
 _WRITE_OPTIONS = {
     "compression": "snappy",
     # The _SUCCESS marker tells a finished version from an abandoned one.
@@ -25,29 +27,31 @@ _VERSIONS_KEPT = 3
 
 
 def register_table(
-    spark: SparkSession, name: str, columns: Columns, path: str, partition_by: Sequence[str] = ()
+    spark: SparkSession, name: str, columns: Columns, path: str, layout: str = ""
 ) -> None:
     """Declare an external table over existing Parquet files, which are not copied or changed.
 
-    An earlier external table of that name gives way. Anything else of that name is an error,
-    because dropping a managed table would delete its files.
+    ``layout`` is a PARTITIONED BY or CLUSTERED BY clause. An earlier external table of that name
+    gives way; anything else is an error, as dropping a managed table would delete its files.
     """
-    if spark.catalog.tableExists(name):
-        _require_external(spark, name)
+    if _external_details(spark, name):
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-    partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({ddl(columns)}) USING parquet"
-        f" OPTIONS (compression 'snappy') {partitions} LOCATION :path",
+        f" OPTIONS (compression 'snappy') {layout} LOCATION :path",
         {"name": name, "path": Folder(spark, path).uri()},
     )
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
 
 
-def _require_external(spark: SparkSession, name: str) -> None:
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+def _external_details(spark: SparkSession, name: str) -> dict[str, str]:
+    """What the catalog says about an external table; nothing if the name is free."""
+    if not spark.catalog.tableExists(name):
+        return {}
+    described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name})
+    details = {row.col_name: row.data_type for row in described.collect()}
+    if details.get("Type") != "EXTERNAL":
         raise ValueError(f"{name} exists and is not an external table")
+    return details
 
 
 class StoredTable:
@@ -55,25 +59,34 @@ class StoredTable:
 
     The files are the truth: a session whose catalog doesn't know the table finds it again from
     the path. The only thing ever removed is an old version that this same object wrote.
+
+    A table with ``bucket_by`` is joined on those columns without being shuffled. It keeps as many
+    buckets as the session had shuffle partitions when it was first saved.
     """
 
-    def __init__(self, spark: SparkSession, name: str, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        path: str,
+        partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.name = name
         self.path = path
         self.partition_by = list(partition_by)
+        self.bucket_by = list(bucket_by)
         self._published: str | None = None
-        self._written: list[str] = []
-
-    def location(self) -> str | None:
-        """The folder of the newest finished version, if there is one."""
-        for version in sorted(self._versions(), reverse=True):
-            if Folder(self.spark, f"{self._folder(version)}/_SUCCESS").exists():
-                return self._folder(version)
-        return None
+        self._written: list[Folder] = []
 
     def exists(self) -> bool:
-        return self.location() is not None
+        return self._current() is not None
+
+    def location(self) -> str:
+        """The folder that holds the table's current files."""
+        self._attach()
+        return f"{self.path}/{self._published}"
 
     def read(self) -> DataFrame:
         """The table, read by its name."""
@@ -85,12 +98,13 @@ class StoredTable:
         """Make ``rows`` the table's content. The path must be empty unless asked to overwrite."""
         if not overwrite and self._occupied():
             raise FileExistsError(f"{self.path} already holds data; pass overwrite=True")
-        folder = self._folder(max(self._versions(), default=0) + 1)
-        rows.write.options(**_WRITE_OPTIONS).parquet(folder, partitionBy=self.partition_by)
+        version = self._next_version()
+        folder = Folder(self.spark, f"{self.path}/{version}")
+        self._write(rows, folder.uri(), self._buckets(version))
+        self._publish(version, dict(rows.dtypes))
         self._written.append(folder)
-        self._publish(folder, dict(rows.dtypes))
         if len(self._written) > _VERSIONS_KEPT:
-            Folder(self.spark, self._written.pop(0)).remove()
+            self._written.pop(0).remove()
         return self
 
     def create(self, columns: Columns, overwrite: bool = False) -> "StoredTable":
@@ -122,7 +136,7 @@ class StoredTable:
         current = self.read()
         changed = change(current)
         if sorted(changed.columns) != sorted(current.columns):
-            raise ValueError(f"{self.name} has the columns {current.columns}, not {changed.columns}")
+            raise ValueError(f"{self.name} has columns {current.columns}, not {changed.columns}")
         typed = [F.col(field.name).cast(field.dataType) for field in current.schema]
         return self.save(changed.select(*typed), overwrite=True)
 
@@ -131,60 +145,99 @@ class StoredTable:
     ) -> "StoredTable":
         """Insert or replace rows by key; a changed row that fails ``keep`` deletes its key.
 
-        Keys must be unique in ``changes`` and not null. Applying the same changes twice is
-        harmless. A table that doesn't exist yet is made.
+        Keys must be unique in ``changes`` and not null. Applying changes twice is harmless.
         """
         wanted = changes if keep is None else changes.where(keep)
-        if not self.exists():
-            return self.save(wanted)
         return self.rewrite(
             lambda rows: rows.join(changes, list(keys), "left_anti").unionByName(wanted)
         )
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/v{version:06d}"
+    def open(self, columns: Columns) -> "StoredTable":
+        """Take up a table known to have ``columns``, creating it if it is absent."""
+        if not self.exists():
+            return self.create(columns)
+        self._attach(columns)
+        return self
 
-    def _versions(self) -> list[int]:
-        matches = map(_VERSION.fullmatch, Folder(self.spark, self.path).names())
-        return [int(match[1]) for match in matches if match]
+    def _versions(self) -> list[str]:
+        """All version folders, finished or not, newest first."""
+        names = Folder(self.spark, self.path).names()
+        return sorted(filter(_VERSION.fullmatch, names), reverse=True)
+
+    def _current(self) -> str | None:
+        for version in self._versions():
+            if Folder(self.spark, f"{self.path}/{version}/_SUCCESS").exists():
+                return version
+        return None
 
     def _occupied(self) -> bool:
         """Whether the path holds anything but the leftovers of stopped writes."""
         names = Folder(self.spark, self.path).names()
         return bool(names) and (self.exists() or not all(map(_VERSION.fullmatch, names)))
 
-    def _attach(self) -> None:
+    def _buckets(self, version: str | None) -> str | None:
+        return _VERSION.fullmatch(version)["buckets"] if version and self.bucket_by else None
+
+    def _next_version(self) -> str:
+        numbers = [int(_VERSION.fullmatch(version)["number"]) for version in self._versions()]
+        version = f"v{max(numbers, default=0) + 1:09d}"
+        if not self.bucket_by:
+            return version
+        partitions = self.spark.conf.get("spark.sql.shuffle.partitions")
+        return f"{version}-b{self._buckets(self._current()) or partitions}"
+
+    def _write(self, rows: DataFrame, folder: str, buckets: str | None) -> None:
+        writer = rows.write.format("parquet").options(path=folder, **_WRITE_OPTIONS)
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        if not buckets:
+            writer.save()
+            return
+        # Spark buckets files only for a new table. Dropping that external table leaves them be.
+        staging = f"{self.name}_{uuid.uuid4().hex}"
+        writer.bucketBy(int(buckets), *self.bucket_by).saveAsTable(staging)
+        self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": staging})
+
+    def _attach(self, columns: Columns | None = None) -> None:
         """Bring the catalog in line with the files, as after a restart."""
-        folder = self.location()
-        if folder is None:
+        version = self._current()
+        if version is None:
             raise FileNotFoundError(f"{self.path} holds no finished table")
-        if folder == self._published:
+        if version == self._published:
             return
-        if self._catalog_location() != Folder(self.spark, folder).uri():
-            self._publish(folder, dict(self.spark.read.parquet(folder).dtypes))
-        elif self.partition_by:
-            self.spark.catalog.recoverPartitions(self.name)
-        self._published = folder
-
-    def _catalog_location(self) -> str | None:
-        if not self.spark.catalog.tableExists(self.name):
-            return None
-        details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": self.name})
-        return {row.col_name: row.data_type for row in details.collect()}.get("Location")
-
-    def _publish(self, folder: str, columns: Columns) -> None:
+        folder = Folder(self.spark, f"{self.path}/{version}").uri()
+        if columns is None:
+            catalogued = _external_details(self.spark, self.name).get("Location") == folder
+            rows = self.spark.table(self.name) if catalogued else self.spark.read.parquet(folder)
+            columns = dict(rows.dtypes)
+        self._publish(version, columns)
+
+    def _publish(self, version: str, columns: Columns) -> None:
         """Point the catalog at a finished version, in one step if only the place has changed."""
+        folder = Folder(self.spark, f"{self.path}/{version}").uri()
+        buckets = self._buckets(version)
+        details = _external_details(self.spark, self.name)
         only_moved = (
-            not self.partition_by
-            and self.spark.catalog.tableExists(self.name)
+            details
+            and not self.partition_by
+            and details.get("Num Buckets") == buckets
             and self.spark.table(self.name).dtypes == list(columns.items())
         )
         if only_moved:
-            _require_external(self.spark, self.name)
             self.spark.sql(
                 "ALTER TABLE IDENTIFIER(:name) SET LOCATION :path",
-                {"name": self.name, "path": Folder(self.spark, folder).uri()},
+                {"name": self.name, "path": folder},
             )
         else:
-            register_table(self.spark, self.name, columns, folder, self.partition_by)
-        self._published = folder
+            register_table(self.spark, self.name, columns, folder, self._layout(buckets))
+        if self.partition_by:
+            self.spark.catalog.recoverPartitions(self.name)
+        self._published = version
+
+    def _layout(self, buckets: str | None) -> str:
+        clauses = []
+        if self.partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(self.partition_by)})")
+        if buckets:
+            clauses.append(f"CLUSTERED BY ({', '.join(self.bucket_by)}) INTO {buckets} BUCKETS")
+        return " ".join(clauses)

@@ -34,11 +34,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage, survives lost executors and lets several steps share one result. The
-    planner also sees the true size, so its choice of broadcast joins rests on a measurement.
+    planner also sees the true size, so its choice of broadcast joins rests on a measurement. The
+    files go when the application ends.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/{_fresh_name()}"
     rows.write.parquet(path)
+    Folder(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -68,5 +70,8 @@ class Workspace:
             )
         return f"{self.database}.{name}"
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, self.table_name(name), self.folder(name), partition_by)
+    def table(
+        self, name: str, partition_by: Sequence[str] = (), bucket_by: Sequence[str] = ()
+    ) -> StoredTable:
+        path = self.folder(name)
+        return StoredTable(self.spark, self.table_name(name), path, partition_by, bucket_by)

@@ -33,8 +33,7 @@ class Feed:
 
         The table is created if it is absent. It and the checkpoint belong together.
         """
-        if not table.exists():
-            table.create(self.columns)
+        table.open(self.columns)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.changes.writeStream.outputMode("update")

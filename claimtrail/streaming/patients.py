@@ -90,12 +90,13 @@ def _add_to_months(batch: DataFrame, table: StoredTable) -> None:
         F.count_if(F.col("first_seen") & F.isnotnull("patient_id")).alias("new_patients"),
     )
     # A month whose stored line count is already the new one has had this batch before.
-    updated = (
-        months.join(table.read(), "month_start", "left")
+    added = F.when(F.col("lines") > F.col("num_of_lines"), F.col("new_patients")).otherwise(0)
+    totals = [
+        F.greatest("lines", "num_of_lines").alias("num_of_lines"),
+        (F.col("num_of_patients") + added).alias("num_of_patients"),
+    ]
+    table.rewrite(
+        lambda stored: months.join(stored, "month_start", "full")
         .fillna(0)
-        .where(F.col("lines") > F.col("num_of_lines"))
-        .select("month_start", "lines", F.col("num_of_patients") + F.col("new_patients"))
-        .toDF(*MONTHLY_COLUMNS)
+        .select("month_start", *totals)
     )
-    with computed_once(updated):
-        table.upsert(updated, ["month_start"])
