@@ -5,8 +5,9 @@
 (column expressions).
 """
 
+from claimtrail.adhoc import register_views
 from claimtrail.codes import THYROID, StudyCodes
 from claimtrail.session import build_session
 from claimtrail.sources.workspace import Workspace
 
-__all__ = ["THYROID", "StudyCodes", "Workspace", "build_session"]
+__all__ = ["THYROID", "StudyCodes", "Workspace", "build_session", "register_views"]

@@ -4,8 +4,10 @@ from claimtrail.functions.amounts import parse_charge
 from claimtrail.functions.codes import (
     Codes,
     all_clean,
+    any_listed,
     as_flag,
     clean_code,
+    drug_code_forms,
     ever,
     is_listed,
     matches_any,
@@ -16,9 +18,11 @@ from claimtrail.functions.runs import fold_runs
 __all__ = [
     "Codes",
     "all_clean",
+    "any_listed",
     "as_flag",
     "clean_code",
     "complete_months",
+    "drug_code_forms",
     "ever",
     "fold_runs",
     "in_year_or_later",

@@ -26,6 +26,11 @@ def is_listed(code: Column | str, codes: Codes) -> Column:
     return column.isin(codes if isinstance(codes, DataFrame) else _checked(codes))
 
 
+def any_listed(columns: Sequence[Column | str], codes: Codes) -> Column:
+    """Whether any of the columns holds one of ``codes``. A null in one hides no match."""
+    return reduce(operator.or_, (is_listed(column, codes) for column in columns))
+
+
 def matches_any(column: str, patterns: Sequence[str]) -> Column:
     """Whether the code matches one of the LIKE ``patterns``; null for a null code."""
     return reduce(operator.or_, (F.col(column).like(pattern) for pattern in _checked(patterns)))
@@ -44,6 +49,17 @@ def all_clean(*columns: str) -> Column:
     return F.concat_ws("", *columns).rlike(r"\A[A-Z0-9]*+\z")
 
 
+def drug_code_forms(code: Column | str) -> Column:
+    """The digit strings that can stand for a national drug code, as an array.
+
+    Billing pads a ten-digit code to eleven with a zero before its labeler, product or package
+    part. The digits alone don't say which, so all three are given.
+    """
+    padded = [F.overlay(code, F.lit("0"), position, 0) for position in (1, 6, 10)]
+    forms = F.array_distinct(F.array(code, *padded))
+    return F.when(F.length(code) == 10, forms).otherwise(F.array(code))
+
+
 def as_flag(condition: Column) -> Column:
     """1 where the condition holds, and 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)

@@ -1,16 +1,16 @@
 """Learning the chance of a label from ``features``, with lasso logistic regression."""
 
 import math
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimtrail.session import side_by_side
+
 # A feature is considered if about this many training patients, and this share of them, have it.
 _MIN_PATIENTS = 10
 _MIN_SHARE = 0.001
@@ -33,8 +33,8 @@ def class_chances(training: DataFrame, scored: DataFrame, label: str) -> DataFra
         common = VarianceThresholdSelector(varianceThreshold=rarity, outputCol="used").fit(training)
         if common.selectedFeatures:
             model = _lasso(label, size).fit(common.transform(training))
-            predicted = model.transform(common.transform(scored))
-            return predicted.select(*scored.columns, vector_to_array("probability").alias("chances"))
+            chances = vector_to_array("probability").alias("chances")
+            return model.transform(common.transform(scored)).select(*scored.columns, chances)
     labels = range(max([1, *counts]) + 1)
     shares = [(counts.get(value, 0) + 1) / (size + len(labels)) for value in labels]
     return scored.withColumn("chances", F.lit(shares))
@@ -61,10 +61,9 @@ def predict_out_of_fold(patients: DataFrame, label: str, name: str, folds: int =
     """Like ``predict``, but each patient is scored by a model fitted to the other folds only."""
     fold = F.pmod(F.xxhash64("patient_id"), folds)
 
-    @inheritable_thread_target(patients.sparkSession)
     def score(held_out: int) -> DataFrame:
         others, own = patients.where(fold != held_out), patients.where(fold == held_out)
         return predict(others, own, label, name)
 
-    with ThreadPoolExecutor(folds) as pool:
-        return reduce(DataFrame.union, pool.map(score, range(folds)))
+    fits = [partial(score, held_out) for held_out in range(folds)]
+    return reduce(DataFrame.union, side_by_side(patients.sparkSession, *fits))

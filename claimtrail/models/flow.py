@@ -1,5 +1,7 @@
 """A Markov chain over therapies, estimated from how patients move from fill to fill."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,37 +31,38 @@ def observed_moves(fills: DataFrame) -> DataFrame:
 def project_shares(moves: DataFrame, steps: int = 24) -> DataFrame:
     """The ``share`` of patients in each ``state`` after each ``step``, from 0 to ``steps``.
 
-    The chain has one state per listed therapy, so it is packed into a single row of arrays and
-    advanced there.
+    The chain has one state per listed therapy, whatever the number of patients. It is therefore
+    packed into a single row, and the shares are advanced there as a map from state to share.
     """
 
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+    def total(moves: Column, value: Callable[[Column], Column]) -> Column:
+        return F.aggregate(moves, F.lit(0.0), lambda so_far, move: so_far + value(move))
+
+    def moves_with(end: str, state: Column) -> Column:
+        return F.filter("moves", lambda move: move[end] == state)
 
-    def out_of(source: Column) -> Column:
-        return F.filter("observed", lambda move: move["source"] == source)
+    def per_state(share: Callable[[Column], Column]) -> Column:
+        return F.map_from_arrays("states", F.transform("states", share))
 
-    def chance(source: Column, target: Column) -> Column:
-        to_target = F.filter(out_of(source), lambda move: move["target"] == target)
-        observed = total(to_target["moves"]) / total(out_of(source)["moves"])
-        return F.when(source == STOPPED, (target == STOPPED).cast("double")).otherwise(observed)
+    def at_start(state: Column) -> Column:
+        return total(moves_with("source", state), lambda move: move["starts"]) / F.col("patients")
 
     def advance(history: Column, _step: Column) -> Column:
         now = F.element_at(history, -1)
-        inflows = F.transform("into", lambda row: total(F.zip_with(now, row, lambda a, b: a * b)))
-        return F.array_append(history, inflows)
 
-    chain = moves.agg(
-        F.sort_array(F.array_union(F.collect_set("source"), F.collect_set("target"))).alias("states"),
-        F.collect_list(F.struct(*moves.columns)).alias("observed"),
+        def next_share(state: Column) -> Column:
+            inflow = total(moves_with("target", state), lambda m: now[m["source"]] * m["chance"])
+            return inflow + F.when(state == STOPPED, now[state]).otherwise(0)
+
+        return F.array_append(history, per_state(next_share))
+
+    chance = F.col("moves") / F.sum("moves").over(Window.partitionBy("source"))
+    chain = moves.withColumn("chance", chance).agg(
+        F.array_union(F.collect_set("source"), F.collect_set("target")).alias("states"),
+        F.collect_list(F.struct("source", "target", "chance", "starts")).alias("moves"),
         F.sum("starts").alias("patients"),
-    ).withColumns(
-        {
-            "start": F.transform("states", lambda s: total(out_of(s)["starts"]) / F.col("patients")),
-            "into": F.transform("states", lambda t: F.transform("states", lambda s: chance(s, t))),
-        }
     )
-    history = F.aggregate(F.array_repeat(F.lit(0), steps), F.array("start"), advance)
-    return chain.select("states", F.posexplode(history).alias("step", "shares")).select(
-        "step", F.inline(F.arrays_zip("states", "shares")).alias("state", "share")
+    history = F.aggregate(F.array_repeat(F.lit(0), steps), F.array(per_state(at_start)), advance)
+    return chain.select(F.posexplode(history).alias("step", "shares")).select(
+        "step", F.explode("shares").alias("state", "share")
     )

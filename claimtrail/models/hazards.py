@@ -59,7 +59,7 @@ def _evaluate(
     weight = F.col("patients") * F.exp(sum(b * value for b, value in zip(coefficients.tolist(), x)))
     moments = [F.lit(1.0), *x, *(x[i] * x[j] for i, j in zip(*upper))]
 
-    # One row per day of follow-up. Those at risk on a day are the ones who last that long or longer.
+    # One row per day of follow-up. At risk on a day are those who last that long or longer.
     days = tally.groupBy("duration_days").agg(
         F.sum("events").alias("events"),
         F.array(*(F.sum(F.col("events") * value) for value in x)).alias("observed"),

@@ -22,7 +22,7 @@ GRID = 1024
 
 
 def treatment_propensity(patients: DataFrame, fills: DataFrame, history: DataFrame) -> DataFrame:
-    """Whether each patient was ``treated`` from their metastasis on, and the learned ``propensity``.
+    """Whether each patient was ``treated`` from their metastasis on, and their ``propensity``.
 
     The predictors are the claims dated before the ``metastasis_date``, and its ``year``.
     """

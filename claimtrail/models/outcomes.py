@@ -89,7 +89,8 @@ def compare_regimens(
     by_size = Window.orderBy("arm")
     mean, variance = F.col("mean"), F.col("variance")
     difference = F.when(F.col("arm") > 0, mean - F.first("mean").over(by_size))
-    margin, joint_margin = z * F.sqrt(variance), z * F.sqrt(variance + F.first(variance).over(by_size))
+    margin = z * F.sqrt(variance)
+    joint_margin = z * F.sqrt(variance + F.first(variance).over(by_size))
     measures = {
         "effective_patients": F.col("effective_patients"),
         "crude_mean_days": F.col("crude"),
@@ -114,7 +115,7 @@ def compare_regimens(
 
 
 def restricted_mean(patients: DataFrame, horizon_days: int, weight: str | None = None) -> DataFrame:
-    """Per ``arm``, the ``mean`` area under the survival curve up to the horizon, and its ``variance``.
+    """Per ``arm``, the area under the survival curve to the horizon: ``mean`` and ``variance``.
 
     The variance is Greenwood's, with the effective number at risk where there are weights (Xie
     and Liu, 2005). A curve that ends before the horizon is carried on level.

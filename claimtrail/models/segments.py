@@ -25,17 +25,20 @@ def segment_patients(
     if num_of_codes > 63:
         raise ValueError("A profile holds at most 63 codes")
     profiles = materialize(_profiles(patients.facts, materialize(diagnoses), num_of_codes))
-    bits = F.transform(F.sequence(F.lit(0), F.lit(num_of_codes - 1)), lambda i: F.getbit("profile", i))
+    places = F.sequence(F.lit(0), F.lit(num_of_codes - 1))
+    bits = F.transform(places, lambda place: F.getbit("profile", place))
     features = array_to_vector(bits.cast("array<double>"))
 
     distinct = materialize(profiles.groupBy("profile").count())
-    tasks = math.ceil(distinct.count() / _PROFILES_PER_TASK)
-    if tasks == 0:
+    num_of_profiles = distinct.count()
+    if num_of_profiles < 2:
         return profiles.select("patient_id", F.lit(0).alias("segment"))
+    tasks = math.ceil(num_of_profiles / _PROFILES_PER_TASK)
     laid_out = distinct.repartition(tasks, "profile").sortWithinPartitions("profile")
     k_means = KMeans(k=segments, seed=seed, maxIter=50, weightCol="count", predictionCol="segment")
     model = k_means.fit(laid_out.withColumn("features", features))
-    return model.transform(profiles.withColumn("features", features)).select("patient_id", "segment")
+    assigned = model.transform(profiles.withColumn("features", features))
+    return assigned.select("patient_id", "segment")
 
 
 def _profiles(patients: DataFrame, diagnoses: DataFrame, num_of_codes: int) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtrail.functions import Codes, as_flag, is_listed
+from claimtrail.functions import Codes, any_listed, as_flag, is_listed
 from claimtrail.operators.skew import Lookup
 
 
@@ -19,7 +19,7 @@ def select_lines(
     claims: DataFrame, codes: Codes, columns: Sequence[str] = ("diagnosis_code_1",)
 ) -> DataFrame:
     """The lines on which any of ``columns`` holds one of ``codes``, each line once."""
-    return claims.where(reduce(operator.or_, (is_listed(column, codes) for column in columns)))
+    return claims.where(any_listed(columns, codes))
 
 
 def known(rows: DataFrame, *columns: str) -> DataFrame:

@@ -47,7 +47,7 @@ def further_diagnoses(medical: DataFrame, patients: Lookup) -> DataFrame:
 
 
 def _pick_next(rows: DataFrame, name: str) -> DataFrame:
-    """A row per element of the array ``rest``, as column ``name``; ``rest`` keeps the later ones."""
+    """A row per element of the array ``rest``, as ``name``; ``rest`` keeps the later ones."""
     picked = rows.select("*", F.posexplode("rest").alias("position", name))
     later = F.slice("rest", F.col("position") + 2, F.size("rest"))
     return picked.withColumn("rest", later).drop("position")

@@ -5,7 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from claimtrail.functions import Codes, all_clean, clean_code, ever, is_listed, matches_any
+from claimtrail.functions import (
+    Codes,
+    all_clean,
+    clean_code,
+    drug_code_forms,
+    ever,
+    is_listed,
+    matches_any,
+)
 from claimtrail.operators.cohort import known
 from claimtrail.sources.claims import inline_if_short
 from claimtrail.sources.schemas import DIAGNOSIS_COLUMNS
@@ -53,6 +61,29 @@ def drug_overlap(medical: DataFrame, pharmacy: DataFrame, codes: Codes, name: st
     return overlap(hits, {rule: F.col(rule) for rule in hits.columns[1:]})
 
 
+def drug_spellings(medical: DataFrame, pharmacy: DataFrame, members: DataFrame) -> DataFrame:
+    """For each drug ``code`` of ``members``: each ``spelling`` that is billed, and its lines.
+
+    Lines are counted per spelling first, so only distinct spellings are parsed and joined.
+    """
+
+    def billed(claims: DataFrame, kind: str) -> DataFrame:
+        return known(claims, "national_drug_code").select(
+            F.col("national_drug_code").alias("spelling"), F.lit(kind).alias("kind")
+        )
+
+    counts = {f"num_of_{kind}_lines": F.count_if(F.col("kind") == kind) for kind in ("mx", "rx")}
+    return (
+        billed(medical, "mx")
+        .union(billed(pharmacy, "rx"))
+        .groupBy("spelling")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .withColumn("digits", F.regexp_replace("spelling", "[^0-9]", ""))
+        .join(members.withColumn("digits", F.explode(drug_code_forms("code"))), "digits")
+        .select(*members.columns, "spelling", *counts)
+    )
+
+
 def cohort_overlap(medical: DataFrame, primary: Codes, early: Codes) -> DataFrame:
     """Patients under either of two cohort lists, and how many get two different index dates."""
     date = F.col("service_from_date")
@@ -77,7 +108,7 @@ def cohort_overlap(medical: DataFrame, primary: Codes, early: Codes) -> DataFram
 
 
 def loose_cohort(medical: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """Patients with a cohort code in any position and spelling, marked if the strict rule agrees."""
+    """Patients with a cohort code in any place and spelling, marked if the strict rule agrees."""
     strict = is_listed("diagnosis_code_1", codes)
     wanted = F.array(*(clean_code(F.lit(code)) for code in codes))
     written = F.concat(F.array(*DIAGNOSIS_COLUMNS), F.coalesce("diagnosis_array", F.array()))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimtrail.operators.cohort import known
 from claimtrail.operators.progression import interval_columns, milestones
+from claimtrail.operators.skew import Lookup
 
 LINE_KEY = ("vendorname", "vendor_claim_number", "service_number")
 # In order of precedence: the version received last wins, and the other values break ties.
@@ -36,6 +37,13 @@ def unkeyed(lines: DataFrame) -> DataFrame:
     return lines.where(no_vendor | no_claim | no_number)
 
 
+def add_unseen(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """``stored`` and those ``lines`` that equal no stored one. Copies among the new lines stay."""
+    digest = F.sha2(F.to_json(F.struct(*stored.columns)), 256).alias("digest")
+    seen = Lookup(stored.select(digest).distinct(), ["digest"])
+    return stored.unionByName(seen.join(lines.select("*", digest), "left_anti").drop("digest"))
+
+
 def latest_versions(lines: DataFrame) -> DataFrame:
     """The winning version of each fully keyed claim line. Null loses to any value."""
     winners = known(lines, *LINE_KEY).groupBy(*LINE_KEY)
@@ -65,7 +73,8 @@ def progression_state(cohort: DataFrame, stored: DataFrame | None = None) -> Dat
     patients = milestones(known(cohort, "service_from_date"))
     change = F.lit("inserted")
     if stored is not None:
-        was_indexed, was_metastatic = F.col("first_diagnosis_date"), F.col("secondary_diagnosis_date")
+        was_indexed = F.col("first_diagnosis_date")
+        was_metastatic = F.col("secondary_diagnosis_date")
         patients = patients.join(stored, "patient_id", "full").withColumns(
             {
                 "index_date": F.least("index_date", was_indexed),
@@ -73,7 +82,9 @@ def progression_state(cohort: DataFrame, stored: DataFrame | None = None) -> Dat
             }
         )
         moved = (F.col("index_date") < was_indexed) | (F.col("metastasis_date") < was_metastatic)
-        change = F.when(was_metastatic.isNull(), change).when(moved, "updated").otherwise("unchanged")
+        change = (
+            F.when(was_metastatic.isNull(), change).when(moved, "updated").otherwise("unchanged")
+        )
     return patients.select(
         *interval_columns(), F.when(F.isnotnull("metastasis_date"), change).alias("change_kind")
     )

@@ -124,6 +124,32 @@ def fixed_episodes(cohort: DataFrame, length_days: int = 180) -> DataFrame:
     )
 
 
+def active_periods(lines: DataFrame, max_gap_days: int = 365) -> DataFrame:
+    """Per patient, the runs of lines whose ``service_date`` never jumps by over ``max_gap_days``.
+
+    No break fits inside a block of ``max_gap_days + 1`` days, so only each block's first and last
+    date are shuffled.
+    """
+    block = F.floor(F.unix_date("service_date") / (max_gap_days + 1)).alias("block")
+    in_order = Window.partitionBy("patient_id").orderBy("block")
+    return (
+        lines.groupBy("patient_id", block)
+        .agg(
+            F.min("service_date").alias("start_date"),
+            F.max("service_date").alias("end_date"),
+            F.count("*").alias("lines"),
+        )
+        .withColumn("gap", F.datediff("start_date", F.lag("end_date").over(in_order)))
+        .withColumn("breaks", F.count_if(F.col("gap") > max_gap_days).over(in_order))
+        .groupBy("patient_id", (F.col("breaks") + 1).cast("int").alias("period_no"))
+        .agg(
+            F.min("start_date").alias("start_date"),
+            F.max("end_date").alias("end_date"),
+            F.sum("lines").alias("num_of_lines"),
+        )
+    )
+
+
 def backfill_diagnosis(fills: DataFrame, medical: DataFrame, max_age_days: int = 180) -> DataFrame:
     """Give pharmacy rows the ``source_date`` and ``diagnosis_code`` of the latest recent visit.
 

@@ -6,8 +6,9 @@ shuffle, and most other operators here start from those rows, called ``patients`
 """
 
 import datetime
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.functions import Codes, complete_months, ever, is_listed
@@ -20,6 +21,7 @@ INTERVAL_COLUMNS = {
     "secondary_diagnosis_date": "date",
     "month_difference": "decimal(38,2)",
 }
+STAGE_COLUMNS = ("num_cohort", "num_metastatic", "num_later", "num_progressed")
 
 
 def milestones(cohort: DataFrame, *extra: Column) -> DataFrame:
@@ -47,6 +49,13 @@ def smallest_on_index_date(value: Column) -> Column:
     return F.min(F.when(date.isNotNull(), ranked))["value"]
 
 
+def coverage_on_index_date() -> Column:
+    """Aggregate: the tidied insurance type on the group's earliest date, else 'UNKNOWN'."""
+    stated = F.trim("vendor_type_coverage")
+    coverage = F.when(stated != "", F.upper(stated))
+    return F.coalesce(smallest_on_index_date(coverage), F.lit("UNKNOWN"))
+
+
 def holds_on_index_date(condition: Column) -> Column:
     """Aggregate: whether some line on the group's earliest date meets the condition."""
     date = F.col("service_from_date")
@@ -59,7 +68,7 @@ def metastatic_at_index() -> Column:
 
 
 def at_risk(patients: DataFrame) -> DataFrame:
-    """The patients who can still progress: they have an index date and were not metastatic on it."""
+    """The patients who can still progress: those with an index date, not metastatic on it."""
     return known(patients, "index_date").where(~metastatic_at_index())
 
 
@@ -105,16 +114,49 @@ def funnel(patients: DataFrame, months: int = 6) -> DataFrame:
     return patients.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
 
 
+def stage_columns(months: int = 6) -> list[Column]:
+    """Aggregates over milestones rows: the funnel's counts, named by ``STAGE_COLUMNS``."""
+    return [count.alias(name) for name, count in zip(STAGE_COLUMNS, _stage_counts(months).values())]
+
+
 def funnel_breakdown(cohort: DataFrame, months: int = 6) -> DataFrame:
     """The funnel by index year and insurance type on the index date; null stands for all."""
-    coverage = F.nullif(F.upper(F.trim("vendor_type_coverage")), F.lit(""))
-    first_coverage = F.coalesce(smallest_on_index_date(coverage), F.lit("UNKNOWN"))
-    patients = known(milestones(cohort, first_coverage.alias("coverage")), "index_date")
+    patients = known(milestones(cohort, coverage_on_index_date().alias("coverage")), "index_date")
     keys = ["index_year", "coverage"]
-    names = ["num_cohort", "num_metastatic", "num_later", "num_progressed"]
-    counts = [count.alias(name) for name, count in zip(names, _stage_counts(months).values())]
-    cube = patients.withColumn("index_year", F.year("index_date")).cube(*keys).agg(*counts)
-    return with_overall_row(cube, keys, names)
+    cube = patients.withColumn("index_year", F.year("index_date")).cube(*keys)
+    return with_overall_row(cube.agg(*stage_columns(months)), keys, STAGE_COLUMNS)
+
+
+def compare_at_baseline(cohort: DataFrame, characteristics: Mapping[str, Column]) -> DataFrame:
+    """How each value of some per-patient aggregates is shared between two groups at risk.
+
+    The groups are the patients who have a later metastasis date and those who have none.
+    """
+    described = [
+        F.struct(F.lit(name).alias("characteristic"), value.cast("string").alias("value"))
+        for name, value in characteristics.items()
+    ]
+    counts = (
+        at_risk(milestones(cohort, F.array(*described).alias("described")))
+        .select(F.inline("described"), "metastasis_date")
+        .groupBy("characteristic", "value")
+        .agg(
+            F.count("metastasis_date").alias("num_metastatic"),
+            F.count_if(F.isnull("metastasis_date")).alias("num_other"),
+        )
+    )
+    metastatic, other = (
+        F.try_divide(group, F.sum(group).over(Window.partitionBy("characteristic")))
+        for group in ("num_metastatic", "num_other")
+    )
+    deviation = F.sqrt((metastatic * (1 - metastatic) + other * (1 - other)) / 2)
+    return counts.withColumns(
+        {
+            "share_metastatic": metastatic,
+            "share_other": other,
+            "standardized_difference": F.try_divide(metastatic - other, deviation),
+        }
+    )
 
 
 def threshold_sweep(patients: DataFrame, max_months: int = 24) -> DataFrame:

@@ -20,6 +20,12 @@ CHECKED_COLUMNS = (
 PLACEHOLDER_DATE = datetime.date(1900, 1, 1)
 
 
+def impossible_date() -> Column:
+    """Whether a line's service date is a placeholder or lies after its claim was received."""
+    date = F.col("service_from_date")
+    return (date <= F.lit(PLACEHOLDER_DATE)) | (date > F.col("vendor_received_date"))
+
+
 def with_verdict(medical: DataFrame) -> DataFrame:
     """Add ``verdict``: the first fault that the line has, else 'valid'.
 
@@ -31,11 +37,10 @@ def with_verdict(medical: DataFrame) -> DataFrame:
         return F.isnull(column) | (F.col(column) == "")
 
     date = F.col("service_from_date")
-    impossible = (date <= F.lit(PLACEHOLDER_DATE)) | (date > F.col("vendor_received_date"))
     verdict = (
         F.when(blank("patient_id"), "no_patient")
         .when(date.isNull(), "no_date")
-        .when(impossible, "bad_date")
+        .when(impossible_date(), "bad_date")
         .when(F.col("service_to_date") < date, "reversed_dates")
         .when(blank("diagnosis_code_1"), "no_diagnosis")
         .when(F.col("diagnosis_code_1").rlike("[^A-Z0-9.]"), "bad_diagnosis")

@@ -1,6 +1,6 @@
 """Reconciling patients found in the claims with a roster that others have kept."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.functions import ever
@@ -19,15 +19,26 @@ def roster_gap(patients: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def surely_unlisted(lines: DataFrame, roster: DataFrame) -> DataFrame:
-    """The patients of ``lines`` who can't be on the roster; an entry without an id could be anyone.
-
-    This is SQL's NOT IN. Spark would broadcast the whole roster for that, whatever its size, so
-    it is written as an ordinary anti join and a one-row test for null.
-    """
-    has_unidentified = roster.agg(ever(F.isnull("patient_id"))).scalar()
-    unlisted = patient_ids(lines).join(patient_ids(roster), "patient_id", "left_anti")
-    return unlisted.where(~has_unidentified)
+def reconcile(patients: DataFrame, roster: DataFrame) -> DataFrame:
+    """The ``status`` of each id that is ``metastatic`` in ``patients`` or is on the roster."""
+    entries = patient_ids(roster).withColumn("listed", F.lit(True))
+    listed, metastatic = F.isnotnull("listed"), F.col("metastatic")
+    in_cohort = metastatic.isNotNull()
+    spellings = Window.partitionBy(F.lower(F.trim("patient_id")))
+    status = (
+        F.when(metastatic & listed, "confirmed")
+        .when(metastatic & F.bool_or(listed).over(spellings), "listed_misspelt")
+        .when(metastatic, "missing")
+        .when(in_cohort, "not_metastatic")
+        .when(F.bool_or(in_cohort).over(spellings), "misspelt")
+        .otherwise("not_in_cohort")
+    )
+    return (
+        patients.join(entries, "patient_id", "full")
+        .withColumn("status", status)
+        .where(listed | metastatic)
+        .select("patient_id", "status")
+    )
 
 
 def unlisted_by_source(lines: DataFrame, roster: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Joining and numbering rows when a few keys hold much of the data."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,14 +8,17 @@ from pyspark.sql import functions as F
 
 from claimtrail.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 BROADCAST_SETTING = "spark.claimtrail.lookup.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 256
+SAMPLE_SHARE = 0.001
 
-_SAMPLE_SHARE = 0.001
 _NUMBERING_SHARDS = 256
 _BYTES_PER_VALUE = 16
+_UNMEASURED_TYPES = ("array", "binary", "map", "struct", "variant", "vector")
 _SALT = "_salt"
 
 
@@ -27,6 +31,8 @@ class Lookup:
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str] = ("patient_id",)):
+        if any(kind.startswith(_UNMEASURED_TYPES) for _, kind in facts.dtypes):
+            raise TypeError(f"A lookup takes texts, numbers and dates only, not {facts.dtypes}")
         self.keys = list(keys)
         self.facts = materialize(facts)
         texts = [F.octet_length(name) for name, kind in facts.dtypes if kind == "string"]
@@ -39,7 +45,9 @@ class Lookup:
         if self.bytes <= _broadcast_limit(lines.sparkSession):
             joined = lines.join(F.broadcast(self.facts), self.keys, how)
         else:
-            joined = salted_join(lines, self.facts, self.keys, how, find_hot_keys(lines, self.keys))
+            hot_keys = find_hot_keys(lines, self.keys)
+            log.info("Shuffling for %d bytes of facts, with %d hot keys", self.bytes, len(hot_keys))
+            joined = salted_join(lines, self.facts, self.keys, how, hot_keys)
         own = lines.columns
         return joined.select(*own, *(column for column in joined.columns if column not in own))
 
@@ -58,8 +66,8 @@ def find_hot_keys(lines: DataFrame, keys: Sequence[str]) -> list[int]:
     depends on it. A key beyond the ``MAX_HOT_KEYS`` heaviest holds under 0.4% of the rows, and
     is left to Spark's adaptive skew join.
     """
-    counts = lines.select(*keys).sample(_SAMPLE_SHARE, seed=0).groupBy(F.xxhash64(*keys)).count()
-    heavy = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_SHARE).orderBy(F.desc("count"))
+    counts = lines.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(F.xxhash64(*keys)).count()
+    heavy = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE).orderBy(F.desc("count"))
     return [key_hash for key_hash, _ in heavy.take(MAX_HOT_KEYS)]
 
 

@@ -13,7 +13,7 @@ from claimtrail.operators.progression import at_risk, milestones
 def follow_up(
     medical: DataFrame, cohort_codes: Codes, metastatic_codes: Codes, *extra: Column
 ) -> DataFrame:
-    """Milestones of the patients at risk, with ``duration_days`` and whether it ends in an ``event``.
+    """Milestones of patients at risk, with ``duration_days`` and whether it ends in an ``event``.
 
     Follow-up ends at the metastasis or, failing that, at the last line of any diagnosis. Lines
     outside the cohort only serve that purpose: the ``extra`` aggregates see them as undated.
@@ -63,3 +63,30 @@ def kaplan_meier(
         ),
         "num_events",
     ).withColumn("survival", F.product(spared).over(group.orderBy("duration_days")))
+
+
+def yearly_rates(patients: DataFrame) -> DataFrame:
+    """Per calendar ``year``: the time at risk of ``follow_up`` patients, and their rate of events.
+
+    Time at risk starts the day after the index date. Rates are per 100 person-years.
+    """
+    spans = patients.where(F.col("duration_days") > 0).select(
+        F.date_add("index_date", 1).alias("first"),
+        F.date_add("index_date", "duration_days").alias("last"),
+        "event",
+    )
+    new_year = F.make_date("year", F.lit(1), F.lit(1))
+    year_end = F.make_date("year", F.lit(12), F.lit(31))
+    days = F.datediff(F.least("last", year_end), F.greatest("first", new_year)) + 1
+    rate = 100 * F.col("num_events") / F.col("person_years")
+    spread = F.exp(F.try_divide(F.lit(1.96), F.sqrt("num_events")))
+    return (
+        spans.withColumn("year", F.explode(F.sequence(F.year("first"), F.year("last"))))
+        .groupBy("year")
+        .agg(
+            F.count("*").alias("num_at_risk"),
+            (F.sum(days) / 365.25).alias("person_years"),
+            F.count_if(F.col("event") & (F.col("last") <= year_end)).alias("num_events"),
+        )
+        .withColumns({"rate": rate, "rate_low": rate / spread, "rate_high": rate * spread})
+    )

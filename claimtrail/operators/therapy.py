@@ -3,11 +3,14 @@
 ``fills`` is always the output of ``therapy_fills``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.functions import Codes, ever, fold_runs, in_year_or_later
 from claimtrail.operators.cohort import known, patient_ids, select_lines
+from claimtrail.operators.survival import kaplan_meier
 
 
 def therapy_rows(pharmacy: DataFrame, therapies: Codes) -> DataFrame:
@@ -69,8 +72,9 @@ def quarterly_share(fills: DataFrame, cohort: DataFrame) -> DataFrame:
 
     Each patient is marked once per quarter, so the quarter's distinct patients are a plain sum.
     """
+    quarter = F.trunc("fill_date", "quarter").alias("quarter_start")
     quarters = (
-        fills.select("patient_id", F.trunc("fill_date", "quarter").alias("quarter_start"), "therapy")
+        fills.select("patient_id", quarter, "therapy")
         .distinct()
         .join(patient_ids(cohort), "patient_id")
     )
@@ -179,6 +183,43 @@ def continuous_use(fills: DataFrame, max_gap_days: int = 60) -> DataFrame:
     )
 
 
+def persistence(
+    fills: DataFrame,
+    pharmacy: DataFrame,
+    max_gap_days: int = 60,
+    landmarks: Sequence[int] = (90, 180, 365),
+) -> DataFrame:
+    """Per therapy, the median length of a first period of use and the shares that last longer."""
+    last_seen = pharmacy.groupBy("patient_id").agg(F.max("date_of_service").alias("last_seen"))
+    followed = (
+        continuous_use(fills, max_gap_days)
+        .groupBy("patient_id", "therapy")
+        .agg(F.min("start_date").alias("start_date"), F.min("end_date").alias("end_date"))
+        .join(last_seen, "patient_id")
+        .select(
+            "therapy",
+            (F.datediff(F.least("last_seen", "end_date"), "start_date") + 1).alias("duration_days"),
+            (F.datediff("last_seen", "end_date") > max_gap_days).alias("event"),
+        )
+    )
+    days, share = F.col("duration_days"), F.col("survival")
+    shares = [
+        F.min(F.when(days <= landmark, share).otherwise(1)).alias(f"share_after_{landmark}")
+        for landmark in landmarks
+    ]
+    return (
+        kaplan_meier(followed, ["therapy"])
+        .groupBy("therapy")
+        .agg(
+            F.max("num_at_risk").alias("num_of_patients"),
+            F.sum("num_events").alias("num_stopped"),
+            # Rounded, so that a product of fractions which is exactly a half counts as one.
+            F.min(F.when(F.round(share, 9) <= 0.5, days)).alias("median_days"),
+            *shares,
+        )
+    )
+
+
 def days_covered(fills: DataFrame, period_days: int = 180) -> DataFrame:
     """Days with drug on hand among the first ``period_days`` on a therapy, early refills kept.
 

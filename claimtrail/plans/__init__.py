@@ -2,8 +2,9 @@
 
 A job is a function of ``(spark, data_dir)`` that returns a DataFrame; everything else about it is
 a keyword argument with the thyroid-cancer study's value as default. A job that stores tables
-takes a ``workspace``, and makes a new one in the shared folder if it gets none.
+takes a ``workspace``, and makes a new one in the shared folder if it gets none. The words that the
+jobs share (cohort, broad and index lines, index date, fill) are defined by ``terms.Study``.
 
 Where SQL can state a job's result, the constant ``<JOB>_SQL`` after it does so, plainly and in
-DuckDB's dialect. The tests hold each job to that statement.
+DuckDB's dialect. No job runs that statement; the tests hold the job to it.
 """

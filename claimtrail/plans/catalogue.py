@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from claimtrail.plans import (
+    audits,
     diagnoses,
     estimates,
     funnel,
@@ -17,6 +18,7 @@ from claimtrail.plans import (
     tables,
     treatment,
     upkeep,
+    vendors,
 )
 
 Job = Callable[..., DataFrame]
@@ -24,11 +26,13 @@ Job = Callable[..., DataFrame]
 TOPICS = (
     tables,
     funnel,
+    audits,
     incidence,
     lookups,
     diagnoses,
     patients,
     treatment,
+    vendors,
     upkeep,
     live,
     estimates,

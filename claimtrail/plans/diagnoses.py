@@ -8,16 +8,17 @@ from claimtrail.functions import matches_any
 from claimtrail.operators import comorbidity, definitions
 from claimtrail.operators.cohort import numbered, patient_ids
 from claimtrail.operators.counts import count_patients
-from claimtrail.plans.terms import TERMS, Study
-from claimtrail.sources.schemas import DIAGNOSIS_COLUMNS
+from claimtrail.plans.terms import CLEANED, FIVE_CODES, TERMS, Study
 
-_FIVE_CODES = f"[{', '.join(DIAGNOSIS_COLUMNS)}]"
-_CLEANED = "upper(regexp_replace(code, '[^A-Za-z0-9]', '', 'g'))"
 _LOOKS_METASTATIC = "regexp_matches(diagnosis_code_2, '^(19[678]|C7[789]|C7B$)')"
 
 
 def co_diagnoses(spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID) -> DataFrame:
-    """Count patients per second diagnosis, as written, on the cohort's lines."""
+    """Count patients per second diagnosis on the cohort lines, at any time.
+
+    This is the raw material for a list of metastasis codes. Codes are grouped as written, and a
+    missing one is a group too.
+    """
     return count_patients(Study(spark, data_dir, codes).cohort_lines(), "diagnosis_code_2")
 
 
@@ -29,14 +30,18 @@ SELECT diagnosis_code_2, count(DISTINCT patient_id) AS num_of_patients FROM coho
 def co_diagnoses_lookback(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, months: int = 6
 ) -> DataFrame:
-    """Count patients per diagnosis recorded in the months before their first cohort claim."""
+    """Count patients per diagnosis seen in the ``months`` that lead up to their index date.
+
+    It points to the complaints that bring patients in. All five diagnoses of any medical line
+    count, but not those of the index date itself. ``share`` is of all patients with an index date.
+    """
     study = Study(spark, data_dir, codes)
     return comorbidity.diagnoses_before_index(study.medical, study.cohort_lines(), months)
 
 
 CO_DIAGNOSES_LOOKBACK_SQL = f"""{TERMS},
 earlier AS (
-    SELECT patient_id, unnest({_FIVE_CODES}) AS diagnosis_code
+    SELECT patient_id, unnest({FIVE_CODES}) AS diagnosis_code
     FROM mx_claims JOIN patients USING (patient_id)
     WHERE service_from_date >= index_date - INTERVAL 6 MONTH AND service_from_date < index_date
 )
@@ -54,7 +59,12 @@ def comorbidity_sets(
     min_share: float = 0.02,
     min_patients: int = 5,
 ) -> DataFrame:
-    """Find the pairs and triples of further diagnoses that many cohort patients share."""
+    """Find the sets of two or three further diagnoses that cohort patients often have together.
+
+    A set needs both ``min_share`` of the cohort and ``min_patients``. A ``lift`` above 1 means that
+    its codes meet more often than chance would have it. The codes may be on different lines, of any
+    date and main diagnosis.
+    """
     study = Study(spark, data_dir, codes)
     patients = numbered(patient_ids(study.cohort_lines()))
     diagnoses = comorbidity.further_diagnoses(study.medical, patients)
@@ -64,7 +74,7 @@ def comorbidity_sets(
 COMORBIDITY_SETS_SQL = f"""{TERMS},
 held AS (
     SELECT DISTINCT * FROM (
-        SELECT patient_id, unnest({_FIVE_CODES}[2:]) AS code
+        SELECT patient_id, unnest({FIVE_CODES}[2:]) AS code
         FROM mx_claims SEMI JOIN patients USING (patient_id)
     ) WHERE code <> ''
 ),
@@ -89,7 +99,11 @@ FROM held_sets GROUP BY ALL HAVING count(*) >= 5 AND 50 * count(*) >= min(total)
 def metastatic_code_profile(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
-    """Count patients per second diagnosis whose prefix suggests a metastasis."""
+    """Count patients per second diagnosis that matches one of the metastasis patterns.
+
+    The patterns take whole families of codes on the broad lines, so the result shows codes and
+    spellings that the exact list lacks.
+    """
     lines = Study(spark, data_dir, codes).broad_lines()
     suggestive = lines.where(matches_any("diagnosis_code_2", codes.metastatic_patterns))
     return count_patients(suggestive, "diagnosis_code_2")
@@ -104,7 +118,11 @@ FROM broad WHERE {_LOOKS_METASTATIC} GROUP BY ALL
 def metastatic_site_pairs(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
-    """Count patients per pair of metastasis codes that occur together, and which came first."""
+    """Count the patients who have both of two metastasis codes, and which they had first.
+
+    The codes name sites, so this shows the usual paths of spread. A patient who got both on one day
+    counts for the pair but for neither order.
+    """
     return comorbidity.site_pairs(Study(spark, data_dir, codes).metastatic_lines())
 
 
@@ -123,7 +141,11 @@ FROM sites a JOIN sites b ON a.patient_id = b.patient_id AND a.code < b.code GRO
 def cohort_definition_overlap(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
-    """Show how the final and the early cohort list differ in patients and in index dates."""
+    """Count the patients whom the final cohort list finds, the early one finds, or both find.
+
+    Some jobs use one list and some the other, and this explains why their counts differ. It also
+    counts the patients who get another index date under each.
+    """
     return definitions.cohort_overlap(Study(spark, data_dir).medical, codes.primary, codes.early)
 
 
@@ -147,7 +169,11 @@ def metastatic_definition_overlap(
     codes: StudyCodes = THYROID,
     draft_list: str = "METASTATIC_DRAFT",
 ) -> DataFrame:
-    """Count cohort patients by whether the list, its draft and the prefixes call them metastatic."""
+    """Count cohort patients by which of three definitions calls them metastatic.
+
+    The definitions are the code list in use, its ``draft_list`` and the patterns. Each patient is
+    in one row, so the rows on which they disagree show what is at stake in the choice.
+    """
     study = Study(spark, data_dir, codes)
     draft = study.folder.code_list(draft_list)
     return definitions.metastatic_overlap(
@@ -171,7 +197,11 @@ SELECT *, count(*) AS num_of_patients FROM caught GROUP BY ALL
 def drug_match_agreement(
     spark: SparkSession, data_dir: str, *, name: str = TRACED_DRUG_NAME
 ) -> DataFrame:
-    """Compare finding a drug's patients by name and by the codes listed as ``NDC_<name>``."""
+    """Count a drug's patients by which of four searches finds them.
+
+    The searches are by ``name`` and by the codes listed as ``NDC_<name>``, each in medical and in
+    pharmacy claims. A row with a single true value holds patients whom the other three would miss.
+    """
     study = Study(spark, data_dir)
     drug_codes = study.folder.code_list(f"NDC_{name}")
     return definitions.drug_overlap(study.medical, study.pharmacy, drug_codes, name)
@@ -193,8 +223,45 @@ FROM found GROUP BY ALL
 """
 
 
+def drug_code_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spellings under which each listed drug code is billed, with the lines of each.
+
+    Drug lookups match the ten digits exactly, and so miss a code that is hyphenated or padded to
+    the eleven digits used in billing. Any ``spelling`` other than the ``code`` itself can be added
+    to a lookup's list.
+    """
+    study = Study(spark, data_dir)
+    members = study.folder.read("code_sets").where(F.col("code_kind") == "drug_code")
+    return definitions.drug_spellings(
+        study.medical, study.pharmacy, members.select("set_name", "code")
+    )
+
+
+DRUG_CODE_SPELLINGS_SQL = """
+WITH billed AS (
+    SELECT national_drug_code AS spelling, true AS medical FROM mx_claims
+    UNION ALL SELECT national_drug_code, false FROM rx_claims
+),
+bare AS (SELECT *, regexp_replace(spelling, '[^0-9]', '', 'g') AS digits FROM billed),
+readings AS (
+    SELECT *, unnest(list_distinct([digits] || [
+        digits[:zero - 1] || digits[zero + 1:] FOR zero IN [1, 6, 10]
+        IF length(digits) = 11 AND digits[zero] = '0'
+    ])) AS code
+    FROM bare
+)
+SELECT set_name, code, spelling, count(*) FILTER (medical) AS num_of_mx_lines,
+       count(*) FILTER (NOT medical) AS num_of_rx_lines
+FROM readings JOIN code_sets USING (code) WHERE code_kind = 'drug_code' GROUP BY ALL
+"""
+
+
 def code_set_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each listed diagnosis against the claims, for dead codes and losses to spelling."""
+    """Count the lines and patients behind each diagnosis code in ``code_sets``.
+
+    A code that no line has in any of its five diagnoses may be a typing error in the list. Where
+    ``num_of_loose_lines`` is higher, lines are being lost to dots, case or padding.
+    """
     study = Study(spark, data_dir)
     members = study.folder.read("code_sets").where(F.col("code_kind") == "diagnosis")
     return definitions.code_coverage(study.medical, members.select("set_name", "code"))
@@ -202,12 +269,12 @@ def code_set_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CODE_SET_COVERAGE_SQL = f"""
 WITH mentions AS MATERIALIZED (
-    SELECT *, {_CLEANED} AS cleaned FROM (
-        SELECT line, patient_id, unnest({_FIVE_CODES}) AS code
+    SELECT *, {CLEANED} AS cleaned FROM (
+        SELECT line, patient_id, unnest({FIVE_CODES}) AS code
         FROM (SELECT *, row_number() OVER () AS line FROM mx_claims)
     )
 ),
-members AS (SELECT *, {_CLEANED} AS cleaned FROM code_sets WHERE code_kind = 'diagnosis')
+members AS (SELECT *, {CLEANED} AS cleaned FROM code_sets WHERE code_kind = 'diagnosis')
 SELECT set_name, code,
        (SELECT count(DISTINCT line) FROM mentions WHERE code = m.code) AS num_of_lines,
        (SELECT count(DISTINCT patient_id) FROM mentions WHERE code = m.code) AS num_of_patients,
@@ -219,7 +286,11 @@ FROM members m
 def any_position_cohort(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
-    """Find cohort patients by any diagnosis position and spelling, and mark those usually missed."""
+    """List the patients who have a cohort code anywhere on a line, however it is spelt.
+
+    This is the widest possible cohort: all five diagnoses and the whole diagnosis array are
+    searched. ``in_strict_cohort`` is false for the patients whom the study's own rule misses.
+    """
     return definitions.loose_cohort(Study(spark, data_dir).medical, codes.primary)
 
 
@@ -228,7 +299,7 @@ SELECT patient_id, min(service_from_date) AS first_date, count(*) AS num_of_line
        patient_id IN (SELECT patient_id FROM patients) AS in_strict_cohort
 FROM mx_claims
 WHERE patient_id IS NOT NULL AND list_has_any(
-    [{_CLEANED} FOR code IN list_concat({_FIVE_CODES}, diagnosis_array)],
+    [{CLEANED} FOR code IN list_concat({FIVE_CODES}, diagnosis_array)],
     ['C73', '193', 'C750', 'Z85850']
 )
 GROUP BY patient_id

@@ -10,19 +10,32 @@ from claimtrail.sources.workspace import Workspace
 
 
 def approx_patient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the patients per main diagnosis and year, with subtotals, to size cohorts."""
+    """Estimate the patients per main diagnosis and year, with subtotals where a key is null.
+
+    One cheap pass sizes every possible cohort, usually to within 2%. Lines that lack an id, a date
+    or a main diagnosis are left out.
+    """
     return sketches.estimate_patients(Study(spark, data_dir).medical)
 
 
 def approx_progression_quantiles(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
-    """Estimate the quartiles of the days from diagnosis to metastasis, per year and overall."""
+    """Estimate the quartiles of the days from the index date to a later metastasis date.
+
+    They help to choose a threshold for late progression. There is a row per index year and one,
+    with a null year, for all. Recent years look faster, as their slow cases are still to come.
+    """
     return sketches.estimate_gap_quartiles(Study(spark, data_dir, codes).patients())
 
 
 def heavy_patient_ids(spark: SparkSession, data_dir: str, *, share: float = 0.01) -> DataFrame:
-    """Find ids with implausibly many medical lines, such as stand-ins for unidentified people."""
+    """Find the ids that hold more than ``share`` of all identified medical lines.
+
+    No real patient does: such an id stands in for people who couldn't be identified, and it
+    distorts per-patient figures. The line counts are estimates, and ids down to half the share may
+    be listed too.
+    """
     return sketches.heavy_ids(Study(spark, data_dir).medical, share)
 
 
@@ -35,7 +48,12 @@ def patient_panel_sample(
     workspace: Workspace | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Store the whole histories of a repeatable sample of patients, and count each one's rows."""
+    """Store all medical and pharmacy lines of a random ``share`` of the patients.
+
+    A sample of lines would break every history; a sample of patients lets any job be tried at a
+    fraction of the cost. The same ``seed`` always draws the same ids. The result has each one's
+    stored rows.
+    """
     workspace = workspace or Workspace.scratch(spark)
     study = Study(spark, data_dir)
 

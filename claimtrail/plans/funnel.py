@@ -5,16 +5,21 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtrail.codes import THYROID, StudyCodes
-from claimtrail.operators import progression, roster, survival
-from claimtrail.plans.terms import TERMS, Study
+from claimtrail.codes import SURGERY_CODE, THYROID, StudyCodes
+from claimtrail.operators import progression, survival
+from claimtrail.plans.terms import STAGE_COUNTS, TERMS, Study
 from claimtrail.sources.workspace import Workspace
 
 
 def patient_funnel(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, months: int = 6
 ) -> DataFrame:
-    """Count patients through the funnel, from the cohort to those who progressed late."""
+    """Answer the study's main question as four nested counts of patients.
+
+    The stages are the cohort, those with a metastatic line, those of them not yet metastatic on
+    their index date, and those who progressed after more than ``months`` complete months. Undated
+    lines count towards the first three stages. All four rows are there even if they are 0.
+    """
     return progression.funnel(Study(spark, data_dir, codes).patients(), months)
 
 
@@ -30,7 +35,12 @@ UNION ALL SELECT 4, 'progressed', count(*) FROM patients WHERE gap_months > 6
 def funnel_by_year_and_coverage(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, months: int = 6
 ) -> DataFrame:
-    """Break the funnel down by year of diagnosis and insurance type, with all subtotals."""
+    """Count the funnel per index year and insurance type, with subtotals where a key is null.
+
+    It shows whether late progression is a matter of recent years or of one kind of payer. Coverage
+    is taken from the index date, trimmed and in upper case; of several the first in the alphabet
+    counts. Patients without an index date are left out.
+    """
     return progression.funnel_breakdown(Study(spark, data_dir, codes).marked_lines(), months)
 
 
@@ -42,18 +52,17 @@ insured AS (
     ), 'UNKNOWN') AS coverage
     FROM patients p WHERE index_date IS NOT NULL
 )
-SELECT index_year, coverage, count(*) AS num_cohort,
-       count(*) FILTER (metastatic) AS num_metastatic,
-       count(*) FILTER (metastatic AND NOT metastatic_at_index) AS num_later,
-       count(*) FILTER (gap_months > 6) AS num_progressed
-FROM insured GROUP BY CUBE (index_year, coverage)
+SELECT index_year, coverage, {STAGE_COUNTS} FROM insured GROUP BY CUBE (index_year, coverage)
 """
 
 
 def progression_intervals(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
-    """List each metastatic patient's two dates and the months between, without storing them."""
+    """List each patient's index date, metastasis date and the complete months between them.
+
+    Only patients with both dates appear. Those metastatic from the start have 0 months.
+    """
     return progression.intervals(Study(spark, data_dir, codes).patients())
 
 
@@ -72,7 +81,11 @@ def progressed_after_months(
     months: int = 6,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Store the patients' intervals, and count those of more than ``months`` complete months."""
+    """Count the patients whose metastasis came more than ``months`` complete months in.
+
+    This is the funnel's last stage on its own. The intervals are stored and the count is taken from
+    that table, so that the figure can be traced to its patients. Each run replaces the table.
+    """
     table = (workspace or Workspace.scratch(spark)).table("progression_intervals")
     table.save(progression_intervals(spark, data_dir, codes=codes), overwrite=True)
     late = table.read().where(F.col("month_difference") > months)
@@ -87,7 +100,12 @@ SELECT count(*) AS num_of_patients FROM patients WHERE gap_months > 6
 def progressed_after_days(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, days: int = 180
 ) -> DataFrame:
-    """List patients first coded metastatic over ``days`` after another second diagnosis."""
+    """List the patients who progressed late by a second rule, which counts days from a baseline.
+
+    The baseline is the first broad line whose second diagnosis is given and is not a metastasis,
+    which is some evidence that there was none. The metastasis date must lie more than ``days``
+    after it.
+    """
     study = Study(spark, data_dir, codes)
     return progression.progressed_after_baseline(
         study.broad_lines(), codes.primary, study.metastatic_codes, days
@@ -107,7 +125,11 @@ WHERE EXISTS (
 def progression_threshold_sweep(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, max_months: int = 24
 ) -> DataFrame:
-    """Show how the progressed count depends on the threshold, and on using months or days."""
+    """Count the progressed patients at every threshold from 0 to ``max_months``.
+
+    Six months is a convention, and so is counting complete months rather than 30-day periods. Both
+    counts are given per threshold, to show how much hangs on either choice.
+    """
     return progression.threshold_sweep(Study(spark, data_dir, codes).patients(), max_months)
 
 
@@ -122,7 +144,11 @@ FROM range(25) thresholds(n)
 def metastatic_by_index_cutoff(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, cutoff: str = "2018-07-01"
 ) -> DataFrame:
-    """List metastatic patients, except those first diagnosed after ``cutoff`` (yyyy-MM-dd)."""
+    """List the metastatic patients diagnosed early enough to have been followed for long.
+
+    A patient is left out if their index date is after ``cutoff`` (yyyy-MM-dd). One whose lines are
+    all undated stays.
+    """
     patients = Study(spark, data_dir, codes).patients()
     return progression.metastatic_indexed_by(patients, datetime.date.fromisoformat(cutoff))
 
@@ -136,24 +162,32 @@ EXCEPT SELECT patient_id FROM patients WHERE index_date > DATE '2018-07-01'
 def metastasis_free_survival(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
-    """Estimate the share still free of metastasis by days since diagnosis (Kaplan-Meier)."""
+    """Draw the Kaplan-Meier curve of staying free of metastasis after the index date.
+
+    The funnel takes no account of how long a patient was seen. Here one without a metastasis is at
+    risk only until their last medical line. There is a row for each day count at which someone
+    progressed; patients metastatic from the start are left out.
+    """
     study = Study(spark, data_dir, codes)
     followed = survival.follow_up(study.medical, codes.primary, study.metastatic_codes)
     curve = survival.kaplan_meier(followed).where(F.col("num_events") > 0)
     return curve.select("duration_days", "num_at_risk", "num_events", "survival")
 
 
-METASTASIS_FREE_SURVIVAL_SQL = f"""{TERMS},
+_FOLLOWED = """
 followed AS (
-    SELECT metastasis_date IS NOT NULL AS event, (coalesce(metastasis_date, (
+    SELECT *, metastasis_date IS NOT NULL AS event, (coalesce(metastasis_date, (
         SELECT max(service_from_date) FROM mx_claims m WHERE m.patient_id = p.patient_id
     )) - index_date)::INT AS duration_days
     FROM patients p WHERE index_date IS NOT NULL AND NOT metastatic_at_index
-),
+)"""
+
+METASTASIS_FREE_SURVIVAL_SQL = f"""{TERMS}, {_FOLLOWED},
 events AS (SELECT duration_days, count(*) AS num_events FROM followed WHERE event GROUP BY ALL),
 steps AS (
     SELECT duration_days,
-           (SELECT count(*) FROM followed f WHERE f.duration_days >= e.duration_days) AS num_at_risk,
+           (SELECT count(*) FROM followed f WHERE f.duration_days >= e.duration_days)
+               AS num_at_risk,
            num_events
     FROM events e
 )
@@ -162,65 +196,74 @@ FROM steps
 """
 
 
-def flag_counts_mx(spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID) -> DataFrame:
-    """Audit the medical flags: patients with a first diagnosis, a metastasis, and both at once."""
-    return progression.expected_medical_flags(Study(spark, data_dir, codes).patients())
-
-
-FLAG_COUNTS_MX_SQL = f"""{TERMS}
-SELECT count(DISTINCT patient_id) FILTER (service_from_date = index_date) AS num_first,
-       count(DISTINCT patient_id) FILTER (c.metastatic) AS num_secondary,
-       count(DISTINCT patient_id) FILTER (c.metastatic AND service_from_date = index_date) AS num_both
-FROM cohort c JOIN patients USING (patient_id)
-"""
-
+def metastasis_rates(
+    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+) -> DataFrame:
+    """Report new metastases per 100 person-years at risk, for each calendar year.
 
-def flag_counts_rx(spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID) -> DataFrame:
-    """Audit the pharmacy flags: cohort patients with a first fill, and with a metastatic one."""
+    A count of metastases grows with the cohort; a rate can be compared between years. Patients
+    are followed as in ``metastasis_free_survival``. The 95% interval is Poisson's on the log
+    scale, and null for a year without events.
+    """
     study = Study(spark, data_dir, codes)
-    return progression.expected_pharmacy_flags(
-        study.pharmacy, study.cohort_lines(), study.metastatic_codes
+    return survival.yearly_rates(
+        survival.follow_up(study.medical, codes.primary, study.metastatic_codes)
     )
 
 
-FLAG_COUNTS_RX_SQL = f"""{TERMS}
-SELECT count(DISTINCT patient_id) FILTER (date_of_service IS NOT NULL) AS num_first,
-       count(DISTINCT patient_id) FILTER (diagnosis_code IN (FROM metastatic_codes)) AS num_secondary
-FROM rx_claims SEMI JOIN patients USING (patient_id)
+METASTASIS_RATES_SQL = f"""{TERMS}, {_FOLLOWED},
+days AS (SELECT *, unnest(generate_series(1, duration_days))::INT AS n FROM followed)
+SELECT year(index_date + n)::INT AS year, count(DISTINCT patient_id) AS num_at_risk,
+       count(*) / 365.25 AS person_years,
+       count(*) FILTER (event AND n = duration_days) AS num_events,
+       100 * num_events / person_years AS rate,
+       rate / exp(1.96 / sqrt(nullif(num_events, 0))) AS rate_low,
+       rate * exp(1.96 / sqrt(nullif(num_events, 0))) AS rate_high
+FROM days GROUP BY 1
 """
 
 
-def roster_gap(spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID) -> DataFrame:
-    """Count the roster's patients, and those metastatic at first diagnosis whom it lacks."""
-    study = Study(spark, data_dir, codes)
-    at_index = study.patients().where(progression.metastatic_at_index())
-    return roster.roster_gap(at_index, study.folder.read("prior_roster"))
-
-
-ROSTER_GAP_SQL = f"""{TERMS}
-SELECT (SELECT count(DISTINCT patient_id) FROM prior_roster) AS num_on_roster,
-       count(*) AS num_of_patients
-FROM patients ANTI JOIN prior_roster USING (patient_id) WHERE metastatic_at_index
-"""
-
-
-def surely_off_roster(
+def baseline_characteristics(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
-    """Count the metastatic patients that each roster source lacks, and surely lacks."""
-    study = Study(spark, data_dir, codes)
-    return roster.unlisted_by_source(study.metastatic_lines(), study.folder.read("prior_roster"))
-
-
-SURELY_OFF_ROSTER_SQL = f"""{TERMS},
-verdicts AS (
-    SELECT s.roster_source, p.patient_id, p.patient_id NOT IN (
-        SELECT r.patient_id FROM prior_roster r
-        WHERE r.roster_source IS NOT DISTINCT FROM s.roster_source
-    ) AS unlisted
-    FROM (SELECT DISTINCT roster_source FROM prior_roster) s LEFT JOIN patients p ON p.metastatic
+    """Compare, as of their diagnosis, the patients who later became metastatic with the others.
+
+    This is a study report's first table: one row per ``characteristic`` and ``value``, with each
+    group's patients and share. A ``standardized_difference`` beyond 0.1 either way is usually
+    taken to matter. Patients without an index date, or metastatic on it, are left out.
+    """
+    date = F.col("service_from_date")
+    characteristics = {
+        "index_year": F.year(F.min(date)),
+        "coverage": progression.coverage_on_index_date(),
+        "main_code": progression.smallest_on_index_date(F.col("diagnosis_code_1")),
+        "second_code": progression.holds_on_index_date(F.isnotnull("diagnosis_code_2")),
+        "surgery": progression.holds_on_index_date(F.col("procedure_code") == SURGERY_CODE),
+    }
+    lines = Study(spark, data_dir, codes).marked_lines()
+    return progression.compare_at_baseline(lines, characteristics)
+
+
+BASELINE_CHARACTERISTICS_SQL = f"""{TERMS},
+described AS (
+    SELECT metastasis_date IS NOT NULL AS later, year(index_date)::TEXT AS index_year,
+           coalesce(min(nullif(upper(trim(vendor_type_coverage, ' ')), '')), 'UNKNOWN') AS coverage,
+           min(diagnosis_code_1) AS main_code, (count(diagnosis_code_2) > 0)::TEXT AS second_code,
+           (count(*) FILTER (procedure_code = '{SURGERY_CODE}') > 0)::TEXT AS surgery
+    FROM patients JOIN cohort USING (patient_id)
+    WHERE service_from_date = index_date AND NOT metastatic_at_index
+    GROUP BY patient_id, index_date, metastasis_date
+),
+shares AS (
+    SELECT characteristic, value,
+           count(*) FILTER (later) AS num_metastatic, count(*) FILTER (NOT later) AS num_other,
+           num_metastatic / (SELECT sum(1) FROM described WHERE later) AS share_metastatic,
+           num_other / (SELECT sum(1) FROM described WHERE NOT later) AS share_other
+    FROM described UNPIVOT (value FOR characteristic IN (COLUMNS(* EXCLUDE (later))))
+    GROUP BY characteristic, value
 )
-SELECT roster_source, count(patient_id) FILTER (unlisted IS NOT false) AS num_unlisted,
-       count(patient_id) FILTER (unlisted) AS num_surely_unlisted
-FROM verdicts GROUP BY roster_source
+SELECT *, (share_metastatic - share_other) / nullif(sqrt(
+           (share_metastatic * (1 - share_metastatic) + share_other * (1 - share_other)) / 2
+       ), 0) AS standardized_difference
+FROM shares
 """

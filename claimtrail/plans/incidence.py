@@ -13,15 +13,25 @@ _EARLY_LINES = "(FROM mx_claims WHERE diagnosis_code_1 IN ('C73', '193', 'C75',
 
 
 def cohort_size(spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID) -> DataFrame:
-    """Count the patients whose main diagnosis is ever on the early cohort list."""
+    """Count the patients whose main diagnosis is ever on the early cohort list.
+
+    This is the first check of whether the data can carry a study. The count is exact, and undated
+    lines count.
+    """
     return counts.count_patients(select_lines(Study(spark, data_dir).medical, codes.early))
 
 
 COHORT_SIZE_SQL = f"SELECT count(DISTINCT patient_id) AS num_of_patients FROM {_EARLY_LINES}"
 
 
-def yearly_patients(spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID) -> DataFrame:
-    """Count the patients seen in each year with a diagnosis on the early cohort list."""
+def yearly_patients(
+    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+) -> DataFrame:
+    """Count the patients under care in each year, by the early cohort list.
+
+    A patient counts in every year in which they have such a line. Placeholder dates show up as
+    years of their own.
+    """
     lines = select_lines(Study(spark, data_dir).medical, codes.early)
     return counts.active_patients(lines).orderBy("year")
 
@@ -39,10 +49,11 @@ def yearly_new_patients(
     codes: StudyCodes = THYROID,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Count newly diagnosed patients per year, and check the stored first-diagnosis table by it.
+    """Count each patient once, in the year of their first broad line.
 
-    The table is saved first if the workspace lacks it. One that gives other counts than the
-    claims, for instance because late claims have arrived since, is an error.
+    The count is made twice, from the claims and from the stored first-diagnosis table, which is
+    saved first if the workspace lacks it. A table that gives other counts, for instance because
+    late claims have arrived since, is an error.
     """
     study = Study(spark, data_dir, codes)
     table = (workspace or Workspace.scratch(spark)).table("first_diagnosis_table")
@@ -65,7 +76,11 @@ FROM index_lines GROUP BY ALL ORDER BY year
 def yearly_new_patients_by_code(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
-    """Count newly diagnosed patients per year and per main diagnosis used on their first day."""
+    """Split the yearly new patients by the main diagnoses on their index lines.
+
+    It shows shifts in coding practice, such as the move from ICD-9 to ICD-10. A patient with two
+    codes on that day counts under both.
+    """
     lines = Study(spark, data_dir, codes).broad_lines()
     mix = counts.index_day_mix(lines, "diagnosis_code_1", by_year=True, name="num_of_new_patients")
     return mix.orderBy("year", "diagnosis_code_1")
@@ -81,7 +96,11 @@ FROM index_lines GROUP BY ALL ORDER BY year, diagnosis_code_1
 def index_procedures(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
-    """Rank the procedures done on the day of first diagnosis by their number of patients."""
+    """Count patients per procedure on their index lines, commonest first.
+
+    It shows how the disease comes to light. A patient counts under each of their procedures, and
+    lines without one form a group of their own.
+    """
     mix = counts.index_day_mix(Study(spark, data_dir, codes).broad_lines(), "procedure_code")
     return mix.orderBy(F.desc("num_of_patients"), "procedure_code")
 
@@ -95,7 +114,10 @@ FROM index_lines GROUP BY ALL ORDER BY num_of_patients DESC, procedure_code NULL
 def index_procedures_by_year(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
-    """Count patients per procedure on the day of first diagnosis, year by year."""
+    """Split ``index_procedures`` by year, to follow changes in how patients are diagnosed.
+
+    Rows are ordered by year and procedure code, the missing code first.
+    """
     lines = Study(spark, data_dir, codes).broad_lines()
     mix = counts.index_day_mix(lines, "procedure_code", by_year=True)
     return mix.orderBy("year", "procedure_code")
@@ -111,7 +133,11 @@ FROM index_lines GROUP BY ALL ORDER BY year, procedure_code NULLS FIRST
 def index_claims_per_patient(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
-    """Count each patient's lines on the day of first diagnosis, to expose ties and duplicates."""
+    """Count each patient's index lines, copies included.
+
+    The first-diagnosis table has several rows for many patients. This shows how many, and so why it
+    must be counted by distinct id.
+    """
     return counts.index_line_counts(Study(spark, data_dir, codes).broad_lines())
 
 
@@ -123,7 +149,11 @@ SELECT patient_id, count(*) AS num_of_claims FROM index_lines GROUP BY ALL
 def washout_incidence(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, washout_days: int = 180
 ) -> DataFrame:
-    """Tell truly new patients from those who only enter the data, by their earlier claims."""
+    """Count each year's new patients, and those who were already in the data well before.
+
+    Someone whose first claim ever is for the disease may have had it for years. A medical or
+    pharmacy line more than ``washout_days`` before the index date makes a new diagnosis credible.
+    """
     study = Study(spark, data_dir)
     return counts.new_patients_with_history(
         study.medical, study.pharmacy, codes.primary, washout_days
@@ -146,7 +176,12 @@ FROM patients p WHERE index_date IS NOT NULL GROUP BY 1
 def rolling_prevalence(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, months: int = 12
 ) -> DataFrame:
-    """Count, for each month, the cohort and metastatic patients seen in the trailing year."""
+    """Count, for each month, the patients seen in it or in the rest of a trailing period.
+
+    Patients go months between visits, so a single month understates who is under care. The period
+    is ``months`` long, and the metastatic patients in it are counted too. Rows go on until the last
+    line has left the period.
+    """
     return counts.trailing_patients(Study(spark, data_dir, codes).marked_lines(), months)
 
 
@@ -162,7 +197,12 @@ FROM reach GROUP BY 1
 def incidence_restatement(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
-    """Reproduce the yearly new patients as they stood at each year's end, before late claims."""
+    """Replay the yearly counts of new patients with only the claims received by each year's end.
+
+    Late claims add patients to past years and move others to an earlier one, so an old report can't
+    be reproduced from today's data in any other way. One row per ``as_of_year`` and ``index_year``;
+    lines that lack an id or either date are ignored.
+    """
     return counts.new_patients_as_of(Study(spark, data_dir, codes).broad_lines())
 
 

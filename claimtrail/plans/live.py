@@ -40,7 +40,11 @@ def stream_cohort_ingest(
     workspace: Workspace | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Feed a cohort table from arriving files, flagging metastases and dropping exact copies."""
+    """Append the broad lines of arriving files to a table, with a flag for the metastatic ones.
+
+    A line that equals a stored one in every column is dropped, however long after it arrives.
+    Nothing else is.
+    """
     study = Study(spark, data_dir, codes, streaming=True)
     feed = lines.distinct_lines(flag_metastatic(study.broad_lines(), study.metastatic_codes))
     return _run(feed, "live_cohort_lines", workspace, every, [lines.PARTITION])
@@ -62,7 +66,11 @@ def stream_progression(
     workspace: Workspace | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep a list of patients who progressed late, correcting it when late claims arrive."""
+    """Keep the list of patients in the funnel's last stage current as files arrive.
+
+    A late claim can move the index date or the metastasis date earlier, so patients are added to
+    the stored list, changed in it and taken off it again.
+    """
     study = Study(spark, data_dir, codes, streaming=True)
     feed = patients.progressed_patients(study.marked_lines(), months)
     return _run(feed, "live_progressed_patients", workspace, every)
@@ -79,7 +87,11 @@ def stream_monthly_patients(
     workspace: Workspace | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the monthly counts of cohort lines and patients current."""
+    """Keep the cohort lines and patients of each service month counted as files arrive.
+
+    The patient count is exact, and a month is never closed: a claim that is years late still counts
+    in the month of its service.
+    """
     feed = patients.monthly_counts(Study(spark, data_dir, codes, streaming=True).cohort_lines())
     return _run(feed, "live_monthly_counts", workspace, every)
 
@@ -100,7 +112,11 @@ def stream_treated_metastatic(
     workspace: Workspace | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Match the medical and pharmacy streams to keep a list of treated metastatic patients."""
+    """Keep the patients of ``treated_metastatic`` listed as medical and pharmacy files arrive.
+
+    The metastatic line and the therapy fill may come in either order and any time apart. Each row
+    has the earliest date of both.
+    """
     study = Study(spark, data_dir, codes, streaming=True)
     rows = therapy_rows(study.pharmacy, study.therapies)
     feed = patients.treated_patients(study.metastatic_lines(), rows, since_year)

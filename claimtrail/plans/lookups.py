@@ -21,7 +21,11 @@ from claimtrail.sources.schemas import DIAGNOSIS_COLUMNS
 def drug_by_ndc_mx(
     spark: SparkSession, data_dir: str, *, drug_codes: Sequence[str] = TRACED_DRUG_CODES
 ) -> DataFrame:
-    """List the patient of every medical line that bills a drug, once per line."""
+    """List the patient id of every medical line that bills one of ``drug_codes``.
+
+    An id comes once per line, so the rows measure use and the distinct ids measure patients. Codes
+    must match exactly; ``drug_code_spellings`` shows what that misses.
+    """
     lines = cohort.select_lines(Study(spark, data_dir).medical, drug_codes, ["national_drug_code"])
     return lines.select("patient_id")
 
@@ -34,7 +38,10 @@ SELECT patient_id FROM mx_claims WHERE national_drug_code IN {TRACED_DRUG_CODES}
 def drug_by_name(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, name: str = TRACED_DRUG_NAME
 ) -> DataFrame:
-    """Fetch the thyroid-cancer lines whose drug description is exactly ``name``."""
+    """Fetch the broad lines whose drug description is exactly ``name``, with all their columns.
+
+    This finds a drug's use for the disease on lines whose drug code is missing or misspelt.
+    """
     return Study(spark, data_dir, codes).broad_lines().where(F.col("ndc_druginformation") == name)
 
 
@@ -44,7 +51,11 @@ DRUG_BY_NAME_SQL = f"{TERMS} SELECT * FROM broad WHERE ndc_druginformation = '{T
 def drug_by_ndc_rx(
     spark: SparkSession, data_dir: str, *, drug_codes: Sequence[str] = PHARMACY_DRUG_CODES
 ) -> DataFrame:
-    """Fetch the pharmacy lines for a drug, by the code as sent or the one from the directory."""
+    """Fetch the pharmacy lines that carry one of ``drug_codes``, with all their columns.
+
+    Both the code as sent and the one from the vendor's directory are searched, as either may be
+    missing. A line that matches in both comes once.
+    """
     columns = ["national_drug_code", "ndc_nationaldrugcode"]
     return cohort.select_lines(Study(spark, data_dir).pharmacy, drug_codes, columns)
 
@@ -58,7 +69,11 @@ WHERE national_drug_code IN {PHARMACY_DRUG_CODES} OR ndc_nationaldrugcode IN {PH
 def patient_diagnoses(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
-    """Show the five diagnoses and the drug on each cohort line of the requested patients."""
+    """Show the five diagnoses and the drug on each cohort line of the patients under review.
+
+    Analysts ask for patients through ``review_requests``. Ids must match exactly, and asking twice
+    doesn't repeat a line.
+    """
     study = Study(spark, data_dir, codes)
     lines = study.cohort_lines().select("patient_id", *DIAGNOSIS_COLUMNS, "ndc_proprietaryname")
     return cohort.lines_of_patients(lines, study.folder.read("review_requests"))
@@ -73,7 +88,11 @@ FROM cohort SEMI JOIN review_requests USING (patient_id)
 def patient_missing_procedure(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
-    """Fetch the requested patients' first-diagnosis lines that have no procedure."""
+    """Fetch the index lines without a procedure code for the patients under review.
+
+    These lines make up the null group of ``index_procedures``; all their columns are given, to help
+    tell what they were for.
+    """
     study = Study(spark, data_dir, codes)
     requested = cohort.patient_ids(study.folder.read("review_requests"))
     first_days = cohort.first_dates(study.broad_lines()).join(requested, "patient_id", "left_semi")
@@ -86,7 +105,7 @@ SELECT * FROM index_lines SEMI JOIN review_requests USING (patient_id) WHERE pro
 
 
 def index_records(spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID) -> DataFrame:
-    """Fetch all lines of each patient's first day with thyroid cancer, without storing them."""
+    """Fetch the rows of ``first_diagnosis_table`` straight from the claims, storing no table."""
     return Study(spark, data_dir, codes).index_lines()
 
 
@@ -94,7 +113,7 @@ INDEX_RECORDS_SQL = FIRST_DIAGNOSIS_TABLE_SQL
 
 
 def flag_claims(spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID) -> DataFrame:
-    """Flag the cohort's lines for first diagnosis and for metastasis, without storing them."""
+    """Fetch the rows of ``flagged_medical_table`` straight from the claims, storing no table."""
     study = Study(spark, data_dir, codes)
     return cohort.flag_medical(study.cohort_lines(), study.metastatic_codes)
 
@@ -105,7 +124,11 @@ FLAG_CLAIMS_SQL = FLAGGED_MEDICAL_TABLE_SQL
 def first_service_flag(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
-    """Mark the medical lines, of any diagnosis, on their patient's first day with thyroid cancer."""
+    """Return all medical lines, flagging those on the day of their patient's first broad line.
+
+    Unlike the index lines, this takes in whatever else was billed that day under other diagnoses.
+    The flag is 0 for other patients and for lines without an id or a date.
+    """
     study = Study(spark, data_dir, codes)
     first_days = cohort.first_dates(study.broad_lines())
     return cohort.flag_days(study.medical, first_days, "first_service_flag")

@@ -25,7 +25,12 @@ def progression_risk(
     train_through: str = "2018-07-01",
     horizon_days: int = 730,
 ) -> DataFrame:
-    """Learn from earlier patients who turns metastatic within two years, and score later ones."""
+    """Score recently diagnosed patients for a metastasis within ``horizon_days``.
+
+    A logistic model learns from the patients indexed up to ``train_through`` and scores the later
+    ones, using only claims up to each one's index date. ``label`` is what really happened. Patients
+    metastatic from the start are left out.
+    """
     study = Study(spark, data_dir, codes)
     cutoff = datetime.date.fromisoformat(train_through)
     return risk.score_progression(
@@ -36,7 +41,11 @@ def progression_risk(
 def uncoded_metastasis_score(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
-    """Score how much each patient's care resembles that of metastatic ones, to find uncoded cases."""
+    """Score how much each cohort patient's procedures and drugs look like metastatic care.
+
+    A high ``score`` with ``label`` 0 suggests a metastasis that was treated but never coded. No
+    diagnosis is a predictor, and nobody is scored by a model that was fitted to them.
+    """
     study = Study(spark, data_dir, codes)
     return risk.score_uncoded(study.patients(), study.medical, study.pharmacy)
 
@@ -48,7 +57,12 @@ def progression_hazard_ratios(
     codes: StudyCodes = THYROID,
     recent_after: str = "2018-07-01",
 ) -> DataFrame:
-    """Estimate how surgery, insurance, a second code and the period relate to metastasis rates."""
+    """Fit a Cox model of the time to metastasis to four facts of the index date.
+
+    The factors are surgery, Medicare coverage, any second diagnosis, and an index date after
+    ``recent_after``. A ratio above 1 means faster progression with the other three held equal.
+    Patients are followed as in ``metastasis_free_survival``.
+    """
     study = Study(spark, data_dir, codes)
     factors = {
         "surgery": holds_on_index_date(F.col("procedure_code") == SURGERY_CODE),
@@ -73,7 +87,11 @@ def patient_segments(
     segments: int = 5,
     num_of_codes: int = 50,
 ) -> DataFrame:
-    """Group the cohort's patients into segments with similar further diagnoses."""
+    """Sort the cohort's patients into ``segments`` with similar accompanying conditions.
+
+    Patients are described by which of the ``num_of_codes`` commonest further diagnoses they have,
+    and clustered by k-means. The segment numbers mean nothing in themselves, but reruns agree.
+    """
     study = Study(spark, data_dir, codes)
     patients = numbered(patient_ids(study.cohort_lines()))
     diagnoses = further_diagnoses(study.medical, patients)
@@ -83,14 +101,23 @@ def patient_segments(
 def new_patient_forecast(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, year: int = 2021
 ) -> DataFrame:
-    """Forecast a year of monthly new patients per payer state, beside the actual counts."""
+    """Forecast each payer state's new patients for the months of ``year``, from earlier years.
+
+    The actual counts stand beside the forecast, so a past year serves as a back-test. A patient's
+    state is the one on their index date.
+    """
     return forecast.forecast_new_patients(Study(spark, data_dir, codes).cohort_lines(), year)
 
 
 def matched_controls(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, caliper: float = 0.05
 ) -> DataFrame:
-    """Pair treated metastatic patients with untreated ones who were as likely to be treated."""
+    """Give treated metastatic patients an untreated partner who was as likely to be treated.
+
+    Such pairs can be compared with less bias than the two groups. The ``propensity`` is learned
+    from claims before the metastasis date. Partners share its year and differ by at most
+    ``caliper``; a patient left over has a null ``partner_id``.
+    """
     study = Study(spark, data_dir, codes)
     history = coded_history(study.medical, study.pharmacy)
     scored = matching.treatment_propensity(study.metastasis_dates(), study.fills(), history)
@@ -100,7 +127,12 @@ def matched_controls(
 def therapy_outcome_comparison(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, horizon_days: int = 730
 ) -> DataFrame:
-    """Compare first therapies after metastasis by time to the next one, adjusted for who gets them."""
+    """Compare the first regimens after metastasis by how long patients go without another.
+
+    One row per regimen, with the mean such days within ``horizon_days``, crude and weighted for who
+    gets which regimen, and the difference from the commonest one, with 95% intervals. The weights
+    correct only for what the claims record.
+    """
     study = Study(spark, data_dir, codes)
     history = coded_history(study.medical, study.pharmacy)
     treated = outcomes.first_lines(study.metastasis_dates(), study.fills(), history)
@@ -110,7 +142,11 @@ def therapy_outcome_comparison(
 def therapy_flow_projection(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, steps: int = 24
 ) -> DataFrame:
-    """Project how newly treated patients spread over therapies and drop out, refill by refill."""
+    """Project the share of newly treated patients on each therapy, refill by refill.
+
+    The rates of staying, switching and stopping seen between fills are applied ``steps`` times to
+    the mix of first therapies. 'STOPPED' gathers those who have had their last fill.
+    """
     return flow.project_shares(flow.observed_moves(Study(spark, data_dir, codes).fills()), steps)
 
 
@@ -134,6 +170,6 @@ reached(step, state, share) AS (
     SELECT step + 1, target, sum(share * chance) FROM reached JOIN chances ON state = source
     WHERE step < 24 GROUP BY ALL
 ),
-grid AS (SELECT unnest(range(25))::INT AS step, source AS state FROM (SELECT DISTINCT source FROM moves))
+grid AS (SELECT unnest(range(25))::INT AS step, source AS state FROM moves GROUP BY source)
 SELECT step, state, coalesce(share, 0) AS share FROM grid LEFT JOIN reached USING (step, state)
 """

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimtrail.codes import THYROID, StudyCodes
 from claimtrail.operators import histories, payers
+from claimtrail.operators.counts import service_dates
 from claimtrail.plans.terms import TERMS, Study
 from claimtrail.sources.workspace import Workspace
 
@@ -17,7 +18,11 @@ def patient_summary(
     workspace: Workspace | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Store the analysis table: one row per patient with diagnosis, follow-up and therapy facts."""
+    """Store one row per cohort patient, as the starting point for patient-level analyses.
+
+    It has their index and metastasis dates, their last medical line and number of visit days, and
+    their first therapy fill and number of therapies. Unknown dates are null and counts are 0.
+    """
     study = Study(spark, data_dir, codes)
     summary = histories.summarize_patients(
         study.medical, study.fills(), codes.primary, study.metastatic_codes
@@ -42,7 +47,11 @@ FROM patients p
 def patient_timeline(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
-    """Merge each cohort patient's visits, metastases and fills into one numbered history."""
+    """Lay out each indexed patient's diagnoses, metastases and therapy fills in order.
+
+    It reads like a chart: one row per distinct day, kind and code, numbered from 1, with the days
+    since the index date and since the event before.
+    """
     study = Study(spark, data_dir, codes)
     return histories.timeline(study.marked_lines(), study.fills())
 
@@ -65,7 +74,11 @@ WINDOW in_order AS (PARTITION BY patient_id ORDER BY event_date, event_type, cod
 def later_metastatic_lines(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
-    """For each day a patient was seen, count their metastatic lines from then on; find the next."""
+    """For each of a patient's visit days, look ahead to their metastatic lines.
+
+    The row has the number of such lines on or after that day, and the date of the next. It tells a
+    metastasis that was coded once from one that stays on the record.
+    """
     return histories.metastatic_outlook(Study(spark, data_dir, codes).marked_lines())
 
 
@@ -82,7 +95,11 @@ GROUP BY ALL
 def care_episodes(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, length_days: int = 180
 ) -> DataFrame:
-    """Cut each patient's cancer care into successive episodes of a fixed length."""
+    """Divide each patient's cohort lines into episodes of ``length_days``, as payers bundle care.
+
+    The first visit opens an episode, and the first visit after its end opens the next. Each row has
+    the episode's visit days and whether any of its lines is metastatic.
+    """
     return histories.fixed_episodes(Study(spark, data_dir, codes).marked_lines(), length_days)
 
 
@@ -101,10 +118,47 @@ WHERE service_from_date BETWEEN start_date AND start_date + 179 GROUP BY ALL
 """
 
 
+def observation_periods(
+    spark: SparkSession, data_dir: str, *, max_gap_days: int = 365
+) -> DataFrame:
+    """Find the stretches of time in which each patient can be seen in the data.
+
+    Claims come without enrolment records, so activity has to stand in for them. A period lasts
+    until more than ``max_gap_days`` pass between two medical or pharmacy lines. Only inside a
+    period does the absence of a code mean anything.
+    """
+    study = Study(spark, data_dir)
+    return histories.active_periods(service_dates(study.medical, study.pharmacy), max_gap_days)
+
+
+OBSERVATION_PERIODS_SQL = """
+WITH seen AS (
+    SELECT patient_id, service_from_date AS day FROM mx_claims
+    UNION ALL SELECT patient_id, date_of_service FROM rx_claims
+),
+gaps AS (
+    SELECT *, day - lag(day) OVER (PARTITION BY patient_id ORDER BY day) AS gap
+    FROM seen WHERE patient_id IS NOT NULL AND day IS NOT NULL
+),
+numbered AS (
+    SELECT *, count(*) FILTER (gap > 365) OVER (PARTITION BY patient_id ORDER BY day) AS breaks
+    FROM gaps
+)
+SELECT patient_id, (breaks + 1)::INT AS period_no, min(day) AS start_date, max(day) AS end_date,
+       count(*) AS num_of_lines
+FROM numbered GROUP BY patient_id, breaks
+"""
+
+
 def fill_diagnosis_backfill(
     spark: SparkSession, data_dir: str, *, max_age_days: int = 180
 ) -> DataFrame:
-    """Give each fill without a diagnosis the main one of the patient's latest recent visit."""
+    """Borrow a diagnosis from the medical claims for each pharmacy line that has none.
+
+    Most fills don't say what they are for. The best guess is the main diagnosis of the patient's
+    latest visit on the day of the fill or up to ``max_age_days`` before. Fills without such a visit
+    stay, with nulls.
+    """
     study = Study(spark, data_dir)
     undiagnosed = study.pharmacy.where(F.isnull("diagnosis_code")).select(
         "patient_id", "date_of_service", "ndc_proprietaryname"
@@ -127,13 +181,19 @@ WHERE r.diagnosis_code IS NULL
 def charges_around_metastasis(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, months: int = 12
 ) -> DataFrame:
-    """Total the medical charges in each month before and after a patient's metastasis."""
+    """Add up what is charged in each calendar month before and after a patient's metastasis.
+
+    Month 0 is that of the metastasis date. Claims of any diagnosis count, each once, although its
+    lines all repeat its total. Reversals and unreadable amounts are left out.
+    """
     study = Study(spark, data_dir, codes)
     return payers.charges_around(study.medical, study.metastasis_dates(), months)
 
 
 CHARGES_AROUND_METASTASIS_SQL = f"""{TERMS},
-billed AS (SELECT *, translate(total_claim_charge_amount_vendor, ' ,$', '') AS amount FROM mx_claims),
+billed AS (
+    SELECT *, translate(total_claim_charge_amount_vendor, ' ,$', '') AS amount FROM mx_claims
+),
 claims AS (
     SELECT patient_id, min(service_from_date) AS day, max(amount::DECIMAL(38, 2)) AS charge
     FROM billed
@@ -150,7 +210,11 @@ FROM claims JOIN patients USING (patient_id) WHERE abs(relative_month) <= 12 GRO
 def top_payers_by_state(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, places: int = 3
 ) -> DataFrame:
-    """Find the payers with the most metastatic patients in each state."""
+    """Rank the payers of each state by their metastatic patients, down to ``places``.
+
+    These are the payers whose coverage decisions reach most patients. A patient counts for every
+    payer on their metastatic lines, and ties go to the smaller payer id.
+    """
     return payers.top_payers(Study(spark, data_dir, codes).metastatic_lines(), places)
 
 

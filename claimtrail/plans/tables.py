@@ -4,8 +4,9 @@ Each job returns what it stored, read back. Unless a job says otherwise, it repl
 the workspace already has only if ``overwrite`` is set.
 """
 
+import logging
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +16,24 @@ from claimtrail.functions import as_flag
 from claimtrail.operators import cohort, progression
 from claimtrail.plans.funnel import PROGRESSION_INTERVALS_SQL
 from claimtrail.plans.terms import TERMS, Study
+from claimtrail.session import side_by_side
 from claimtrail.sources import files
 from claimtrail.sources.claims import ClaimsFolder
 from claimtrail.sources.schemas import BILLING
 from claimtrail.sources.tables import register_table
 from claimtrail.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 def register_claims_table(
     spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Put the billing columns of the medical claim files in the catalog, without copying them."""
+    """Give the medical claim files a name in the catalog, so that SQL users can query them.
+
+    ``medical_claims`` is an external table of the billing columns; the clinical columns are not
+    exposed. Nothing is copied or changed, and registering again is harmless.
+    """
     name = (workspace or Workspace.scratch(spark)).table_name("medical_claims")
     register_table(spark, name, BILLING, ClaimsFolder(spark, data_dir).location("mx_claims"))
     return spark.table(name)
@@ -35,7 +43,11 @@ REGISTER_CLAIMS_TABLE_SQL = f"SELECT {', '.join(BILLING)} FROM mx_claims"
 
 
 def file_inventory(spark: SparkSession, data_dir: str, *, table: str = "mx_claims") -> DataFrame:
-    """List the data files behind an input table, with their sizes and row counts."""
+    """Show the bytes and rows of each file behind an input table.
+
+    Use it to tick off a delivery, or to spot the tiny and the huge files that slow down scans.
+    Files without rows are not listed.
+    """
     return files.list_data_files(ClaimsFolder(spark, data_dir).read(table))
 
 
@@ -47,7 +59,11 @@ def cohort_table(
     workspace: Workspace | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Store the lines with a main diagnosis on either cohort list as the study's base table."""
+    """Store the broad lines as the study's base table, so that later work can skip the rest.
+
+    Every line whose main diagnosis is on either cohort list is kept as it is, including copies and
+    lines without an id or a date.
+    """
     table = (workspace or Workspace.scratch(spark)).table("cohort_table")
     return table.save(Study(spark, data_dir, codes).broad_lines(), overwrite).read()
 
@@ -63,7 +79,11 @@ def first_diagnosis_table(
     workspace: Workspace | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Store every line of the base table that falls on its patient's first day in it."""
+    """Store the index lines: all broad lines of each patient's first day with one.
+
+    Ties and copies on that day all stay, so the table shows everything that was billed with the
+    diagnosis. A line without an id or a date is never an index line.
+    """
     table = (workspace or Workspace.scratch(spark)).table("first_diagnosis_table")
     return table.save(Study(spark, data_dir, codes).index_lines(), overwrite).read()
 
@@ -79,7 +99,11 @@ def flagged_medical_table(
     workspace: Workspace | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Store the cohort's medical lines with flags for first diagnosis and for metastasis."""
+    """Store the cohort lines with two 0/1 flags that turn most funnel questions into filters.
+
+    ``first_diagnosis`` marks the lines on the patient's index date, and is 0 without an id or a
+    date. ``secondary_diagnosis`` marks the metastatic lines. No line is added or lost.
+    """
     study = Study(spark, data_dir, codes)
     flagged = cohort.flag_medical(study.cohort_lines(), study.metastatic_codes)
     table = (workspace or Workspace.scratch(spark)).table("flagged_medical_table")
@@ -102,7 +126,12 @@ def flagged_pharmacy_table(
     workspace: Workspace | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Store the cohort patients' pharmacy lines with flags for first fill and for metastasis."""
+    """Store the pharmacy lines of cohort patients, flagged like the medical ones.
+
+    Here ``first_diagnosis`` marks the day of the patient's earliest fill of any drug, and
+    ``secondary_diagnosis`` a fill that carries a metastasis code. Each line comes once, however
+    many cohort lines its patient has.
+    """
     study = Study(spark, data_dir, codes)
     flagged = cohort.flag_pharmacy(study.pharmacy, study.cohort_lines(), study.metastatic_codes)
     table = (workspace or Workspace.scratch(spark)).table("flagged_pharmacy_table")
@@ -127,7 +156,12 @@ def progression_table(
     workspace: Workspace | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Create and load the typed table of patients' intervals, and a second table of their ids."""
+    """Store the rows of ``progression_intervals`` in a typed table, and their ids in a second.
+
+    The table is declared empty and then loaded, so its types don't depend on the query. The ids in
+    ``progression_patients`` are for joining to other data. Both tables are read back and compared
+    in size.
+    """
     workspace = workspace or Workspace.scratch(spark)
     rows = progression.intervals(Study(spark, data_dir, codes).patients())
     table = workspace.table("progression_table").create(progression.INTERVAL_COLUMNS, overwrite)
@@ -151,37 +185,42 @@ def full_study_run(
 ) -> DataFrame:
     """Build the study's five tables, carrying on where an earlier run in the workspace stopped.
 
-    Finished tables are kept, unless ``overwrite`` asks for a new build of them all. The raw
-    medical claims are scanned once; each later table is made from a stored one. The result has
-    the rows and patients of each table.
+    Finished tables are kept and half-written ones redone, unless ``overwrite`` asks for a new build
+    of them all. The raw medical claims are scanned once, for the base table; the other four are
+    made from that, side by side. The result has the stored rows and patients of each table.
     """
     if not set(codes.primary) <= set(codes.broad):
         raise ValueError("The broad code list must include the primary one")
     workspace = workspace or Workspace.scratch(spark)
     study = Study(spark, data_dir, codes)
-    sizes = []
+    metastatic = study.metastatic_codes
 
     def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         table = workspace.table(name)
         if overwrite or not table.exists():
             table.save(build(), overwrite)
-        rows = table.read()
-        sizes.append(
-            rows.agg(
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("num_of_rows"),
-                F.count_distinct("patient_id").alias("num_of_patients"),
-            )
-        )
-        return rows
+        else:
+            log.info("Keeping %s from an earlier run", table.name)
+        return table.read()
 
     base = stored("cohort_table", study.broad_lines)
-    stored("first_diagnosis_table", lambda: cohort.index_lines(base))
     lines = cohort.select_lines(base, codes.primary)
-    metastatic = study.metastatic_codes
-    flagged = stored("flagged_medical_table", lambda: cohort.flag_medical(lines, metastatic))
-    stored("flagged_pharmacy_table", lambda: cohort.flag_pharmacy(study.pharmacy, lines, metastatic))
-    stored("progression_table", lambda: progression.intervals(progression.milestones(flagged)))
+    patients = progression.milestones(cohort.flag_metastatic(lines, metastatic))
+    builds = {
+        "first_diagnosis_table": lambda: cohort.index_lines(base),
+        "flagged_medical_table": lambda: cohort.flag_medical(lines, metastatic),
+        "flagged_pharmacy_table": lambda: cohort.flag_pharmacy(study.pharmacy, lines, metastatic),
+        "progression_table": lambda: progression.intervals(patients),
+    }
+    derived = side_by_side(spark, *(partial(stored, *build) for build in builds.items()))
+    sizes = [
+        rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("num_of_rows"),
+            F.count_distinct("patient_id").alias("num_of_patients"),
+        )
+        for name, rows in [("cohort_table", base), *zip(builds, derived)]
+    ]
     return reduce(DataFrame.union, sizes)
 
 
@@ -205,7 +244,12 @@ def working_copy_flag_update(
     workspace: Workspace | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Store a working copy of the base lines, add a column and set it on each first diagnosis."""
+    """Store a working copy of the broad lines, then add and fill a first-diagnosis flag in it.
+
+    This is how a stored table gains a column that depends on other rows: the flag is 1 on the
+    patient's index lines. The copy keeps its name and stays readable throughout, and the claims are
+    not touched.
+    """
     flag = "first_diagnosis_flag"
     table = (workspace or Workspace.scratch(spark)).table("cohort_working_copy")
     table.save(Study(spark, data_dir, codes).broad_lines(), overwrite).add_column(flag, "int")
@@ -227,7 +271,11 @@ def index_year_flag_update(
     workspace: Workspace | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Store a working copy of the first-diagnosis lines, and mark those of one ``year`` in it."""
+    """Store a working copy of the index lines, then add a flag for those of one ``year``.
+
+    The flag singles out that year's new patients. The stored copy keeps all its columns; the result
+    shows only the id, the date and the flag of each line.
+    """
     flag = "first_diagnosis_flag"
     table = (workspace or Workspace.scratch(spark)).table("first_diagnosis_working_copy")
     table.save(Study(spark, data_dir, codes).index_lines(), overwrite).add_column(flag, "int")
@@ -250,7 +298,11 @@ def index_preview_copy(
     workspace: Workspace | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Store any few first-diagnosis lines as a small table on which to try out changes."""
+    """Store a few index lines as a small table on which to try out changes.
+
+    Which ``rows`` they are is not specified, but each is on its patient's true first day, judged by
+    all the claims.
+    """
     table = (workspace or Workspace.scratch(spark)).table("first_diagnosis_preview")
     return table.save(Study(spark, data_dir, codes).some_index_lines(rows), overwrite).read()
 
@@ -264,9 +316,10 @@ def flat_export(
     folder: str = "cohort_flat",
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Export the base table to a new ``folder`` without its array column, for flat-file tools.
+    """Export the base table to a new ``folder`` for tools that can't read array columns.
 
-    The base table is built first if the workspace lacks it.
+    The base table is built first if the workspace lacks it. All rows are exported, without the
+    columns in ``leave_out``, which may also name columns that don't exist.
     """
     workspace = workspace or Workspace.scratch(spark)
     base = workspace.table("cohort_table")

@@ -9,6 +9,7 @@ from claimtrail.codes import THYROID, StudyCodes
 from claimtrail.functions import Codes
 from claimtrail.operators import cohort, progression, therapy
 from claimtrail.sources.claims import ClaimsFolder
+from claimtrail.sources.schemas import DIAGNOSIS_COLUMNS
 
 
 class Study:
@@ -82,7 +83,19 @@ class Study:
         return therapy.therapy_fills(self.pharmacy, self.therapies)
 
 
-TERMS = """
+FIVE_CODES = f"[{', '.join(DIAGNOSIS_COLUMNS)}]"
+CLEANED = "upper(regexp_replace(code, '[^A-Za-z0-9]', '', 'g'))"
+GAP_MONTHS = """
+date_diff('month', index_date, metastasis_date) - (day(metastasis_date) < day(index_date))::INT
+"""
+STAGE_COUNTS = """
+count(*) AS num_cohort,
+count(*) FILTER (metastatic) AS num_metastatic,
+count(*) FILTER (metastatic AND (index_date = metastasis_date) IS NOT true) AS num_later,
+count(*) FILTER (gap_months > 6) AS num_progressed
+"""
+
+TERMS = f"""
 WITH RECURSIVE
 broad AS (
     SELECT * FROM mx_claims
@@ -113,8 +126,7 @@ patient_dates AS (
 patients AS (
     SELECT *,
            coalesce(index_date = metastasis_date, false) AS metastatic_at_index,
-           date_diff('month', index_date, metastasis_date)
-               - (day(metastasis_date) < day(index_date))::INT AS gap_months
+           {GAP_MONTHS} AS gap_months
     FROM patient_dates
 ),
 therapy_rows AS (

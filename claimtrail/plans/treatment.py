@@ -10,7 +10,11 @@ from claimtrail.plans.terms import TERMS, Study
 def treated_metastatic(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, since_year: int = 2017
 ) -> DataFrame:
-    """Count recently metastatic patients who ever filled a therapy, and two narrower groups."""
+    """Count the patients with a metastatic line since a year who also filled a listed therapy.
+
+    The first count takes a fill at any time, even undated or before the diagnosis. The other two
+    take only fills since the same year, and only fills that carry no diagnosis.
+    """
     study = Study(spark, data_dir, codes)
     rows = therapy.therapy_rows(study.pharmacy, study.therapies)
     return therapy.count_treated(study.metastatic_lines(), rows, since_year)
@@ -25,8 +29,14 @@ FROM therapy_rows SEMI JOIN candidates USING (patient_id)
 """
 
 
-def time_to_therapy(spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID) -> DataFrame:
-    """Find each metastatic patient's first therapy from the metastasis on, and the wait for it."""
+def time_to_therapy(
+    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+) -> DataFrame:
+    """Measure each patient's wait from their metastasis date to the next therapy fill.
+
+    Patients who never fill one stay, with nulls. ``treated_before`` marks those with an earlier
+    fill, whose wait may be only for a refill.
+    """
     study = Study(spark, data_dir, codes)
     return therapy.first_therapy(study.metastasis_dates(), study.fills())
 
@@ -45,7 +55,11 @@ WHERE metastasis_date IS NOT NULL
 
 
 def therapy_share(spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID) -> DataFrame:
-    """Report each therapy's cohort patients, new starts and share of the treated, per quarter."""
+    """Report each therapy's cohort patients, new starts and share of the treated, per quarter.
+
+    A start is a patient's first fill ever of that therapy. A patient on two therapies counts for
+    both, so a quarter's shares can add up to more than 1.
+    """
     study = Study(spark, data_dir, codes)
     return therapy.quarterly_share(study.fills(), study.cohort_lines())
 
@@ -67,7 +81,12 @@ FROM kept JOIN treated USING (quarter_start) GROUP BY ALL
 def lines_of_therapy(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, regimen_days: int = 28
 ) -> DataFrame:
-    """Split each patient's fills into first, second and later lines, with the regimen of each."""
+    """Number each patient's successive regimens as first, second and later lines of therapy.
+
+    A regimen is all that is filled in a line's first ``regimen_days``. Any other therapy filled
+    later starts the next line; a pause doesn't. All patients with a therapy fill are covered, in
+    the cohort or not.
+    """
     return therapy.therapy_lines(Study(spark, data_dir, codes).fills(), regimen_days)
 
 
@@ -99,7 +118,11 @@ WHERE next_start IS NULL OR fill_date < next_start GROUP BY ALL
 def therapy_pathways(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
-    """Count metastatic patients by the order in which they first received each therapy."""
+    """Count metastatic patients per sequence of therapies, such as 'A>B>C'.
+
+    It shows which therapies open treatment and which are kept for later. Each therapy appears once,
+    at its first fill; two on one day are in alphabetical order.
+    """
     study = Study(spark, data_dir, codes)
     return therapy.pathways(study.fills(), study.metastatic_lines())
 
@@ -121,7 +144,11 @@ SELECT *, count(*) AS num_of_patients FROM taken GROUP BY ALL
 def therapy_episodes(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, max_gap_days: int = 60
 ) -> DataFrame:
-    """Merge refills into periods of continuous use, to see how long patients stay on a therapy."""
+    """Join each patient's refills of a therapy into periods of continuous use.
+
+    A period ends when the supply has been out for more than ``max_gap_days``. Fills without a
+    positive supply are ignored, and leftovers are not carried forward.
+    """
     return therapy.continuous_use(Study(spark, data_dir, codes).fills(), max_gap_days)
 
 
@@ -144,10 +171,55 @@ FROM numbered GROUP BY patient_id, therapy, n
 """
 
 
+def therapy_persistence(
+    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, max_gap_days: int = 60
+) -> DataFrame:
+    """Estimate how long patients stay on each therapy, allowing for those who leave the data.
+
+    A patient's first period of ``therapy_episodes`` counts as stopped only if they still filled
+    some drug more than ``max_gap_days`` after it. The shares still on therapy and ``median_days``
+    are Kaplan-Meier estimates; the median is null while over half are still on it.
+    """
+    study = Study(spark, data_dir, codes)
+    return therapy.persistence(study.fills(), study.pharmacy, max_gap_days)
+
+
+THERAPY_PERSISTENCE_SQL = f"""
+WITH first_episodes AS (
+    SELECT DISTINCT ON (patient_id, therapy) *,
+           (SELECT max(date_of_service) FROM rx_claims WHERE patient_id = e.patient_id) AS last_seen
+    FROM ({THERAPY_EPISODES_SQL}) e ORDER BY start_date
+),
+followed AS (
+    SELECT therapy, last_seen > end_date + 60 AS stopped,
+           (least(last_seen, end_date) - start_date + 1)::INT AS days
+    FROM first_episodes
+),
+one_by_one AS (
+    SELECT *, row_number() OVER (PARTITION BY therapy ORDER BY days DESC, stopped) AS at_risk
+    FROM followed
+),
+curve AS (
+    SELECT *, product(1 - stopped::INT / at_risk) OVER (PARTITION BY therapy ORDER BY days) AS share
+    FROM one_by_one
+)
+SELECT therapy, count(*) AS num_of_patients, count(*) FILTER (stopped) AS num_stopped,
+       min(days) FILTER (round(share, 9) <= 0.5) AS median_days,
+       coalesce(min(share) FILTER (days <= 90), 1) AS share_after_90,
+       coalesce(min(share) FILTER (days <= 180), 1) AS share_after_180,
+       coalesce(min(share) FILTER (days <= 365), 1) AS share_after_365
+FROM curve GROUP BY therapy
+"""
+
+
 def therapy_adherence(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, period_days: int = 180
 ) -> DataFrame:
-    """Measure the share of days with drug on hand in a patient's first months on a therapy."""
+    """Measure on how many of their first ``period_days`` on a therapy a patient had it at hand.
+
+    This is the proportion of days covered. An early refill is used once the earlier supply runs
+    out, and of several fills on one day only the longest counts.
+    """
     return therapy.days_covered(Study(spark, data_dir, codes).fills(), period_days)
 
 

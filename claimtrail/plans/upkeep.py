@@ -9,6 +9,7 @@ from claimtrail.codes import THYROID, StudyCodes
 from claimtrail.operators import deliveries, linkage, quality
 from claimtrail.operators.cohort import known
 from claimtrail.plans.terms import TERMS, Study
+from claimtrail.session import side_by_side
 from claimtrail.sources.claims import ClaimsFolder
 from claimtrail.sources.workspace import Workspace
 
@@ -18,16 +19,21 @@ def claim_validation(
 ) -> DataFrame:
     """Store the usable medical lines, quarantine the rest with a reason, and count per vendor.
 
-    The files are read with their own schema, so that a changed delivery format is noticed. Each
-    run replaces both tables.
+    A line's ``verdict`` is its first fault, looking at its id, its dates and its main diagnosis
+    in that order, or else 'valid'. The files are read with their own schema, so that a changed
+    delivery format stops the job. Each run replaces ``valid_lines`` and ``quarantined_lines``, and
+    the counts are taken from those two tables.
     """
     workspace = workspace or Workspace.scratch(spark)
     delivered = spark.read.parquet(ClaimsFolder(spark, data_dir).location("mx_claims"))
     judged = quality.with_verdict(delivered)
     usable = F.col("verdict") == quality.VALID
     valid, quarantine = workspace.table("valid_lines"), workspace.table("quarantined_lines")
-    valid.save(judged.where(usable).drop("verdict"), overwrite=True)
-    quarantine.save(judged.where(~usable), overwrite=True)
+    side_by_side(
+        spark,
+        lambda: valid.save(judged.where(usable).drop("verdict"), overwrite=True),
+        lambda: quarantine.save(judged.where(~usable), overwrite=True),
+    )
     stored = valid.read().withColumn("verdict", F.lit(quality.VALID)).unionByName(quarantine.read())
     return stored.groupBy("vendorname", "verdict").agg(F.count("*").alias("num_of_rows"))
 
@@ -47,21 +53,6 @@ FROM mx_claims GROUP BY ALL
 """
 
 
-def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long claims take to arrive, to judge how complete recent months are."""
-    return quality.arrival_lags(Study(spark, data_dir).medical)
-
-
-DELIVERY_LAG_SQL = """
-SELECT vendorname, date_trunc('month', service_from_date)::DATE AS service_month,
-       count(*) AS num_of_lines, count(*) FILTER (days <= 30) AS num_within_30,
-       count(*) FILTER (days <= 90) AS num_within_90,
-       list(days ORDER BY days)[(count(*) + 1) // 2]::INT AS median_lag_days
-FROM (SELECT *, vendor_received_date - service_from_date AS days FROM mx_claims)
-WHERE days >= 0 GROUP BY 1, 2
-"""
-
-
 def claim_line_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -69,25 +60,32 @@ def claim_line_upsert(
     since: str = "2021-01-01",
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Merge the lines received ``since`` a day into the table of current claim lines.
+    """Merge the lines received ``since`` a day into a table with one version of each claim line.
 
-    If the workspace has no such table yet, it is first loaded from the earlier lines. Lines with
-    an incomplete key are set aside in ``unkeyed_lines``. A stopped merge leaves the table as it
-    was, and a repeated one changes nothing. The table is bucketed by its key, so that a merge
-    shuffles only the delivery.
+    Vendors resend lines to correct them, and the version received last wins. If the workspace has
+    no such table yet, it is first loaded from the earlier lines. Lines with an incomplete key are
+    set aside in ``unkeyed_lines``. A stopped merge leaves the table as it was, and a repeated one
+    changes nothing. The table is bucketed by its key, so that a merge shuffles only the delivery.
     """
     workspace = workspace or Workspace.scratch(spark)
-    day = datetime.date.fromisoformat(since)
-    earlier, delivery = deliveries.split_by_arrival(Study(spark, data_dir).medical, day)
+    medical = Study(spark, data_dir).medical
+    earlier, delivery = deliveries.split_by_arrival(medical, datetime.date.fromisoformat(since))
     table = workspace.table("current_lines", bucket_by=deliveries.LINE_KEY)
     aside = workspace.table("unkeyed_lines")
-    if not table.exists():
-        aside.save(deliveries.unkeyed(earlier), overwrite=True)
-        table.save(deliveries.latest_versions(earlier))
-    aside.rewrite(
-        lambda stored: deliveries.split_by_arrival(stored, day)[0].union(deliveries.unkeyed(delivery))
-    )
-    return table.rewrite(lambda current: deliveries.merge_lines(current, delivery)).read()
+
+    def merge() -> None:
+        if not table.exists():
+            table.save(deliveries.latest_versions(earlier))
+        table.rewrite(lambda current: deliveries.merge_lines(current, delivery))
+
+    def set_aside() -> None:
+        if aside.exists():
+            aside.rewrite(lambda lines: deliveries.add_unseen(lines, deliveries.unkeyed(delivery)))
+        else:
+            aside.save(deliveries.unkeyed(medical))
+
+    side_by_side(spark, merge, set_aside)
+    return table.read()
 
 
 CLAIM_LINE_UPSERT_SQL = f"""
@@ -112,8 +110,9 @@ def progression_refresh(
 ) -> DataFrame:
     """Update the stored intervals with the claims received ``since`` a day, and say what changed.
 
-    If the workspace has no such table yet, it is first built from the earlier claims. After that
-    only the table and the new claims are read, even where a late claim moves a patient's dates.
+    The result equals a rebuild from all claims, even where a late claim moves a patient's dates,
+    but only the table and the new claims are read. ``change_kind`` is 'inserted', 'updated' or
+    'unchanged'. If the workspace has no such table yet, it is first built from the earlier claims.
     """
     lines = Study(spark, data_dir, codes).marked_lines()
     earlier, delivery = deliveries.split_by_arrival(lines, datetime.date.fromisoformat(since))
@@ -140,7 +139,11 @@ FROM patients LEFT JOIN first_build USING (patient_id) WHERE metastasis_date IS
 
 
 def patient_id_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the ids that resubmitted claims tie to one person, so that nobody counts twice."""
+    """Map every patient id to a person, so that someone whose id changed counts once.
+
+    Two ids belong together if a vendor sent the same claim number under both, and such links may
+    form chains of any length. A person is named by their smallest id.
+    """
     return linkage.link_patients(Study(spark, data_dir).medical)
 
 

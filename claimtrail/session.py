@@ -1,9 +1,14 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and ways of running work in one."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -22,7 +27,17 @@ def build_session(
     Sizing (executors, memory, shuffle partitions) and ``spark.checkpoint.dir`` are left to the
     cluster's configuration or to ``settings``.
     """
-    builder = SparkSession.builder.appName("claimtrail").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("claimtrail").config(map=SETTINGS | dict(settings or {}))
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at once, so that one's last tasks don't leave the cluster idle.
+
+    All steps run to their end; only then is the first error raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

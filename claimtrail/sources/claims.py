@@ -9,16 +9,19 @@ from claimtrail.functions import Codes
 from claimtrail.sources.schemas import TABLES, ddl
 
 MAX_INLINE_CODES = 10_000
+BATCH_SETTING = "spark.claimtrail.stream.filesPerBatch"
+# About a terabyte: enough to keep a large cluster busy and to outweigh a sink's cost per batch.
+DEFAULT_FILES_PER_BATCH = 10_000
 
 
-def inline_if_short(codes: DataFrame, limit: int = MAX_INLINE_CODES) -> Codes:
-    """A one-column DataFrame of codes as literals, or unchanged if it has over ``limit`` rows.
+def inline_if_short(codes: DataFrame) -> Codes:
+    """A one-column DataFrame of codes as literals, or unchanged beyond ``MAX_INLINE_CODES`` rows.
 
     Literals become a hash-set test inside the scan, with no join. A longer list is matched by a
     subquery, which Spark plans as a join.
     """
-    rows = codes.take(limit + 1)
-    return codes if len(rows) > limit else sorted({code for (code,) in rows})
+    rows = codes.take(MAX_INLINE_CODES + 1)
+    return codes if len(rows) > MAX_INLINE_CODES else sorted({code for (code,) in rows})
 
 
 @dataclass(frozen=True)
@@ -42,8 +45,9 @@ class ClaimsFolder:
             raise ValueError(f"The code list {name} is empty in {self.location('code_sets')}")
         return codes
 
-    def stream(self, table: str, files_per_batch: int = 1000) -> DataFrame:
-        """The table's files as they arrive, a bounded number per micro-batch."""
+    def stream(self, table: str) -> DataFrame:
+        """The table's files as they arrive, at most ``BATCH_SETTING`` of them per micro-batch."""
+        files_per_batch = self.spark.conf.get(BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
         # A plain path must be a folder to be streamed; a glob may also match a single file.
         glob = self.location(f"{{{table}}}")
         reader = self.spark.readStream.schema(ddl(TABLES[table]))

@@ -5,6 +5,7 @@ under its path: a change is written to the next folder, and the catalog is point
 write has finished. A job that stops half way leaves the previous version in use.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from claimtrail.sources.folders import Folder
 from claimtrail.sources.schemas import Columns, ddl
 
+log = logging.getLogger(__name__)
+
 # The files of a bucketed version don't say how many buckets there are, so its folder's name does.
 _VERSION = re.compile(r"v(?P<number>[0-9]{9})(-b(?P<buckets>[0-9]+))?")
 _WRITE_OPTIONS = {
@@ -85,8 +88,7 @@ class StoredTable:
 
     def location(self) -> str:
         """The folder that holds the table's current files."""
-        self._attach()
-        return f"{self.path}/{self._published}"
+        return f"{self.path}/{self._finished()}"
 
     def read(self) -> DataFrame:
         """The table, read by its name."""
@@ -102,6 +104,7 @@ class StoredTable:
         folder = Folder(self.spark, f"{self.path}/{version}")
         self._write(rows, folder.uri(), self._buckets(version))
         self._publish(version, dict(rows.dtypes))
+        log.info("Stored %s in %s", self.name, folder.uri())
         self._written.append(folder)
         if len(self._written) > _VERSIONS_KEPT:
             self._written.pop(0).remove()
@@ -170,6 +173,11 @@ class StoredTable:
                 return version
         return None
 
+    def _finished(self) -> str:
+        if version := self._current():
+            return version
+        raise FileNotFoundError(f"{self.path} holds no finished table")
+
     def _occupied(self) -> bool:
         """Whether the path holds anything but the leftovers of stopped writes."""
         names = Folder(self.spark, self.path).names()
@@ -200,18 +208,20 @@ class StoredTable:
 
     def _attach(self, columns: Columns | None = None) -> None:
         """Bring the catalog in line with the files, as after a restart."""
-        version = self._current()
-        if version is None:
-            raise FileNotFoundError(f"{self.path} holds no finished table")
+        version = self._finished()
         if version == self._published:
             return
         folder = Folder(self.spark, f"{self.path}/{version}").uri()
         if columns is None:
-            catalogued = _external_details(self.spark, self.name).get("Location") == folder
-            rows = self.spark.table(self.name) if catalogued else self.spark.read.parquet(folder)
-            columns = dict(rows.dtypes)
+            columns = self._find_columns(folder)
         self._publish(version, columns)
 
+    def _find_columns(self, folder: str) -> Columns:
+        """The catalog's columns if it is up to date, else all that any of the files has."""
+        if _external_details(self.spark, self.name).get("Location") == folder:
+            return dict(self.spark.table(self.name).dtypes)
+        return dict(self.spark.read.parquet(folder, mergeSchema=True).dtypes)
+
     def _publish(self, version: str, columns: Columns) -> None:
         """Point the catalog at a finished version, in one step if only the place has changed."""
         folder = Folder(self.spark, f"{self.path}/{version}").uri()

@@ -75,3 +75,11 @@ class Workspace:
     ) -> StoredTable:
         path = self.folder(name)
         return StoredTable(self.spark, self.table_name(name), path, partition_by, bucket_by)
+
+    def finished_tables(self) -> dict[str, StoredTable]:
+        """The tables under the path, by name, whichever session stored them."""
+        tables = {
+            name: StoredTable(self.spark, f"{self.database}.{name}", self.folder(name))
+            for name in Folder(self.spark, str(self.path)).names()
+        }
+        return {name: table for name, table in tables.items() if table.exists()}

@@ -28,7 +28,9 @@ class Feed:
     columns: Columns
     apply: Callable[[DataFrame, StoredTable], None]
 
-    def start(self, table: StoredTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, table: StoredTable, checkpoint: str, every: str | None = None
+    ) -> StreamingQuery:
         """Work through the files not yet seen, then stop, or look again ``every`` so often.
 
         The table is created if it is absent. It and the checkpoint belong together.

@@ -1,12 +1,14 @@
 """Appending claim lines to a table without ever storing an exact copy."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.sources.tables import StoredTable
 from claimtrail.streaming.feed import Feed
 
 PARTITION = "received_year"
+# A batch of more days than this is a bulk load, and is compared with the whole table.
+_MAX_LISTED_DAYS = 400
 
 
 def distinct_lines(lines: DataFrame) -> Feed:
@@ -14,18 +16,15 @@ def distinct_lines(lines: DataFrame) -> Feed:
 
     The table itself is the memory, so the stream has no state. A copy has the same received date
     as its original, however late it turns up, and so a batch is compared only with the stored
-    lines of its own range of received dates. A batch that is replayed after a stop adds just what
-    the first attempt didn't.
+    lines of its own received dates. A batch that is replayed after a stop adds just what the first
+    attempt didn't.
     """
     changes = lines.withColumn(PARTITION, F.year("vendor_received_date"))
     return Feed(changes, dict(changes.dtypes), _append_unseen)
 
 
 def _append_unseen(batch: DataFrame, table: StoredTable) -> None:
-    received = F.col("vendor_received_date")
-    first, last = (F.lit(day).cast("date") for day in batch.agg(F.min(received), F.max(received)).first())
-    same_days = F.col(PARTITION).between(F.year(first), F.year(last)) & received.between(first, last)
-    stored = table.read().where(same_days | F.isnull(PARTITION))
+    stored = table.read().where(_received_with(batch))
     unseen = (
         batch.withColumn("stored", F.lit(False))
         .unionByName(stored.withColumn("stored", F.lit(True)))
@@ -34,3 +33,14 @@ def _append_unseen(batch: DataFrame, table: StoredTable) -> None:
         .where(~F.col("stored"))
     )
     table.append(unseen.select(*stored.columns))
+
+
+def _received_with(batch: DataFrame) -> Column:
+    """A filter, fit for pruning partitions and files, for the batch's own received dates."""
+    received = F.col("vendor_received_date")
+    days = [day for (day,) in batch.select(received).distinct().take(_MAX_LISTED_DAYS + 1)]
+    if len(days) > _MAX_LISTED_DAYS:
+        return F.lit(True)
+    dated = sorted(filter(None, days))
+    same_days = F.col(PARTITION).isin(list({day.year for day in dated})) & received.isin(dated)
+    return same_days | F.isnull(PARTITION) if None in days else same_days
