@@ -9,6 +9,8 @@ import pytest
 from claimtrail import Workspace, build_session
 from tests import samples
 
+pytest.register_assert_rewrite("tests.support")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -94,7 +94,8 @@ def dirty_tables(seed: int = 0, patients: int = 120, lines: int = 1500) -> dict[
     """Random tables whose values collide often and sit on the edges of the study's rules."""
     chance = random.Random(seed)
     ids = ["", " P001", "p001", "Ü", *(f"P{number:03}" for number in range(patients))]
-    first_days = ["2016-12-31", "2018-07-01", "2018-07-02", "2019-07-31", "2019-08-31", 0, 30, 366]
+    first_days = ["2016-12-31", "2018-07-01", "2018-07-02", "2019-07-31", "2019-08-31"]
+    first_days += ["2020-01-01", "2020-01-31", "2021-01-01", "2021-12-31", "2022-09-30"]
     starts = {patient: day(chance.choice(first_days)) for patient in [*ids, "busy", None]}
     offsets = [-184, -181, -180, 0, 0, 0, 1, 27, 28, 90, 91, 179, 180, 181, 212, 213, 365, 730, 731]
     others = ["I10", "E039", "E785", "K219", "1970", "C7B", "C78.7", "c770", "C73", "", None, None]

@@ -1,16 +1,34 @@
 """Every job that has an SQL statement returns what DuckDB makes of that statement."""
 
+import re
+
 import pytest
 
 from claimtrail.plans.catalogue import JOBS, statement
-from tests.support import ask, assert_same
+from tests.support import ask, assert_same, physical_plan, rows
 
 
 @pytest.mark.parametrize("data", ["small", "dirty", "empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if statement(name)])
-def test_job_agrees_with_its_statement(spark, request, name, data):
+def test_job_agrees_with_its_statement(spark, request, capsys, name, data):
     folder = request.getfixturevalue(data)
     expected = ask(folder, statement(name))
     if data == "dirty":
         assert expected.num_rows > 0, "The dirty claims must give every job something to find"
-    assert_same(JOBS[name](spark, folder), expected)
+    result = JOBS[name](spark, folder)
+    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result, capsys))
+    assert_same(result, expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "yearly_patients",
+        "yearly_new_patients",
+        "yearly_new_patients_by_code",
+        "index_procedures",
+        "index_procedures_by_year",
+    ],
+)
+def test_report_comes_in_the_stated_order(spark, small, name):
+    assert rows(JOBS[name](spark, small)) == rows(ask(small, statement(name)))
