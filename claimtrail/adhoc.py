@@ -3,8 +3,6 @@
 from pyspark.sql import SparkSession
 
 from claimtrail.sources.claims import ClaimsFolder
-from claimtrail.sources.folders import Folder
-from claimtrail.sources.schemas import TABLES
 from claimtrail.sources.workspace import Workspace
 
 
@@ -17,8 +15,7 @@ def register_views(
     names.
     """
     inputs = ClaimsFolder(spark, data_dir)
-    present = [name for name in TABLES if Folder(spark, inputs.location(name)).exists()]
-    views = {name: inputs.read(name) for name in present}
+    views = {name: inputs.read(name) for name in inputs.tables()}
     if workspace:
         for name, table in workspace.finished_tables().items():
             views[name] = spark.read.parquet(table.location())

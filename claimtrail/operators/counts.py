@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.functions import Codes, is_listed, month_number
-from claimtrail.operators.cohort import first_dates, index_day_values, known
+from claimtrail.operators.cohort import index_day_values, known
 
 
 def count_patients(lines: DataFrame, *by: Column | str, name: str = "num_of_patients") -> DataFrame:
@@ -30,9 +30,9 @@ def active_patients(lines: DataFrame) -> DataFrame:
     return count_patients(known(lines, "service_from_date"), year)
 
 
-def new_patients(lines: DataFrame) -> DataFrame:
-    """Patients per ``year`` of their index date. Each patient counts once."""
-    by_year = first_dates(lines).groupBy(F.year("service_from_date").alias("year"))
+def new_patients(first_days: DataFrame) -> DataFrame:
+    """Patients per ``year`` of their index date, given the output of ``first_dates``."""
+    by_year = first_days.groupBy(F.year("service_from_date").alias("year"))
     return by_year.agg(F.count("*").alias("num_of_new_patients"))
 
 

@@ -5,6 +5,8 @@ alternating large-star and small-star steps of Kiveris et al., "Connected Compon
 and Beyond" (2014). They never add to the number of links, and they halve a chain in each pass.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from claimtrail.operators.cohort import known, patient_ids
 from claimtrail.operators.skew import Lookup, find_hot_keys, salted_join
 from claimtrail.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 CLAIM_KEY = ("vendorname", "vendor_claim_number")
 
 
@@ -52,6 +56,7 @@ def connect(links: DataFrame) -> DataFrame:
     links = materialize(links)
     while not _only_stars(links):
         hubs = find_hot_keys(_ends(links), ["id"])
+        log.info("Shortening chains of ids, with %d hubs salted", len(hubs))
         links = materialize(_small_star(_large_star(links, hubs), hubs))
     return links
 

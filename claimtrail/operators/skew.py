@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.sources.workspace import materialize
@@ -27,7 +27,8 @@ class Lookup:
 
     The facts are computed, stored and measured when the lookup is made. If they fit within
     ``BROADCAST_SETTING`` they are broadcast and no line is shuffled. Beyond that the join is a
-    shuffle in which hot keys are salted.
+    shuffle in which hot keys are salted. While each partition's share of the facts fits within the
+    same limit it is a hash join, which spares sorting the lines.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str] = ("patient_id",)):
@@ -42,23 +43,20 @@ class Lookup:
 
     def join(self, lines: DataFrame, how: str = "inner") -> DataFrame:
         """``lines`` with their facts appended; ``how`` is inner, left, left_semi or left_anti."""
-        if self.bytes <= _broadcast_limit(lines.sparkSession):
+        settings = lines.sparkSession.conf
+        limit = int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        turned_off = settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        if self.bytes <= limit and not turned_off:
             joined = lines.join(F.broadcast(self.facts), self.keys, how)
         else:
             hot_keys = find_hot_keys(lines, self.keys)
-            log.info("Shuffling for %d bytes of facts, with %d hot keys", self.bytes, len(hot_keys))
-            joined = salted_join(lines, self.facts, self.keys, how, hot_keys)
+            method = "shuffle_hash" if self.bytes <= limit * _partitions(lines) else "merge"
+            log.info("Joining %d bytes by %s, with %d hot keys", self.bytes, method, len(hot_keys))
+            joined = salted_join(lines, self.facts.hint(method), self.keys, how, hot_keys)
         own = lines.columns
         return joined.select(*own, *(column for column in joined.columns if column not in own))
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    """A session that has turned broadcasts off gets none from a lookup either."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
 def find_hot_keys(lines: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the heaviest keys with about ``HOT_KEY_ROWS`` rows or more.
 
@@ -81,13 +79,28 @@ def salted_join(
     """
     if not hot_keys:
         return lines.join(facts, list(keys), how)
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*keys).isin(list(hot_keys)), 4 * partitions).otherwise(1)
+    salts = _salts(lines, keys, hot_keys)
     salted = lines.withColumn(_SALT, F.spark_partition_id() % salts)
     replicated = facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(replicated, [*keys, _SALT], how).drop(_SALT)
 
 
+def cluster(lines: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """``lines`` with those of one key next to each other; a hot key is spread over many tasks."""
+    salts = _salts(lines, keys, find_hot_keys(lines, keys))
+    salted = lines.withColumn(_SALT, F.spark_partition_id() % salts)
+    return salted.repartition(*keys, _SALT).drop(_SALT).sortWithinPartitions(*keys, *order)
+
+
+def _salts(lines: DataFrame, keys: Sequence[str], hot_keys: Sequence[int]) -> Column:
+    """Into how many parts the row's key is split."""
+    return F.when(F.xxhash64(*keys).isin(list(hot_keys)), 4 * _partitions(lines)).otherwise(1)
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def number_rows(rows: DataFrame, group: Sequence[str], key: str, name: str) -> DataFrame:
     """Number the rows of each group from 0, in an arbitrary order that their unique ``key`` fixes.
 

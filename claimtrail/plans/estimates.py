@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimtrail.codes import THYROID, StudyCodes
 from claimtrail.operators import sketches
 from claimtrail.plans.terms import Study
+from claimtrail.session import side_by_side
 from claimtrail.sources.workspace import Workspace
 
 
@@ -50,8 +51,8 @@ def patient_panel_sample(
 ) -> DataFrame:
     """Store all medical and pharmacy lines of a random ``share`` of the patients.
 
-    A sample of lines would break every history; a sample of patients lets any job be tried at a
-    fraction of the cost. The same ``seed`` always draws the same ids. The result has each one's
+    A sample of lines would break every history; a sample of patients lets an analysis be tried at
+    a fraction of the cost. The same ``seed`` always draws the same ids. The result has each one's
     stored rows.
     """
     workspace = workspace or Workspace.scratch(spark)
@@ -62,5 +63,7 @@ def patient_panel_sample(
         table = workspace.table(f"panel_{kind}_claims").save(panel, overwrite)
         return table.read().groupBy("patient_id").agg(F.count("*").alias(f"num_of_{kind}_rows"))
 
-    medical, pharmacy = stored_rows(study.medical, "mx"), stored_rows(study.pharmacy, "rx")
+    medical, pharmacy = side_by_side(
+        spark, lambda: stored_rows(study.medical, "mx"), lambda: stored_rows(study.pharmacy, "rx")
+    )
     return medical.join(pharmacy, "patient_id", "full").fillna(0)

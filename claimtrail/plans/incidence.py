@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from claimtrail.codes import THYROID, StudyCodes
 from claimtrail.operators import counts
-from claimtrail.operators.cohort import select_lines
+from claimtrail.operators.cohort import first_dates, select_lines
+from claimtrail.operators.skew import Lookup
 from claimtrail.plans.terms import TERMS, Study
-from claimtrail.sources.workspace import Workspace, materialize
+from claimtrail.sources.workspace import Workspace
 
 _EARLY_LINES = "(FROM mx_claims WHERE diagnosis_code_1 IN ('C73', '193', 'C75', 'Z85.85'))"
 
@@ -55,11 +56,12 @@ def yearly_new_patients(
     saved first if the workspace lacks it. A table that gives other counts, for instance because
     late claims have arrived since, is an error.
     """
-    study = Study(spark, data_dir, codes)
+    lines = Study(spark, data_dir, codes).broad_lines()
+    first_days = Lookup(first_dates(lines), ["patient_id", "service_from_date"])
     table = (workspace or Workspace.scratch(spark)).table("first_diagnosis_table")
     if not table.exists():
-        table.save(study.index_lines())
-    from_claims = materialize(counts.new_patients(study.broad_lines()))
+        table.save(first_days.join(lines, "left_semi"))
+    from_claims = counts.new_patients(first_days.facts)
     compared = from_claims.join(counts.active_patients(table.read()), "year", "full")
     agree = F.col("num_of_new_patients").eqNullSafe(F.col("num_of_patients"))
     if mismatch := compared.where(~agree).first():

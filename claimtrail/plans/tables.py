@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from claimtrail.codes import THYROID, StudyCodes
 from claimtrail.functions import as_flag
 from claimtrail.operators import cohort, progression
+from claimtrail.operators.skew import cluster
 from claimtrail.plans.funnel import PROGRESSION_INTERVALS_SQL
 from claimtrail.plans.terms import TERMS, Study
 from claimtrail.session import side_by_side
 from claimtrail.sources import files
 from claimtrail.sources.claims import ClaimsFolder
-from claimtrail.sources.schemas import BILLING
+from claimtrail.sources.schemas import BILLING, SERVICE_DATES, TABLES
 from claimtrail.sources.tables import register_table
 from claimtrail.sources.workspace import Workspace
 
@@ -51,6 +52,39 @@ def file_inventory(spark: SparkSession, data_dir: str, *, table: str = "mx_claim
     return files.list_data_files(ClaimsFolder(spark, data_dir).read(table))
 
 
+def clustered_claims(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str = "clustered",
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """Copy the input to a new ``folder`` in order of patient, to make repeated analyses cheaper.
+
+    Claims come in order of delivery, so each patient is scattered over many files and little can
+    be added up before a shuffle. Any job takes the copy as its ``data_dir`` and gives the same
+    answer for less reading and shuffling. The result has the rows of each copied table.
+    """
+    source = ClaimsFolder(spark, data_dir)
+    target = ClaimsFolder(spark, (workspace or Workspace.scratch(spark)).folder(folder))
+
+    def copy(table: str) -> DataFrame:
+        rows = source.read(table)
+        if table in SERVICE_DATES:
+            rows = cluster(rows, ["patient_id"], [SERVICE_DATES[table]])
+        rows.write.parquet(target.location(table))
+        size = [F.lit(table).alias("table_name"), F.count("*").alias("num_of_rows")]
+        return target.read(table).agg(*size)
+
+    copies = [partial(copy, table) for table in source.tables()]
+    return reduce(DataFrame.union, side_by_side(spark, *copies))
+
+
+CLUSTERED_CLAIMS_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, count(*) AS num_of_rows FROM {table}" for table in TABLES
+)
+
+
 def cohort_table(
     spark: SparkSession,
     data_dir: str,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtrail.functions import Codes
+from claimtrail.sources.folders import Folder
 from claimtrail.sources.schemas import TABLES, ddl
 
 MAX_INLINE_CODES = 10_000
@@ -34,6 +35,13 @@ class ClaimsFolder:
     def location(self, table: str) -> str:
         return f"{str(self.path).rstrip('/')}/{table}.parquet"
 
+    def tables(self) -> list[str]:
+        """Which of the input tables are there. A folder with none of them is an error."""
+        present = [table for table in TABLES if Folder(self.spark, self.location(table)).exists()]
+        if not present:
+            raise FileNotFoundError(f"{self.path} holds none of the tables {', '.join(TABLES)}")
+        return present
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(ddl(TABLES[table])).parquet(self.location(table))
 

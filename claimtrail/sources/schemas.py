@@ -67,6 +67,8 @@ TABLES = {
     "code_sets": CODE_SETS,
 }
 
+SERVICE_DATES = {"mx_claims": "service_from_date", "rx_claims": "date_of_service"}
+
 
 def ddl(columns: Columns) -> str:
     """The columns as the schema text that Spark accepts."""

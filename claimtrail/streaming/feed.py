@@ -58,14 +58,3 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
     finally:
         for key in open_keys:
             spark.conf.unset(key)
-
-
-@contextmanager
-def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """Cache a batch that is read twice, so that its state update doesn't run twice."""
-    batch.persist()
-    try:
-        batch.count()
-        yield batch
-    finally:
-        batch.unpersist()

@@ -4,14 +4,16 @@ Each feed is a streaming aggregation: lines are reduced within their task, so a
 nothing, and a batch emits only the patients or months that it touched.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.functions import in_year_or_later
 from claimtrail.operators import progression
 from claimtrail.operators.cohort import known
 from claimtrail.sources.tables import StoredTable
-from claimtrail.streaming.feed import Feed, computed_once
+from claimtrail.streaming.feed import Feed
 
 MONTHLY_COLUMNS = {"month_start": "date", "num_of_lines": "bigint", "num_of_patients": "bigint"}
 
@@ -22,12 +24,8 @@ def progressed_patients(cohort: DataFrame, months: int = 6) -> Feed:
     The state is each patient's two earliest dates. A late claim can move either of them, and so
     add a patient to the list, change their row or take them off again.
     """
-
-    def apply(batch: DataFrame, table: StoredTable) -> None:
-        with computed_once(batch):
-            table.upsert(batch, ["patient_id"], keep=F.col("month_difference") > months)
-
     changes = progression.intervals(progression.milestones(known(cohort, "service_from_date")))
+    apply = partial(_upsert_patients, keep=F.col("month_difference") > months)
     return Feed(changes, progression.INTERVAL_COLUMNS, apply)
 
 
@@ -53,12 +51,17 @@ def treated_patients(lines: DataFrame, therapy_rows: DataFrame, since_year: int
         .where(F.col("filled") & F.isnotnull("first_qualifying_date"))
         .drop("filled")
     )
+    return Feed(changes, dict(changes.dtypes), _upsert_patients)
 
-    def apply(batch: DataFrame, table: StoredTable) -> None:
-        with computed_once(batch):
-            table.upsert(batch, ["patient_id"])
 
-    return Feed(changes, dict(changes.dtypes), apply)
+def _upsert_patients(batch: DataFrame, table: StoredTable, keep: Column | None = None) -> None:
+    # The upsert reads the batch twice, and each uncached read would redo the state update.
+    batch.persist()
+    try:
+        if batch.count():
+            table.upsert(batch, ["patient_id"], keep)
+    finally:
+        batch.unpersist()
 
 
 def monthly_counts(lines: DataFrame) -> Feed:

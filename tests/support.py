@@ -53,8 +53,9 @@ def physical_plan(result: DataFrame, capsys: pytest.CaptureFixture) -> str:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    relation = duckdb.from_arrow(table)
-    return list(zip(relation.columns, map(str, relation.types)))
+    with duckdb.connect() as database:
+        relation = database.from_arrow(table)
+        return list(zip(relation.columns, map(str, relation.types)))
 
 
 def _exact(row: tuple) -> str:

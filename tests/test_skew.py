@@ -71,13 +71,23 @@ def test_code_lists_too_long_to_inline_give_the_same(spark, dirty, monkeypatch,
     assert_same(JOBS[name](spark, dirty), ask(dirty, statement(name)))
 
 
-def test_facts_are_broadcast_only_within_the_limit(lines, facts, configure, capsys):
-    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+def test_the_measured_size_of_the_facts_decides_the_join(lines, facts, configure, capsys):
     lookup = skew.Lookup(facts)
-    configure(skew.BROADCAST_SETTING, str(lookup.bytes))
-    assert "BroadcastHashJoin" in physical_plan(lookup.join(lines), capsys)
-    configure(skew.BROADCAST_SETTING, str(lookup.bytes - 1))
-    assert "Broadcast" not in physical_plan(lookup.join(lines), capsys)
+    for limit, join in [
+        (lookup.bytes, "BroadcastHashJoin"),
+        (lookup.bytes - 1, "ShuffledHashJoin"),
+        (lookup.bytes // 9, "SortMergeJoin"),
+    ]:
+        configure(skew.BROADCAST_SETTING, str(limit))
+        assert join in physical_plan(lookup.join(lines), capsys)
+
+
+def test_clustering_keeps_patients_together_but_splits_the_hot_one(lines, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    placed = skew.cluster(lines, ["patient_id"]).withColumn("task", F.spark_partition_id())
+    tasks = placed.toPandas().groupby("patient_id").task.nunique()
+    assert tasks["0"] > 4
+    assert (tasks.drop("0") == 1).all()
 
 
 def test_no_task_gets_the_hot_id_or_the_nulls_whole(lines, facts, configure):

@@ -1,23 +1,25 @@
 """Every job that has an SQL statement returns what DuckDB makes of that statement."""
 
 import re
+from functools import partial
 
 import pytest
 
 from claimtrail.plans.catalogue import JOBS, statement
+from claimtrail.session import side_by_side
 from tests.support import ask, assert_same, physical_plan, rows
 
 
-@pytest.mark.parametrize("data", ["small", "dirty", "empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if statement(name)])
-def test_job_agrees_with_its_statement(spark, request, capsys, name, data):
-    folder = request.getfixturevalue(data)
-    expected = ask(folder, statement(name))
-    if data == "dirty":
-        assert expected.num_rows > 0, "The dirty claims must give every job something to find"
-    result = JOBS[name](spark, folder)
-    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result, capsys))
-    assert_same(result, expected)
+def test_job_agrees_with_its_statement(spark, small, dirty, empty, capsys, name):
+    def compare(folder):
+        result = JOBS[name](spark, folder)
+        assert_same(result, ask(folder, statement(name)))
+        return result
+
+    assert ask(dirty, statement(name)).num_rows, "The dirty claims must give the job work to do"
+    results = side_by_side(spark, *(partial(compare, folder) for folder in (small, dirty, empty)))
+    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(results[0], capsys))
 
 
 @pytest.mark.parametrize(

@@ -53,6 +53,13 @@ def test_a_second_build_needs_overwrite_and_doubles_nothing(spark, dirty, worksp
     assert_same(rebuilt, ask(dirty, statement(job.__name__)))
 
 
+def test_jobs_give_the_same_on_the_clustered_copy(spark, dirty, workspace):
+    tables.clustered_claims(spark, dirty, workspace=workspace)
+    copy = workspace.folder("clustered")
+    for job in (tables.flagged_medical_table, tables.flagged_pharmacy_table):
+        assert_same(job(spark, copy), ask(dirty, statement(job.__name__)))
+
+
 def test_inventory_lists_the_files_that_hold_rows(spark, tmp_path):
     folder = write_folder(tmp_path)
     for size in (1, 3):
