@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.operators.cohort import known, patient_ids
-from claimtrail.operators.skew import Lookup, find_hot_keys, salted_join
+from claimtrail.operators.skew import Lookup, find_hot_keys, skew_join
 from claimtrail.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -56,7 +56,7 @@ def connect(links: DataFrame) -> DataFrame:
     links = materialize(links)
     while not _only_stars(links):
         hubs = find_hot_keys(_ends(links), ["id"])
-        log.info("Shortening chains of ids, with %d hubs salted", len(hubs))
+        log.info("Shortening chains of ids, of which %d are hubs", len(hubs))
         links = materialize(_small_star(_large_star(links, hubs), hubs))
     return links
 
@@ -79,14 +79,14 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame, hubs: list[int]) -> DataFrame:
     """Move the low end of each link on to its own least neighbour."""
     onward = _least_neighbours(links).toDF("low", "least")
-    moved = salted_join(links, onward, ["low"], "left", hubs)
+    moved = skew_join(links, onward, ["low"], "left", hubs)
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame, hubs: list[int]) -> DataFrame:
     """Tie each id, and all its smaller neighbours, to the least of them."""
     return (
-        salted_join(links, _least_neighbours(links), ["high"], "inner", hubs)
+        skew_join(links, _least_neighbours(links), ["high"], "inner", hubs)
         .select(F.explode(F.array("high", "low")).alias("high"), F.col("least").alias("low"))
         .where(F.col("high") > F.col("low"))
         .distinct()

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.sources.workspace import materialize
@@ -19,16 +19,16 @@ SAMPLE_SHARE = 0.001
 _NUMBERING_SHARDS = 256
 _BYTES_PER_VALUE = 16
 _UNMEASURED_TYPES = ("array", "binary", "map", "struct", "variant", "vector")
-_SALT = "_salt"
+_SHARD = "_shard"
 
 
 class Lookup:
     """Facts with one row per key, to be joined to many claim lines.
 
     The facts are computed, stored and measured when the lookup is made. If they fit within
-    ``BROADCAST_SETTING`` they are broadcast and no line is shuffled. Beyond that the join is a
-    shuffle in which hot keys are salted. While each partition's share of the facts fits within the
-    same limit it is a hash join, which spares sorting the lines.
+    ``BROADCAST_SETTING`` they are broadcast and no line is shuffled. Beyond that it is a
+    ``skew_join``: by hashing while each partition's share of the facts fits within the same limit,
+    which spares sorting the lines, and else by sorting.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str] = ("patient_id",)):
@@ -52,49 +52,52 @@ class Lookup:
             hot_keys = find_hot_keys(lines, self.keys)
             method = "shuffle_hash" if self.bytes <= limit * _partitions(lines) else "merge"
             log.info("Joining %d bytes by %s, with %d hot keys", self.bytes, method, len(hot_keys))
-            joined = salted_join(lines, self.facts.hint(method), self.keys, how, hot_keys)
+            joined = skew_join(lines, self.facts, self.keys, how, hot_keys, method)
         own = lines.columns
         return joined.select(*own, *(column for column in joined.columns if column not in own))
 
 
 def find_hot_keys(lines: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the heaviest keys with about ``HOT_KEY_ROWS`` rows or more.
+    """Hashes of the keys that have about ``HOT_KEY_ROWS`` rows and would overfill a partition.
 
-    The estimate comes from a sample and only steers how rows are spread over tasks; no result
-    depends on it. A key beyond the ``MAX_HOT_KEYS`` heaviest holds under 0.4% of the rows, and
-    is left to Spark's adaptive skew join.
+    The estimate comes from a sample and only steers which way rows take; no result depends on it.
+    A key beyond the ``MAX_HOT_KEYS`` heaviest holds under 0.4% of the rows, and is left to
+    Spark's adaptive skew join.
     """
-    counts = lines.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(F.xxhash64(*keys)).count()
-    heavy = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE).orderBy(F.desc("count"))
-    return [key_hash for key_hash, _ in heavy.take(MAX_HOT_KEYS)]
-
-
-def salted_join(
-    lines: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, hot_keys: Sequence[int]
+    sample = lines.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_SHARE, seed=0)
+    heaviest = sample.rollup("key").count().orderBy(F.desc("count"), "key")
+    counts = dict(heaviest.take(MAX_HOT_KEYS + 1))
+    least = max(counts.pop(None, 0) / _partitions(lines), HOT_KEY_ROWS * SAMPLE_SHARE)
+    return [key for key, count in counts.items() if count >= least]
+
+
+def skew_join(
+    lines: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot_keys: Sequence[int],
+    method: str | None = None,
 ) -> DataFrame:
-    """Join ``lines`` to ``facts``, which has one row per key, spreading hot keys over all tasks.
+    """Join ``lines`` to ``facts``, which has one row per key, without shuffling a hot key's lines.
 
-    Lines of a hot key are salted with their input partition, which separates even exact copies
-    and comes out the same when a task is retried. Only the facts of hot keys are replicated.
+    Those are joined in the tasks that read them, to a broadcast of one fact per hot key. This
+    reads ``lines`` twice. A salt would not, but it can separate exact copies only by their
+    position, which may change when a lost task is run again. ``method`` is a hint for the rest.
     """
+    hinted = facts.hint(method) if method else facts
     if not hot_keys:
-        return lines.join(facts, list(keys), how)
-    salts = _salts(lines, keys, hot_keys)
-    salted = lines.withColumn(_SALT, F.spark_partition_id() % salts)
-    replicated = facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(replicated, [*keys, _SALT], how).drop(_SALT)
+        return lines.join(hinted, list(keys), how)
+    hot = F.xxhash64(*keys).isin(list(hot_keys))
+    in_place = lines.where(hot).join(F.broadcast(facts.where(hot)), list(keys), how)
+    return in_place.union(lines.where(~hot).join(hinted, list(keys), how))
 
 
 def cluster(lines: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """``lines`` with those of one key next to each other; a hot key is spread over many tasks."""
-    salts = _salts(lines, keys, find_hot_keys(lines, keys))
-    salted = lines.withColumn(_SALT, F.spark_partition_id() % salts)
-    return salted.repartition(*keys, _SALT).drop(_SALT).sortWithinPartitions(*keys, *order)
-
-
-def _salts(lines: DataFrame, keys: Sequence[str], hot_keys: Sequence[int]) -> Column:
-    """Into how many parts the row's key is split."""
-    return F.when(F.xxhash64(*keys).isin(list(hot_keys)), 4 * _partitions(lines)).otherwise(1)
+    """``lines`` with those of one key next to each other. A hot key's lines stay spread out."""
+    hot = F.xxhash64(*keys).isin(find_hot_keys(lines, keys))
+    gathered = lines.where(~hot).repartition(*keys).sortWithinPartitions(*keys, *order)
+    return gathered.union(lines.where(hot))
 
 
 def _partitions(rows: DataFrame) -> int:
@@ -107,9 +110,9 @@ def number_rows(rows: DataFrame, group: Sequence[str], key: str, name: str) -> D
     No task sees a whole group: each shard of it is numbered alone and then shifted by the sizes
     of the shards before it. The ``group`` columns must not be null.
     """
-    sharded = rows.withColumn(_SALT, F.pmod(F.xxhash64(key), _NUMBERING_SHARDS))
-    shard = [*group, _SALT]
-    rows_before = F.sum("count").over(Window.partitionBy(*group).orderBy(_SALT)) - F.col("count")
+    sharded = rows.withColumn(_SHARD, F.pmod(F.xxhash64(key), _NUMBERING_SHARDS))
+    shard = [*group, _SHARD]
+    rows_before = F.sum("count").over(Window.partitionBy(*group).orderBy(_SHARD)) - F.col("count")
     shifts = sharded.groupBy(*shard).count().select(*shard, rows_before.alias(name))
     number = F.col(name) + F.row_number().over(Window.partitionBy(*shard).orderBy(key)) - 1
     return sharded.join(shifts, shard).select(*rows.columns, number.alias(name))

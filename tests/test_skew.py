@@ -10,7 +10,7 @@ from claimtrail.operators import linkage, skew
 from claimtrail.plans.catalogue import JOBS, statement
 from claimtrail.sources import claims
 from claimtrail.sources.claims import ClaimsFolder
-from tests.samples import visit, write_folder
+from tests.samples import dirty_tables, fill, visit, write_folder
 from tests.support import ask, assert_rows, assert_same, physical_plan, rows
 
 
@@ -35,6 +35,18 @@ def facts(spark):
     return spark.range(0, 9973, 2).selectExpr("string(id) AS patient_id", "id AS fact")
 
 
+@pytest.fixture(scope="module")
+def copied(tmp_path_factory):
+    """The dirty claims, with a third of each table being exact copies of one line."""
+    tables = dirty_tables()
+    claim = {"vendorname": "north", "vendor_claim_number": "0", "service_number": "1"}
+    line = visit("copied", 0, second="C787", total_claim_charge_amount_vendor="5", **claim)
+    tables["mx_claims"] += [line] * (len(tables["mx_claims"]) // 2)
+    tables["rx_claims"] += [fill("copied", 5)] * (len(tables["rx_claims"]) // 2)
+    tables["review_requests"].append({"request_id": -1, "patient_id": "copied"})
+    return write_folder(tmp_path_factory.mktemp("copied"), **tables)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -48,8 +60,8 @@ def facts(spark):
         "comorbidity_sets",
     ],
 )
-def test_salted_jobs_agree_with_their_statements(spark, dirty, everything_is_large, name):
-    assert_same(JOBS[name](spark, dirty), ask(dirty, statement(name)))
+def test_jobs_give_the_same_when_hot_keys_are_split_off(spark, copied, everything_is_large, name):
+    assert_same(JOBS[name](spark, copied), ask(copied, statement(name)))
 
 
 @pytest.mark.parametrize(
@@ -101,13 +113,13 @@ def test_no_task_gets_the_hot_id_or_the_nulls_whole(lines, facts, configure):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_changes_no_result(lines, facts, configure, how):
+def test_a_skew_join_equals_a_plain_one(lines, facts, configure, how):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     hot_keys = skew.find_hot_keys(lines, ["patient_id"])
     assert len(hot_keys) == 2
-    salted = skew.salted_join(lines, facts, ["patient_id"], how, hot_keys)
+    split = skew.skew_join(lines, facts, ["patient_id"], how, hot_keys)
     plain = lines.join(facts, "patient_id", how)
-    assert_rows(salted.groupBy(*plain.columns).count(), rows(plain.groupBy(*plain.columns).count()))
+    assert_rows(split.groupBy(*plain.columns).count(), rows(plain.groupBy(*plain.columns).count()))
 
 
 def test_rows_are_numbered_without_gaps_in_each_group(spark):
