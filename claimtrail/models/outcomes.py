@@ -7,7 +7,7 @@ which makes every arm resemble the whole treated population in what the claims r
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.models.classify import class_chances
@@ -15,6 +15,7 @@ from claimtrail.models.features import with_features
 from claimtrail.operators.cohort import numbered
 from claimtrail.operators.survival import kaplan_meier
 from claimtrail.operators.therapy import therapy_lines
+from claimtrail.sources.workspace import materialize
 
 OTHER = "OTHER"
 
@@ -50,13 +51,20 @@ def first_lines(patients: DataFrame, fills: DataFrame, history: DataFrame) -> Da
     )
 
 
+def common_regimens(
+    treated: DataFrame, size: int, min_share: float = 0.01, min_patients: int = 20
+) -> list[str]:
+    """The regimens that enough of the ``size`` patients get, commonest first.
+
+    There can be no more of them than ``1 / min_share``.
+    """
+    sizes = treated.groupBy("regimen").count()
+    common = sizes.where(F.col("count") >= max(min_patients, min_share * size)).collect()
+    return [row.regimen for row in sorted(common, key=lambda row: (-row["count"], row.regimen))]
+
+
 def compare_regimens(
-    treated: DataFrame,
-    history: DataFrame,
-    horizon_days: int = 730,
-    min_patients: int = 20,
-    max_arms: int = 12,
-    confidence: float = 0.95,
+    treated: DataFrame, history: DataFrame, horizon_days: int = 730, confidence: float = 0.95
 ) -> DataFrame:
     """Per first regimen, the mean days free of a next treatment within the horizon.
 
@@ -66,23 +74,28 @@ def compare_regimens(
     side.
     """
     patients = numbered(treated.withColumn("year", F.year("start_date")))
-    baseline = patients.join(history).where("service_date < start_date")
-    sizes = patients.facts.groupBy("regimen").count().where(F.col("count") >= min_patients)
-    arms = [row.regimen for row in sizes.orderBy(F.desc("count"), "regimen").take(max_arms)]
+    arms = common_regimens(patients.facts, patients.count)
     names = F.lit([*arms, OTHER])
     position = F.nullif(F.array_position(names, F.col("regimen")), F.lit(0))
     arm = F.coalesce(position - 1, F.lit(len(arms))).cast("int")
 
+    baseline = patients.join(history).where("service_date < start_date")
     described = with_features(patients, baseline, "year").withColumn("arm", arm)
-    weighted = class_chances(described, described, "arm").select(
-        "arm", "duration_days", "event", (1 / F.get("chances", "arm")).alias("weight")
+    weighted = materialize(
+        class_chances(described, described, "arm").select(
+            "arm", "duration_days", "event", (1 / F.get("chances", "arm")).alias("weight")
+        )
     )
+    return _report(weighted, names, horizon_days, confidence)
+
+
+def _report(weighted: DataFrame, names: Column, horizon_days: int, confidence: float) -> DataFrame:
     counts = weighted.groupBy("arm").agg(
         F.count("*").alias("num_of_patients"),
         F.count_if("event").alias("num_with_next_treatment"),
         (F.pow(F.sum("weight"), 2) / F.sum(F.pow("weight", 2))).alias("effective_patients"),
     )
-    crude = restricted_mean(described, horizon_days).select("arm", F.col("mean").alias("crude"))
+    crude = restricted_mean(weighted, horizon_days).select("arm", F.col("mean").alias("crude"))
     adjusted = restricted_mean(weighted, horizon_days, "weight")
 
     z = NormalDist().inv_cdf((1 + confidence) / 2)

@@ -32,9 +32,12 @@ def split_by_arrival(lines: DataFrame, cutoff: datetime.date) -> tuple[DataFrame
 
 
 def unkeyed(lines: DataFrame) -> DataFrame:
-    """The lines with a null in their key, whose other versions can't be recognized."""
+    """The lines with a null in their key, whose other versions can't be recognized.
+
+    They are few, and are gathered into partitions of a useful size for writing.
+    """
     no_vendor, no_claim, no_number = map(F.isnull, LINE_KEY)
-    return lines.where(no_vendor | no_claim | no_number)
+    return lines.where(no_vendor | no_claim | no_number).hint("rebalance")
 
 
 def add_unseen(stored: DataFrame, lines: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def claim_validation(
     side_by_side(
         spark,
         lambda: valid.save(judged.where(usable).drop("verdict"), overwrite=True),
-        lambda: quarantine.save(judged.where(~usable), overwrite=True),
+        # Few lines are faulty; without the hint, every task would write a tiny file of them.
+        lambda: quarantine.save(judged.where(~usable).hint("rebalance"), overwrite=True),
     )
     stored = valid.read().withColumn("verdict", F.lit(quality.VALID)).unionByName(quarantine.read())
     return stored.groupBy("vendorname", "verdict").agg(F.count("*").alias("num_of_rows"))

@@ -25,6 +25,7 @@ _WRITE_OPTIONS = {
     # The _SUCCESS marker tells a finished version from an abandoned one.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
+_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 # Superseded versions stay for a while, as queries that started before a change still read them.
 _VERSIONS_KEPT = 3
 
@@ -118,7 +119,15 @@ class StoredTable:
     def append(self, rows: DataFrame) -> "StoredTable":
         """Add rows by column position, converted to the table's types. A repeat adds them again."""
         self._attach()
-        rows.write.insertInto(self.name)
+        # Writes to one folder share a staging area unless their attempt numbers differ, and each
+        # would publish whatever a killed one had left there.
+        attempt = uuid.uuid4().int % 10**9
+        rows.sparkSession.sql(
+            f"INSERT INTO IDENTIFIER(:name) WITH ('{_ATTEMPT_OPTION}' = '{attempt}')"
+            " SELECT * FROM {rows}",
+            {"name": self.name},
+            rows=rows,
+        )
         return self
 
     def add_column(self, column: str, data_type: str) -> "StoredTable":

@@ -100,6 +100,14 @@ def test_stopped_first_write_can_be_repeated(workspace, people):
     assert_rows(table.save(people).read(), PEOPLE)
 
 
+def test_append_ignores_what_a_killed_one_left_behind(table, people):
+    assert_rows(table.read(), PEOPLE)
+    uncommitted = Path(table.location(), "_temporary/0/task_202001010000_0001_m_000000")
+    uncommitted.mkdir(parents=True)
+    pq.write_table(people.toArrow(), uncommitted / "part-00000.parquet")
+    assert_rows(table.append(people).read(), PEOPLE * 2)
+
+
 def test_a_running_query_keeps_its_version(table):
     before = table.read()
     table.update({"visits": F.lit(0)})
