@@ -13,8 +13,11 @@ from claimtrail.adhoc import register_views
 from claimtrail.codes import StudyCodes
 from claimtrail.plans.catalogue import JOBS, Job
 from claimtrail.session import build_session
+from claimtrail.sources.claims import ClaimsFolder
 from claimtrail.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 def sql(
     spark: SparkSession, data_dir: str, *, query: str, workspace: Workspace | None = None
@@ -28,21 +31,26 @@ COMMANDS = {**JOBS, "sql": sql}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and print its first rows or write all of them as Parquet."""
+    """Run one job, and print its first rows or write all of them to a folder."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("claimtrail").setLevel(logging.INFO)
 
     spark = build_session(arguments.master)
+    for problem in ClaimsFolder(spark, arguments.data_dir).problems():
+        log.warning("Unexpected schema in %s", problem)
     job = COMMANDS[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     if options.get("workspace"):
         options["workspace"] = Workspace(spark, *options["workspace"])
     result = job(spark, arguments.data_dir, **options)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
+    if not arguments.output:
         result.show(arguments.show, truncate=False)
+    elif arguments.csv:
+        keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        result.write.csv(arguments.output, header=True, escape='"', **keep_padding)
+    else:
+        result.write.parquet(arguments.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -61,7 +69,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the input tables")
         for option in _options(job):
             command.add_argument(f"--{option.name.replace('_', '-')}", **_reading(option))
-        command.add_argument("--output", help="write the whole result to this new Parquet folder")
+        command.add_argument("--output", help="write the whole result to this new folder")
+        command.add_argument("--csv", action="store_true", help="write it as CSV, not Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         command.add_argument("--master", help="the Spark master, if not given to spark-submit")
     return parser

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimtrail.functions import Codes, all_clean, any_listed, clean_code, ever, is_listed
 from claimtrail.operators.cohort import known
-from claimtrail.operators.progression import stage_columns
+from claimtrail.operators.progression import milestones, stage_columns
 from claimtrail.operators.quality import impossible_date
 from claimtrail.sources.schemas import DIAGNOSIS_COLUMNS
 
@@ -70,6 +70,31 @@ def _milestones(name: str, reading: Reading) -> Column:
     )
 
 
+def confirmed_milestones(cohort: DataFrame, days_apart: int = 30) -> DataFrame:
+    """Milestones in which a diagnosis counts only if it is on two lines ``days_apart`` or more.
+
+    A patient whose metastasis isn't confirmed stays, as one without. The dates are still those of
+    the first lines.
+    """
+    date = F.col("service_from_date")
+
+    def repeated(day: Column) -> Column:
+        return F.coalesce(F.datediff(F.max(day), F.min(day)) >= days_apart, F.lit(False))
+
+    patients = milestones(
+        cohort,
+        repeated(date).alias("confirmed"),
+        repeated(F.when(F.col("secondary_diagnosis") == 1, date)).alias("spread_confirmed"),
+    )
+    spread = F.col("spread_confirmed")
+    return patients.where("confirmed").select(
+        "patient_id",
+        "index_date",
+        F.when(spread, F.col("metastasis_date")).alias("metastasis_date"),
+        spread.alias("metastatic"),
+    )
+
+
 def merge_persons(patients: DataFrame, stars: DataFrame) -> DataFrame:
     """Milestones per person rather than per id; ``stars`` comes from ``linkage.connect``."""
     return (

@@ -13,9 +13,9 @@ from claimtrail.operators.cohort import known, patient_ids, select_lines
 from claimtrail.operators.survival import kaplan_meier
 
 
-def therapy_rows(pharmacy: DataFrame, therapies: Codes) -> DataFrame:
-    """The pharmacy rows that name a listed therapy, whether or not they have an id or a date."""
-    return select_lines(pharmacy, therapies, ["ndc_proprietaryname"])
+def therapy_rows(claims: DataFrame, therapies: Codes) -> DataFrame:
+    """The rows that name a listed therapy, whether or not they have an id or a date."""
+    return select_lines(claims, therapies, ["ndc_proprietaryname"])
 
 
 def therapy_fills(pharmacy: DataFrame, therapies: Codes) -> DataFrame:
@@ -135,6 +135,46 @@ def therapy_lines(fills: DataFrame, regimen_days: int = 28) -> DataFrame:
     )
 
 
+def switches(lines_of_therapy: DataFrame) -> DataFrame:
+    """Per line number and pair of successive regimens: patients, and mean days before the move."""
+    in_order = Window.partitionBy("patient_id").orderBy("line_no")
+    moves = lines_of_therapy.select(
+        "line_no",
+        F.lag("regimen").over(in_order).alias("from_regimen"),
+        F.col("regimen").alias("to_regimen"),
+        F.datediff("start_date", F.lag("start_date").over(in_order)).alias("days"),
+    )
+    return (
+        known(moves, "from_regimen")
+        .groupBy("line_no", "from_regimen", "to_regimen")
+        .agg(F.count("*").alias("num_of_patients"), F.avg("days").alias("mean_days_to_switch"))
+    )
+
+
+def billing_channels(medical: DataFrame, pharmacy: DataFrame, therapies: Codes) -> DataFrame:
+    """Per therapy, its patients by the kinds of claim that name it for them."""
+
+    def named_in(claims: DataFrame, is_medical: bool) -> DataFrame:
+        return known(therapy_rows(claims, therapies), "patient_id").select(
+            "patient_id",
+            F.col("ndc_proprietaryname").alias("therapy"),
+            F.lit(is_medical).alias("medical"),
+        )
+
+    return (
+        named_in(medical, True)
+        .union(named_in(pharmacy, False))
+        .groupBy("patient_id", "therapy")
+        .agg(F.bool_or("medical").alias("some"), F.bool_and("medical").alias("only"))
+        .groupBy("therapy")
+        .agg(
+            F.count_if(~F.col("some")).alias("num_pharmacy_only"),
+            F.count_if("only").alias("num_medical_only"),
+            F.count_if(F.col("some") & ~F.col("only")).alias("num_both"),
+        )
+    )
+
+
 def pathways(fills: DataFrame, lines: DataFrame) -> DataFrame:
     """Patients of ``lines`` per order in which they first filled each of their therapies."""
     in_order = F.sort_array(F.collect_list(F.struct("first_fill", "therapy")))["therapy"]

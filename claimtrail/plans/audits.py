@@ -194,6 +194,40 @@ SELECT reading, {STAGE_COUNTS} FROM people GROUP BY reading
 """
 
 
+def confirmed_funnel(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    codes: StudyCodes = THYROID,
+    days_apart: int = 30,
+    months: int = 6,
+) -> DataFrame:
+    """Count the funnel with only the diagnoses that a later claim confirms.
+
+    A code is also billed for a test that rules the disease out. The usual guard, applied here to
+    both the cancer and the metastasis, is to ask for two lines at least ``days_apart``. The result
+    is one row with a column per stage.
+    """
+    lines = Study(spark, data_dir, codes).marked_lines()
+    confirmed = sensitivity.confirmed_milestones(lines, days_apart)
+    return confirmed.agg(*progression.stage_columns(months))
+
+
+CONFIRMED_FUNNEL_SQL = f"""{TERMS},
+people AS (
+    SELECT * REPLACE (EXISTS (
+        FROM cohort c WHERE c.patient_id = p.patient_id AND c.metastatic
+                        AND service_from_date >= metastasis_date + 30
+    ) AS metastatic)
+    FROM patients p WHERE EXISTS (
+        FROM cohort c WHERE c.patient_id = p.patient_id AND service_from_date >= index_date + 30
+    )
+)
+SELECT {STAGE_COUNTS}
+FROM (SELECT * REPLACE (if(metastatic, gap_months, NULL) AS gap_months) FROM people)
+"""
+
+
 def person_funnel(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, months: int = 6
 ) -> DataFrame:

@@ -29,6 +29,33 @@ FROM therapy_rows SEMI JOIN candidates USING (patient_id)
 """
 
 
+def therapy_channels(
+    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+) -> DataFrame:
+    """Count each therapy's patients by whether pharmacy claims, medical claims or both name it.
+
+    A drug given in a clinic is billed on a medical claim. The other therapy jobs read pharmacy
+    claims alone, so ``num_medical_only`` is the number of patients whom they can't see.
+    """
+    study = Study(spark, data_dir, codes)
+    return therapy.billing_channels(study.medical, study.pharmacy, study.therapies)
+
+
+THERAPY_CHANNELS_SQL = f"""{TERMS},
+given AS (
+    SELECT DISTINCT patient_id, code AS therapy, true AS medical FROM mx_claims
+    JOIN code_sets ON code = ndc_proprietaryname AND set_name = 'THERAPIES'
+),
+filled AS (
+    SELECT DISTINCT patient_id, ndc_proprietaryname AS therapy, true AS pharmacy FROM therapy_rows
+)
+SELECT therapy, count(*) FILTER (medical IS NULL) AS num_pharmacy_only,
+       count(*) FILTER (pharmacy IS NULL) AS num_medical_only,
+       count(*) FILTER (medical AND pharmacy) AS num_both
+FROM given FULL JOIN filled USING (patient_id, therapy) WHERE patient_id IS NOT NULL GROUP BY 1
+"""
+
+
 def time_to_therapy(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
@@ -115,6 +142,26 @@ WHERE next_start IS NULL OR fill_date < next_start GROUP BY ALL
 """
 
 
+def therapy_switches(
+    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, regimen_days: int = 28
+) -> DataFrame:
+    """Count the patients who move from one regimen to another, and how soon they do.
+
+    It shows where each therapy wins its later-line patients and to what it loses them. Regimens
+    are those of ``lines_of_therapy``, and ``line_no`` is the number of the line moved to.
+    """
+    lines = lines_of_therapy(spark, data_dir, codes=codes, regimen_days=regimen_days)
+    return therapy.switches(lines)
+
+
+THERAPY_SWITCHES_SQL = f"""
+WITH lines AS ({LINES_OF_THERAPY_SQL})
+SELECT b.line_no, a.regimen AS from_regimen, b.regimen AS to_regimen, count(*) AS num_of_patients,
+       avg(b.start_date - a.start_date) AS mean_days_to_switch
+FROM lines a JOIN lines b ON b.patient_id = a.patient_id AND b.line_no = a.line_no + 1 GROUP BY ALL
+"""
+
+
 def therapy_pathways(
     spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
 ) -> DataFrame:

@@ -25,8 +25,7 @@ def claim_validation(
     the counts are taken from those two tables.
     """
     workspace = workspace or Workspace.scratch(spark)
-    delivered = spark.read.parquet(ClaimsFolder(spark, data_dir).location("mx_claims"))
-    judged = quality.with_verdict(delivered)
+    judged = quality.with_verdict(ClaimsFolder(spark, data_dir).read_as_delivered("mx_claims"))
     usable = F.col("verdict") == quality.VALID
     valid, quarantine = workspace.table("valid_lines"), workspace.table("quarantined_lines")
     side_by_side(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimtrail.functions import Codes
 from claimtrail.sources.folders import Folder
-from claimtrail.sources.schemas import TABLES, ddl
+from claimtrail.sources.schemas import TABLES, ddl, schema_problems
 
 MAX_INLINE_CODES = 10_000
 BATCH_SETTING = "spark.claimtrail.stream.filesPerBatch"
@@ -42,7 +42,21 @@ class ClaimsFolder:
             raise FileNotFoundError(f"{self.path} holds none of the tables {', '.join(TABLES)}")
         return present
 
+    def problems(self) -> list[str]:
+        """How the files depart from the declared schemas, judged by one file of each table."""
+        return [
+            f"{table}: {problem}"
+            for table in self.tables()
+            if not self.read(table).isEmpty()
+            for problem in schema_problems(self.read_as_delivered(table), TABLES[table])
+        ]
+
+    def read_as_delivered(self, table: str) -> DataFrame:
+        """The table with the files' own schema."""
+        return self.spark.read.parquet(self.location(table))
+
     def read(self, table: str) -> DataFrame:
+        """The table with its declared schema. A column that the files lack reads as null."""
         return self.spark.read.schema(ddl(TABLES[table])).parquet(self.location(table))
 
     def code_list(self, name: str) -> Codes:

@@ -20,8 +20,10 @@ def export_flat(
 
 def list_data_files(scan: DataFrame) -> DataFrame:
     """Name, bytes and rows of each non-empty file behind a file scan. No data column is read."""
+    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
     return (
         scan.groupBy("_metadata.file_path", "_metadata.file_name", "_metadata.file_size")
         .agg(F.count("*").alias("num_of_rows"))
-        .drop("file_path")
+        .select(name.alias("file_name"), "file_size", "num_of_rows")
     )

@@ -75,13 +75,17 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
 
 
-def require_columns(rows: DataFrame, columns: Columns) -> None:
-    """Raise one error that names every column that is missing or has another type."""
+def schema_problems(rows: DataFrame, columns: Columns) -> list[str]:
+    """A sentence for each of ``columns`` that the rows lack or have with another type."""
     found = {name.lower(): data_type for name, data_type in rows.dtypes}
-    problems = [
+    return [
         f"{name} is {found.get(name, 'missing')}, expected {data_type}"
         for name, data_type in columns.items()
         if found.get(name) != data_type
     ]
-    if problems:
+
+
+def require_columns(rows: DataFrame, columns: Columns) -> None:
+    """Raise one error that names every column that is missing or has another type."""
+    if problems := schema_problems(rows, columns):
         raise ValueError("Unexpected schema: " + "; ".join(problems))

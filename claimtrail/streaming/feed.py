@@ -1,5 +1,6 @@
 """Running a stream into a stored table."""
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from claimtrail.sources.schemas import Columns
 from claimtrail.sources.tables import StoredTable
 
+log = logging.getLogger(__name__)
+
 # State has a row per patient, which is too much for the executors' heaps. RocksDB keeps it on
 # their disks and uploads only each batch's changes to the checkpoint.
 _STATE_SETTINGS = {
@@ -35,11 +38,16 @@ class Feed:
 
         The table is created if it is absent. It and the checkpoint belong together.
         """
+
+        def apply_batch(batch: DataFrame, batch_id: int) -> None:
+            self.apply(batch, table)
+            log.info("Applied batch %d to %s", batch_id, table.name)
+
         table.open(self.columns)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.changes.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _batch_id: self.apply(batch, table))
+            .foreachBatch(apply_batch)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
         )

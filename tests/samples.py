@@ -74,12 +74,14 @@ def fill(patient, when, name="ALPHA", supply=30, **others) -> dict:
     }
 
 
-def deliver(folder: Path | str, table: str, rows: list[dict]) -> None:
+def deliver(folder: Path | str, table: str, rows: list[dict], name: str | None = None) -> None:
     """Add one Parquet file to a table of the folder."""
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in TABLES[table].items()})
     files = Path(folder) / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), files / f"{uuid.uuid4().hex}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(rows, schema), files / ".arriving")
+    (files / ".arriving").rename(files / f"{name or uuid.uuid4().hex}.parquet")
 
 
 def write_folder(folder: Path, **tables: list[dict]) -> str:

@@ -2,6 +2,8 @@
 
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from claimtrail import Workspace, register_views
@@ -31,6 +33,25 @@ def test_options_and_code_lists_reach_the_job(spark, tmp_path):
     assert_rows(spark.read.parquet(output).select("num_of_patients"), [(1,)] * 4)
 
 
+def test_csv_keeps_padding_quotes_and_empty_texts(spark, tmp_path):
+    made_up = [" C78 ", 'a,"b"', "", None]
+    folder = write_folder(tmp_path / "claims", mx_claims=[visit("A", 0, second=c) for c in made_up])
+    main(["co_diagnoses", folder, "--csv", "--output", str(tmp_path / "report")])
+    written = ask(folder, f"FROM read_csv('{tmp_path}/report/*.csv', allow_quoted_nulls = false)")
+    assert set(rows(written)) == {(code, 1) for code in made_up}
+
+
+def test_a_missing_input_column_is_reported(spark, tmp_path, caplog):
+    pq.write_table(pa.table({"patient_id": ["A"], "dx1": ["C73"]}), tmp_path / "mx_claims.parquet")
+    main(["cohort_size", str(tmp_path)])
+    assert "mx_claims: diagnosis_code_1 is missing" in caplog.text
+
+
+def test_a_folder_without_claims_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="none of the tables"):
+        main(["cohort_size", str(tmp_path)])
+
+
 def test_an_unknown_code_list_is_a_usage_error(tmp_path, capsys):
     codes = tmp_path / "codes.json"
     codes.write_text(json.dumps({"secondary": ["X1"]}))

@@ -62,8 +62,8 @@ def test_jobs_give_the_same_on_the_clustered_copy(spark, dirty, workspace):
 
 def test_inventory_lists_the_files_that_hold_rows(spark, tmp_path):
     folder = write_folder(tmp_path)
-    for size in (1, 3):
-        deliver(folder, "mx_claims", [visit("A", 0)] * size)
+    deliver(folder, "mx_claims", [visit("A", 0)])
+    deliver(folder, "mx_claims", [visit("A", 0)] * 3, name="March 100% +1")
     files = list((tmp_path / "mx_claims.parquet").iterdir())
     (tmp_path / "mx_claims.parquet" / "_SUCCESS").touch()
     listing = [(file.name, file.stat().st_size, pq.read_metadata(file).num_rows) for file in files]

@@ -7,9 +7,11 @@ from pyspark.errors import StreamingQueryException
 
 from claimtrail.plans import live
 from claimtrail.plans.catalogue import statement
+from claimtrail.plans.terms import Study
 from claimtrail.sources.claims import BATCH_SETTING
 from claimtrail.sources.tables import StoredTable
-from tests.samples import deliver, dirty_tables, visit, write_folder
+from claimtrail.streaming.patients import monthly_counts
+from tests.samples import day, deliver, dirty_tables, visit, write_folder
 from tests.support import ask, assert_rows, assert_same
 
 
@@ -77,3 +79,18 @@ def test_copies_in_a_small_later_file_are_dropped(spark, tmp_path, workspace):
     deliver(folder, "mx_claims", lines[:100])
     stored = live.stream_cohort_ingest(spark, folder, workspace=workspace)
     assert_same(stored, ask(folder, statement("stream_cohort_ingest")))
+
+
+def test_a_running_feed_picks_up_new_files(spark, tmp_path, workspace, configure):
+    configure("spark.sql.shuffle.partitions", "2")
+    folder = write_folder(tmp_path, mx_claims=[visit("A", 0), visit("A", "2099-12-31")])
+    feed = monthly_counts(Study(spark, folder, streaming=True).cohort_lines())
+    table = workspace.table("months")
+    stream = feed.start(table, workspace.folder("checkpoint"), every="100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        deliver(folder, "mx_claims", [visit("A", 1), visit("B", 2), visit(None, 3)])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(table.read(), [(day(0), 4, 2), (day("2099-12-01"), 1, 1)])
