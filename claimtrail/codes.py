@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-# Main diagnoses that mean thyroid cancer: the final list, the one the study began with, and both.
+# Main diagnoses that mean thyroid cancer: the final list, and the one the study began with.
 PRIMARY = ("C73", "193", "C750", "Z85850")
 PRIMARY_EARLY = ("C73", "193", "C75", "Z85.85")
-BROAD = ("C73", "193", "C750", "Z85850", "C75", "Z85.85")
 
 # LIKE patterns for the ICD-9 and ICD-10 families of secondary tumours. C7B is a whole code.
 METASTATIC_PATTERNS = ("196%", "197%", "198%", "C77%", "C78%", "C79%", "C7B")
@@ -34,17 +33,28 @@ SURGERY_CODE = "60240"
 class StudyCodes:
     """Which codes put a patient in the cohort, mark a metastasis and name a therapy.
 
-    Codes match exactly: case, white space and dots count. ``metastatic`` and ``therapies``
-    default to the METASTATIC and THERAPIES lists of the ``code_sets`` table, where analysts
-    maintain them. A job refuses an empty list.
+    Codes match exactly: case, white space and dots count. ``early`` is a former version of the
+    ``primary`` list; for any other disease it defaults to that list. ``broad`` defaults to both.
+    ``metastatic`` and ``therapies`` default to the METASTATIC and THERAPIES lists of the
+    ``code_sets`` table, where analysts maintain them. A job refuses an empty list.
     """
 
     primary: Sequence[str] = PRIMARY
-    early: Sequence[str] = PRIMARY_EARLY
-    broad: Sequence[str] = BROAD
+    early: Sequence[str] | None = None
+    broad: Sequence[str] | None = None
     metastatic: Sequence[str] | None = None
     metastatic_patterns: Sequence[str] = METASTATIC_PATTERNS
     therapies: Sequence[str] | None = None
 
+    def __post_init__(self) -> None:
+        for name, codes in vars(self).items():
+            if isinstance(codes, str):
+                raise TypeError(f"{name} must be a list of codes, not the single string {codes!r}")
+        if self.early is None:
+            is_thyroid = set(self.primary) == set(PRIMARY)
+            object.__setattr__(self, "early", PRIMARY_EARLY if is_thyroid else self.primary)
+        if self.broad is None:
+            object.__setattr__(self, "broad", tuple(dict.fromkeys([*self.primary, *self.early])))
+
 
 THYROID = StudyCodes()

@@ -6,59 +6,76 @@ from pyspark.sql import functions as F
 from claimtrail.operators.cohort import known
 from claimtrail.operators.progression import smallest_on_index_date
 
-HISTORY_YEARS = 4
+# The periods counted for each state and month, as a range of years before the one forecast.
+_PERIODS = {
+    "num_of_new_patients": (0, 0),
+    "latest": (1, 1),
+    "recent": (1, 2),
+    "earlier": (3, 4),
+    "oldest": (4, 4),
+    "history": (1, 4),
+}
 # How many patients it takes before an observed ratio is half believed. 100 amounts to expecting a
-# state's share to drift by 10% in a year, and 400 to expecting seasons of 5%.
+# state's share to drift by 10% in a year, and 400 to expecting seasons and growth of 5%.
 _DRIFT_PRIOR = 100
-_SEASON_PRIOR = 400
+_PATTERN_PRIOR = 400
 
 
 def forecast_new_patients(cohort: DataFrame, year: int) -> DataFrame:
     """Actual and forecast new patients per state and month of ``year``.
 
-    The forecast spreads the previous year's total over states and months. Monthly counts of one
-    state are too noisy to repeat, so it takes each state's share of the last years, corrected by
-    its latest year, and the seasons of all states together. Both ratios are shrunk towards 1 as
-    far as their counts are small (a gamma-Poisson estimate). Nothing from ``year`` on is used.
+    Monthly counts of one state are too noisy to repeat. The forecast takes the previous year's
+    total, lets it grow as it has been growing, and spreads it by each state's usual share and the
+    seasons of all states together. A state's latest year and its own seasons then correct that.
+    Every ratio is shrunk towards 1 as far as its counts are small (a gamma-Poisson estimate).
+    Nothing from ``year`` on is used.
     """
+    state, month = "vendor_payer_state", "month_start"
+
+    # The windows see twelve rows per state, whatever the number of patients.
+    def total(period: str, *by: str) -> Column:
+        return F.sum(period).over(Window.partitionBy(*by))
+
+    def shrunk(observed: Column, expected: Column, prior: int = _PATTERN_PRIOR) -> Column:
+        return (observed + prior) / (expected + prior)
+
+    # Data that begins within the four years would look like steep growth.
+    yearly_change = F.sqrt(shrunk(total("recent"), total("earlier")))
+    growth = F.when(total("oldest") > 0, yearly_change).otherwise(1)
+    usual = total("history", state) / F.greatest(total("history"), F.lit(1)) * total("latest")
+    drift = shrunk(total("latest", state), usual, _DRIFT_PRIOR)
+    season = shrunk(total("history", month), total("history") / 12)
+    own_season = shrunk(F.col("history"), total("history", state) / 12 * season)
+    forecast = (usual / 12 * growth * drift * season * own_season).alias("forecast")
+    return _monthly_counts(cohort, year).select(state, month, "num_of_new_patients", forecast)
+
+
+def _monthly_counts(cohort: DataFrame, year: int) -> DataFrame:
+    """New patients in each of ``_PERIODS``, for all twelve months of the states known before."""
     new_patients = (
         known(cohort, "patient_id", "service_from_date")
         .groupBy("patient_id")
         .agg(
-            F.min("service_from_date").alias("index_date"),
+            (year - F.year(F.min("service_from_date"))).alias("years_ago"),
+            F.month(F.min("service_from_date")).alias("month"),
             smallest_on_index_date(F.col("vendor_payer_state")).alias("vendor_payer_state"),
         )
     )
-    years_ago = year - F.year("index_date")
 
-    def counts_of(month: int) -> Column:
-        in_month = F.month("index_date") == month
-        return F.struct(
-            F.make_date(F.lit(year), F.lit(month), F.lit(1)).alias("month_start"),
-            F.count_if(in_month & (years_ago == 0)).alias("num_of_new_patients"),
-            F.count_if(in_month & (years_ago == 1)).alias("latest"),
-            F.count_if(in_month & years_ago.between(1, HISTORY_YEARS)).alias("history"),
-        )
+    def count_in(first: int, last: int) -> Column:
+        counted = (F.col("month") == F.col("each_month")) & F.col("years_ago").between(first, last)
+        return F.sum(F.when(counted, F.col("count")).otherwise(0))
 
-    grid = (
+    month_start = F.make_date(F.lit(year), "each_month", F.lit(1)).alias("month_start")
+    return (
         known(new_patients, "vendor_payer_state")
-        .groupBy("vendor_payer_state")
-        .agg(F.max(years_ago).alias("age"), F.array(*map(counts_of, range(1, 13))).alias("months"))
+        .groupBy("vendor_payer_state", "years_ago", "month")
+        .count()
+        .withColumn("each_month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .groupBy("vendor_payer_state", month_start)
+        .agg(
+            F.max("years_ago").alias("age"),
+            *(count_in(*years).alias(period) for period, years in _PERIODS.items()),
+        )
         .where(F.col("age") >= 1)
-        .select("vendor_payer_state", F.inline("months"))
     )
-
-    # The grid has twelve rows per state, whatever the number of patients.
-    def total(column: str, *by: str) -> Column:
-        return F.sum(column).over(Window.partitionBy(*by))
-
-    usual_share = total("history", "vendor_payer_state") / F.greatest(total("history"), F.lit(1))
-    usual = total("latest") * usual_share
-    drift = _shrunk_ratio(total("latest", "vendor_payer_state"), usual, _DRIFT_PRIOR)
-    season = _shrunk_ratio(total("history", "month_start"), total("history") / 12, _SEASON_PRIOR)
-    forecast = (usual * drift * season / 12).alias("forecast")
-    return grid.select("vendor_payer_state", "month_start", "num_of_new_patients", forecast)
-
-
-def _shrunk_ratio(observed: Column, expected: Column, prior: int) -> Column:
-    return (observed + prior) / (expected + prior)

@@ -61,7 +61,8 @@ def flag_audit(
     One row per ``measure`` of ``flag_counts_mx``. If ``num_stored`` and ``num_expected`` differ,
     the table is out of date or was flagged by other rules. It is built first if it is absent.
     """
-    table = (workspace := workspace or Workspace.scratch(spark)).table("flagged_medical_table")
+    workspace = workspace or Workspace.scratch(spark)
+    table = workspace.table("flagged_medical_table")
     if not table.exists():
         tables.flagged_medical_table(spark, data_dir, codes=codes, workspace=workspace)
     stored = progression.count_flags(table.read()).unpivot([], None, "measure", "num_stored")

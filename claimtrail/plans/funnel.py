@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimtrail.codes import SURGERY_CODE, THYROID, StudyCodes
 from claimtrail.operators import progression, survival
+from claimtrail.operators.quality import impossible_date
 from claimtrail.plans.terms import STAGE_COUNTS, TERMS, Study
 from claimtrail.sources.workspace import Workspace
 
@@ -202,17 +203,23 @@ def metastasis_rates(
     """Report new metastases per 100 person-years at risk, for each calendar year.
 
     A count of metastases grows with the cohort; a rate can be compared between years. Patients
-    are followed as in ``metastasis_free_survival``. The 95% interval is Poisson's on the log
-    scale, and null for a year without events.
+    are followed as in ``metastasis_free_survival``, but lines with an impossible date are ignored,
+    as each would add decades at risk. The 95% interval is Poisson's on the log scale, and null for
+    a year without events.
     """
     study = Study(spark, data_dir, codes)
-    return survival.yearly_rates(
-        survival.follow_up(study.medical, codes.primary, study.metastatic_codes)
-    )
+    lines = study.medical.where(~impossible_date().eqNullSafe(True))
+    return survival.yearly_rates(survival.follow_up(lines, codes.primary, study.metastatic_codes))
 
 
-METASTASIS_RATES_SQL = f"""{TERMS}, {_FOLLOWED},
-days AS (SELECT *, unnest(generate_series(1, duration_days))::INT AS n FROM followed)
+METASTASIS_RATES_SQL = f"""
+WITH mx_claims AS (
+    FROM main.mx_claims WHERE service_from_date > DATE '1900-01-01'
+                          AND coalesce(service_from_date <= vendor_received_date, true)
+),
+days AS (
+    {TERMS}, {_FOLLOWED} SELECT *, unnest(generate_series(1, duration_days))::INT AS n FROM followed
+)
 SELECT year(index_date + n)::INT AS year, count(DISTINCT patient_id) AS num_at_risk,
        count(*) / 365.25 AS person_years,
        count(*) FILTER (event AND n = duration_days) AS num_events,

@@ -1,6 +1,7 @@
 """The models are held to brute-force versions, to known truths and to held-out accuracy."""
 
 import datetime
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -188,6 +189,22 @@ class TestForecast:
         error = ((found.forecast - found.num_of_new_patients) ** 2).sum()
         assert error < 0.7 * ((naive.year_before - naive.num_of_new_patients) ** 2).sum()
 
+    def test_large_counts_reveal_growth_and_a_states_own_season(self, spark):
+        def patients(state, year, month):
+            return round(1000 * 1.1 ** (year - 2017) * (2 if (state, month) == ("AZ", 1) else 1))
+
+        months = [
+            (state, datetime.date(year, month, 1), patients(state, year, month))
+            for state, year, month in product(["AZ", "NY"], range(2017, 2022), range(1, 13))
+        ]
+        lines = (
+            spark.createDataFrame(months, ["vendor_payer_state", "service_from_date", "size"])
+            .withColumn("number", F.explode(F.sequence(F.lit(1), "size")))
+            .withColumn("patient_id", F.expr("concat_ws(' ', *)"))
+        )
+        found = forecast_new_patients(lines, 2021).toPandas()
+        assert list(found.forecast) == pytest.approx(list(found.num_of_new_patients), rel=0.03)
+
     def test_every_known_state_gets_twelve_months(self, spark, dirty):
         found = modelling.new_patient_forecast(spark, dirty).where("forecast >= 0")
         assert_same(found.drop("forecast"), ask(dirty, self.MONTHS).drop_columns("year_before"))

@@ -97,6 +97,11 @@ def test_an_empty_code_list_is_refused(spark, study, job, codes):
         job(spark, study, codes=codes)
 
 
+def test_another_primary_list_brings_no_thyroid_codes_along(spark, study):
+    base = tables.cohort_table(spark, study, codes=StudyCodes(primary=["E119"]))
+    assert_rows(base.select("patient_id"), [("outside",)])
+
+
 def test_a_list_missing_from_the_code_table_is_named(spark, tmp_path):
     with pytest.raises(ValueError, match="METASTATIC is empty"):
         funnel.patient_funnel(spark, write_folder(tmp_path, code_sets=[]))
