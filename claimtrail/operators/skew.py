@@ -1,9 +1,10 @@
-"""Joining and numbering rows when a few keys hold much of the data."""
+"""Joining, arranging and numbering rows when a few keys hold much of the data."""
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.sources.workspace import materialize
@@ -16,19 +17,23 @@ HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 256
 SAMPLE_SHARE = 0.001
 
-_NUMBERING_SHARDS = 256
 _BYTES_PER_VALUE = 16
 _UNMEASURED_TYPES = ("array", "binary", "map", "struct", "variant", "vector")
-_SHARD = "_shard"
+# With 8 keys to a 64-bit word and 4 bits to a key, a Bloom filter lets 3% of other keys through.
+_KEYS_PER_WORD = 8
+_BITS_PER_KEY = 4
+_NUMBERING_SHARDS = 256
 
 
 class Lookup:
     """Facts with one row per key, to be joined to many claim lines.
 
-    The facts are computed, stored and measured when the lookup is made. If they fit within
-    ``BROADCAST_SETTING`` they are broadcast and no line is shuffled. Beyond that it is a
-    ``skew_join``: by hashing while each partition's share of the facts fits within the same limit,
-    which spares sorting the lines, and else by sorting.
+    The facts are computed, stored and measured when the lookup is made. Nothing larger than
+    ``BROADCAST_SETTING`` is broadcast, and their size decides which lines must be shuffled:
+
+    * none, if the facts themselves fit;
+    * those that may match, if a Bloom filter of the keys fits, at 4 bytes a key;
+    * otherwise all, except that the lines of hot keys are never shuffled.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str] = ("patient_id",)):
@@ -43,18 +48,50 @@ class Lookup:
 
     def join(self, lines: DataFrame, how: str = "inner") -> DataFrame:
         """``lines`` with their facts appended; ``how`` is inner, left, left_semi or left_anti."""
-        settings = lines.sparkSession.conf
-        limit = int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        turned_off = settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        if self.bytes <= limit and not turned_off:
+        if lines.select(*self.keys).dtypes != self.facts.select(*self.keys).dtypes:
+            raise TypeError(f"{self.keys} must have the same types on both sides, to hash alike")
+        if self._may_broadcast(self.bytes):
             joined = lines.join(F.broadcast(self.facts), self.keys, how)
         else:
-            hot_keys = find_hot_keys(lines, self.keys)
-            method = "shuffle_hash" if self.bytes <= limit * _partitions(lines) else "merge"
-            log.info("Joining %d bytes by %s, with %d hot keys", self.bytes, method, len(hot_keys))
-            joined = skew_join(lines, self.facts, self.keys, how, hot_keys, method)
-        own = lines.columns
-        return joined.select(*own, *(column for column in joined.columns if column not in own))
+            joined = self._shuffled_join(lines, how)
+        added = [name for name in self.facts.columns if name in joined.columns]
+        return joined.select(*dict.fromkeys([*lines.columns, *added]))
+
+    def _shuffled_join(self, lines: DataFrame, how: str) -> DataFrame:
+        hot_keys = find_hot_keys(lines, self.keys)
+        # Hashing spares sorting the lines, but needs each partition's share of the facts in memory.
+        method = "shuffle_hash" if self.bytes <= self._limit() * _partitions(lines) else "merge"
+        log.info("Joining %d bytes by %s, with %d hot keys", self.bytes, method, len(hot_keys))
+        words = self.count // _KEYS_PER_WORD + 1
+        may_match = None
+        if self._may_broadcast(words * 2 * _BYTES_PER_VALUE):
+            lines, may_match = self._screen(lines, words)
+        if may_match is not None and how in ("inner", "left_semi"):
+            lines, may_match = lines.where(may_match), None
+        return skew_join(lines, self.facts, self.keys, how, hot_keys, method, may_match)
+
+    def _screen(self, lines: DataFrame, words: int) -> tuple[DataFrame, Column]:
+        """The lines with their word of a Bloom filter, and the test that every match passes."""
+        key_hash = F.xxhash64(*self.keys)
+        word = F.pmod(F.shiftright(key_hash, 6 * _BITS_PER_KEY), words)
+        places = [F.pmod(F.shiftright(key_hash, 6 * n), 64) for n in range(_BITS_PER_KEY)]
+        one = F.lit(1).cast("bigint")
+        bits = reduce(
+            lambda some, more: some.bitwiseOR(more),
+            (F.call_function("shiftleft", one, place.cast("int")) for place in places),
+        )
+        bloom = self.facts.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        screened = lines.join(F.broadcast(bloom), word == F.col("_word"), "left")
+        return screened, bits.bitwiseAND(F.bitwise_not("_bits")).eqNullSafe(0)
+
+    def _limit(self) -> int:
+        settings = self.facts.sparkSession.conf
+        return int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+    def _may_broadcast(self, size: int) -> bool:
+        """A session that has turned broadcasts off gets none that grows with the facts."""
+        threshold = self.facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        return size <= self._limit() and not threshold.startswith("-")
 
 
 def find_hot_keys(lines: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -64,10 +101,11 @@ def find_hot_keys(lines: DataFrame, keys: Sequence[str]) -> list[int]:
     A key beyond the ``MAX_HOT_KEYS`` heaviest holds under 0.4% of the rows, and is left to
     Spark's adaptive skew join.
     """
-    sample = lines.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_SHARE, seed=0)
+    sample = lines.select(F.xxhash64(*keys).alias("key")).sample(fraction=SAMPLE_SHARE, seed=0)
     heaviest = sample.rollup("key").count().orderBy(F.desc("count"), "key")
     counts = dict(heaviest.take(MAX_HOT_KEYS + 1))
-    least = max(counts.pop(None, 0) / _partitions(lines), HOT_KEY_ROWS * SAMPLE_SHARE)
+    total = counts.pop(None, 0)
+    least = max(total / _partitions(lines), HOT_KEY_ROWS * SAMPLE_SHARE)
     return [key for key, count in counts.items() if count >= least]
 
 
@@ -78,19 +116,23 @@ def skew_join(
     how: str,
     hot_keys: Sequence[int],
     method: str | None = None,
+    may_match: Column | None = None,
 ) -> DataFrame:
     """Join ``lines`` to ``facts``, which has one row per key, without shuffling a hot key's lines.
 
-    Those are joined in the tasks that read them, to a broadcast of one fact per hot key. This
-    reads ``lines`` twice. A salt would not, but it can separate exact copies only by their
-    position, which may change when a lost task is run again. ``method`` is a hint for the rest.
+    Those, and any that fail ``may_match``, are joined in the tasks that read them, to a broadcast
+    of one fact per hot key. ``method`` is a join hint for the rest.
+
+    This reads ``lines`` twice. A salt would not, but it can separate exact copies only by their
+    position, which may change when a lost task is run again.
     """
     hinted = facts.hint(method) if method else facts
-    if not hot_keys:
+    if not hot_keys and may_match is None:
         return lines.join(hinted, list(keys), how)
     hot = F.xxhash64(*keys).isin(list(hot_keys))
-    in_place = lines.where(hot).join(F.broadcast(facts.where(hot)), list(keys), how)
-    return in_place.union(lines.where(~hot).join(hinted, list(keys), how))
+    stays = hot if may_match is None else hot | ~may_match
+    in_place = lines.where(stays).join(F.broadcast(facts.where(hot)), list(keys), how)
+    return in_place.union(lines.where(~stays).join(hinted, list(keys), how))
 
 
 def cluster(lines: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
@@ -100,19 +142,19 @@ def cluster(lines: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) ->
     return gathered.union(lines.where(hot))
 
 
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def number_rows(rows: DataFrame, group: Sequence[str], key: str, name: str) -> DataFrame:
     """Number the rows of each group from 0, in an arbitrary order that their unique ``key`` fixes.
 
     No task sees a whole group: each shard of it is numbered alone and then shifted by the sizes
     of the shards before it. The ``group`` columns must not be null.
     """
-    sharded = rows.withColumn(_SHARD, F.pmod(F.xxhash64(key), _NUMBERING_SHARDS))
-    shard = [*group, _SHARD]
-    rows_before = F.sum("count").over(Window.partitionBy(*group).orderBy(_SHARD)) - F.col("count")
+    sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(key), _NUMBERING_SHARDS))
+    shard = [*group, "_shard"]
+    rows_before = F.sum("count").over(Window.partitionBy(*group).orderBy("_shard")) - F.col("count")
     shifts = sharded.groupBy(*shard).count().select(*shard, rows_before.alias(name))
     number = F.col(name) + F.row_number().over(Window.partitionBy(*shard).orderBy(key)) - 1
     return sharded.join(shifts, shard).select(*rows.columns, number.alias(name))
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,7 @@
-"""The paths taken at scale: no broadcast, salted hot keys, long code lists and long chains."""
+"""The paths taken at scale: large lookups, hot keys, long code lists and long chains."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -60,7 +61,11 @@ def copied(tmp_path_factory):
         "comorbidity_sets",
     ],
 )
-def test_jobs_give_the_same_when_hot_keys_are_split_off(spark, copied, everything_is_large, name):
+def test_jobs_give_the_same_when_only_a_filter_can_be_broadcast(
+    spark, copied, everything_is_large, configure, name
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "0")
+    configure(skew.BROADCAST_SETTING, "1200")
     assert_same(JOBS[name](spark, copied), ask(copied, statement(name)))
 
 
@@ -113,13 +118,28 @@ def test_no_task_gets_the_hot_id_or_the_nulls_whole(lines, facts, configure):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_skew_join_equals_a_plain_one(lines, facts, configure, how):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    hot_keys = skew.find_hot_keys(lines, ["patient_id"])
-    assert len(hot_keys) == 2
-    split = skew.skew_join(lines, facts, ["patient_id"], how, hot_keys)
-    plain = lines.join(facts, "patient_id", how)
-    assert_rows(split.groupBy(*plain.columns).count(), rows(plain.groupBy(*plain.columns).count()))
+@pytest.mark.parametrize("limit", [50_000, 0], ids=["screened", "unscreened"])
+def test_a_large_lookup_equals_a_plain_join(lines, facts, configure, how, limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", "0")
+    configure(skew.BROADCAST_SETTING, str(limit))
+    assert len(skew.find_hot_keys(lines, ["patient_id"])) == 2
+    found, plain = skew.Lookup(facts).join(lines, how), lines.join(facts, "patient_id", how)
+    assert found.columns == plain.columns
+    assert_rows(found.groupBy(*found.columns).count(), rows(plain.groupBy(*plain.columns).count()))
+
+
+def test_lines_are_screened_before_they_are_shuffled(lines, facts, configure, capsys):
+    configure(skew.BROADCAST_SETTING, "50000")
+    joined = skew.Lookup(facts).join(lines.where("patient_id <> '0'"), "left_semi")
+    from_the_top = re.findall(r"\w+HashJoin", physical_plan(joined, capsys))
+    assert from_the_top[:2] == ["ShuffledHashJoin", "BroadcastHashJoin"]
+
+
+def test_a_lookup_refuses_what_it_cannot_measure_or_hash(lines, facts):
+    with pytest.raises(TypeError, match="texts, numbers and dates"):
+        skew.Lookup(facts.withColumn("fact", F.array("fact")))
+    with pytest.raises(TypeError, match="same types"):
+        skew.Lookup(facts.select(F.col("fact").alias("patient_id"))).join(lines)
 
 
 def test_rows_are_numbered_without_gaps_in_each_group(spark):
