@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimtrail.arguments import require_range
 from claimtrail.functions import as_flag
 from claimtrail.models.classify import predict
 from claimtrail.models.features import with_features
@@ -47,6 +48,7 @@ def match_pairs(patients: DataFrame, caliper: float = 0.05) -> DataFrame:
     The nearest propensities are paired first, until no two free patients are within ``caliper``.
     The result's ``propensity`` is the one on the grid.
     """
+    require_range("caliper", caliper, 0, 1)
     cell = ["year", "level", "treated"]
     level = F.round(F.col("propensity") * GRID).cast("int")
     levelled = materialize(patients.withColumn("level", level).select("patient_id", *cell))

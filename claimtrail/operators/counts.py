@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimtrail.arguments import require_range
 from claimtrail.functions import Codes, is_listed, month_number
 from claimtrail.operators.cohort import index_day_values, known
 
@@ -97,6 +98,7 @@ def trailing_patients(cohort: DataFrame, months: int = 12) -> DataFrame:
     leaves the period. These spans don't overlap, so they add up without a distinct count, and
     they are tallied before they are expanded into months.
     """
+    require_range("months", months, 1)
     seen = (
         known(cohort, "patient_id", "service_from_date")
         .groupBy("patient_id", F.trunc("service_from_date", "month").alias("month"))

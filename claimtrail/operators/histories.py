@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimtrail.arguments import require_range
 from claimtrail.functions import Codes, ever, fold_runs, is_listed
 from claimtrail.operators.cohort import known
 from claimtrail.operators.skew import Lookup
@@ -94,6 +95,7 @@ def metastatic_outlook(cohort: DataFrame) -> DataFrame:
 
 def fixed_episodes(cohort: DataFrame, length_days: int = 180) -> DataFrame:
     """Episodes of ``length_days``, each opened by the first visit after the previous one ends."""
+    require_range("length_days", length_days, 1)
 
     def within(episode: Column, day: Column) -> Column:
         return F.datediff(day, episode["start_date"]).between(0, length_days - 1)
@@ -130,6 +132,7 @@ def active_periods(lines: DataFrame, max_gap_days: int = 365) -> DataFrame:
     No break fits inside a block of ``max_gap_days + 1`` days, so only each block's first and last
     date are shuffled.
     """
+    require_range("max_gap_days", max_gap_days, 0)
     block = F.floor(F.unix_date("service_date") / (max_gap_days + 1)).alias("block")
     in_order = Window.partitionBy("patient_id").orderBy("block")
     return (

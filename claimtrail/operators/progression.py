@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimtrail.arguments import require_range
 from claimtrail.functions import Codes, complete_months, ever, is_listed
 from claimtrail.operators.cohort import known, patient_ids
 from claimtrail.operators.counts import with_overall_row
@@ -91,8 +92,7 @@ def _months() -> Column:
 
 
 def _stage_counts(months: int) -> dict[str, Column]:
-    if months < 0:
-        raise ValueError("The month threshold can't be negative")
+    require_range("months", months, 0)
     return {
         "cohort": F.count("*"),
         "metastatic": F.count_if("metastatic"),
@@ -164,6 +164,7 @@ def threshold_sweep(patients: DataFrame, max_months: int = 24) -> DataFrame:
 
     Patients are tallied by the two lengths first, and the thresholds applied to the tally.
     """
+    require_range("max_months", max_months, 0)
     periods = F.ceil(F.datediff("metastasis_date", "index_date") / 30)
     tally = (
         known(patients, "metastasis_date")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimtrail.arguments import require_range
 from claimtrail.operators.cohort import known
 from claimtrail.operators.counts import with_overall_row
 
@@ -60,6 +61,7 @@ def heavy_ids(lines: DataFrame, share: float = 0.01) -> DataFrame:
     One pass keeps a frequent-items sketch per task, sized so that its counts are off by less
     than a quarter of ``share``. The cut is made half way between the two limits.
     """
+    require_range("share", share, 0.0001, 1)
     tracked = int(16 / share)
     partial = (
         known(lines, "patient_id")
@@ -85,6 +87,7 @@ def in_panel(share: float, seed: int) -> Column:
 
     Every table, and every later delivery, thus agrees on the panel without a join.
     """
+    require_range("share", share, 0, 1)
     slots = 1 << 30
     draw = F.pmod(F.xxhash64(F.lit(seed), "patient_id"), slots)
     return F.isnotnull("patient_id") & (draw < int(share * slots))

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimtrail.arguments import require_range
 from claimtrail.functions import Codes, ever, fold_runs, in_year_or_later
 from claimtrail.operators.cohort import known, patient_ids, select_lines
 from claimtrail.operators.survival import kaplan_meier
@@ -267,6 +268,7 @@ def days_covered(fills: DataFrame, period_days: int = 180) -> DataFrame:
     for no more days than were supplied. The tightest of these limits, or the total supply, is
     met exactly, so the days need not be walked through.
     """
+    require_range("period_days", period_days, 1)
     refills = Window.partitionBy("patient_id", "therapy").orderBy("fill_date")
     supplied_before = F.sum("supply").over(refills) - F.col("supply")
     days_left = period_days - F.datediff("fill_date", F.min("fill_date").over(refills))

@@ -21,7 +21,7 @@ from claimtrail.session import side_by_side
 from claimtrail.sources import files
 from claimtrail.sources.claims import ClaimsFolder
 from claimtrail.sources.schemas import BILLING, SERVICE_DATES, TABLES
-from claimtrail.sources.tables import register_table
+from claimtrail.sources.tables import StoredTable, register_table
 from claimtrail.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -198,8 +198,10 @@ def progression_table(
     """
     workspace = workspace or Workspace.scratch(spark)
     rows = progression.intervals(Study(spark, data_dir, codes).patients())
-    table = workspace.table("progression_table").create(progression.INTERVAL_COLUMNS, overwrite)
-    loaded = table.append(rows).read()
+    table = workspace.table("progression_table")
+    # An empty table holds nothing to lose, and is what a run that stopped before the load leaves.
+    overwrite = overwrite or (table.exists() and table.read().isEmpty())
+    loaded = table.create(progression.INTERVAL_COLUMNS, overwrite).append(rows).read()
     ids = workspace.table("progression_patients").save(loaded.select("patient_id"), overwrite)
     if ids.read().count() != loaded.count():
         raise RuntimeError(f"{ids.name} and {table.name} differ in size; is another job writing?")
@@ -219,20 +221,25 @@ def full_study_run(
 ) -> DataFrame:
     """Build the study's five tables, carrying on where an earlier run in the workspace stopped.
 
-    Finished tables are kept and half-written ones redone, unless ``overwrite`` asks for a new build
-    of them all. The raw medical claims are scanned once, for the base table; the other four are
-    made from that, side by side. The result has the stored rows and patients of each table.
+    Finished tables are kept, unless ``overwrite`` asks for a new build of them all. Any that is
+    half written, empty or older than the base table is redone. The raw medical claims are scanned
+    once, for the base table; the other four are made from that, side by side. The result has the
+    stored rows and patients of each table.
     """
     if not set(codes.primary) <= set(codes.broad):
         raise ValueError("The broad code list must include the primary one")
     workspace = workspace or Workspace.scratch(spark)
     study = Study(spark, data_dir, codes)
     metastatic = study.metastatic_codes
+    base_table = workspace.table("cohort_table")
+
+    def is_usable(table: StoredTable) -> bool:
+        return table.exists() and not table.is_older_than(base_table) and not table.read().isEmpty()
 
     def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         table = workspace.table(name)
-        if overwrite or not table.exists():
-            table.save(build(), overwrite)
+        if overwrite or not is_usable(table):
+            table.save(build(), overwrite or table.exists())
         else:
             log.info("Keeping %s from an earlier run", table.name)
         return table.read()

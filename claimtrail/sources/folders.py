@@ -17,6 +17,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def modified_at(self) -> int:
+        """Milliseconds since 1970, by the file system's clock."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def names(self) -> list[str]:
         """Names of the entries directly inside; none if the folder doesn't exist."""
         if not self.exists():

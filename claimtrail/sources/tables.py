@@ -91,6 +91,11 @@ class StoredTable:
         """The folder that holds the table's current files."""
         return f"{self.path}/{self._finished()}"
 
+    def is_older_than(self, other: "StoredTable") -> bool:
+        """Whether ``other`` has been written since this table was."""
+        markers = [Folder(self.spark, f"{table.location()}/_SUCCESS") for table in (self, other)]
+        return markers[0].modified_at() < markers[1].modified_at()
+
     def read(self) -> DataFrame:
         """The table, read by its name."""
         self._attach()

@@ -10,17 +10,19 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from claimtrail import Workspace
-from claimtrail.operators import cohort
+from claimtrail.operators import cohort, progression
 from claimtrail.plans import audits, incidence, tables, upkeep
 from claimtrail.plans.catalogue import statement
 from tests.samples import day, deliver, visit, write_folder
 from tests.support import ask, assert_rows, assert_same, rows
 
 
-def test_study_run_resumes_after_a_stop(spark, dirty, workspace, monkeypatch):
-    def cut_off(pharmacy, *_):
-        return pharmacy.withColumn("first_diagnosis", F.raise_error("power cut").cast("int"))
+def cut_off(lines, *_):
+    """Stands in for an operator, and fails the job that writes its rows."""
+    return lines.withColumn("patient_id", F.raise_error("power cut").cast("string"))
+
 
+def test_study_run_resumes_after_a_stop(spark, dirty, workspace, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException, match="power cut"):
         patch.setattr(cohort, "flag_pharmacy", cut_off)
         tables.full_study_run(spark, dirty, workspace=workspace)
@@ -35,6 +37,22 @@ def test_study_run_resumes_after_a_stop(spark, dirty, workspace, monkeypatch):
         assert_same(spark.table(f"{restarted.database}.{name}"), ask(dirty, statement(name)))
 
 
+def test_a_stopped_rebuild_leaves_no_old_table_behind(spark, small, dirty, workspace, monkeypatch):
+    tables.full_study_run(spark, small, workspace=workspace)
+    with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException, match="power cut"):
+        patch.setattr(cohort, "flag_pharmacy", cut_off)
+        tables.full_study_run(spark, dirty, workspace=workspace, overwrite=True)
+    sizes = tables.full_study_run(spark, dirty, workspace=workspace)
+    assert_same(sizes, ask(dirty, statement("full_study_run")))
+
+
+def test_a_table_that_was_created_but_never_loaded_is_redone(spark, dirty, workspace):
+    workspace.table("progression_table").create(progression.INTERVAL_COLUMNS)
+    loaded = tables.progression_table(spark, dirty, workspace=workspace)
+    assert_same(loaded, ask(dirty, statement("progression_table")))
+    assert_rows(workspace.table("progression_patients").read(), rows(loaded.select("patient_id")))
+
+
 def test_registering_twice_copies_and_changes_nothing(spark, dirty, workspace):
     before = sorted(Path(dirty).rglob("*"))
     tables.register_claims_table(spark, dirty, workspace=workspace)

@@ -97,6 +97,20 @@ def test_an_empty_code_list_is_refused(spark, study, job, codes):
         job(spark, study, codes=codes)
 
 
+@pytest.mark.parametrize(
+    ("job", "option", "value"),
+    [
+        (funnel.patient_funnel, "months", -1),
+        (funnel.progression_threshold_sweep, "max_months", -1),
+        (patients.care_episodes, "length_days", 0),
+        (treatment.therapy_adherence, "period_days", 0),
+    ],
+)
+def test_a_senseless_period_is_refused(spark, study, job, option, value):
+    with pytest.raises(ValueError, match=f"{option} must be at least"):
+        job(spark, study, **{option: value})
+
+
 def test_another_primary_list_brings_no_thyroid_codes_along(spark, study):
     base = tables.cohort_table(spark, study, codes=StudyCodes(primary=["E119"]))
     assert_rows(base.select("patient_id"), [("outside",)])
