@@ -151,7 +151,7 @@ def _passage_batches(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndar
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
     """Up to ``size`` texts of each language, with their ``rank`` in a repeatable random order."""
-    usable = labelled.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(F.col("lang") != UNDETERMINED)
     counts = usable.groupBy("lang").count().take(MAX_LANGUAGES + 1)
     require_range("the number of languages", len(counts), 0, MAX_LANGUAGES)
     # Thinning to about twice the size first keeps a large language out of any one task.
@@ -162,7 +162,7 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
     return (
         usable.select("lang", "text", draw.alias("draw"))
-        .where(F.col("draw") <= shares[F.col("lang")])
+        .where((F.col("draw") <= shares[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("rank") <= size)
     )
