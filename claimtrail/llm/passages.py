@@ -116,10 +116,13 @@ def remove_repeated_passages(docs: DataFrame, **options: int) -> DataFrame:
 
 
 def _with_spans(docs: DataFrame, replaced: tuple[str, ...], options: dict[str, int]) -> DataFrame:
-    """The spans are a stored table, which lets Spark split the join of a much-copied text."""
+    """Spans grow with the corpus and take far more memory than disk, so they are never broadcast.
+
+    They are a stored table, which lets Spark split the join of a much-copied text.
+    """
     return (
         carry(docs, replaced, text_key=text_key(whole_text()))
-        .join(find_repeated_spans(docs, **options), "text_key", "left")
+        .join(find_repeated_spans(docs, **options).hint("merge"), "text_key", "left")
         .withColumn("spans", F.coalesce("spans", F.array().cast(SPANS_TYPE)))
     )
 
