@@ -18,7 +18,7 @@ def register_views(
     views = {name: inputs.read(name) for name in inputs.tables()}
     if workspace:
         for name, table in workspace.finished_tables().items():
-            views[name] = spark.read.parquet(table.location())
+            views[name] = table.scan()
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return sorted(views)

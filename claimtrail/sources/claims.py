@@ -1,13 +1,14 @@
 """The input tables: Parquet files or folders named ``<table>.parquet`` under one path."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtrail.functions import Codes
 from claimtrail.sources.folders import Folder
-from claimtrail.sources.schemas import TABLES, ddl, schema_problems
+from claimtrail.sources.schemas import TABLES, ddl, require_columns, schema_problems
 
 MAX_INLINE_CODES = 10_000
 BATCH_SETTING = "spark.claimtrail.stream.filesPerBatch"
@@ -27,10 +28,14 @@ def inline_if_short(codes: DataFrame) -> Codes:
 
 @dataclass(frozen=True)
 class ClaimsFolder:
-    """Batch and streaming readers for the input tables, with their declared schemas."""
+    """Batch and streaming readers for the input tables, with their declared schemas.
+
+    ``read`` takes a table that is ``named``, as ``database.table``, from the catalog instead.
+    """
 
     spark: SparkSession
     path: str
+    named: Mapping[str, str | None] = field(default_factory=dict)
 
     def location(self, table: str) -> str:
         return f"{str(self.path).rstrip('/')}/{table}.parquet"
@@ -57,6 +62,10 @@ class ClaimsFolder:
 
     def read(self, table: str) -> DataFrame:
         """The table with its declared schema. A column that the files lack reads as null."""
+        if name := self.named.get(table):
+            rows = self.spark.table(name)
+            require_columns(rows, TABLES[table])
+            return rows.select(*TABLES[table])
         return self.spark.read.schema(ddl(TABLES[table])).parquet(self.location(table))
 
     def code_list(self, name: str) -> Codes:

@@ -2,20 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def export_flat(
-    spark: SparkSession, source: str, target: str, leave_out: Sequence[str]
-) -> DataFrame:
-    """Copy a Parquet folder to a new one without some columns, and read the copy back.
+def export_flat(rows: DataFrame, target: str, leave_out: Sequence[str]) -> DataFrame:
+    """Write rows to a new Parquet folder without some columns, and read the copy back.
 
     The executors write the files, so the export can be of any size. Naming a column that doesn't
     exist is no error; a ``target`` that exists is one.
     """
-    spark.read.parquet(source).drop(*leave_out).write.parquet(target, compression="snappy")
-    return spark.read.parquet(target)
+    rows.drop(*leave_out).write.parquet(target, compression="snappy")
+    return rows.sparkSession.read.parquet(target)
 
 
 def list_data_files(scan: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Looking at folders through Hadoop's file system, so that any storage Spark reads will do."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -7,6 +9,7 @@ class Folder:
     """A path on whichever file system its scheme names."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -27,6 +30,15 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def read_text(self) -> str:
+        """The content, if the path is that of a small file."""
+        with closing(self._files.open(self._path)) as file:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
+
+    def write_text(self, text: str) -> None:
+        with closing(self._files.create(self._path, True)) as file:
+            file.write(text.encode())
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
 

@@ -5,6 +5,7 @@ under its path: a change is written to the next folder, and the catalog is point
 write has finished. A job that stops half way leaves the previous version in use.
 """
 
+import json
 import logging
 import re
 import uuid
@@ -28,12 +29,19 @@ _WRITE_OPTIONS = {
 _ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 # Superseded versions stay for a while, as queries that started before a change still read them.
 _VERSIONS_KEPT = 3
+# Beside a version's files: their format, the table's columns, and notes on how it was made.
+_DESCRIPTION = "_table.json"
 
 
 def register_table(
-    spark: SparkSession, name: str, columns: Columns, path: str, layout: str = ""
+    spark: SparkSession,
+    name: str,
+    columns: Columns,
+    path: str,
+    layout: str = "",
+    storage_format: str = "parquet",
 ) -> None:
-    """Declare an external table over existing Parquet files, which are not copied or changed.
+    """Declare an external table over existing files, which are not copied or changed.
 
     ``layout`` is a PARTITIONED BY or CLUSTERED BY clause. An earlier external table of that name
     gives way; anything else is an error, as dropping a managed table would delete its files.
@@ -41,7 +49,7 @@ def register_table(
     if _external_details(spark, name):
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({ddl(columns)}) USING parquet"
+        f"CREATE TABLE IDENTIFIER(:name) ({ddl(columns)}) USING {storage_format}"
         f" OPTIONS (compression 'snappy') {layout} LOCATION :path",
         {"name": name, "path": Folder(spark, path).uri()},
     )
@@ -59,7 +67,7 @@ def _external_details(spark: SparkSession, name: str) -> dict[str, str]:
 
 
 class StoredTable:
-    """A Snappy Parquet table with a catalog name and a path. It allows one writer at a time.
+    """A table with a catalog name and a path, by default in Parquet. It allows one writer.
 
     The files are the truth: a session whose catalog doesn't know the table finds it again from
     the path. The only thing ever removed is an old version that this same object wrote.
@@ -102,13 +110,40 @@ class StoredTable:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def save(self, rows: DataFrame, overwrite: bool = False) -> "StoredTable":
-        """Make ``rows`` the table's content. The path must be empty unless asked to overwrite."""
+    def scan(self) -> DataFrame:
+        """The table, read by its path and without the catalog."""
+        described = self._description(self._finished())
+        return self.spark.read.load(self.location(), described["format"], ddl(described["columns"]))
+
+    def storage_format(self) -> str:
+        return self._description(self._finished())["format"]
+
+    def notes(self) -> dict:
+        return self._description(self._finished())["notes"]
+
+    def annotate(self, notes: Mapping) -> "StoredTable":
+        self._redescribe(notes=dict(notes))
+        return self
+
+    def save(
+        self,
+        rows: DataFrame,
+        overwrite: bool = False,
+        storage_format: str | None = None,
+        notes: Mapping | None = None,
+    ) -> "StoredTable":
+        """Make ``rows`` the table's content. The path must be empty unless asked to overwrite.
+
+        ``storage_format`` is passed on to Spark; a table that exists keeps its own by default.
+        """
         if not overwrite and self._occupied():
             raise FileExistsError(f"{self.path} already holds data; pass overwrite=True")
         version = self._next_version()
         folder = Folder(self.spark, f"{self.path}/{version}")
-        self._write(rows, folder.uri(), self._buckets(version))
+        storage_format = storage_format or (self.storage_format() if self.exists() else "parquet")
+        described = {"format": storage_format, "columns": dict(rows.dtypes), "notes": notes or {}}
+        self._description_file(version).write_text(json.dumps(described))
+        self._write(rows, folder.uri(), self._buckets(version), storage_format)
         self._publish(version, dict(rows.dtypes))
         log.info("Stored %s in %s", self.name, folder.uri())
         self._written.append(folder)
@@ -136,12 +171,13 @@ class StoredTable:
         return self
 
     def add_column(self, column: str, data_type: str) -> "StoredTable":
-        """Add a column in the catalog only; existing rows read it as null."""
+        """Add a column without rewriting any data; existing rows read it as null."""
         self._attach()
         self.spark.sql(
             f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({ddl({column: data_type})})",
             {"name": self.name},
         )
+        self._redescribe(columns=dict(self.spark.table(self.name).dtypes))
         return self
 
     def update(self, assignments: Mapping[str, Column]) -> "StoredTable":
@@ -155,7 +191,7 @@ class StoredTable:
         if sorted(changed.columns) != sorted(current.columns):
             raise ValueError(f"{self.name} has columns {current.columns}, not {changed.columns}")
         typed = [F.col(field.name).cast(field.dataType) for field in current.schema]
-        return self.save(changed.select(*typed), overwrite=True)
+        return self.save(changed.select(*typed), overwrite=True, notes=self.notes())
 
     def upsert(
         self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None
@@ -208,43 +244,49 @@ class StoredTable:
         partitions = self.spark.conf.get("spark.sql.shuffle.partitions")
         return f"{version}-b{self._buckets(self._current()) or partitions}"
 
-    def _write(self, rows: DataFrame, folder: str, buckets: str | None) -> None:
-        writer = rows.write.format("parquet").options(path=folder, **_WRITE_OPTIONS)
+    def _description_file(self, version: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{version}/{_DESCRIPTION}")
+
+    def _description(self, version: str) -> dict:
+        """A version without one is Parquet, with the columns that any of its files has."""
+        if (file := self._description_file(version)).exists():
+            return json.loads(file.read_text())
+        files = self.spark.read.parquet(f"{self.path}/{version}", mergeSchema=True)
+        return {"format": "parquet", "columns": dict(files.dtypes), "notes": {}}
+
+    def _redescribe(self, **changes: dict) -> None:
+        version = self._finished()
+        self._description_file(version).write_text(json.dumps(self._description(version) | changes))
+
+    def _write(self, rows: DataFrame, folder: str, buckets: str | None, kind: str) -> None:
+        """Fill a new version's folder, which so far holds only its description."""
+        writer = rows.write.format(kind).mode("append").options(path=folder, **_WRITE_OPTIONS)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         if not buckets:
             writer.save()
             return
-        # Spark buckets files only for a new table. Dropping that external table leaves them be.
+        # Spark buckets files only for a table. Dropping that external table leaves them be.
         staging = f"{self.name}_{uuid.uuid4().hex}"
+        register_table(self.spark, staging, dict(rows.dtypes), folder, self._layout(buckets), kind)
         writer.bucketBy(int(buckets), *self.bucket_by).saveAsTable(staging)
         self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": staging})
 
     def _attach(self, columns: Columns | None = None) -> None:
         """Bring the catalog in line with the files, as after a restart."""
         version = self._finished()
-        if version == self._published:
-            return
-        folder = Folder(self.spark, f"{self.path}/{version}").uri()
-        if columns is None:
-            columns = self._find_columns(folder)
-        self._publish(version, columns)
-
-    def _find_columns(self, folder: str) -> Columns:
-        """The catalog's columns if it is up to date, else all that any of the files has."""
-        if _external_details(self.spark, self.name).get("Location") == folder:
-            return dict(self.spark.table(self.name).dtypes)
-        return dict(self.spark.read.parquet(folder, mergeSchema=True).dtypes)
+        if version != self._published:
+            self._publish(version, columns or self._description(version)["columns"])
 
     def _publish(self, version: str, columns: Columns) -> None:
         """Point the catalog at a finished version, in one step if only the place has changed."""
         folder = Folder(self.spark, f"{self.path}/{version}").uri()
-        buckets = self._buckets(version)
+        buckets, kind = self._buckets(version), self._description(version)["format"]
         details = _external_details(self.spark, self.name)
         only_moved = (
             details
             and not self.partition_by
-            and details.get("Num Buckets") == buckets
+            and (details.get("Num Buckets"), details.get("Provider")) == (buckets, kind)
             and self.spark.table(self.name).dtypes == list(columns.items())
         )
         if only_moved:
@@ -253,7 +295,7 @@ class StoredTable:
                 {"name": self.name, "path": folder},
             )
         else:
-            register_table(self.spark, self.name, columns, folder, self._layout(buckets))
+            register_table(self.spark, self.name, columns, folder, self._layout(buckets), kind)
         if self.partition_by:
             self.spark.catalog.recoverPartitions(self.name)
         self._published = version

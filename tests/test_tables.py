@@ -128,6 +128,20 @@ def test_a_restart_finds_columns_that_only_later_files_have(spark, workspace, ta
     assert_rows(found_again, [*((*person, None) for person in PEOPLE), ("c", 3, "new")])
 
 
+def test_a_restart_finds_a_column_that_no_file_has(workspace, table):
+    table.add_column("note", "string")
+    found_again = after_restart(workspace).table("people")
+    for stored in (found_again.read(), found_again.scan()):
+        assert_rows(stored, [(*person, None) for person in PEOPLE])
+
+
+def test_an_update_keeps_the_format_and_the_notes(workspace, people):
+    workspace.table("people").save(people, storage_format="orc", notes={"made": "by hand"})
+    table = after_restart(workspace).table("people").update({"visits": F.col("visits")})
+    assert_rows(workspace.spark.read.orc(table.location()), PEOPLE)
+    assert table.notes() == {"made": "by hand"}
+
+
 def test_bucketed_table_needs_no_shuffle_after_a_restart(workspace, people, configure, capsys):
     workspace.table("people", bucket_by=["id"]).save(people)
     configure("spark.sql.shuffle.partitions", "3")
