@@ -1,6 +1,6 @@
 """Column expressions for codes, dates, amounts and runs. All of them run inside the JVM."""
 
-from claimtrail.functions.amounts import parse_charge
+from claimtrail.functions.amounts import parse_charge, parse_signed_charge
 from claimtrail.functions.codes import (
     Codes,
     all_clean,
@@ -12,7 +12,7 @@ from claimtrail.functions.codes import (
     is_listed,
     matches_any,
 )
-from claimtrail.functions.dates import complete_months, in_year_or_later, month_number
+from claimtrail.functions.dates import complete_months, in_year_or_later, is_plausible, month_number
 from claimtrail.functions.runs import fold_runs
 
 __all__ = [
@@ -27,7 +27,9 @@ __all__ = [
     "fold_runs",
     "in_year_or_later",
     "is_listed",
+    "is_plausible",
     "matches_any",
     "month_number",
     "parse_charge",
+    "parse_signed_charge",
 ]

@@ -13,3 +13,10 @@ def parse_charge(text: Column | str) -> Column:
     """
     bare = F.regexp_replace(text, "[ ,$]", "")
     return F.when(bare.rlike(_PLAIN_AMOUNT), bare.try_cast("decimal(14,2)"))
+
+
+def parse_signed_charge(text: Column | str) -> Column:
+    """Like ``parse_charge``, but a leading minus or enclosing parentheses make it negative."""
+    bare = F.regexp_replace(text, "[ ,$]", "")
+    magnitude = F.regexp_replace(bare, r"\A(?:-(.*)|\((.*)\))\z", "$1$2")
+    return F.coalesce(parse_charge(text), -parse_charge(magnitude))

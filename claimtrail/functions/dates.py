@@ -5,6 +5,17 @@ import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Vendors send these dates, or ones beyond them, when they don't know the real one.
+EARLY_PLACEHOLDER = datetime.date(1900, 1, 1)
+LATE_PLACEHOLDER = datetime.date(2099, 12, 31)
+
+
+def is_plausible(column: str) -> Column:
+    """Whether a service date is known, is no placeholder and is not after its line arrived."""
+    date, received = F.col(column), F.col("vendor_received_date")
+    in_range = (date > F.lit(EARLY_PLACEHOLDER)) & (date < F.lit(LATE_PLACEHOLDER))
+    return in_range & (received.isNull() | (date <= received))
+
 
 def month_number(date: Column | str) -> Column:
     """A running number for the date's month; differences are calendar months."""

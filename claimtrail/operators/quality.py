@@ -1,10 +1,9 @@
 """Whether delivered claim lines are usable, and how long they take to arrive."""
 
-import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimtrail.functions.dates import EARLY_PLACEHOLDER
 from claimtrail.sources.schemas import MEDICAL, require_columns
 
 VALID = "valid"
@@ -16,14 +15,12 @@ CHECKED_COLUMNS = (
     "diagnosis_code_1",
     "vendorname",
 )
-# Vendors send this date, or an earlier one, when they don't know the real one.
-PLACEHOLDER_DATE = datetime.date(1900, 1, 1)
 
 
 def impossible_date() -> Column:
     """Whether a line's service date is a placeholder or lies after its claim was received."""
     date = F.col("service_from_date")
-    return (date <= F.lit(PLACEHOLDER_DATE)) | (date > F.col("vendor_received_date"))
+    return (date <= F.lit(EARLY_PLACEHOLDER)) | (date > F.col("vendor_received_date"))
 
 
 def with_verdict(medical: DataFrame) -> DataFrame:

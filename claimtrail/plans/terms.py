@@ -1,19 +1,23 @@
 """The study's vocabulary, defined once for the jobs and once for their SQL statements."""
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimtrail.codes import THYROID, StudyCodes
-from claimtrail.functions import Codes
+from claimtrail.functions import Codes, is_plausible
 from claimtrail.operators import cohort, progression, therapy
 from claimtrail.sources.claims import ClaimsFolder
-from claimtrail.sources.schemas import DIAGNOSIS_COLUMNS
+from claimtrail.sources.schemas import DIAGNOSIS_COLUMNS, SERVICE_DATES
 
 
 class Study:
-    """One folder of claims seen through one set of code lists, as tables or as streams."""
+    """One folder of claims seen through one set of code lists, as tables or as streams.
+
+    With ``plausible``, lines whose service date is null or impossible are left out. ``named`` maps
+    input tables to catalog tables that are read in place of the folder's files.
+    """
 
     def __init__(
         self,
@@ -21,18 +25,25 @@ class Study:
         data_dir: str,
         codes: StudyCodes = THYROID,
         streaming: bool = False,
+        plausible: bool = False,
+        named: Mapping[str, str | None] | None = None,
     ):
-        self.folder = ClaimsFolder(spark, data_dir)
+        self.folder = ClaimsFolder(spark, data_dir, named or {})
         self.codes = codes
         self._open = self.folder.stream if streaming else self.folder.read
+        self._plausible = plausible
+
+    def _claims(self, table: str) -> DataFrame:
+        lines = self._open(table)
+        return lines.where(is_plausible(SERVICE_DATES[table])) if self._plausible else lines
 
     @cached_property
     def medical(self) -> DataFrame:
-        return self._open("mx_claims")
+        return self._claims("mx_claims")
 
     @cached_property
     def pharmacy(self) -> DataFrame:
-        return self._open("rx_claims")
+        return self._claims("rx_claims")
 
     @cached_property
     def metastatic_codes(self) -> Codes:
@@ -55,7 +66,7 @@ class Study:
     def some_index_lines(self, count: int) -> DataFrame:
         """Any ``count`` index lines. As many patients are enough, so no line is shuffled."""
         days = cohort.first_dates(self.broad_lines()).orderBy("patient_id").limit(count)
-        lines = self.broad_lines().join(F.broadcast(days), days.columns, "left_semi")
+        lines = self.broad_lines().join(days, days.columns, "left_semi")
         return lines.select(*self.medical.columns).limit(count)
 
     def cohort_lines(self) -> DataFrame:
@@ -83,6 +94,17 @@ class Study:
         return therapy.therapy_fills(self.pharmacy, self.therapies)
 
 
+def over_plausible_lines(statement: str) -> str:
+    """A statement changed to read only the lines that a ``plausible`` study sees."""
+    for table, date in SERVICE_DATES.items():
+        kept = (
+            f"{date} BETWEEN '1900-01-02' AND '2099-12-30'"
+            f" AND ({date} > vendor_received_date) IS NOT true"
+        )
+        statement = statement.replace(table, f"(FROM {table} WHERE {kept})")
+    return statement
+
+
 FIVE_CODES = f"[{', '.join(DIAGNOSIS_COLUMNS)}]"
 CLEANED = "upper(regexp_replace(code, '[^A-Za-z0-9]', '', 'g'))"
 GAP_MONTHS = """
