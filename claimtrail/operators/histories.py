@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from claimtrail.arguments import require_range
 from claimtrail.functions import Codes, ever, fold_runs, is_listed
-from claimtrail.operators.cohort import known
-from claimtrail.operators.skew import Lookup
+from claimtrail.operators.cohort import known, patient_ids
+
+# Copies of a row are restored in lots of this many, so that no array grows with their number.
+_COPIES_AT_ONCE = 10_000
 
 
 def summarize_patients(
@@ -165,17 +167,27 @@ def backfill_diagnosis(fills: DataFrame, medical: DataFrame, max_age_days: int =
         F.col("service_from_date").alias("date_of_service"),
         F.col("diagnosis_code_1").alias("code"),
     )
-    fill_days = fills.select(*keys, F.lit(True).alias("filled"))
+    # Equal fills travel as one row with their number of ``copies``, so nothing is joined back.
     days = (
-        known(visits.unionByName(fill_days, allowMissingColumns=True), *keys)
-        .groupBy(*keys)
-        .agg(F.min("code").alias("code"), F.bool_or("filled").alias("filled"))
+        known(visits.unionByName(fills, allowMissingColumns=True), *keys)
+        .groupBy(*fills.columns)
+        .agg(F.min("code").alias("code"), F.count_if(F.isnull("code")).alias("copies"))
+        .join(patient_ids(fills), "patient_id", "left_semi")
     )
     visit = F.struct(
         F.col("date_of_service").alias("source_date"), F.col("code").alias("diagnosis_code")
     )
     so_far = Window.partitionBy("patient_id").orderBy("date_of_service")
-    latest = F.last(F.when(F.isnotnull("code"), visit), ignorenulls=True).over(so_far)
     recent = F.datediff("date_of_service", "visit.source_date") <= max_age_days
-    sources = days.withColumn("visit", latest).where(F.col("filled") & recent)
-    return Lookup(sources.select(*keys, "visit.*"), keys).join(fills, "left")
+    lots = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_AT_ONCE))
+    lot = F.sequence(F.lit(1), F.least(F.col("copies") - F.col("done"), F.lit(_COPIES_AT_ONCE)))
+    mended = (
+        days.withColumn("visit", F.max(F.when(F.isnotnull("code"), visit)).over(so_far))
+        .where(F.col("copies") > 0)
+        .withColumn("visit", F.when(recent, F.col("visit")))
+        .withColumn("done", F.explode(lots))
+        .withColumn("copy", F.explode(lot))
+        .select(*fills.columns, "visit.*")
+    )
+    hopeless = fills.where(F.isnull("patient_id") | F.isnull("date_of_service"))
+    return mended.unionByName(hopeless, allowMissingColumns=True)

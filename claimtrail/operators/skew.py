@@ -1,98 +1,44 @@
 """Joining, arranging and numbering rows when a few keys hold much of the data."""
 
-import logging
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.sources.workspace import materialize
 
-log = logging.getLogger(__name__)
-
-BROADCAST_SETTING = "spark.claimtrail.lookup.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 256
 SAMPLE_SHARE = 0.001
 
-_BYTES_PER_VALUE = 16
-_UNMEASURED_TYPES = ("array", "binary", "map", "struct", "variant", "vector")
-# With 8 keys to a 64-bit word and 4 bits to a key, a Bloom filter lets 3% of other keys through.
-_KEYS_PER_WORD = 8
-_BITS_PER_KEY = 4
 _NUMBERING_SHARDS = 256
 
 
 class Lookup:
-    """Facts with one row per key, to be joined to many claim lines.
-
-    The facts are computed, stored and measured when the lookup is made. Nothing larger than
-    ``BROADCAST_SETTING`` is broadcast, and their size decides which lines must be shuffled:
+    """Facts with one row per key, stored once and then joined to many claim lines.
 
-    * none, if the facts themselves fit;
-    * those that may match, if a Bloom filter of the keys fits, at 4 bytes a key;
-    * otherwise all, except that the lines of hot keys are never shuffled.
+    The lines are scanned once, and the way of joining is Spark's choice. Storing the facts is what
+    lets it choose well: it sees their true size, and it can split the partition of a hot key only
+    if the other side is a plain table and not an aggregate.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str] = ("patient_id",)):
-        if any(kind.startswith(_UNMEASURED_TYPES) for _, kind in facts.dtypes):
-            raise TypeError(f"A lookup takes texts, numbers and dates only, not {facts.dtypes}")
         self.keys = list(keys)
         self.facts = materialize(facts)
-        texts = [F.octet_length(name) for name, kind in facts.dtypes if kind == "string"]
-        self.count, *text_bytes = self.facts.agg(F.count("*"), *map(F.sum, texts)).first()
-        fixed_bytes = self.count * len(facts.columns) * _BYTES_PER_VALUE
-        self.bytes = fixed_bytes + sum(filter(None, text_bytes))
+
+    @cached_property
+    def count(self) -> int:
+        return self.facts.count()
 
     def join(self, lines: DataFrame, how: str = "inner") -> DataFrame:
         """``lines`` with their facts appended; ``how`` is inner, left, left_semi or left_anti."""
         if lines.select(*self.keys).dtypes != self.facts.select(*self.keys).dtypes:
-            raise TypeError(f"{self.keys} must have the same types on both sides, to hash alike")
-        if self._may_broadcast(self.bytes):
-            joined = lines.join(F.broadcast(self.facts), self.keys, how)
-        else:
-            joined = self._shuffled_join(lines, how)
+            raise TypeError(f"{self.keys} must have the same types on both sides")
+        joined = lines.join(self.facts, self.keys, how)
         added = [name for name in self.facts.columns if name in joined.columns]
         return joined.select(*dict.fromkeys([*lines.columns, *added]))
 
-    def _shuffled_join(self, lines: DataFrame, how: str) -> DataFrame:
-        hot_keys = find_hot_keys(lines, self.keys)
-        # Hashing spares sorting the lines, but needs each partition's share of the facts in memory.
-        method = "shuffle_hash" if self.bytes <= self._limit() * _partitions(lines) else "merge"
-        log.info("Joining %d bytes by %s, with %d hot keys", self.bytes, method, len(hot_keys))
-        words = self.count // _KEYS_PER_WORD + 1
-        may_match = None
-        if self._may_broadcast(words * 2 * _BYTES_PER_VALUE):
-            lines, may_match = self._screen(lines, words)
-        if may_match is not None and how in ("inner", "left_semi"):
-            lines, may_match = lines.where(may_match), None
-        return skew_join(lines, self.facts, self.keys, how, hot_keys, method, may_match)
-
-    def _screen(self, lines: DataFrame, words: int) -> tuple[DataFrame, Column]:
-        """The lines with their word of a Bloom filter, and the test that every match passes."""
-        key_hash = F.xxhash64(*self.keys)
-        word = F.pmod(F.shiftright(key_hash, 6 * _BITS_PER_KEY), words)
-        places = [F.pmod(F.shiftright(key_hash, 6 * n), 64) for n in range(_BITS_PER_KEY)]
-        one = F.lit(1).cast("bigint")
-        bits = reduce(
-            lambda some, more: some.bitwiseOR(more),
-            (F.call_function("shiftleft", one, place.cast("int")) for place in places),
-        )
-        bloom = self.facts.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        screened = lines.join(F.broadcast(bloom), word == F.col("_word"), "left")
-        return screened, bits.bitwiseAND(F.bitwise_not("_bits")).eqNullSafe(0)
-
-    def _limit(self) -> int:
-        settings = self.facts.sparkSession.conf
-        return int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-    def _may_broadcast(self, size: int) -> bool:
-        """A session that has turned broadcasts off gets none that grows with the facts."""
-        threshold = self.facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        return size <= self._limit() and not threshold.startswith("-")
-
 
 def find_hot_keys(lines: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that have about ``HOT_KEY_ROWS`` rows and would overfill a partition.
@@ -110,29 +56,18 @@ def find_hot_keys(lines: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def skew_join(
-    lines: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    hot_keys: Sequence[int],
-    method: str | None = None,
-    may_match: Column | None = None,
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, hot_keys: Sequence[int]
 ) -> DataFrame:
-    """Join ``lines`` to ``facts``, which has one row per key, without shuffling a hot key's lines.
-
-    Those, and any that fail ``may_match``, are joined in the tasks that read them, to a broadcast
-    of one fact per hot key. ``method`` is a join hint for the rest.
+    """Join narrow ``rows`` to an aggregate with one row per key, which Spark can't split for skew.
 
-    This reads ``lines`` twice. A salt would not, but it can separate exact copies only by their
-    position, which may change when a lost task is run again.
+    A hot key's rows are joined in the tasks that read them, to a broadcast of one fact per hot
+    key. That reads ``rows`` twice; for claim lines, use a ``Lookup``.
     """
-    hinted = facts.hint(method) if method else facts
-    if not hot_keys and may_match is None:
-        return lines.join(hinted, list(keys), how)
+    if not hot_keys:
+        return rows.join(facts, list(keys), how)
     hot = F.xxhash64(*keys).isin(list(hot_keys))
-    stays = hot if may_match is None else hot | ~may_match
-    in_place = lines.where(stays).join(F.broadcast(facts.where(hot)), list(keys), how)
-    return in_place.union(lines.where(~stays).join(hinted, list(keys), how))
+    in_place = rows.where(hot).join(F.broadcast(facts.where(hot)), list(keys), how)
+    return in_place.union(rows.where(~hot).join(facts, list(keys), how))
 
 
 def cluster(lines: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:

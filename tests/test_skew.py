@@ -11,6 +11,7 @@ from claimtrail.operators import linkage, skew
 from claimtrail.plans.catalogue import JOBS, statement
 from claimtrail.sources import claims
 from claimtrail.sources.claims import ClaimsFolder
+from claimtrail.sources.schemas import MEDICAL
 from tests.samples import dirty_tables, fill, visit, write_folder
 from tests.support import ask, assert_rows, assert_same, physical_plan, rows
 
@@ -61,11 +62,7 @@ def copied(tmp_path_factory):
         "comorbidity_sets",
     ],
 )
-def test_jobs_give_the_same_when_only_a_filter_can_be_broadcast(
-    spark, copied, everything_is_large, configure, name
-):
-    configure("spark.sql.autoBroadcastJoinThreshold", "0")
-    configure(skew.BROADCAST_SETTING, "1200")
+def test_jobs_give_the_same_when_nothing_can_be_broadcast(spark, copied, everything_is_large, name):
     assert_same(JOBS[name](spark, copied), ask(copied, statement(name)))
 
 
@@ -88,14 +85,10 @@ def test_code_lists_too_long_to_inline_give_the_same(spark, dirty, monkeypatch,
     assert_same(JOBS[name](spark, dirty), ask(dirty, statement(name)))
 
 
-def test_the_measured_size_of_the_facts_decides_the_join(lines, facts, configure, capsys):
+def test_the_stored_size_of_the_facts_decides_the_join(lines, facts, configure, capsys):
     lookup = skew.Lookup(facts)
-    for limit, join in [
-        (lookup.bytes, "BroadcastHashJoin"),
-        (lookup.bytes - 1, "ShuffledHashJoin"),
-        (lookup.bytes // 9, "SortMergeJoin"),
-    ]:
-        configure(skew.BROADCAST_SETTING, str(limit))
+    for limit, join in [("1m", "BroadcastHashJoin"), ("1k", "SortMergeJoin")]:
+        configure("spark.sql.autoBroadcastJoinThreshold", limit)
         assert join in physical_plan(lookup.join(lines), capsys)
 
 
@@ -109,7 +102,11 @@ def test_clustering_keeps_patients_together_but_splits_the_hot_one(lines, config
 
 def test_no_task_gets_the_hot_id_or_the_nulls_whole(lines, facts, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.enabled", "false")
+    # Spark's limits for skew, scaled down to these few and very compressible bytes.
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "0")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", "16")
     joined = skew.Lookup(facts).join(lines, "left")
     per_task = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().task
@@ -118,26 +115,29 @@ def test_no_task_gets_the_hot_id_or_the_nulls_whole(lines, facts, configure):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("limit", [50_000, 0], ids=["screened", "unscreened"])
-def test_a_large_lookup_equals_a_plain_join(lines, facts, configure, how, limit):
+def test_a_large_lookup_equals_a_plain_join(lines, facts, configure, how):
     configure("spark.sql.autoBroadcastJoinThreshold", "0")
-    configure(skew.BROADCAST_SETTING, str(limit))
     assert len(skew.find_hot_keys(lines, ["patient_id"])) == 2
     found, plain = skew.Lookup(facts).join(lines, how), lines.join(facts, "patient_id", how)
     assert found.columns == plain.columns
     assert_rows(found.groupBy(*found.columns).count(), rows(plain.groupBy(*plain.columns).count()))
 
 
-def test_lines_are_screened_before_they_are_shuffled(lines, facts, configure, capsys):
-    configure(skew.BROADCAST_SETTING, "50000")
-    joined = skew.Lookup(facts).join(lines.where("patient_id <> '0'"), "left_semi")
-    from_the_top = re.findall(r"\w+HashJoin", physical_plan(joined, capsys))
-    assert from_the_top[:2] == ["ShuffledHashJoin", "BroadcastHashJoin"]
+@pytest.mark.parametrize("name", ["first_service_flag", "flag_claims", "yearly_new_patients"])
+def test_a_large_lookup_scans_once_narrow_and_once_wide(spark, copied, everything_is_large, name):
+    def plans():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(50)
+        return {runs.apply(n).physicalPlanDescription() for n in range(runs.size())}
+
+    before = plans()
+    JOBS[name](spark, copied).write.format("noop").mode("overwrite").save()
+    scan = r"Location: .*mx_claims.*\n(?:\w+Filters: .*\n)*ReadSchema: (.*)"
+    widths = [read.count(":") for plan in plans() - before for read in re.findall(scan, plan)]
+    assert sorted(widths) == [3, len(MEDICAL)]
 
 
-def test_a_lookup_refuses_what_it_cannot_measure_or_hash(lines, facts):
-    with pytest.raises(TypeError, match="texts, numbers and dates"):
-        skew.Lookup(facts.withColumn("fact", F.array("fact")))
+def test_a_lookup_refuses_keys_of_another_type(lines, facts):
     with pytest.raises(TypeError, match="same types"):
         skew.Lookup(facts.select(F.col("fact").alias("patient_id"))).join(lines)
 
