@@ -1,6 +1,6 @@
 """Learning the chance of a label from ``features``, with lasso logistic regression."""
 
-import math
+import logging
 from functools import partial, reduce
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from claimtrail.session import side_by_side
 
-# A feature is considered if about this many training patients, and this share of them, have it.
-_MIN_PATIENTS = 10
-_MIN_SHARE = 0.001
-# Over sqrt(n), the L1 penalty drops effects within 1.4 standard errors of none, at any size.
-_PENALTY = 0.7
+log = logging.getLogger(__name__)
+
+# The L1 penalty, in patients. A feature gets an effect once the labels of those who have it depart
+# from what the other features predict by this many, however many patients lack it.
+_PENALTY = 4.0
 # Tasks finish in any order, which moves the last bits of a fit. Fewer digits make reruns agree.
 _DIGITS = 6
 
@@ -23,18 +23,19 @@ _DIGITS = 6
 def class_chances(training: DataFrame, scored: DataFrame, label: str) -> DataFrame:
     """Add to ``scored`` the array of ``chances`` of labels 0, 1, ..., learned from ``training``.
 
-    Where there is nothing to learn, for want of patients, of a second label or of common
-    features, everyone gets the labels' smoothed shares.
+    Where there is nothing to learn, for want of patients, of a second label or of features
+    that vary, everyone gets the labels' smoothed shares.
     """
     counts = dict(training.groupBy(label).count().collect())
     size = sum(counts.values())
     if len(counts) > 1:
-        rarity = max(_MIN_PATIENTS / size, _MIN_SHARE)
-        common = VarianceThresholdSelector(varianceThreshold=rarity, outputCol="used").fit(training)
-        if common.selectedFeatures:
-            model = _lasso(label, size).fit(common.transform(training))
+        # Only slots that are the same for every training patient are left out, to save time.
+        varying = VarianceThresholdSelector(varianceThreshold=0, outputCol="used").fit(training)
+        if varying.selectedFeatures:
+            model = _lasso(label, size).fit(varying.transform(training))
             chances = vector_to_array("probability").alias("chances")
-            return model.transform(common.transform(scored)).select(*scored.columns, chances)
+            return model.transform(varying.transform(scored)).select(*scored.columns, chances)
+    log.warning("Nothing to learn %s from among %d patients; using its shares", label, size)
     labels = range(max([1, *counts]) + 1)
     shares = [(counts.get(value, 0) + 1) / (size + len(labels)) for value in labels]
     return scored.withColumn("chances", F.lit(shares))
@@ -44,10 +45,11 @@ def _lasso(label: str, size: int) -> LogisticRegression:
     return LogisticRegression(
         featuresCol="used",
         labelCol=label,
-        regParam=_PENALTY / math.sqrt(size),
+        regParam=_PENALTY / size,
+        standardization=False,
         elasticNetParam=1.0,
         maxIter=20,
-        tol=1e-3,
+        tol=1 / size,
     )
 
 

@@ -1,7 +1,8 @@
 """Turning a patient's claims into a sparse vector of the codes they have had.
 
 Codes are hashed rather than looked up. There is no vocabulary to build or broadcast, one patient's
-claims can't affect another's vector, and the busiest id has at most ``SLOTS`` entries.
+claims can't affect another's vector, and even the busiest id has only one entry per code. A vector
+has ``SLOTS_SETTING`` slots; make that several times the number of distinct codes.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,8 @@ from claimtrail.operators.skew import Lookup
 from claimtrail.sources.schemas import DIAGNOSIS_COLUMNS
 from claimtrail.sources.workspace import materialize
 
-SLOTS = 1 << 15
+SLOTS_SETTING = "spark.claimtrail.features.slots"
+DEFAULT_SLOTS = 1 << 15
 
 # The columns, of either kind of claim, that state each kind of fact.
 FACT_COLUMNS = {
@@ -51,17 +53,17 @@ def with_features(patients: Lookup, history: DataFrame, *traits: str) -> DataFra
     The features are the patient's ``traits`` columns and the facts in ``history``, which must
     already be joined to ``patients`` and cut off wherever the model's knowledge ends.
     """
-    slots = (
+    facts = (
         history.select("patient_no", F.explode("facts").alias("fact"))
         .where(F.isnotnull("fact"))
-        .select("patient_no", F.pmod("fact", SLOTS).alias("slot"))
         .distinct()
         .groupBy("patient_no")
-        .agg(F.collect_list("slot").alias("slots"))
+        .agg(F.collect_list("fact").alias("facts"))
     )
     own = F.array(*(F.hash(F.lit(trait), trait) for trait in traits)).cast("array<int>")
-    described = patients.facts.join(slots, "patient_no", "left").withColumn(
-        "slots", F.coalesce(F.concat("slots", own), own)
+    described = patients.facts.join(facts, "patient_no", "left").withColumn(
+        "facts", F.coalesce(F.concat("facts", own), own)
     )
-    vectorizer = HashingTF(inputCol="slots", outputCol="features", numFeatures=SLOTS, binary=True)
-    return materialize(vectorizer.transform(described).drop("patient_no", "slots"))
+    slots = int(history.sparkSession.conf.get(SLOTS_SETTING, str(DEFAULT_SLOTS)))
+    vectorizer = HashingTF(inputCol="facts", outputCol="features", numFeatures=slots, binary=True)
+    return materialize(vectorizer.transform(described).drop("patient_no", "facts"))

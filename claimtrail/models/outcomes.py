@@ -7,9 +7,10 @@ which makes every arm resemble the whole treated population in what the claims r
 
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimtrail.arguments import require_range
 from claimtrail.models.classify import class_chances
 from claimtrail.models.features import with_features
 from claimtrail.operators.cohort import numbered
@@ -18,6 +19,8 @@ from claimtrail.operators.therapy import therapy_lines
 from claimtrail.sources.workspace import materialize
 
 OTHER = "OTHER"
+# The model has a row of coefficients for each arm. More arms than this are refused.
+MAX_ARMS = 1000
 
 
 def first_lines(patients: DataFrame, fills: DataFrame, history: DataFrame) -> DataFrame:
@@ -51,75 +54,102 @@ def first_lines(patients: DataFrame, fills: DataFrame, history: DataFrame) -> Da
     )
 
 
-def common_regimens(
-    treated: DataFrame, size: int, min_share: float = 0.01, min_patients: int = 20
-) -> list[str]:
-    """The regimens that enough of the ``size`` patients get, commonest first.
-
-    There can be no more of them than ``1 / min_share``.
-    """
-    sizes = treated.groupBy("regimen").count()
-    common = sizes.where(F.col("count") >= max(min_patients, min_share * size)).collect()
-    return [row.regimen for row in sorted(common, key=lambda row: (-row["count"], row.regimen))]
-
-
 def compare_regimens(
-    treated: DataFrame, history: DataFrame, horizon_days: int = 730, confidence: float = 0.95
+    treated: DataFrame,
+    history: DataFrame,
+    horizon_days: int = 730,
+    confidence: float = 0.95,
+    min_patients: int = 5,
+    pool: bool = False,
+    max_weight: float = 20.0,
 ) -> DataFrame:
     """Per first regimen, the mean days free of a next treatment within the horizon.
 
     ``treated`` is the output of ``first_lines``. The mean is given crude and adjusted, and as a
-    difference from the commonest regimen, the ``comparator``. Regimens too rare for an arm of
-    their own are pooled as OTHER. The intervals take the weights as known, which errs on the wide
-    side.
+    difference from the commonest regimen, the ``comparator``. Every regimen has its row. One with
+    under ``min_patients`` has no adjusted estimates, unless ``pool`` merges all such into OTHER.
+
+    Weights are scaled to about 1 and cut off at ``max_weight``. ``imbalance`` shows how well they
+    work: an arm's largest standardized difference from all treated patients, in year of start or
+    amount of history. The intervals take the weights as known, which errs on the wide side.
     """
     patients = numbered(treated.withColumn("year", F.year("start_date")))
-    arms = common_regimens(patients.facts, patients.count)
+    sizes = patients.facts.groupBy("regimen").count().where(F.col("count") >= min_patients)
+    arms = dict(sizes.orderBy(F.desc("count"), "regimen").take(MAX_ARMS + 1))
+    require_range("the number of regimens with min_patients", len(arms), 0, MAX_ARMS)
     names = F.lit([*arms, OTHER])
+    shares = F.lit([*arms.values(), patients.count - sum(arms.values())])
     position = F.nullif(F.array_position(names, F.col("regimen")), F.lit(0))
-    arm = F.coalesce(position - 1, F.lit(len(arms))).cast("int")
+    label = F.coalesce(position - 1, F.lit(len(arms))).cast("int")
 
     baseline = patients.join(history).where("service_date < start_date")
-    described = with_features(patients, baseline, "year").withColumn("arm", arm)
+    described = with_features(patients, baseline, "year").withColumn("label", label)
+    estimated = F.lit(pool) | (F.col("label") < len(arms))
+    weight = F.try_divide(F.get(shares, "label"), F.get("chances", "label") * patients.count)
     weighted = materialize(
-        class_chances(described, described, "arm").select(
-            "arm", "duration_days", "event", (1 / F.get("chances", "arm")).alias("weight")
+        class_chances(described, described, "label").select(
+            F.when(estimated, F.get(names, "label")).otherwise(F.col("regimen")).alias("arm"),
+            F.when(estimated, F.least(weight, F.lit(max_weight))).alias("weight"),
+            F.size(F.unwrap_udt("features")["values"]).alias("num_of_facts"),
+            "year",
+            "duration_days",
+            "event",
         )
     )
-    return _report(weighted, names, horizon_days, confidence)
+    return _report(weighted, next(iter(arms), None), horizon_days, confidence)
+
+
+def _imbalance(weighted: DataFrame) -> DataFrame:
+    values = weighted.unpivot(["arm", "weight"], ["year", "num_of_facts"], "trait", "value")
+    overall = values.groupBy("trait").agg(F.avg("value").alias("all"), F.std("value").alias("sd"))
+    mean = F.sum(F.col("weight") * F.col("value")) / F.sum("weight")
+    return (
+        values.groupBy("arm", "trait")
+        .agg(mean.alias("own"))
+        .join(overall, "trait")
+        .groupBy("arm")
+        .agg(F.max(F.try_divide(F.abs(F.col("own") - F.col("all")), "sd")).alias("imbalance"))
+    )
 
 
-def _report(weighted: DataFrame, names: Column, horizon_days: int, confidence: float) -> DataFrame:
+def _report(
+    weighted: DataFrame, comparator: str | None, horizon_days: int, confidence: float
+) -> DataFrame:
     counts = weighted.groupBy("arm").agg(
         F.count("*").alias("num_of_patients"),
         F.count_if("event").alias("num_with_next_treatment"),
         (F.pow(F.sum("weight"), 2) / F.sum(F.pow("weight", 2))).alias("effective_patients"),
     )
     crude = restricted_mean(weighted, horizon_days).select("arm", F.col("mean").alias("crude"))
-    adjusted = restricted_mean(weighted, horizon_days, "weight")
+    adjusted = restricted_mean(weighted.where(F.isnotnull("weight")), horizon_days, "weight")
 
     z = NormalDist().inv_cdf((1 + confidence) / 2)
-    by_size = Window.orderBy("arm")
+    is_comparator = F.col("arm") == comparator
     mean, variance = F.col("mean"), F.col("variance")
-    difference = F.when(F.col("arm") > 0, mean - F.first("mean").over(by_size))
+    base_mean, base_variance = (
+        F.max(F.when(is_comparator, value)).over(Window.partitionBy()) for value in (mean, variance)
+    )
+    difference = F.when(~is_comparator, mean - base_mean)
     margin = z * F.sqrt(variance)
-    joint_margin = z * F.sqrt(variance + F.first(variance).over(by_size))
+    joint_margin = z * F.sqrt(variance + base_variance)
     measures = {
         "effective_patients": F.col("effective_patients"),
+        "imbalance": F.col("imbalance"),
         "crude_mean_days": F.col("crude"),
         "adjusted_mean_days": mean,
-        "adjusted_low": F.greatest(mean - margin, F.lit(0)),
-        "adjusted_high": F.least(mean + margin, F.lit(horizon_days)),
+        "adjusted_low": mean - F.least(margin, mean),
+        "adjusted_high": mean + F.least(margin, horizon_days - mean),
         "difference_days": difference,
         "difference_low": difference - joint_margin,
         "difference_high": difference + joint_margin,
     }
     return (
         counts.join(crude, "arm")
-        .join(adjusted, "arm")
+        .join(_imbalance(weighted), "arm")
+        .join(adjusted, "arm", "left")
         .select(
-            F.get(names, "arm").alias("first_therapy"),
-            names[0].alias("comparator"),
+            F.col("arm").alias("first_therapy"),
+            F.lit(comparator).cast("string").alias("comparator"),
             "num_of_patients",
             "num_with_next_treatment",
             *(F.round(value, 2).alias(name) for name, value in measures.items()),

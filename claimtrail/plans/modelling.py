@@ -125,18 +125,27 @@ def matched_controls(
 
 
 def therapy_outcome_comparison(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, horizon_days: int = 730
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    codes: StudyCodes = THYROID,
+    horizon_days: int = 730,
+    min_patients: int = 5,
+    pool: bool = False,
 ) -> DataFrame:
     """Compare the first regimens after metastasis by how long patients go without another.
 
     One row per regimen, with the mean such days within ``horizon_days``, crude and weighted for who
     gets which regimen, and the difference from the commonest one, with 95% intervals. The weights
-    correct only for what the claims record.
+    correct only for what the claims record. A regimen with under ``min_patients`` has only crude
+    figures; ``pool`` merges all such into one arm. Lines with impossible dates are ignored.
     """
-    study = Study(spark, data_dir, codes)
+    study = Study(spark, data_dir, codes, plausible=True)
     history = coded_history(study.medical, study.pharmacy)
     treated = outcomes.first_lines(study.metastasis_dates(), study.fills(), history)
-    return outcomes.compare_regimens(treated, history, horizon_days)
+    return outcomes.compare_regimens(
+        treated, history, horizon_days, min_patients=min_patients, pool=pool
+    )
 
 
 def therapy_flow_projection(

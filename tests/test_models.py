@@ -6,12 +6,13 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from claimtrail.models import hazards, matching, outcomes, risk
+from claimtrail.models import classify, hazards, matching, outcomes, risk
 from claimtrail.models.forecast import forecast_new_patients
 from claimtrail.plans import modelling
-from claimtrail.plans.terms import FIVE_CODES, TERMS, Study
+from claimtrail.plans.terms import FIVE_CODES, TERMS, Study, over_plausible_lines
 from tests.samples import fill, visit, write_folder
 from tests.support import ask, assert_rows, assert_same, rows
 
@@ -69,6 +70,19 @@ class TestRiskScores:
         folder = write_folder(tmp_path, mx_claims=[visit("A", "2020-01-01")])
         assert_rows(modelling.progression_risk(spark, folder), [("A", 0, 0.5)])
 
+    def test_a_rare_sign_keeps_its_weight_among_many_patients(self, spark):
+        patients = spark.range(300_000).selectExpr(
+            "id < 200 AS carrier",
+            "int(id < 200 OR id % 10 = 0) AS label",
+            "array(if(id < 200, 'rare drug', string(id % 7)), string(id % 7)) AS facts",
+        )
+        described = HashingTF(inputCol="facts", outputCol="features", binary=True, numFeatures=4096)
+        training = described.transform(patients)
+        scored = classify.predict(training, training, "label", "score")
+        means = dict(rows(scored.groupBy("carrier").avg("score")))
+        assert means[True] > 0.9
+        assert means[False] == pytest.approx(0.1, abs=0.005)
+
     def test_care_gives_away_a_metastasis(self, spark, large):
         scored = modelling.uncoded_metastasis_score(spark, large).toPandas()
         assert roc_area(scored.label, scored.score) > 0.85
@@ -295,11 +309,26 @@ class TestOutcomes:
         alpha, beta = arms.sort_values("first_therapy").itertuples()
         assert (beta.first_therapy, beta.comparator) == ("BETA", "ALPHA")
         assert beta.crude_mean_days - alpha.crude_mean_days < -120
+        assert beta.imbalance < 0.1
         assert beta.difference_low < 0 < beta.difference_high
         assert beta.difference_high - beta.difference_low < 60
 
     def test_every_treated_patient_is_in_one_arm(self, spark, dirty):
         arms = modelling.therapy_outcome_comparison(spark, dirty).toPandas()
-        treated = ask(dirty, TestMatching.TREATED).to_pandas().treated
+        treated = ask(dirty, over_plausible_lines(TestMatching.TREATED)).to_pandas().treated
+        assert arms.num_of_patients.sum() == treated.sum()
+        assert (arms.adjusted_mean_days.notna() == (arms.num_of_patients >= 5)).all()
+        arms = modelling.therapy_outcome_comparison(spark, dirty, pool=True).toPandas()
         assert arms.num_of_patients.sum() == treated.sum()
         assert arms.adjusted_mean_days.between(arms.adjusted_low, arms.adjusted_high).all()
+
+    def test_a_rare_therapy_has_its_own_row(self, spark, tmp_path):
+        therapies = {f"P{n}": "ALPHA" if n else "BETA" for n in range(200)}
+        folder = write_folder(
+            tmp_path,
+            mx_claims=[visit(patient, 0, second="C787") for patient in therapies],
+            rx_claims=[fill(patient, 9, name) for patient, name in therapies.items()],
+        )
+        arms = modelling.therapy_outcome_comparison(spark, folder)
+        found = arms.select("first_therapy", "num_of_patients", "adjusted_mean_days")
+        assert_rows(found, [("ALPHA", 199, 730), ("BETA", 1, None)])
