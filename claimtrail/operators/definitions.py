@@ -62,25 +62,25 @@ def drug_overlap(medical: DataFrame, pharmacy: DataFrame, codes: Codes, name: st
 
 
 def drug_spellings(medical: DataFrame, pharmacy: DataFrame, members: DataFrame) -> DataFrame:
-    """For each drug ``code`` of ``members``: each ``spelling`` that is billed, and its lines.
+    """For each drug ``code`` of ``members``: each ``spelling``, its ``column_name`` and its lines.
 
     Lines are counted per spelling first, so only distinct spellings are parsed and joined.
     """
 
-    def billed(claims: DataFrame, kind: str) -> DataFrame:
-        return known(claims, "national_drug_code").select(
-            F.col("national_drug_code").alias("spelling"), F.lit(kind).alias("kind")
-        )
+    def billed(claims: DataFrame, kind: str, other_column: str) -> DataFrame:
+        columns = ["national_drug_code", other_column]
+        spelt = claims.select(*columns).unpivot([], columns, "column_name", "spelling")
+        return known(spelt, "spelling").withColumn("kind", F.lit(kind))
 
     counts = {f"num_of_{kind}_lines": F.count_if(F.col("kind") == kind) for kind in ("mx", "rx")}
     return (
-        billed(medical, "mx")
-        .union(billed(pharmacy, "rx"))
-        .groupBy("spelling")
+        billed(medical, "mx", "vendor_national_drug_code")
+        .union(billed(pharmacy, "rx", "ndc_nationaldrugcode"))
+        .groupBy("column_name", "spelling")
         .agg(*(count.alias(name) for name, count in counts.items()))
         .withColumn("digits", F.regexp_replace("spelling", "[^0-9]", ""))
         .join(members.withColumn("digits", F.explode(drug_code_forms("code"))), "digits")
-        .select(*members.columns, "spelling", *counts)
+        .select(*members.columns, "column_name", "spelling", *counts)
     )
 
 

@@ -5,7 +5,9 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimtrail.arguments import require_range
 from claimtrail.functions import month_number
+from claimtrail.functions.dates import EARLY_PLACEHOLDER
 from claimtrail.operators.cohort import known
 from claimtrail.operators.deliveries import LINE_KEY
 
@@ -39,39 +41,55 @@ def missing_values(lines: DataFrame, by: str) -> DataFrame:
     return lines.groupBy(by).agg(columns.alias("columns")).select(by, F.inline("columns"))
 
 
-def monthly_volumes(medical: DataFrame, tolerance: float = 2.0, history: int = 12) -> DataFrame:
+def monthly_volumes(
+    medical: DataFrame,
+    tolerance: float = 2.0,
+    history: int = 12,
+    as_of: datetime.date | None = None,
+) -> DataFrame:
     """Lines per vendor and month of arrival, with an ``alert`` where they are out of line.
 
-    ``usual_lines`` is the median of up to ``history`` months before. An alert needs a count that
-    is off by the factor ``tolerance`` and by more than chance explains (four Poisson deviations).
+    Every vendor is followed to the month of ``as_of``, or else the last in which anyone delivered.
+    ``usual_lines`` is the median of its last ``history`` earlier months that had any lines. Unless
+    a month is empty, an alert needs a count that is off by the factor ``tolerance`` and by more
+    than chance explains (four Poisson deviations).
     """
+    latest = F.max("month").over(Window.partitionBy()) if as_of is None else F.lit(as_of)
     delivered = (
         known(medical, "vendor_received_date")
         .groupBy("vendorname", F.trunc("vendor_received_date", "month").alias("month"))
         .count()
+        .withColumn("end", F.add_months(F.trunc(latest, "month"), 1))
+        .where(F.col("month") < F.col("end"))
     )
-    vendor = Window.partitionBy("vendorname")
-    until_next = month_number(F.lead("month").over(vendor.orderBy("month"))) - month_number("month")
+    in_order = Window.partitionBy("vendorname").orderBy("month")
+    following = F.coalesce(F.lead("month").over(in_order), "end")
+    median = F.percentile("count", 0.5)
+    active = F.col("later") == 0
     months = (
-        delivered.withColumn("silent", F.coalesce(until_next - 1, F.lit(0)))
+        delivered.withColumns(
+            {
+                "silent": month_number(following) - month_number("month") - 1,
+                "before": median.over(in_order.rowsBetween(-history, -1)),
+                "so_far": median.over(in_order.rowsBetween(1 - history, 0)),
+            }
+        )
         .withColumn("later", F.explode(F.sequence(F.lit(0), "silent")))
         .select(
             "vendorname",
             F.add_months("month", "later").alias("received_month"),
-            F.when(F.col("later") == 0, F.col("count")).otherwise(0).alias("num_of_lines"),
+            F.when(active, F.col("count")).otherwise(0).alias("num_of_lines"),
+            F.when(active, F.col("before")).otherwise(F.col("so_far")).alias("usual_lines"),
         )
     )
     lines, usual = F.col("num_of_lines"), F.col("usual_lines")
-    before = vendor.orderBy("received_month").rowsBetween(-history, -1)
+    beyond_chance = F.abs(lines - usual) > 4 * F.sqrt(usual)
     alert = (
         F.when(lines == 0, "missing")
-        .when(lines > tolerance * usual, "surge")
-        .when(lines * tolerance < usual, "drop")
-    )
-    beyond_chance = F.abs(lines - usual) > 4 * F.sqrt(F.greatest(usual, F.lit(1)))
-    return months.withColumn("usual_lines", F.percentile(lines, 0.5).over(before)).withColumn(
-        "alert", F.when(beyond_chance, alert)
+        .when(beyond_chance & (lines > tolerance * usual), "surge")
+        .when(beyond_chance & (lines * tolerance < usual), "drop")
     )
+    return months.withColumn("alert", alert)
 
 
 def corrections(medical: DataFrame) -> DataFrame:
@@ -91,32 +109,52 @@ def corrections(medical: DataFrame) -> DataFrame:
 
 
 def completed_months(medical: DataFrame, as_of: datetime.date, months: int = 12) -> DataFrame:
-    """Per vendor, the lines known for each recent service month and how many it will end with.
+    """For every vendor and recent service month, the lines known and how many it will end with.
 
-    Knowledge ends with the month of ``as_of``, and a month is complete ``months`` after its
-    services. The latest complete months show what share of lines is in after each delay.
+    Knowledge ends with the month of ``as_of``. The estimate is a chain ladder: among the months old
+    enough to show it, each delay brought some share of the lines that were in by then. What a month
+    still lacks follows from all delays beyond its age, up to the longest ever seen.
     """
-    delay = month_number("vendor_received_date") - month_number("service_from_date")
-    age = month_number(F.lit(as_of)) - month_number("service_from_date")
-    complete = age >= months
-    # Complete months are counted by delay and open ones by age, which is the delay they have had.
+    require_range("months", months, 1)
+    date = F.col("service_from_date")
+    served = F.when(date > F.lit(EARLY_PLACEHOLDER), date)
+    lag = month_number("vendor_received_date") - month_number(served)
+    cells = medical.groupBy(
+        "vendorname",
+        (month_number(F.lit(as_of)) - month_number(served)).alias("age"),
+        F.when(lag < 0, 0).otherwise(lag).alias("delay"),
+    ).count()
+    age, delay, elapsed = F.col("age"), F.col("delay"), F.col("elapsed")
+
+    def lines(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    steps = F.array_union(F.sequence(F.lit(0), F.lit(months - 1)), F.array(age, delay))
     tally = (
-        medical.where(delay.between(0, months) & age.between(0, 2 * months - 1))
-        .groupBy("vendorname", F.when(complete, delay).otherwise(age).alias("elapsed"))
+        cells.withColumn("elapsed", F.explode(steps))
+        .where(elapsed >= 0)
+        .groupBy("vendorname", "elapsed")
         .agg(
-            F.count_if(complete).alias("arrivals"),
-            F.count_if(~complete & (delay <= age)).alias("num_known"),
-            F.count_if(~complete).alias("num_arrived"),
+            lines((delay == elapsed) & (delay <= age)).alias("arrivals"),
+            lines((age == elapsed) & (delay <= age)).alias("num_known"),
+            lines(age == elapsed).alias("num_arrived"),
         )
     )
     vendor = Window.partitionBy("vendorname")
-    arrivals = F.sum("arrivals")
-    share_in = F.try_divide(arrivals.over(vendor.orderBy("elapsed")), arrivals.over(vendor))
-    return tally.select(
-        "vendorname",
-        F.add_months(F.lit(as_of.replace(day=1)), -F.col("elapsed")).alias("service_month"),
-        "num_known",
-        share_in.alias("completeness"),
-        F.try_divide("num_known", share_in).alias("expected_lines"),
-        "num_arrived",
-    ).where(F.col("num_arrived") > 0)
+    arrivals, num_known = F.col("arrivals"), F.col("num_known")
+    in_by_then = F.sum(arrivals - num_known).over(vendor.orderBy(elapsed)) + num_known
+    longer = vendor.orderBy(elapsed.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    share_in = F.coalesce(F.product("in_earlier").over(longer), F.lit(1.0))
+    return (
+        tally.withColumn("in_earlier", 1 - F.try_divide(arrivals, in_by_then))
+        .withColumn("completeness", F.when(F.sum(arrivals).over(vendor) > 0, share_in))
+        .where(elapsed < months)
+        .select(
+            "vendorname",
+            F.add_months(F.lit(as_of.replace(day=1)), -elapsed).alias("service_month"),
+            "num_known",
+            "completeness",
+            F.try_divide(num_known, "completeness").alias("expected_lines"),
+            "num_arrived",
+        )
+    )

@@ -228,7 +228,7 @@ def drug_code_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Drug lookups match the ten digits exactly, and so miss a code that is hyphenated or padded to
     the eleven digits used in billing. Any ``spelling`` other than the ``code`` itself can be added
-    to a lookup's list.
+    to a lookup's list. Both the code as sent and the cleaned one are read, in both kinds of claim.
     """
     study = Study(spark, data_dir)
     members = study.folder.read("code_sets").where(F.col("code_kind") == "drug_code")
@@ -239,8 +239,11 @@ def drug_code_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DRUG_CODE_SPELLINGS_SQL = """
 WITH billed AS (
-    SELECT national_drug_code AS spelling, true AS medical FROM mx_claims
-    UNION ALL SELECT national_drug_code, false FROM rx_claims
+    SELECT 'national_drug_code' AS column_name, national_drug_code AS spelling, true AS medical
+    FROM mx_claims
+    UNION ALL SELECT 'vendor_national_drug_code', vendor_national_drug_code, true FROM mx_claims
+    UNION ALL SELECT 'national_drug_code', national_drug_code, false FROM rx_claims
+    UNION ALL SELECT 'ndc_nationaldrugcode', ndc_nationaldrugcode, false FROM rx_claims
 ),
 bare AS (SELECT *, regexp_replace(spelling, '[^0-9]', '', 'g') AS digits FROM billed),
 readings AS (
@@ -250,7 +253,7 @@ readings AS (
     ])) AS code
     FROM bare
 )
-SELECT set_name, code, spelling, count(*) FILTER (medical) AS num_of_mx_lines,
+SELECT set_name, code, column_name, spelling, count(*) FILTER (medical) AS num_of_mx_lines,
        count(*) FILTER (NOT medical) AS num_of_rx_lines
 FROM readings JOIN code_sets USING (code) WHERE code_kind = 'drug_code' GROUP BY ALL
 """

@@ -28,37 +28,41 @@ WHERE days >= 0 GROUP BY 1, 2
 """
 
 
-def delivery_volumes(spark: SparkSession, data_dir: str, *, tolerance: float = 2.0) -> DataFrame:
+def delivery_volumes(
+    spark: SparkSession, data_dir: str, *, tolerance: float = 2.0, as_of: str | None = None
+) -> DataFrame:
     """Spot the months in which a vendor sent nothing, too little or far too much.
 
-    One row per vendor and month from its first delivery to its last. ``alert`` is 'missing',
-    'drop' or 'surge' against the median of the year before, and null for an ordinary month. A
-    surge is often a reload of old claims, which would inflate any count of lines.
+    One row per vendor and month from its first delivery until ``as_of``, or until the last month
+    in which any vendor delivered, so a feed that has stopped shows too. ``alert`` is 'missing',
+    'drop' or 'surge' against the median of its last twelve months with a delivery, and null for an
+    ordinary month. A surge is often a reload of old claims, which would inflate any count of lines.
     """
-    return profiling.monthly_volumes(Study(spark, data_dir).medical, tolerance)
+    day = datetime.date.fromisoformat(as_of) if as_of else None
+    return profiling.monthly_volumes(Study(spark, data_dir).medical, tolerance, as_of=day)
 
 
 DELIVERY_VOLUMES_SQL = """
-WITH lines AS (
-    SELECT vendorname, date_trunc('month', vendor_received_date) AS month FROM mx_claims
+WITH delivered AS (
+    SELECT vendorname, date_trunc('month', vendor_received_date) AS month, count(*) AS lines
+    FROM mx_claims WHERE vendor_received_date IS NOT NULL GROUP BY ALL
 ),
 calendar AS (
-    SELECT vendorname,
-           unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS received_month
-    FROM lines GROUP BY vendorname
+    SELECT vendorname, unnest(generate_series(
+        min(month), (SELECT max(month) FROM delivered), INTERVAL 1 MONTH
+    ))::DATE AS received_month
+    FROM delivered GROUP BY vendorname
 ),
 volumes AS (
-    SELECT c.vendorname, received_month, count(month) AS num_of_lines,
-           median(count(month)) OVER (
-               PARTITION BY c.vendorname ORDER BY received_month
-               ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING
-           ) AS usual_lines
-    FROM calendar c LEFT JOIN lines l
-      ON l.vendorname IS NOT DISTINCT FROM c.vendorname AND month = received_month
+    SELECT c.vendorname, received_month,
+           coalesce(max(lines) FILTER (month = received_month), 0) AS num_of_lines,
+           list_median((list(lines ORDER BY month DESC) FILTER (month < received_month))[:12])
+               AS usual_lines
+    FROM calendar c JOIN delivered d ON d.vendorname IS NOT DISTINCT FROM c.vendorname
     GROUP BY c.vendorname, received_month
 )
-SELECT *, CASE WHEN (num_of_lines - usual_lines) ** 2 <= 16 * greatest(usual_lines, 1) THEN NULL
-               WHEN num_of_lines = 0 THEN 'missing'
+SELECT *, CASE WHEN num_of_lines = 0 THEN 'missing'
+               WHEN (num_of_lines - usual_lines) ** 2 <= 16 * usual_lines THEN NULL
                WHEN num_of_lines > 2 * usual_lines THEN 'surge'
                WHEN num_of_lines < usual_lines / 2 THEN 'drop' END AS alert
 FROM volumes
@@ -73,6 +77,7 @@ def late_claims_nowcast(
     One row per vendor and each of the last ``months`` up to ``as_of``. ``num_known`` had arrived
     by the end of that month, and ``expected_lines`` scales it up by the vendor's usual delays.
     ``num_arrived`` includes later deliveries, so a past ``as_of`` shows how good the estimate is.
+    A vendor that had sent nothing by then has null estimates.
     """
     day = datetime.date.fromisoformat(as_of)
     return profiling.completed_months(Study(spark, data_dir).medical, day, months)
@@ -80,23 +85,31 @@ def late_claims_nowcast(
 
 LATE_CLAIMS_NOWCAST_SQL = """
 WITH lines AS (
-    SELECT *, date_diff('month', service_from_date, vendor_received_date) AS delay
-    FROM mx_claims WHERE delay BETWEEN 0 AND 12
+    SELECT [vendorname] AS vendor, date_diff('month', service_from_date, DATE '2022-12-31') AS age,
+           greatest(date_diff('month', service_from_date, vendor_received_date), 0) AS delay,
+           age >= 0 AND service_from_date > '1900-01-01' AND year(vendor_received_date) <= 2022
+               AS known
+    FROM mx_claims
+),
+ladder AS (
+    SELECT vendor, step, avg((delay < step)::INT) AS in_earlier
+    FROM (SELECT DISTINCT vendor, delay AS step FROM lines WHERE known) JOIN lines USING (vendor)
+    WHERE known AND step BETWEEN delay AND age GROUP BY ALL
 ),
 recent AS (
-    SELECT vendorname, date_trunc('month', service_from_date)::DATE AS service_month,
-           count(*) FILTER (year(vendor_received_date) = 2022) AS num_known, count(*) AS num_arrived
-    FROM lines WHERE year(service_from_date) = 2022 GROUP BY 1, 2
+    SELECT vendor, elapsed, count(*) FILTER (age = elapsed AND known) AS num_known,
+           count(*) FILTER (age = elapsed) AS num_arrived, bool_or(known) AS has_history
+    FROM (SELECT *, unnest(range(12)) AS elapsed FROM lines) GROUP BY ALL
 ),
 rated AS (
-    SELECT *, (
-        SELECT avg((delay <= 12 - month(service_month))::INT) FROM lines l
-        WHERE l.vendorname IS NOT DISTINCT FROM r.vendorname AND year(service_from_date) = 2021
-    ) AS completeness
+    SELECT *, if(has_history, coalesce((
+        SELECT product(in_earlier) FROM ladder l WHERE l.vendor = r.vendor AND step > elapsed
+    ), 1), NULL) AS completeness
     FROM recent r
 )
-SELECT vendorname, service_month, num_known, completeness,
-       num_known / nullif(completeness, 0) AS expected_lines, num_arrived
+SELECT vendor[1] AS vendorname,
+       (DATE '2022-12-01' - to_months(elapsed::INT))::DATE AS service_month, num_known,
+       completeness, num_known / nullif(completeness, 0) AS expected_lines, num_arrived
 FROM rated
 """
 
