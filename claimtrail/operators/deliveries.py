@@ -4,15 +4,19 @@ Both merges take a maximum or a minimum, so deliveries may come in any order or
 """
 
 import datetime
+import operator
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimtrail.functions import parse_signed_charge
 from claimtrail.operators.cohort import known
+from claimtrail.operators.linkage import CLAIM_KEY
 from claimtrail.operators.progression import interval_columns, milestones
-from claimtrail.operators.skew import Lookup
 
-LINE_KEY = ("vendorname", "vendor_claim_number", "service_number")
+LINE_KEY = (*CLAIM_KEY, "service_number")
 # In order of precedence: the version received last wins, and the other values break ties.
 LINE_VALUES = (
     "vendor_received_date",
@@ -24,27 +28,25 @@ LINE_VALUES = (
 )
 
 
-def split_by_arrival(lines: DataFrame, cutoff: datetime.date) -> tuple[DataFrame, DataFrame]:
-    """The lines received before ``cutoff`` or on an unknown day, and all the others."""
+def received_since(cutoff: datetime.date) -> Column:
+    """Whether a line is known to have arrived on or after ``cutoff``. Never null."""
     received = F.col("vendor_received_date")
-    later = received >= F.lit(cutoff)
-    return lines.where(received.isNull() | ~later), lines.where(later)
+    return received.isNotNull() & (received >= F.lit(cutoff))
 
 
-def unkeyed(lines: DataFrame) -> DataFrame:
+def unkeyed(lines: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFrame:
     """The lines with a null in their key, whose other versions can't be recognized.
 
     They are few, and are gathered into partitions of a useful size for writing.
     """
-    no_vendor, no_claim, no_number = map(F.isnull, LINE_KEY)
-    return lines.where(no_vendor | no_claim | no_number).hint("rebalance")
+    return lines.where(reduce(operator.or_, map(F.isnull, key))).hint("rebalance")
 
 
-def add_unseen(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """``stored`` and those ``lines`` that equal no stored one. Copies among the new lines stay."""
+def unseen(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``lines`` that equal no stored one. Copies among them stay, in the same partition."""
     digest = F.sha2(F.to_json(F.struct(*stored.columns)), 256).alias("digest")
-    seen = Lookup(stored.select(digest).distinct(), ["digest"])
-    return stored.unionByName(seen.join(lines.select("*", digest), "left_anti").drop("digest"))
+    fresh = lines.select("*", digest).join(stored.select(digest), "digest", "left_anti")
+    return fresh.repartition("digest").select(*stored.columns)
 
 
 def latest_versions(lines: DataFrame) -> DataFrame:
@@ -53,41 +55,91 @@ def latest_versions(lines: DataFrame) -> DataFrame:
     return winners.agg(F.max(F.struct(*LINE_VALUES)).alias("line")).select(*LINE_KEY, "line.*")
 
 
-def merge_lines(current: DataFrame, delivery: DataFrame) -> DataFrame:
-    """``current`` with the delivery's new lines inserted and superseded lines replaced."""
+def earliest_dates(rows: DataFrame, delivery: Column) -> DataFrame:
+    """The least ``index_date`` and ``metastasis_date`` per patient and ``delivery``."""
+    return rows.groupBy("patient_id", delivery.alias("delivery")).agg(
+        F.min("index_date").alias("index_date"), F.min("metastasis_date").alias("metastasis_date")
+    )
 
-    def packed(lines: DataFrame, name: str) -> DataFrame:
-        return lines.select(*LINE_KEY, F.struct(*LINE_VALUES).alias(name))
 
-    return (
-        packed(current, "stored")
-        .join(packed(latest_versions(delivery), "delivered"), list(LINE_KEY), "full")
-        .withColumn("line", F.greatest("stored", "delivered"))
-        .select(*LINE_KEY, "line.*")
+def line_dates(cohort: DataFrame) -> DataFrame:
+    """The identified, dated cohort lines, each with the two dates that it alone would give."""
+    date = F.col("service_from_date")
+    return known(cohort, "patient_id", "service_from_date").withColumns(
+        {"index_date": date, "metastasis_date": F.when(F.col("secondary_diagnosis") == 1, date)}
     )
 
 
-def progression_state(cohort: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Each dated patient's interval from new cohort lines and the ``stored`` result so far.
+def identify(dates: DataFrame) -> str:
+    """A name for a reduced delivery that depends on its content alone."""
+    checksum = F.bit_xor(F.xxhash64("patient_id", "index_date", "metastasis_date"))
+    return "{}:{}".format(*dates.agg(F.count("*"), checksum).first())
 
-    Patients without a metastasis are kept too, with nulls, as a later delivery may bring one and
-    their index date is then needed. For the others ``change_kind`` tells what the new lines did.
-    """
-    patients = milestones(known(cohort, "service_from_date"))
-    change = F.lit("inserted")
-    if stored is not None:
-        was_indexed = F.col("first_diagnosis_date")
-        was_metastatic = F.col("secondary_diagnosis_date")
-        patients = patients.join(stored, "patient_id", "full").withColumns(
-            {
-                "index_date": F.least("index_date", was_indexed),
-                "metastasis_date": F.least("metastasis_date", was_metastatic),
-            }
-        )
-        moved = (F.col("index_date") < was_indexed) | (F.col("metastasis_date") < was_metastatic)
-        change = (
-            F.when(was_metastatic.isNull(), change).when(moved, "updated").otherwise("unchanged")
+
+def progression_changes(dates: DataFrame, delivery: str) -> DataFrame:
+    """The intervals from all ``earliest_dates``, and what one delivery adds to all the others."""
+    others = ~F.col("delivery").eqNullSafe(delivery)
+    index, metastasis = F.min("index_date"), F.min("metastasis_date")
+    old_index, old_metastasis = (
+        F.min(F.when(others, F.col(date))) for date in ("index_date", "metastasis_date")
+    )
+    change = (
+        F.when(old_metastasis.isNull(), "inserted")
+        .when((index < old_index) | (metastasis < old_metastasis), "updated")
+        .otherwise("unchanged")
+    )
+    patients = dates.groupBy("patient_id").agg(
+        index.alias("index_date"), metastasis.alias("metastasis_date"), change.alias("change_kind")
+    )
+    return known(patients, "metastasis_date").select(*interval_columns(), "change_kind")
+
+
+def withdrawal_effects(cohort: DataFrame, pharmacy: DataFrame, withdrawn: Column) -> DataFrame:
+    """The patients who leave the cohort, or whose dates change, without the ``withdrawn`` lines."""
+    date, metastatic = F.col("service_from_date"), F.col("secondary_diagnosis") == 1
+    patients = milestones(
+        cohort,
+        F.bool_and(withdrawn).alias("removed"),
+        F.min(F.when(~withdrawn, date)).alias("new_index_date"),
+        F.min(F.when(~withdrawn & metastatic, date)).alias("new_metastasis_date"),
+    )
+    removed = F.col("removed")
+    same_index = F.equal_null("index_date", "new_index_date")
+    same_metastasis = F.equal_null("metastasis_date", "new_metastasis_date")
+    return (
+        patients.where(removed | ~same_index | ~same_metastasis)
+        .join(pharmacy.groupBy("patient_id").count(), "patient_id", "left")
+        .select(
+            "patient_id",
+            F.when(removed, "removed").otherwise("redated").alias("change_kind"),
+            F.col("index_date").alias("old_index_date"),
+            "new_index_date",
+            F.col("metastasis_date").alias("old_metastasis_date"),
+            "new_metastasis_date",
+            F.zeroifnull(F.when(removed, F.col("count"))).alias("num_of_fills_removed"),
         )
-    return patients.select(
-        *interval_columns(), F.when(F.isnotnull("metastasis_date"), change).alias("change_kind")
+    )
+
+
+def claim_headers(medical: DataFrame) -> DataFrame:
+    """One row per fully keyed claim, from the lines of its latest submission."""
+    charge = F.col("charge")
+    mixed = (F.min("patient_id") < F.max("patient_id")) | (F.min(charge) < F.max(charge))
+    header = F.struct(
+        "vendor_received_date",
+        F.max("patient_id").alias("patient_id"),
+        F.min("service_from_date").alias("first_service_date"),
+        F.max("service_from_date").alias("last_service_date"),
+        F.count_distinct("service_number").alias("num_of_lines"),
+        F.max(charge).cast("decimal(38,2)").alias("total_charge"),
+        F.coalesce(mixed, F.lit(False)).alias("has_conflict"),
+    )
+    return (
+        known(medical, *CLAIM_KEY)
+        .withColumn("charge", parse_signed_charge("total_claim_charge_amount_vendor"))
+        .groupBy(*CLAIM_KEY, "vendor_received_date")
+        .agg(header.alias("header"))
+        .groupBy(*CLAIM_KEY)
+        .agg(F.count("*").alias("num_of_submissions"), F.max("header").alias("header"))
+        .select(*CLAIM_KEY, "num_of_submissions", "header.*")
     )

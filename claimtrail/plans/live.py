@@ -2,7 +2,8 @@
 
 A job works through the files it hasn't seen and returns its table. Run again on the same
 workspace, it resumes from its checkpoint. With ``every`` (such as '10 minutes') it keeps watching
-for files until it is stopped.
+for files until it is stopped. The lists of patients grow by a row per batch and patient touched;
+``compact`` first drops the rows that later ones have superseded.
 """
 
 from collections.abc import Sequence
@@ -20,16 +21,21 @@ from claimtrail.streaming.feed import Feed
 
 
 def _run(
-    feed: Feed,
-    name: str,
-    workspace: Workspace | None,
-    every: str | None,
-    partition_by: Sequence[str] = (),
+    feed: Feed, name: str, workspace: Workspace | None, every: str | None, **layout: Sequence[str]
 ) -> DataFrame:
     workspace = workspace or Workspace.scratch(feed.changes.sparkSession)
-    table = workspace.table(name, partition_by)
+    table = workspace.table(name, **layout)
     feed.start(table, workspace.folder(f"checkpoints/{name}"), every).awaitTermination()
-    return table.read().drop(*partition_by)
+    return feed.current(table.read())
+
+
+def _run_list(
+    feed: Feed, name: str, workspace: Workspace | None, every: str | None, compact: bool
+) -> DataFrame:
+    layout = {"bucket_by": ["patient_id"]}
+    if compact and workspace and (table := workspace.table(name, **layout)).exists():
+        table.rewrite(patients.latest_states)
+    return _run(feed, name, workspace, every, **layout)
 
 
 def stream_cohort_ingest(
@@ -47,7 +53,7 @@ def stream_cohort_ingest(
     """
     study = Study(spark, data_dir, codes, streaming=True)
     feed = lines.distinct_lines(flag_metastatic(study.broad_lines(), study.metastatic_codes))
-    return _run(feed, "live_cohort_lines", workspace, every, [lines.PARTITION])
+    return _run(feed, "live_cohort_lines", workspace, every, partition_by=[lines.PARTITION])
 
 
 STREAM_COHORT_INGEST_SQL = f"""{TERMS}
@@ -65,6 +71,7 @@ def stream_progression(
     months: int = 6,
     workspace: Workspace | None = None,
     every: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Keep the list of patients in the funnel's last stage current as files arrive.
 
@@ -73,7 +80,7 @@ def stream_progression(
     """
     study = Study(spark, data_dir, codes, streaming=True)
     feed = patients.progressed_patients(study.marked_lines(), months)
-    return _run(feed, "live_progressed_patients", workspace, every)
+    return _run_list(feed, "live_progression_states", workspace, every, compact)
 
 
 STREAM_PROGRESSION_SQL = f"SELECT * FROM ({PROGRESSION_INTERVALS_SQL}) WHERE month_difference > 6"
@@ -111,6 +118,7 @@ def stream_treated_metastatic(
     since_year: int = 2017,
     workspace: Workspace | None = None,
     every: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Keep the patients of ``treated_metastatic`` listed as medical and pharmacy files arrive.
 
@@ -120,7 +128,7 @@ def stream_treated_metastatic(
     study = Study(spark, data_dir, codes, streaming=True)
     rows = therapy_rows(study.pharmacy, study.therapies)
     feed = patients.treated_patients(study.metastatic_lines(), rows, since_year)
-    return _run(feed, "live_treated_patients", workspace, every)
+    return _run_list(feed, "live_treatment_states", workspace, every, compact)
 
 
 STREAM_TREATED_METASTATIC_SQL = f"""{TERMS}

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from claimtrail.codes import THYROID, StudyCodes
 from claimtrail.operators import deliveries, linkage, quality
-from claimtrail.operators.cohort import known
 from claimtrail.plans.terms import TERMS, Study
 from claimtrail.session import side_by_side
 from claimtrail.sources.claims import ClaimsFolder
-from claimtrail.sources.workspace import Workspace
+from claimtrail.sources.merged import MergedTable
+from claimtrail.sources.workspace import Workspace, materialize
 
 
 def claim_validation(
@@ -59,32 +59,39 @@ def claim_line_upsert(
     *,
     since: str = "2021-01-01",
     workspace: Workspace | None = None,
+    compact: bool = False,
 ) -> DataFrame:
-    """Merge the lines received ``since`` a day into a table with one version of each claim line.
+    """Merge a folder's lines into a stored table, and read back one version of each claim line.
 
-    Vendors resend lines to correct them, and the version received last wins. If the workspace has
-    no such table yet, it is first loaded from the earlier lines. Lines with an incomplete key are
-    set aside in ``unkeyed_lines``. A stopped merge leaves the table as it was, and a repeated one
-    changes nothing. The table is bucketed by its key, so that a merge shuffles only the delivery.
+    Vendors resend lines to correct them, and the version received last wins. Every line of the
+    folder is merged, whenever it was received; ``since`` only divides a first run into the load and
+    a merge. Lines with an incomplete key are set aside in ``unkeyed_lines``.
+
+    A merge appends to ``line_versions`` and rewrites nothing, so it may stop, be repeated or come
+    in any order. ``compact`` afterwards rewrites the table without its superseded versions.
     """
     workspace = workspace or Workspace.scratch(spark)
     medical = Study(spark, data_dir).medical
-    earlier, delivery = deliveries.split_by_arrival(medical, datetime.date.fromisoformat(since))
-    table = workspace.table("current_lines", bucket_by=deliveries.LINE_KEY)
+    is_new = deliveries.received_since(datetime.date.fromisoformat(since))
+    versions = workspace.table("line_versions", bucket_by=deliveries.LINE_KEY)
+    table = MergedTable(versions, deliveries.latest_versions)
     aside = workspace.table("unkeyed_lines")
 
     def merge() -> None:
-        if not table.exists():
-            table.save(deliveries.latest_versions(earlier))
-        table.rewrite(lambda current: deliveries.merge_lines(current, delivery))
+        if versions.exists():
+            table.merge(medical)
+        else:
+            table.merge(medical.where(~is_new)).merge(medical.where(is_new))
 
     def set_aside() -> None:
         if aside.exists():
-            aside.rewrite(lambda lines: deliveries.add_unseen(lines, deliveries.unkeyed(delivery)))
+            aside.append(deliveries.unseen(aside.read(), deliveries.unkeyed(medical)))
         else:
             aside.save(deliveries.unkeyed(medical))
 
     side_by_side(spark, merge, set_aside)
+    if compact:
+        table.compact()
     return table.read()
 
 
@@ -100,6 +107,56 @@ QUALIFY row_number() OVER (
 """
 
 
+def claim_header_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    workspace: Workspace | None = None,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Store one row per medical claim as it was last submitted, with its charge as a number.
+
+    Every line repeats its claim's total, so charges can be added up only here. A submission is the
+    lines of a claim that were received on one day, an unknown day being the earliest. A reversal is
+    negative, and ``has_conflict`` marks a submission with several patients or amounts, of which the
+    greatest is shown. Lines without a vendor or a claim number go to ``unclaimed_lines``.
+    """
+    workspace = workspace or Workspace.scratch(spark)
+    medical = Study(spark, data_dir).medical
+    table, aside = workspace.table("claim_header_table"), workspace.table("unclaimed_lines")
+    # Just one of the two is what a stopped run leaves.
+    overwrite = overwrite or table.exists() != aside.exists()
+    side_by_side(
+        spark,
+        lambda: table.save(deliveries.claim_headers(medical), overwrite),
+        lambda: aside.save(deliveries.unkeyed(medical, linkage.CLAIM_KEY), overwrite),
+    )
+    return table.read()
+
+
+_AMOUNT = r"[0-9]{1,12}(\.[0-9]{1,2})?"
+CLAIM_HEADER_TABLE_SQL = rf"""
+WITH ranked AS (
+    SELECT *, translate(total_claim_charge_amount_vendor, ' ,$', '') AS bare, dense_rank() OVER (
+        PARTITION BY vendorname, vendor_claim_number ORDER BY vendor_received_date NULLS FIRST
+    ) AS num_of_submissions
+    FROM mx_claims WHERE vendorname || vendor_claim_number IS NOT NULL
+),
+latest AS (
+    SELECT *, if(regexp_full_match(bare, '-?{_AMOUNT}|\({_AMOUNT}\)'),
+                 try_cast(translate(bare, '()', '-') AS DECIMAL(38, 2)), NULL) AS charge
+    FROM ranked QUALIFY
+    num_of_submissions = max(num_of_submissions) OVER (PARTITION BY vendorname, vendor_claim_number)
+)
+SELECT vendorname, vendor_claim_number, num_of_submissions, vendor_received_date,
+       max(patient_id) AS patient_id, min(service_from_date) AS first_service_date,
+       max(service_from_date) AS last_service_date, count(DISTINCT service_number) AS num_of_lines,
+       max(charge) AS total_charge,
+       count(DISTINCT patient_id) > 1 OR count(DISTINCT charge) > 1 AS has_conflict
+FROM latest GROUP BY 1, 2, 3, 4
+"""
+
+
 def progression_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -107,20 +164,33 @@ def progression_refresh(
     codes: StudyCodes = THYROID,
     since: str = "2021-01-01",
     workspace: Workspace | None = None,
+    compact: bool = False,
 ) -> DataFrame:
-    """Update the stored intervals with the claims received ``since`` a day, and say what changed.
+    """Update the stored intervals with a folder's claims, and say what those ``since`` a day did.
+
+    Every line is merged, and the result equals a rebuild from all claims ever given, even where a
+    late one moves a patient's dates. ``change_kind`` is 'inserted', 'updated' or 'unchanged',
+    against all that is stored but the folder's lines since that day. So a repeat says the same.
 
-    The result equals a rebuild from all claims, even where a late claim moves a patient's dates,
-    but only the table and the new claims are read. ``change_kind`` is 'inserted', 'updated' or
-    'unchanged'. If the workspace has no such table yet, it is first built from the earlier claims.
+    Each delivery appends its own earliest dates to ``progression_dates`` and rewrites nothing.
+    ``compact`` afterwards folds all earlier deliveries into one.
     """
-    lines = Study(spark, data_dir, codes).marked_lines()
-    earlier, delivery = deliveries.split_by_arrival(lines, datetime.date.fromisoformat(since))
-    table = (workspace or Workspace.scratch(spark)).table("progression_state")
-    if not table.exists():
-        table.save(deliveries.progression_state(earlier))
-    table.rewrite(lambda stored: deliveries.progression_state(delivery, stored))
-    return known(table.read(), "secondary_diagnosis_date")
+    lines = deliveries.line_dates(Study(spark, data_dir, codes).marked_lines())
+    is_new = deliveries.received_since(datetime.date.fromisoformat(since))
+    halves = materialize(deliveries.earliest_dates(lines, is_new))
+    earlier, later = halves.where("NOT delivery"), halves.where("delivery")
+    name = deliveries.identify(later)
+
+    stored = (workspace or Workspace.scratch(spark)).table(
+        "progression_dates", bucket_by=["patient_id"]
+    )
+    this_or_others = F.when(F.col("delivery") == name, name)
+    table = MergedTable(stored, lambda dates: deliveries.earliest_dates(dates, this_or_others))
+    table.merge(earlier.withColumn("delivery", F.lit(None)))
+    table.merge(later.withColumn("delivery", F.lit(name)))
+    if compact:
+        table.compact()
+    return deliveries.progression_changes(stored.read(), name)
 
 
 PROGRESSION_REFRESH_SQL = f"""{TERMS},

@@ -25,11 +25,15 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Feed:
-    """A stream of ``changes``, and how to ``apply`` a batch of them to a table with ``columns``."""
+    """A stream of ``changes``, and how to ``apply`` a numbered batch of them to a table.
+
+    The table has ``columns``, and ``current`` turns its rows into the result as it stands.
+    """
 
     changes: DataFrame
     columns: Columns
-    apply: Callable[[DataFrame, StoredTable], None]
+    apply: Callable[[DataFrame, int, StoredTable], None]
+    current: Callable[[DataFrame], DataFrame] = lambda stored: stored
 
     def start(
         self, table: StoredTable, checkpoint: str, every: str | None = None
@@ -40,7 +44,7 @@ class Feed:
         """
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            self.apply(batch, table)
+            self.apply(batch, batch_id, table)
             log.info("Applied batch %d to %s", batch_id, table.name)
 
         table.open(self.columns)

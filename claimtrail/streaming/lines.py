@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from claimtrail.sources.tables import StoredTable
 from claimtrail.streaming.feed import Feed
 
-PARTITION = "received_year"
-# A batch of more days than this is a bulk load, and is compared with the whole table.
-_MAX_LISTED_DAYS = 400
+PARTITION = "received_month"
 
 
 def distinct_lines(lines: DataFrame) -> Feed:
@@ -16,31 +14,37 @@ def distinct_lines(lines: DataFrame) -> Feed:
 
     The table itself is the memory, so the stream has no state. A copy has the same received date
     as its original, however late it turns up, and so a batch is compared only with the stored
-    lines of its own received dates. A batch that is replayed after a stop adds just what the first
+    lines of its own received months. A batch that is replayed after a stop adds just what the first
     attempt didn't.
     """
-    changes = lines.withColumn(PARTITION, F.year("vendor_received_date"))
-    return Feed(changes, dict(changes.dtypes), _append_unseen)
-
-
-def _append_unseen(batch: DataFrame, table: StoredTable) -> None:
-    stored = table.read().where(_received_with(batch))
-    unseen = (
-        batch.withColumn("stored", F.lit(False))
-        .unionByName(stored.withColumn("stored", F.lit(True)))
-        .groupBy(*batch.columns)
-        .agg(F.bool_or("stored").alias("stored"))
-        .where(~F.col("stored"))
-    )
-    table.append(unseen.select(*stored.columns))
+    received = F.col("vendor_received_date")
+    changes = lines.withColumn(PARTITION, F.year(received) * 100 + F.month(received))
+    return Feed(changes, dict(changes.dtypes), _append_unseen, lambda rows: rows.drop(PARTITION))
 
 
-def _received_with(batch: DataFrame) -> Column:
-    """A filter, fit for pruning partitions and files, for the batch's own received dates."""
+def received_with(batch: DataFrame) -> Column:
+    """A filter for the partitions of a batch's months and, within them, for its range of days."""
     received = F.col("vendor_received_date")
-    days = [day for (day,) in batch.select(received).distinct().take(_MAX_LISTED_DAYS + 1)]
-    if len(days) > _MAX_LISTED_DAYS:
-        return F.lit(True)
-    dated = sorted(filter(None, days))
-    same_days = F.col(PARTITION).isin(list({day.year for day in dated})) & received.isin(dated)
-    return same_days | F.isnull(PARTITION) if None in days else same_days
+    months, first, last, undated = batch.agg(
+        F.collect_set(PARTITION), F.min(received), F.max(received), F.bool_or(received.isNull())
+    ).first()
+    dated = F.col(PARTITION).isin(months) & received.between(first, last)
+    return dated | F.isnull(PARTITION) if undated else dated
+
+
+def _append_unseen(batch: DataFrame, _batch_id: int, table: StoredTable) -> None:
+    batch.persist()
+    try:
+        stored = table.read().where(received_with(batch))
+        unseen = (
+            batch.withColumn("stored", F.lit(False))
+            .unionByName(stored.withColumn("stored", F.lit(True)))
+            .groupBy(*batch.columns)
+            .agg(F.bool_or("stored").alias("stored"))
+            .where(~F.col("stored"))
+            .select(*stored.columns)
+            .hint("rebalance", PARTITION)
+        )
+        table.append(unseen.sortWithinPartitions(PARTITION, "vendor_received_date"))
+    finally:
+        batch.unpersist()

@@ -4,8 +4,6 @@ Each feed is a streaming aggregation: lines are reduced within their task, so a
 nothing, and a batch emits only the patients or months that it touched.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +23,7 @@ def progressed_patients(cohort: DataFrame, months: int = 6) -> Feed:
     add a patient to the list, change their row or take them off again.
     """
     changes = progression.intervals(progression.milestones(known(cohort, "service_from_date")))
-    apply = partial(_upsert_patients, keep=F.col("month_difference") > months)
-    return Feed(changes, progression.INTERVAL_COLUMNS, apply)
+    return _patient_list(changes, listed=F.col("month_difference") > months)
 
 
 def treated_patients(lines: DataFrame, therapy_rows: DataFrame, since_year: int = 2017) -> Feed:
@@ -51,17 +48,29 @@ def treated_patients(lines: DataFrame, therapy_rows: DataFrame, since_year: int
         .where(F.col("filled") & F.isnotnull("first_qualifying_date"))
         .drop("filled")
     )
-    return Feed(changes, dict(changes.dtypes), _upsert_patients)
+    return _patient_list(changes, listed=F.lit(True))
+
+
+def latest_states(stored: DataFrame) -> DataFrame:
+    """Each patient's row from the last batch that touched them."""
+    values = [name for name in stored.columns if name not in ("patient_id", "batch_id")]
+    newest = F.max(F.struct("batch_id", *values)).alias("state")
+    return stored.groupBy("patient_id").agg(newest).select("patient_id", "state.*")
+
+
+def _patient_list(changes: DataFrame, listed: Column) -> Feed:
+    """Append the patients that a batch touches; those whose latest row is ``listed`` count.
+
+    No stored file is read or rewritten, and a replayed batch only repeats its own rows.
+    """
+
+    def append(batch: DataFrame, batch_id: int, table: StoredTable) -> None:
+        table.append(batch.withColumn("batch_id", F.lit(batch_id)))
 
+    def current(stored: DataFrame) -> DataFrame:
+        return latest_states(stored).where(listed).drop("batch_id")
 
-def _upsert_patients(batch: DataFrame, table: StoredTable, keep: Column | None = None) -> None:
-    # The upsert reads the batch twice, and each uncached read would redo the state update.
-    batch.persist()
-    try:
-        if batch.count():
-            table.upsert(batch, ["patient_id"], keep)
-    finally:
-        batch.unpersist()
+    return Feed(changes, {**dict(changes.dtypes), "batch_id": "bigint"}, append, current)
 
 
 def monthly_counts(lines: DataFrame) -> Feed:
@@ -87,7 +96,7 @@ def monthly_counts(lines: DataFrame) -> Feed:
     return Feed(changes, MONTHLY_COLUMNS, _add_to_months)
 
 
-def _add_to_months(batch: DataFrame, table: StoredTable) -> None:
+def _add_to_months(batch: DataFrame, _batch_id: int, table: StoredTable) -> None:
     months = batch.groupBy("month_start").agg(
         F.max("lines").alias("lines"),
         F.count_if(F.col("first_seen") & F.isnotnull("patient_id")).alias("new_patients"),

@@ -7,6 +7,7 @@ import pytest
 from claimtrail.operators import deliveries
 from claimtrail.plans.catalogue import JOBS
 from claimtrail.plans.terms import Study
+from claimtrail.sources.merged import MergedTable
 from tests.support import physical_plan
 
 
@@ -61,9 +62,8 @@ def test_claims_are_scanned_once_and_never_joined_to_themselves(spark, small, ca
     assert "Join" not in plan
 
 
-def test_a_merge_shuffles_only_the_delivery(spark, small, workspace, capsys):
+def test_merged_lines_are_resolved_without_a_shuffle(spark, small, workspace, capsys):
     medical = Study(spark, small).medical
     table = workspace.table("lines", bucket_by=deliveries.LINE_KEY)
-    table.save(deliveries.latest_versions(medical))
-    plan = physical_plan(deliveries.merge_lines(table.read(), medical), capsys)
-    assert plan.count("hashpartitioning") == 1
+    merged = MergedTable(table, deliveries.latest_versions).merge(medical).merge(medical)
+    assert "Exchange" not in physical_plan(merged.read(), capsys)

@@ -1,6 +1,7 @@
 """A stream's table doesn't depend on how lines are batched, nor on stops along the way."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -70,6 +71,7 @@ def test_late_claims_add_change_and_remove_a_patient(spark, tmp_path, workspace,
         deliver(folder, "mx_claims", [late_claim])
         progressed = live.stream_progression(spark, folder, workspace=workspace)
         assert_rows(progressed.select("patient_id", "month_difference"), listed)
+    assert len(list(Path(workspace.folder("live_progression_states")).iterdir())) == 1
 
 
 def test_copies_in_a_small_later_file_are_dropped(spark, tmp_path, workspace):
@@ -81,6 +83,21 @@ def test_copies_in_a_small_later_file_are_dropped(spark, tmp_path, workspace):
     assert_same(stored, ask(folder, statement("stream_cohort_ingest")))
 
 
+def test_a_batch_of_one_day_reads_only_its_own_month(spark, tmp_path, workspace):
+    january, march = (visit("A", 0, vendor_received_date=day(when)) for when in (5, 70))
+    folder = write_folder(tmp_path, mx_claims=[january, march])
+    live.stream_cohort_ingest(spark, folder, workspace=workspace)
+    (other_month,) = Path(workspace.path).rglob("received_month=202001/*.parquet")
+    content = other_month.read_bytes()
+    # Spoilt on purpose for the length of the batch, which would fail if it opened the file.
+    other_month.write_bytes(b"not Parquet")
+    deliver(folder, "mx_claims", [march, march | {"patient_id": "B"}])
+    live.stream_cohort_ingest(spark, folder, workspace=workspace)
+    other_month.write_bytes(content)
+    stored = live.stream_cohort_ingest(spark, folder, workspace=workspace)
+    assert_rows(stored.select("patient_id"), [("A",), ("A",), ("B",)])
+
+
 def test_a_running_feed_picks_up_new_files(spark, tmp_path, workspace, configure):
     configure("spark.sql.shuffle.partitions", "2")
     folder = write_folder(tmp_path, mx_claims=[visit("A", 0), visit("A", "2099-12-31")])
