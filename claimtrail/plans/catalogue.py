@@ -15,6 +15,7 @@ from claimtrail.plans import (
     lookups,
     modelling,
     patients,
+    reporting,
     tables,
     treatment,
     upkeep,
@@ -25,6 +26,7 @@ Job = Callable[..., DataFrame]
 
 TOPICS = (
     tables,
+    reporting,
     funnel,
     audits,
     incidence,

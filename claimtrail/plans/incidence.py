@@ -7,6 +7,7 @@ from claimtrail.codes import THYROID, StudyCodes
 from claimtrail.operators import counts
 from claimtrail.operators.cohort import first_dates, select_lines
 from claimtrail.operators.skew import Lookup
+from claimtrail.plans.saved import SavedStudy
 from claimtrail.plans.terms import TERMS, Study
 from claimtrail.sources.workspace import Workspace
 
@@ -56,17 +57,17 @@ def yearly_new_patients(
     saved first if the workspace lacks it. A table that gives other counts, for instance because
     late claims have arrived since, is an error.
     """
-    lines = Study(spark, data_dir, codes).broad_lines()
+    saved = SavedStudy.of(Study(spark, data_dir, codes), workspace)
+    lines = saved.study.broad_lines()
     first_days = Lookup(first_dates(lines), ["patient_id", "service_from_date"])
-    table = (workspace or Workspace.scratch(spark)).table("first_diagnosis_table")
-    if not table.exists():
-        table.save(first_days.join(lines, "left_semi"))
+    table = saved.reuse("first_diagnosis_table", lambda: first_days.join(lines, "left_semi"))
     from_claims = counts.new_patients(first_days.facts)
-    compared = from_claims.join(counts.active_patients(table.read()), "year", "full")
-    agree = F.col("num_of_new_patients").eqNullSafe(F.col("num_of_patients"))
-    if mismatch := compared.where(~agree).first():
-        raise ValueError(f"{table.name} disagrees with the claims, for one in {mismatch.year}")
-    return from_claims.orderBy("year")
+    # One action makes both tallies, which have a row per calendar year.
+    both = from_claims.join(counts.active_patients(table.read()), "year", "full").toArrow()
+    for row in both.to_pylist():
+        if row["num_of_new_patients"] != row["num_of_patients"]:
+            raise ValueError(f"{table.name} disagrees with the claims, for one in {row['year']}")
+    return spark.createDataFrame(both.select(from_claims.columns)).orderBy("year")
 
 
 YEARLY_NEW_PATIENTS_SQL = f"""{TERMS}

@@ -4,8 +4,7 @@ Each job returns what it stored, read back. Unless a job says otherwise, it repl
 the workspace already has only if ``overwrite`` is set.
 """
 
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +15,15 @@ from claimtrail.functions import as_flag
 from claimtrail.operators import cohort, progression
 from claimtrail.operators.skew import cluster
 from claimtrail.plans.funnel import PROGRESSION_INTERVALS_SQL
+from claimtrail.plans.saved import BASE, SavedStudy
 from claimtrail.plans.terms import TERMS, Study
 from claimtrail.session import side_by_side
 from claimtrail.sources import files
 from claimtrail.sources.claims import ClaimsFolder
 from claimtrail.sources.schemas import BILLING, SERVICE_DATES, TABLES
-from claimtrail.sources.tables import StoredTable, register_table
+from claimtrail.sources.tables import register_table
 from claimtrail.sources.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 
 def register_claims_table(
     spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None
@@ -98,8 +96,8 @@ def cohort_table(
     Every line whose main diagnosis is on either cohort list is kept as it is, including copies and
     lines without an id or a date.
     """
-    table = (workspace or Workspace.scratch(spark)).table("cohort_table")
-    return table.save(Study(spark, data_dir, codes).broad_lines(), overwrite).read()
+    study = Study(spark, data_dir, codes)
+    return SavedStudy.of(study, workspace).save(BASE, study.broad_lines(), overwrite).read()
 
 
 COHORT_TABLE_SQL = f"{TERMS} SELECT * FROM broad"
@@ -118,8 +116,8 @@ def first_diagnosis_table(
     Ties and copies on that day all stay, so the table shows everything that was billed with the
     diagnosis. A line without an id or a date is never an index line.
     """
-    table = (workspace or Workspace.scratch(spark)).table("first_diagnosis_table")
-    return table.save(Study(spark, data_dir, codes).index_lines(), overwrite).read()
+    saved = SavedStudy.of(Study(spark, data_dir, codes), workspace)
+    return saved.save("first_diagnosis_table", saved.study.index_lines(), overwrite).read()
 
 
 FIRST_DIAGNOSIS_TABLE_SQL = f"{TERMS} SELECT * FROM index_lines"
@@ -140,8 +138,7 @@ def flagged_medical_table(
     """
     study = Study(spark, data_dir, codes)
     flagged = cohort.flag_medical(study.cohort_lines(), study.metastatic_codes)
-    table = (workspace or Workspace.scratch(spark)).table("flagged_medical_table")
-    return table.save(flagged, overwrite).read()
+    return SavedStudy.of(study, workspace).save("flagged_medical_table", flagged, overwrite).read()
 
 
 FLAGGED_MEDICAL_TABLE_SQL = f"""{TERMS}
@@ -168,8 +165,7 @@ def flagged_pharmacy_table(
     """
     study = Study(spark, data_dir, codes)
     flagged = cohort.flag_pharmacy(study.pharmacy, study.cohort_lines(), study.metastatic_codes)
-    table = (workspace or Workspace.scratch(spark)).table("flagged_pharmacy_table")
-    return table.save(flagged, overwrite).read()
+    return SavedStudy.of(study, workspace).save("flagged_pharmacy_table", flagged, overwrite).read()
 
 
 FLAGGED_PHARMACY_TABLE_SQL = f"""{TERMS}
@@ -194,14 +190,19 @@ def progression_table(
 
     The table is declared empty and then loaded, so its types don't depend on the query. The ids in
     ``progression_patients`` are for joining to other data. Both tables are read back and compared
-    in size.
+    in size. A table that is overwritten keeps its old rows until the new ones are all written.
     """
     workspace = workspace or Workspace.scratch(spark)
-    rows = progression.intervals(Study(spark, data_dir, codes).patients())
+    saved = SavedStudy(Study(spark, data_dir, codes), workspace)
+    rows = progression.intervals(saved.study.patients())
     table = workspace.table("progression_table")
     # An empty table holds nothing to lose, and is what a run that stopped before the load leaves.
     overwrite = overwrite or (table.exists() and table.read().isEmpty())
-    loaded = table.create(progression.INTERVAL_COLUMNS, overwrite).append(rows).read()
+    if table.exists():
+        table.save(rows, overwrite)
+    else:
+        table.create(progression.INTERVAL_COLUMNS, overwrite).append(rows)
+    loaded = table.annotate(saved.code_lists("progression_table")).read()
     ids = workspace.table("progression_patients").save(loaded.select("patient_id"), overwrite)
     if ids.read().count() != loaded.count():
         raise RuntimeError(f"{ids.name} and {table.name} differ in size; is another job writing?")
@@ -222,45 +223,18 @@ def full_study_run(
     """Build the study's five tables, carrying on where an earlier run in the workspace stopped.
 
     Finished tables are kept, unless ``overwrite`` asks for a new build of them all. Any that is
-    half written, empty or older than the base table is redone. The raw medical claims are scanned
-    once, for the base table; the other four are made from that, side by side. The result has the
-    stored rows and patients of each table.
+    half written or older than the base table is redone, and one built with other code lists is
+    refused. The raw medical claims are scanned once, for the base table; the other four are made
+    from that, side by side. The result has the stored rows and patients of each table.
     """
-    if not set(codes.primary) <= set(codes.broad):
-        raise ValueError("The broad code list must include the primary one")
-    workspace = workspace or Workspace.scratch(spark)
-    study = Study(spark, data_dir, codes)
-    metastatic = study.metastatic_codes
-    base_table = workspace.table("cohort_table")
-
-    def is_usable(table: StoredTable) -> bool:
-        return table.exists() and not table.is_older_than(base_table) and not table.read().isEmpty()
-
-    def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        table = workspace.table(name)
-        if overwrite or not is_usable(table):
-            table.save(build(), overwrite or table.exists())
-        else:
-            log.info("Keeping %s from an earlier run", table.name)
-        return table.read()
-
-    base = stored("cohort_table", study.broad_lines)
-    lines = cohort.select_lines(base, codes.primary)
-    patients = progression.milestones(cohort.flag_metastatic(lines, metastatic))
-    builds = {
-        "first_diagnosis_table": lambda: cohort.index_lines(base),
-        "flagged_medical_table": lambda: cohort.flag_medical(lines, metastatic),
-        "flagged_pharmacy_table": lambda: cohort.flag_pharmacy(study.pharmacy, lines, metastatic),
-        "progression_table": lambda: progression.intervals(patients),
-    }
-    derived = side_by_side(spark, *(partial(stored, *build) for build in builds.items()))
+    tables = SavedStudy.of(Study(spark, data_dir, codes), workspace).build_all(overwrite)
     sizes = [
         rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("num_of_rows"),
             F.count_distinct("patient_id").alias("num_of_patients"),
         )
-        for name, rows in [("cohort_table", base), *zip(builds, derived)]
+        for name, rows in tables.items()
     ]
     return reduce(DataFrame.union, sizes)
 
@@ -360,13 +334,12 @@ def flat_export(
     """Export the base table to a new ``folder`` for tools that can't read array columns.
 
     The base table is built first if the workspace lacks it. All rows are exported, without the
-    columns in ``leave_out``, which may also name columns that don't exist.
+    columns in ``leave_out``, which may also name columns that don't exist. A base table that was
+    built with other code lists is refused.
     """
-    workspace = workspace or Workspace.scratch(spark)
-    base = workspace.table("cohort_table")
-    if not base.exists():
-        base.save(Study(spark, data_dir, codes).broad_lines())
-    return files.export_flat(spark, base.location(), workspace.folder(folder), leave_out)
+    saved = SavedStudy.of(Study(spark, data_dir, codes), workspace)
+    base = saved.reuse(BASE, saved.study.broad_lines)
+    return files.export_flat(base.scan(), saved.workspace.folder(folder), leave_out)
 
 
 FLAT_EXPORT_SQL = f"{TERMS} SELECT * EXCLUDE (diagnosis_array) FROM broad"

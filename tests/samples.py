@@ -132,7 +132,7 @@ def dirty_tables(seed: int = 0, patients: int = 120, lines: int = 1500) -> dict[
             "service_from_date": date,
             "service_to_date": after(date, [-1, 0, 0, 0, 3]),
             "vendor_received_date": received(date),
-            "vendorname": pick(["north", "north", "south", "South"]),
+            "vendorname": pick(["north", "feed_dune", "south", "South"]),
             "vendor_claim_number": pick([str(number) for number in range(4 * lines)]),
             "service_number": pick(["1", "2"]),
             "total_claim_charge_amount_vendor": pick(

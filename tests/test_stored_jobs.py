@@ -9,11 +9,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from claimtrail import Workspace
+from claimtrail import StudyCodes, Workspace
 from claimtrail.operators import cohort, progression
-from claimtrail.plans import audits, incidence, tables, upkeep
+from claimtrail.plans import audits, incidence, reporting, tables, upkeep
 from claimtrail.plans.catalogue import statement
-from tests.samples import day, deliver, visit, write_folder
+from tests.samples import CODE_SETS, day, deliver, visit, write_folder
 from tests.support import ask, assert_rows, assert_same, rows
 
 
@@ -162,13 +162,82 @@ def test_refresh_needs_only_the_stored_table_and_the_new_claims(spark, tmp_path,
         arrived = [line | {"vendor_received_date": day(when)} for line in lines]
         return write_folder(tmp_path / when, mx_claims=arrived)
 
-    def refresh(folder):
-        refreshed = upkeep.progression_refresh(spark, folder, workspace=workspace)
+    def refresh(folder, compact=False):
+        refreshed = upkeep.progression_refresh(spark, folder, workspace=workspace, compact=compact)
         return refreshed.select("patient_id", "month_difference", "change_kind")
 
     old = [visit(patient, "2020-03-01") for patient in "ABCD"]
     old += [visit(patient, "2020-06-01", second="C787") for patient in "AB"]
     refresh(received("2020-12-31", old))
     new = received("2021-01-01", [visit("B", "2020-01-01"), visit("C", 366, second="C787")])
-    assert_rows(refresh(new), [("A", 3, "unchanged"), ("B", 5, "updated"), ("C", 10, "inserted")])
-    assert_rows(refresh(new).drop("change_kind"), [("A", 3), ("B", 5), ("C", 10)])
+    changes = [("A", 3, "unchanged"), ("B", 5, "updated"), ("C", 10, "inserted")]
+    for compact in (False, False, True):
+        assert_rows(refresh(new, compact=compact), changes)
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_lines_of_any_received_date_are_merged_by_appending(spark, tmp_path, workspace, order):
+    lines = [
+        visit("A", "2020-09-01", second="C787"),
+        visit("A", "2020-01-01", vendor_received_date=day("2020-02-01")),
+        visit("A", "2020-05-01", vendor_received_date=day("2021-03-01")),
+    ]
+    files = set()
+    for number in order:
+        key = {"vendorname": "north", "vendor_claim_number": "1", "service_number": str(number)}
+        folder = write_folder(tmp_path / str(number), mx_claims=[lines[number] | key])
+        current = upkeep.claim_line_upsert(spark, folder, workspace=workspace)
+        refreshed = upkeep.progression_refresh(spark, folder, workspace=workspace)
+        earlier, files = files, {*current.inputFiles(), *refreshed.inputFiles()}
+        assert earlier < files
+    assert_rows(refreshed, [("A", day("2020-01-01"), day("2020-09-01"), 8, "unchanged")])
+    assert {folder.name[:10] for folder in Path(workspace.path).glob("*/v*")} == {"v000000001"}
+    assert_rows(current.select("service_number"), [("0",), ("1",), ("2",)])
+
+    compacted = upkeep.claim_line_upsert(spark, folder, workspace=workspace, compact=True)
+    assert_rows(compacted, rows(current))
+    assert workspace.table("line_versions").scan().count() == 3
+
+
+def test_the_report_needs_no_claims_once_its_tables_are_stored(spark, dirty, workspace, tmp_path):
+    names = {table: workspace.table_name(table) for table in ("mx_claims", "rx_claims")}
+    for table, name in names.items():
+        spark.catalog.createTable(name, f"{dirty}/{table}.parquet")
+    lists_only = str(tmp_path / "lists")
+    deliver(lists_only, "code_sets", CODE_SETS)
+    reporting.study_report(
+        spark,
+        lists_only,
+        workspace=workspace,
+        storage_format="orc",
+        medical_table=names["mx_claims"],
+        pharmacy_table=names["rx_claims"],
+    )
+    assert {file.suffix for file in Path(workspace.path).rglob("part-*")} == {".orc"}
+
+    restarted = Workspace(spark, f"{workspace.database}_restarted", workspace.path)
+    report = reporting.study_report(spark, lists_only, workspace=restarted)
+    assert_same(report, ask(dirty, statement("study_report")))
+    for job, codes in [
+        (reporting.study_report, StudyCodes(metastatic=["C787"])),
+        (tables.full_study_run, StudyCodes(primary=["E119"])),
+        (tables.flat_export, StudyCodes(primary=["E119"])),
+    ]:
+        with pytest.raises(ValueError, match="other code lists"):
+            job(spark, dirty, codes=codes, workspace=restarted)
+
+
+def test_a_stopped_withdrawal_ends_like_a_build_without_the_vendor(
+    spark, dirty, workspace, monkeypatch
+):
+    tables.full_study_run(spark, dirty, workspace=workspace)
+    with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException, match="power cut"):
+        patch.setattr(cohort, "flag_pharmacy", cut_off)
+        reporting.feed_withdrawal(spark, dirty, workspace=workspace)
+    for _ in range(2):
+        affected = reporting.feed_withdrawal(spark, dirty, workspace=workspace)
+        assert_same(affected, ask(dirty, statement("feed_withdrawal")))
+    others = "(FROM mx_claims WHERE vendorname IS DISTINCT FROM 'feed_dune')"
+    for name, *_ in rows(ask(dirty, statement("full_study_run"))):
+        expected = ask(dirty, statement(name).replace("mx_claims", others))
+        assert_same(spark.table(f"{workspace.database}.{name}"), expected)
