@@ -245,7 +245,10 @@ def persistence(
     )
     days, share = F.col("duration_days"), F.col("survival")
     shares = [
-        F.min(F.when(days <= landmark, share).otherwise(1)).alias(f"share_after_{landmark}")
+        F.when(
+            (F.max(days) >= landmark) | (F.min(share) == 0),
+            F.min(F.when(days <= landmark, share).otherwise(1)),
+        ).alias(f"share_after_{landmark}")
         for landmark in landmarks
     ]
     return (

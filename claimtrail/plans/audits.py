@@ -4,9 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtrail.codes import THYROID, StudyCodes
-from claimtrail.operators import linkage, progression, roster, sensitivity
+from claimtrail.operators import flags, linkage, progression, roster, sensitivity
 from claimtrail.plans import tables
-from claimtrail.plans.terms import CLEANED, FIVE_CODES, GAP_MONTHS, STAGE_COUNTS, TERMS, Study
+from claimtrail.plans.terms import (
+    CLEANED,
+    FIVE_CODES,
+    GAP_MONTHS,
+    STAGE_COUNTS,
+    TERMS,
+    Study,
+    over_plausible_lines,
+)
 from claimtrail.plans.upkeep import PATIENT_ID_LINKAGE_SQL
 from claimtrail.sources.workspace import Workspace
 
@@ -78,6 +86,29 @@ FROM ({FLAG_COUNTS_MX_SQL}) UNPIVOT (num_stored FOR measure IN (COLUMNS(*)))
 """
 
 
+def pharmacy_flag_audit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str,
+    codes: StudyCodes = THYROID,
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """Recount the flags of a stored pharmacy ``table``, and set its wrongly flagged rows aside.
+
+    The right flags are those of ``flagged_pharmacy_table``, worked out from the audited table and
+    the code lists alone. For each flag the result counts the patients who have it, stored and
+    rightly, the rows that are wrongly 1, wrongly 0 or neither, and their patients. Those rows
+    replace ``misflagged_fills``, with both versions of their flags. The table itself is only read.
+    """
+    metastatic = Study(spark, data_dir, codes).metastatic_codes
+    audited = flags.with_right_flags(spark.table(table), metastatic)
+    first, secondary = map(flags.is_wrong, flags.FLAGS)
+    aside = (workspace or Workspace.scratch(spark)).table("misflagged_fills")
+    aside.save(audited.where(first | secondary), overwrite=True)
+    return flags.count_errors(audited)
+
+
 def roster_gap(spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID) -> DataFrame:
     """Count the roster's patients, and the patients metastatic on their index date whom it lacks.
 
@@ -207,14 +238,14 @@ def confirmed_funnel(
 
     A code is also billed for a test that rules the disease out. The usual guard, applied here to
     both the cancer and the metastasis, is to ask for two lines at least ``days_apart``. The result
-    is one row with a column per stage.
+    is one row with a column per stage. Lines with impossible dates are ignored.
     """
-    lines = Study(spark, data_dir, codes).marked_lines()
+    lines = Study(spark, data_dir, codes, plausible=True).marked_lines()
     confirmed = sensitivity.confirmed_milestones(lines, days_apart)
     return confirmed.agg(*progression.stage_columns(months))
 
 
-CONFIRMED_FUNNEL_SQL = f"""{TERMS},
+CONFIRMED_FUNNEL_SQL = over_plausible_lines(f"""{TERMS},
 people AS (
     SELECT * REPLACE (EXISTS (
         FROM cohort c WHERE c.patient_id = p.patient_id AND c.metastatic
@@ -226,7 +257,7 @@ people AS (
 )
 SELECT {STAGE_COUNTS}
 FROM (SELECT * REPLACE (if(metastatic, gap_months, NULL) AS gap_months) FROM people)
-"""
+""")
 
 
 def person_funnel(

@@ -12,7 +12,8 @@ from claimtrail.codes import (
     TRACED_DRUG_NAME,
     StudyCodes,
 )
-from claimtrail.operators import cohort
+from claimtrail.functions import is_listed
+from claimtrail.operators import cohort, counts
 from claimtrail.plans.tables import FIRST_DIAGNOSIS_TABLE_SQL, FLAGGED_MEDICAL_TABLE_SQL
 from claimtrail.plans.terms import TERMS, Study
 from claimtrail.sources.schemas import DIAGNOSIS_COLUMNS
@@ -66,16 +67,23 @@ WHERE national_drug_code IN {PHARMACY_DRUG_CODES} OR ndc_nationaldrugcode IN {PH
 """
 
 
+def _of_patients(lines: DataFrame, ids: Sequence[str | None] | str) -> DataFrame:
+    """The lines of ids given as literals, which reach the scan as a filter."""
+    return lines.where(F.col("patient_id").isin([ids] if isinstance(ids, str) else list(ids)))
+
+
 def patient_diagnoses(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, ids: Sequence[str] = ()
 ) -> DataFrame:
     """Show the five diagnoses and the drug on each cohort line of the patients under review.
 
-    Analysts ask for patients through ``review_requests``. Ids must match exactly, and asking twice
-    doesn't repeat a line.
+    Analysts ask for patients by their ``ids`` or else through ``review_requests``. Ids must match
+    exactly, and asking twice doesn't repeat a line.
     """
     study = Study(spark, data_dir, codes)
     lines = study.cohort_lines().select("patient_id", *DIAGNOSIS_COLUMNS, "ndc_proprietaryname")
+    if ids:
+        return _of_patients(lines, ids)
     return cohort.lines_of_patients(lines, study.folder.read("review_requests"))
 
 
@@ -86,17 +94,20 @@ FROM cohort SEMI JOIN review_requests USING (patient_id)
 
 
 def patient_missing_procedure(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, ids: Sequence[str] = ()
 ) -> DataFrame:
     """Fetch the index lines without a procedure code for the patients under review.
 
     These lines make up the null group of ``index_procedures``; all their columns are given, to help
-    tell what they were for.
+    tell what they were for. ``ids`` may name the patients in place of ``review_requests``.
     """
     study = Study(spark, data_dir, codes)
-    requested = cohort.patient_ids(study.folder.read("review_requests"))
-    first_days = cohort.first_dates(study.broad_lines()).join(requested, "patient_id", "left_semi")
-    return cohort.lines_on(study.broad_lines().where(F.isnull("procedure_code")), first_days)
+    lines = _of_patients(study.broad_lines(), ids) if ids else study.broad_lines()
+    first_days = cohort.first_dates(lines)
+    if not ids:
+        requested = cohort.patient_ids(study.folder.read("review_requests"))
+        first_days = first_days.join(requested, "patient_id", "left_semi")
+    return cohort.lines_on(lines.where(F.isnull("procedure_code")), first_days)
 
 
 PATIENT_MISSING_PROCEDURE_SQL = f"""{TERMS}
@@ -104,6 +115,63 @@ SELECT * FROM index_lines SEMI JOIN review_requests USING (patient_id) WHERE pro
 """
 
 
+def patient_chart(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ids: Sequence[str] = (),
+    busiest: int = 10,
+    codes: StudyCodes = THYROID,
+) -> DataFrame:
+    """Fetch every medical and pharmacy line of the patients with the given ``ids``.
+
+    ``is_index_line`` marks the lines of their first diagnosis. Ids must match exactly; unknown and
+    repeated ones add nothing. Without ids, the chart is that of the ``busiest`` patients by index
+    lines, whose first day is the likeliest to hold duplicates.
+    """
+    study = Study(spark, data_dir, codes)
+    if ids in ((), []):
+        sizes = counts.index_line_counts(study.broad_lines())
+        ids = [row[0] for row in sizes.orderBy(F.desc("num_of_claims"), "patient_id").take(busiest)]
+    first_days = cohort.first_dates(_of_patients(study.broad_lines(), ids))
+    is_index_line = (F.col("on_first_day") == 1) & is_listed("diagnosis_code_1", codes.broad)
+    visits = cohort.flag_days(_of_patients(study.medical, ids), first_days, "on_first_day").select(
+        "patient_id",
+        F.lit("medical").alias("source"),
+        F.col("service_from_date").alias("service_date"),
+        *DIAGNOSIS_COLUMNS,
+        "procedure_code",
+        "ndc_proprietaryname",
+        F.coalesce(is_index_line, F.lit(False)).alias("is_index_line"),
+    )
+    fills = _of_patients(study.pharmacy, ids).select(
+        "patient_id",
+        F.lit("pharmacy").alias("source"),
+        F.col("date_of_service").alias("service_date"),
+        F.col("diagnosis_code").alias("diagnosis_code_1"),
+        "ndc_proprietaryname",
+        F.lit(False).alias("is_index_line"),
+    )
+    return visits.unionByName(fills, allowMissingColumns=True)
+
+
+PATIENT_CHART_SQL = f"""{TERMS},
+chosen AS (
+    SELECT patient_id, min(service_from_date) AS first_day FROM index_lines
+    GROUP BY patient_id ORDER BY count(*) DESC, patient_id LIMIT 10
+)
+SELECT patient_id, 'medical' AS source, service_from_date AS service_date,
+       {", ".join(DIAGNOSIS_COLUMNS)}, procedure_code, ndc_proprietaryname,
+       (service_from_date = first_day AND diagnosis_code_1 IN {THYROID.broad}) IS true
+           AS is_index_line
+FROM mx_claims JOIN chosen USING (patient_id)
+UNION ALL
+SELECT patient_id, 'pharmacy', date_of_service, diagnosis_code, NULL, NULL, NULL, NULL, NULL,
+       ndc_proprietaryname, false
+FROM rx_claims JOIN chosen USING (patient_id)
+"""
+
+
 def index_records(spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID) -> DataFrame:
     """Fetch the rows of ``first_diagnosis_table`` straight from the claims, storing no table."""
     return Study(spark, data_dir, codes).index_lines()

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtrail.codes import THYROID, StudyCodes
-from claimtrail.operators import histories, payers
+from claimtrail.operators import histories, panel, payers
 from claimtrail.operators.counts import service_dates
-from claimtrail.plans.terms import TERMS, Study
+from claimtrail.plans.terms import TERMS, Study, over_plausible_lines
 from claimtrail.sources.workspace import Workspace
 
 
@@ -118,6 +118,52 @@ WHERE service_from_date BETWEEN start_date AND start_date + 179 GROUP BY ALL
 """
 
 
+def patient_month_panel(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    codes: StudyCodes = THYROID,
+    workspace: Workspace | None = None,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Store a row per patient and calendar month, as the basis for analyses over time.
+
+    The months run without gaps from that of the index date to that of the patient's last line of
+    any kind. Each says whether they were ``metastatic`` by then, on how many days they had a visit
+    or a fill, and how many days some therapy fill covered. Leftover supply isn't carried over, and
+    lines with null or impossible dates are ignored.
+    """
+    study = Study(spark, data_dir, codes, plausible=True)
+    months = panel.patient_months(
+        study.medical, study.pharmacy, codes.primary, study.metastatic_codes, study.therapies
+    )
+    table = (workspace or Workspace.scratch(spark)).table("patient_month_panel")
+    return table.save(months, overwrite).read()
+
+
+PATIENT_MONTH_PANEL_SQL = over_plausible_lines(f"""{TERMS},
+days AS (
+    SELECT patient_id, service_from_date AS day, 'visit' AS kind FROM mx_claims
+    UNION SELECT patient_id, date_of_service, 'fill' FROM rx_claims
+    UNION SELECT patient_id, fill_date + unnest(range(days_supply))::INT, 'supply' FROM fills
+),
+months AS (
+    SELECT patient_id, index_date, metastasis_date, unnest(generate_series(
+        date_trunc('month', index_date), max(day) FILTER (kind <> 'supply'), INTERVAL 1 MONTH
+    ))::DATE AS month_start
+    FROM patients JOIN days USING (patient_id) GROUP BY 1, 2, 3
+)
+SELECT m.patient_id, month_start, date_diff('month', index_date, month_start)::INT AS month_no,
+       (date_trunc('month', metastasis_date) <= month_start) IS true AS metastatic,
+       count(*) FILTER (kind = 'visit') AS num_of_visit_days,
+       count(*) FILTER (kind = 'fill') AS num_of_fill_days,
+       count(*) FILTER (kind = 'supply') AS therapy_days
+FROM months m LEFT JOIN days d
+  ON d.patient_id = m.patient_id AND date_trunc('month', day) = month_start
+GROUP BY 1, 2, 3, 4
+""")
+
+
 def observation_periods(
     spark: SparkSession, data_dir: str, *, max_gap_days: int = 365
 ) -> DataFrame:
@@ -125,13 +171,13 @@ def observation_periods(
 
     Claims come without enrolment records, so activity has to stand in for them. A period lasts
     until more than ``max_gap_days`` pass between two medical or pharmacy lines. Only inside a
-    period does the absence of a code mean anything.
+    period does the absence of a code mean anything. Lines with impossible dates are ignored.
     """
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, plausible=True)
     return histories.active_periods(service_dates(study.medical, study.pharmacy), max_gap_days)
 
 
-OBSERVATION_PERIODS_SQL = """
+OBSERVATION_PERIODS_SQL = over_plausible_lines("""
 WITH seen AS (
     SELECT patient_id, service_from_date AS day FROM mx_claims
     UNION ALL SELECT patient_id, date_of_service FROM rx_claims
@@ -147,7 +193,7 @@ numbered AS (
 SELECT patient_id, (breaks + 1)::INT AS period_no, min(day) AS start_date, max(day) AS end_date,
        count(*) AS num_of_lines
 FROM numbered GROUP BY patient_id, breaks
-"""
+""")
 
 
 def fill_diagnosis_backfill(

@@ -1,10 +1,11 @@
 """Cancer therapies: who gets them, how soon, in what order and how faithfully."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimtrail.codes import THYROID, StudyCodes
-from claimtrail.operators import therapy
-from claimtrail.plans.terms import TERMS, Study
+from claimtrail.operators import signals, therapy
+from claimtrail.plans.terms import FIVE_CODES, TERMS, Study, over_plausible_lines
 
 
 def treated_metastatic(
@@ -225,13 +226,19 @@ def therapy_persistence(
 
     A patient's first period of ``therapy_episodes`` counts as stopped only if they still filled
     some drug more than ``max_gap_days`` after it. The shares still on therapy and ``median_days``
-    are Kaplan-Meier estimates; the median is null while over half are still on it.
+    are Kaplan-Meier estimates; the median is null while over half are still on it, and a share is
+    null if nobody was followed that long. Fills with impossible dates are ignored.
     """
-    study = Study(spark, data_dir, codes)
+    study = Study(spark, data_dir, codes, plausible=True)
     return therapy.persistence(study.fills(), study.pharmacy, max_gap_days)
 
 
-THERAPY_PERSISTENCE_SQL = f"""
+_SHARES = ", ".join(
+    f"if(max(days) >= {day} OR min(share) = 0, coalesce(min(share) FILTER (days <= {day}), 1),"
+    f" NULL) AS share_after_{day}"
+    for day in (90, 180, 365)
+)
+THERAPY_PERSISTENCE_SQL = over_plausible_lines(f"""
 WITH first_episodes AS (
     SELECT DISTINCT ON (patient_id, therapy) *,
            (SELECT max(date_of_service) FROM rx_claims WHERE patient_id = e.patient_id) AS last_seen
@@ -252,11 +259,9 @@ curve AS (
 )
 SELECT therapy, count(*) AS num_of_patients, count(*) FILTER (stopped) AS num_stopped,
        min(days) FILTER (round(share, 9) <= 0.5) AS median_days,
-       coalesce(min(share) FILTER (days <= 90), 1) AS share_after_90,
-       coalesce(min(share) FILTER (days <= 180), 1) AS share_after_180,
-       coalesce(min(share) FILTER (days <= 365), 1) AS share_after_365
+       {_SHARES}
 FROM curve GROUP BY therapy
-"""
+""")
 
 
 def therapy_adherence(
@@ -288,3 +293,44 @@ cupboard(patient_id, therapy, start_date, days, stock, covered_days) AS (
 SELECT patient_id, therapy, start_date, covered_days, covered_days / 180 AS share_covered
 FROM cupboard WHERE days = 180
 """
+
+
+def therapy_diagnosis_signals(
+    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, days: int = 180
+) -> DataFrame:
+    """Screen all diagnoses for possible side effects and triggers of each therapy.
+
+    For each pair, count the patients in whom the diagnosis first appears up to ``days`` before or
+    after their first fill. A surplus after hints at a side effect, and one before at a reason to
+    prescribe. ``p_value`` tests the balance exactly; ``q_value`` is the false discovery rate at
+    which the pair would be reported. Lines with null or impossible dates are ignored.
+    """
+    study = Study(spark, data_dir, codes, plausible=True)
+    pairs = signals.onsets_around_starts(study.medical, study.fills(), days)
+    p_value = signals.sign_test(F.col("num_before"), F.col("num_after"))
+    return signals.with_q_values(pairs.withColumn("p_value", p_value))
+
+
+THERAPY_DIAGNOSIS_SIGNALS_SQL = over_plausible_lines(f"""{TERMS},
+starts AS (SELECT patient_id, therapy, min(fill_date) AS start FROM fills GROUP BY ALL),
+onsets AS (
+    SELECT patient_id, diagnosis_code, min(service_from_date) AS onset
+    FROM (SELECT *, unnest({FIVE_CODES}) AS diagnosis_code FROM mx_claims)
+    WHERE diagnosis_code <> '' GROUP BY ALL
+),
+pairs AS (
+    SELECT therapy, diagnosis_code, count(*) FILTER (onset < start) AS num_before,
+           count(*) FILTER (onset > start) AS num_after, count(*) AS n
+    FROM starts JOIN onsets USING (patient_id) WHERE abs(onset - start) BETWEEN 1 AND 180
+    GROUP BY ALL
+),
+tested AS (
+    SELECT * EXCLUDE (n), greatest(1e-12, least(1, 2 * list_sum([
+        exp(lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) - n * ln(2))
+        FOR k IN range(least(num_before, num_after) + 1)
+    ]))) AS p_value
+    FROM pairs
+)
+SELECT * EXCLUDE (scaled), min(scaled) OVER (ORDER BY p_value DESC) AS q_value
+FROM (SELECT *, p_value / cume_dist() OVER (ORDER BY p_value) AS scaled FROM tested)
+""")
