@@ -17,12 +17,11 @@ from claimtrail.llm.columns import let, whole_text, words
 from claimtrail.llm.scratch import store
 
 BITS = 64
-MAX_RADIUS = 16
 # A term's weight is its count times its length, each up to a ceiling. Frequent words are short, so
 # this mutes them as IDF would, yet a fingerprint doesn't depend on the rest of the corpus.
 COUNT_CEILING = 3
 LENGTH_CEILING = 16
-_MAX_TABLES = 64
+_MAX_TABLES = 256
 
 
 def fingerprint_documents(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -77,20 +76,23 @@ def likeness(one: Column, other: Column) -> Column:
     return 1 - distance(one, other) / BITS
 
 
-def find_neighbours(prints: DataFrame, radius: int = 3, *, tile_size: int = 512) -> DataFrame:
+def find_neighbours(
+    prints: DataFrame, radius: int = 3, *, lead_blocks: int = 3, tile_size: int = 512
+) -> DataFrame:
     """Each distinct ``fingerprint`` that has any, with all ``neighbours`` within ``radius`` bits.
 
     The bits are cut into blocks, of which two neighbours differ in at most ``radius``. There is a
-    table for each choice of the other blocks, permuted to the front, and neighbours share that
+    table for each choice of ``lead_blocks`` more, permuted to the front, and neighbours share that
     prefix in at least one table. A crowded prefix is dealt into tiles of about ``tile_size``, each
     pair of which is compared separately, so nothing is missed and no task holds it whole.
 
-    Null fingerprints are ignored, and copies count once.
+    The defaults give 20 tables with prefixes of about 32 bits, which suit billions of texts; the
+    result is the same for any. Null fingerprints are ignored, and copies count once.
     """
-    require_range("radius", radius, 0, MAX_RADIUS)
+    require_range("radius", radius, 0)
     require_range("tile_size", tile_size, 1)
+    prefixes = _table_prefixes(radius, lead_blocks)
     distinct = store(prints.select("fingerprint").dropna().distinct())
-    prefixes = _table_prefixes(radius, distinct.count())
     entries = distinct.select("fingerprint", F.posexplode(prefixes).alias("table", "prefix"))
     bucket = ["table", "prefix"]
     crowded = store(
@@ -124,18 +126,11 @@ def find_neighbours(prints: DataFrame, radius: int = 3, *, tile_size: int = 512)
     return meetings.select(F.inline(both)).groupBy("fingerprint").agg(united.alias("neighbours"))
 
 
-def _table_prefixes(radius: int, fingerprints: int) -> Column:
-    """The leading bits of a fingerprint in each table.
-
-    More blocks make more tables but longer prefixes. There are just enough for a prefix to be
-    seldom shared by chance; the neighbours found are the same for any number.
-    """
-    blocks = max(radius + 1, 2)
-    while (
-        2 ** (BITS * (blocks - radius) / blocks) < fingerprints
-        and math.comb(blocks + 1, radius) <= _MAX_TABLES
-    ):
-        blocks += 1
+def _table_prefixes(radius: int, lead_blocks: int) -> Column:
+    """The leading bits of a fingerprint in each table."""
+    blocks = radius + lead_blocks
+    require_range("lead_blocks", lead_blocks, 1 if radius else 2, BITS - radius)
+    require_range("the number of tables", math.comb(blocks, radius), 1, _MAX_TABLES)
 
     def append(prefix: Column, block: tuple[int, int]) -> Column:
         start, end = block
@@ -143,5 +138,5 @@ def _table_prefixes(radius: int, fingerprints: int) -> Column:
         return F.shiftleft(prefix, end - start).bitwiseOR(bits)
 
     spans = pairwise(BITS * number // blocks for number in range(blocks + 1))
-    leads = combinations(spans, blocks - radius)
+    leads = combinations(spans, lead_blocks)
     return F.array(*(reduce(append, lead, F.lit(0).cast("bigint")) for lead in leads))
