@@ -83,16 +83,16 @@ def assign_shards(
         else:
             groups = store(_groups(points, max(heaviest, _GROUP_TOLERANCE * total / shards)))
             points, rows = scratch.store(_regroup(points, groups)), _regroup(rows, groups)
-        points, rows = _at_root(points, ranges), _at_root(rows, ranges)
+        points, rows = _on_grid(points, ranges), _on_grid(rows, ranges)
 
         # A node's number is its position in ``leaves``, which says how many shards it must make.
-        leaves = [shards]
+        leaves, tree = [shards], []
         while max(leaves) > 1:
-            split = _split(points, leaves, len(axes), _CUT_TOLERANCE * total / shards)
-            points, rows = points.withColumn("node", split), rows.withColumn("node", split)
+            at_nodes = points.withColumn("node", _descend(tree))
+            tree.append(_split(at_nodes, leaves, len(axes), _CUT_TOLERANCE * total / shards))
             leaves = [half for count in leaves for half in (count - count // 2, count // 2)]
 
-    shard = constant(list(accumulate(leaves, initial=0)), "int")[F.col("node")]
+    shard = constant(list(accumulate(leaves, initial=0)), "int")[_descend(tree)]
     placed = rows.select("row", "own", shard.alias("shard"))
     return number_rows(placed, ["shard"], "own", "slot").select("row.*", "shard", "slot")
 
@@ -132,32 +132,48 @@ def _regroup(points: DataFrame, groups: DataFrame) -> DataFrame:
     return moved.drop("home", "heavy")
 
 
-def _at_root(points: DataFrame, ranges: list[list[float]]) -> DataFrame:
+def _on_grid(points: DataFrame, ranges: list[list[float]]) -> DataFrame:
     """Scale all dimensions to the same grid, on which 0 stands for null."""
     steps = []
     for axis, (low, high) in enumerate(ranges):
         share = (F.col("place")[axis] - low) / (1 if low == high else high - low)
         step = (share * (2**_COORDINATE_BITS - 2)).try_cast("bigint") + 1
         steps.append(F.coalesce(step, F.lit(0)))
-    return points.withColumns({"place": F.array(*steps), "node": F.lit(0)})
+    return points.withColumn("place", F.array(*steps))
 
 
-def _split(points: DataFrame, leaves: list[int], dimensions: int, tolerance: float) -> Column:
-    """Choose the axis and the cut of every node, and return the child that a row then goes to."""
-    place, node = F.col("place"), F.col("node")
-    widths = F.array(*(F.max(place[axis]) - F.min(place[axis]) for axis in range(dimensions)))
-    axes, goals = [0] * len(leaves), {}
-    for number, weight, width in points.groupBy("node").agg(F.sum("weight"), widths).collect():
-        if (count := leaves[number]) > 1:
-            axes[number] = width.index(max(width))
-            goals[number] = weight * (count - count // 2) / count
-    key = place[constant(axes, "int")[node]]
+def _sort_key(axis: Column, seed: Column) -> Column:
+    key = F.col("place")[axis]
     for column, bits in (("family", _GROUP_BITS), ("part", _ROW_BITS)):
-        tie = F.xxhash64(column, F.lit(bits), F.lit(len(leaves)))
+        tie = F.xxhash64(column, F.lit(bits), seed)
         key = F.shiftleft(key, bits) + F.shiftrightunsigned(tie, 64 - bits)
+    return key
+
+
+def _descend(tree: list[dict]) -> Column:
+    """The node at which a row ends up. A fold keeps the plan's size the same at any depth."""
+
+    def step(node: Column, level: Column) -> Column:
+        beyond = _sort_key(level["axes"][node], level["seed"]) > level["cuts"][node]
+        return node * 2 + beyond.cast("int")
+
+    levels = constant(tree, "struct<seed: int, axes: array<int>, cuts: array<bigint>>")
+    return F.aggregate(levels, F.lit(0), step)
+
+
+def _split(points: DataFrame, leaves: list[int], dimensions: int, tolerance: float) -> dict:
+    """The next level of the tree: the axis and the cut of every node."""
+    place, seed = F.col("place"), len(leaves)
+    widths = F.array(*(F.max(place[axis]) - F.min(place[axis]) for axis in range(dimensions)))
+    axes, goals = [0] * len(leaves), {}
+    for node, weight, width in points.groupBy("node").agg(F.sum("weight"), widths).collect():
+        if (count := leaves[node]) > 1:
+            axes[node] = width.index(max(width))
+            goals[node] = weight * (count - count // 2) / count
+    key = _sort_key(constant(axes, "int")[F.col("node")], F.lit(seed))
     keyed = points.select("node", "weight", key.alias("key"))
     cuts = _weighted_cuts(keyed, len(leaves), goals, tolerance)
-    return node * 2 + (key > constant(cuts, "bigint")[node]).cast("int")
+    return {"seed": seed, "axes": axes, "cuts": cuts}
 
 
 def _weighted_cuts(
@@ -171,13 +187,13 @@ def _weighted_cuts(
         bounds = [searches[node][:2] if node in searches else None for node in range(nodes)]
         bound = constant(bounds, "array<bigint>")[F.col("node")]
         step = quotient(bound[1] - bound[0], bins) + 1
-        histogram = (
-            keyed.where(F.col("key").between(bound[0], bound[1]))
-            .groupBy("node", quotient(F.col("key") - bound[0], step).alias("bin"))
-            .agg(F.min("key"), F.max("key"), F.sum("weight"))
-        )
+        key = F.col("key")
+        # A filter here would be pushed down and descend the tree again for each mention of a node.
+        within = F.when(key.between(bound[0], bound[1]), quotient(key - bound[0], step))
+        totals = keyed.groupBy("node", within).agg(F.min(key), F.max(key), F.sum("weight"))
+        histogram = sorted(row for row in totals.collect() if row[1] is not None)
         narrowed = {}
-        for node, its_bins in groupby(sorted(histogram.collect()), itemgetter(0)):
+        for node, its_bins in groupby(histogram, itemgetter(0)):
             missing = searches[node][2]
             for _, _, low, high, weight in its_bins:
                 if weight >= missing:

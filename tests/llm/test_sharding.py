@@ -55,6 +55,12 @@ def test_hot_values_are_split_and_small_groups_are_not(spark):
     assert set(homes.values()) == {1}
 
 
+def test_a_deep_tree(spark):
+    line = spark.range(3000).selectExpr("id AS doc_id")
+    shards = by_shard(assign_shards(line, ["doc_id"], target_bytes=20, size=F.lit(1)).collect())
+    assert all(row.doc_id // 20 == shard for shard, rows in shards.items() for row in rows)
+
+
 def test_odd_documents(spark):
     assigned = assign_shards(frame(spark, ODD, clashing=True), ["lang", "doc_id"], shards=3)
     found = assert_carried(assigned, ("shard", "slot"))
