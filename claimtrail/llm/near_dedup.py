@@ -80,17 +80,21 @@ def drop_near_duplicates(
     It is the row with the smallest id, null counting as the greatest. Among rows that tie, or are
     repeated, the choice is arbitrary but repeatable.
     """
+
+    def identity(text_hash: Column) -> Column:
+        # A struct would be cast for the join, after which the window would shuffle the texts again.
+        return F.concat_ws(":", text_hash, "doc_id")
+
     keepers = store(
         _group(docs, shingle_words, max_distance, slab_size)
         .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
         .groupBy("root", "doc_id")
         .agg(F.min("text_hash").alias("text_hash"))
-        .select(F.struct("doc_id", "text_hash").alias("identity"))
+        .select(identity(F.col("text_hash")).alias("identity"))
     )
-    identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     copy = F.row_number().over(Window.partitionBy("identity").orderBy("tie"))
     return (
-        carry(docs, identity=identity)
+        carry(docs, identity=identity(F.xxhash64("text")))
         .join(keepers, "identity", "left_semi")
         .withColumn("tie", F.xxhash64(F.col("row").dropFields("text").cast("string")))
         .withColumn("copy", copy)
