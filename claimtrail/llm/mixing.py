@@ -98,7 +98,8 @@ def mix_sources(
             n_tokens=F.greatest(counted.cast("bigint"), F.lit(1)),
         )
         .withColumn("draw", F.xxhash64(F.lit(seed), "row.doc_id", "n_tokens"))
-        .withColumn("block", F.pmod("draw", blocks))
+        # Unless the block is plainly never null, the join adds a filter that counts tokens again.
+        .withColumn("block", F.coalesce(F.pmod("draw", blocks), F.lit(0)))
     )
     block = ["source", "block"]
     with Scratch() as scratch:
