@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.functions import (
@@ -17,6 +17,7 @@ from claimtrail.functions import (
 from claimtrail.operators.cohort import known
 from claimtrail.sources.claims import inline_if_short
 from claimtrail.sources.schemas import DIAGNOSIS_COLUMNS
+from claimtrail.sources.workspace import materialize
 
 
 def overlap(lines: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
@@ -138,26 +139,24 @@ def code_coverage(medical: DataFrame, members: DataFrame) -> DataFrame:
     cleaned = F.when(all_clean(*DIAGNOSIS_COLUMNS), written).otherwise(
         F.array(*map(clean_code, DIAGNOSIS_COLUMNS))
     )
-    exact = _mentions(medical, written, listed, "code").agg(
-        F.count("*").alias("num_of_lines"), F.count_distinct("patient_id").alias("num_of_patients")
-    )
-    loose = _mentions(medical, cleaned, listed, "cleaned").agg(
-        F.count("*").alias("num_of_loose_lines")
+    wanted = inline_if_short(listed.select(F.explode(F.array("code", "cleaned")).alias("code")))
+    readings = F.array(F.array_distinct(written), F.array_distinct(cleaned))
+    as_written = F.col("reading") == 0
+    tallies = materialize(
+        medical.select("patient_id", F.posexplode(readings).alias("reading", "codes"))
+        .select("patient_id", "reading", F.explode("codes").alias("code"))
+        .where(F.col("code").isin(wanted))
+        .groupBy("reading", "code")
+        .agg(
+            F.count("*").alias("num_of_lines"),
+            F.count_distinct(F.when(as_written, F.col("patient_id"))).alias("num_of_patients"),
+        )
     )
+    loose = tallies.where(~as_written).select("code", "num_of_lines")
     counts = ["num_of_lines", "num_of_patients", "num_of_loose_lines"]
     return (
-        listed.join(exact, "code", "left")
-        .join(loose, "cleaned", "left")
+        listed.join(tallies.where(as_written), "code", "left")
+        .join(loose.toDF("cleaned", "num_of_loose_lines"), "cleaned", "left")
         .fillna(0, counts)
         .select(*members.columns, *counts)
     )
-
-
-def _mentions(medical: DataFrame, codes: Column, listed: DataFrame, name: str) -> GroupedData:
-    """The lines, grouped by each of their distinct ``codes`` found in ``listed[name]``."""
-    wanted = inline_if_short(listed.select(name))
-    return (
-        medical.select("patient_id", F.explode(F.array_distinct(codes)).alias(name))
-        .where(F.col(name).isin(wanted))
-        .groupBy(name)
-    )

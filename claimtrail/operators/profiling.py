@@ -93,9 +93,12 @@ def monthly_volumes(
 
 
 def corrections(medical: DataFrame) -> DataFrame:
-    """Per vendor: distinct claim lines, those that came more than once, and what differed."""
+    """Per vendor: distinct claim lines, those that came more than once, and what differed.
+
+    A line's versions are compared by 64-bit hashes, which Spark aggregates without sorting.
+    """
     varies = {
-        name: F.min(F.struct(column)) != F.max(F.struct(column))
+        name: F.min(F.xxhash64(column)) != F.max(F.xxhash64(column))
         for name, column in CORRECTABLE.items()
     }
     tests = {"num_repeated": F.count("*") > 1, **varies}
