@@ -2,19 +2,19 @@
 
 from pyspark.sql import SparkSession
 
-from claimtrail.sources.claims import ClaimsFolder
+from claimtrail.sources.claims import Claims, ClaimsFolder
 from claimtrail.sources.workspace import Workspace
 
 
 def register_views(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: Claims, workspace: Workspace | None = None
 ) -> list[str]:
     """Make the input tables, and the workspace's tables as they are now, known to ``spark.sql``.
 
     The views are temporary and are found from the files, so no metastore is needed. Returns their
     names.
     """
-    inputs = ClaimsFolder(spark, data_dir)
+    inputs = ClaimsFolder.of(spark, data_dir)
     views = {name: inputs.read(name) for name in inputs.tables()}
     if workspace:
         for name, table in workspace.finished_tables().items():

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +13,14 @@ from claimtrail.adhoc import register_views
 from claimtrail.codes import StudyCodes
 from claimtrail.plans.catalogue import JOBS, Job
 from claimtrail.session import build_session
-from claimtrail.sources.claims import ClaimsFolder
+from claimtrail.sources.claims import Claims, ClaimsFolder
 from claimtrail.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 
 def sql(
-    spark: SparkSession, data_dir: str, *, query: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: Claims, *, query: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Run a Spark SQL query in which the input tables and the stored tables go by their names."""
     register_views(spark, data_dir, workspace)
@@ -33,35 +33,48 @@ COMMANDS = {**JOBS, "sql": sql}
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and print its first rows or write all of them to a folder."""
     arguments = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("claimtrail").setLevel(logging.INFO)
-
-    spark = build_session(arguments.master)
-    for problem in ClaimsFolder(spark, arguments.data_dir).problems():
+    spark = start(arguments)
+    saved = Workspace(spark, *arguments.saved) if arguments.saved else None
+    claims = ClaimsFolder(spark, arguments.data_dir, dict(arguments.input), saved)
+    for problem in claims.problems():
         log.warning("Unexpected schema in %s", problem)
-    job = COMMANDS[arguments.job]
-    options = {option.name: getattr(arguments, option.name) for option in _options(job)}
-    if options.get("workspace"):
-        options["workspace"] = Workspace(spark, *options["workspace"])
-    result = job(spark, arguments.data_dir, **options)
-    if not arguments.output:
-        result.show(arguments.show, truncate=False)
-    elif arguments.csv:
-        keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        result.write.csv(arguments.output, header=True, escape='"', **keep_padding)
-    else:
-        result.write.parquet(arguments.output)
+    run(spark, COMMANDS[arguments.job], claims, arguments)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        "claimtrail", description="Cohort analytics on medical and pharmacy claims."
+    sources = argparse.ArgumentParser(add_help=False)
+    sources.add_argument(
+        "--input",
+        action="append",
+        nargs=2,
+        default=[],
+        metavar=("TABLE", "NAME"),
+        help="read an input table from the catalog, as in: mx_claims raw.medical",
+    )
+    sources.add_argument(
+        "--saved",
+        nargs=2,
+        metavar=("DATABASE", "PATH"),
+        help="read the cohort's lines from this workspace's base table, not from the claims",
     )
+    summary = "Cohort analytics on medical and pharmacy claims."
+    return job_parser("claimtrail", summary, COMMANDS, [sources])
+
+
+def job_parser(
+    program: str,
+    summary: str,
+    jobs: Mapping[str, Job],
+    shared: Sequence[argparse.ArgumentParser] = (),
+) -> argparse.ArgumentParser:
+    """A parser with a subcommand for each job, all of which also take the ``shared`` options."""
+    parser = argparse.ArgumentParser(program, description=summary)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(
             name,
+            parents=shared,
             help=description.splitlines()[0],
             description=description,
             formatter_class=argparse.RawDescriptionHelpFormatter,
@@ -76,6 +89,27 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def start(arguments: argparse.Namespace) -> SparkSession:
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("claimtrail").setLevel(logging.INFO)
+    return build_session(arguments.master)
+
+
+def run(spark: SparkSession, job: Job, data_dir: Claims, arguments: argparse.Namespace) -> None:
+    """Call a job with its parsed options, and send the result where they say."""
+    options = {option.name: getattr(arguments, option.name) for option in _options(job)}
+    if options.get("workspace"):
+        options["workspace"] = Workspace(spark, *options["workspace"])
+    result = job(spark, data_dir, **options)
+    if not arguments.output:
+        result.show(arguments.show, truncate=False)
+    elif arguments.csv:
+        keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        result.write.csv(arguments.output, header=True, escape='"', **keep_padding)
+    else:
+        result.write.parquet(arguments.output)
+
+
 def _options(job: Job) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]

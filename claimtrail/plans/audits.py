@@ -16,10 +16,13 @@ from claimtrail.plans.terms import (
     over_plausible_lines,
 )
 from claimtrail.plans.upkeep import PATIENT_ID_LINKAGE_SQL
+from claimtrail.sources.claims import Claims
 from claimtrail.sources.workspace import Workspace
 
 
-def flag_counts_mx(spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID) -> DataFrame:
+def flag_counts_mx(
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
+) -> DataFrame:
     """Work out from the raw claims how many patients must carry each medical flag.
 
     The counts are of patients with an index date, with a metastatic line, and with a metastatic
@@ -37,7 +40,9 @@ FROM cohort c JOIN patients USING (patient_id)
 """
 
 
-def flag_counts_rx(spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID) -> DataFrame:
+def flag_counts_rx(
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
+) -> DataFrame:
     """Work out from the raw claims how many patients must carry each pharmacy flag.
 
     The counts are of cohort patients with any dated fill, and of those with a metastasis code on a
@@ -59,7 +64,7 @@ FROM rx_claims SEMI JOIN patients USING (patient_id)
 
 def flag_audit(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     workspace: Workspace | None = None,
@@ -88,7 +93,7 @@ FROM ({FLAG_COUNTS_MX_SQL}) UNPIVOT (num_stored FOR measure IN (COLUMNS(*)))
 
 def pharmacy_flag_audit(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     table: str,
     codes: StudyCodes = THYROID,
@@ -109,7 +114,7 @@ def pharmacy_flag_audit(
     return flags.count_errors(audited)
 
 
-def roster_gap(spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID) -> DataFrame:
+def roster_gap(spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID) -> DataFrame:
     """Count the roster's patients, and the patients metastatic on their index date whom it lacks.
 
     The second count is the plainest evidence that the roster is incomplete. Ids must match exactly,
@@ -128,7 +133,7 @@ FROM patients ANTI JOIN prior_roster USING (patient_id) WHERE metastatic_at_inde
 
 
 def surely_off_roster(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """Per roster source, count the metastatic patients whom it lacks, and whom it surely lacks.
 
@@ -154,7 +159,7 @@ FROM verdicts GROUP BY roster_source
 
 
 def roster_reconciliation(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """List every id that the roster or the claims call metastatic, and whether they agree on it.
 
@@ -185,7 +190,7 @@ FROM listed ANTI JOIN (FROM patients WHERE metastatic) USING (patient_id)
 
 
 def funnel_sensitivity(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, months: int = 6
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, months: int = 6
 ) -> DataFrame:
     """Show how much dirt in the claims moves the funnel, by counting it under five readings.
 
@@ -228,7 +233,7 @@ SELECT reading, {STAGE_COUNTS} FROM people GROUP BY reading
 
 def confirmed_funnel(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     days_apart: int = 30,
@@ -261,7 +266,7 @@ FROM (SELECT * REPLACE (if(metastatic, gap_months, NULL) AS gap_months) FROM peo
 
 
 def person_funnel(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, months: int = 6
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, months: int = 6
 ) -> DataFrame:
     """Count the funnel in people rather than ids, with the ids of ``patient_id_linkage`` merged.
 

@@ -9,11 +9,14 @@ from claimtrail.operators import comorbidity, definitions
 from claimtrail.operators.cohort import numbered, patient_ids
 from claimtrail.operators.counts import count_patients
 from claimtrail.plans.terms import CLEANED, FIVE_CODES, TERMS, Study
+from claimtrail.sources.claims import Claims
 
 _LOOKS_METASTATIC = "regexp_matches(diagnosis_code_2, '^(19[678]|C7[789]|C7B$)')"
 
 
-def co_diagnoses(spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID) -> DataFrame:
+def co_diagnoses(
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
+) -> DataFrame:
     """Count patients per second diagnosis on the cohort lines, at any time.
 
     This is the raw material for a list of metastasis codes. Codes are grouped as written, and a
@@ -28,7 +31,7 @@ SELECT diagnosis_code_2, count(DISTINCT patient_id) AS num_of_patients FROM coho
 
 
 def co_diagnoses_lookback(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, months: int = 6
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, months: int = 6
 ) -> DataFrame:
     """Count patients per diagnosis seen in the ``months`` that lead up to their index date.
 
@@ -53,7 +56,7 @@ FROM earlier WHERE diagnosis_code IS NOT NULL GROUP BY diagnosis_code
 
 def comorbidity_sets(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     min_share: float = 0.02,
@@ -97,7 +100,7 @@ FROM held_sets GROUP BY ALL HAVING count(*) >= 5 AND 50 * count(*) >= min(total)
 
 
 def metastatic_code_profile(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """Count patients per second diagnosis that matches one of the metastasis patterns.
 
@@ -116,7 +119,7 @@ FROM broad WHERE {_LOOKS_METASTATIC} GROUP BY ALL
 
 
 def metastatic_site_pairs(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """Count the patients who have both of two metastasis codes, and which they had first.
 
@@ -139,14 +142,15 @@ FROM sites a JOIN sites b ON a.patient_id = b.patient_id AND a.code < b.code GRO
 
 
 def cohort_definition_overlap(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """Count the patients whom the final cohort list finds, the early one finds, or both find.
 
     Some jobs use one list and some the other, and this explains why their counts differ. It also
     counts the patients who get another index date under each.
     """
-    return definitions.cohort_overlap(Study(spark, data_dir).medical, codes.primary, codes.early)
+    lines = Study(spark, data_dir).lines_with([*codes.primary, *codes.early])
+    return definitions.cohort_overlap(lines, codes.primary, codes.early)
 
 
 COHORT_DEFINITION_OVERLAP_SQL = f"""{TERMS},
@@ -164,7 +168,7 @@ FROM patients p FULL JOIN early e ON p.patient_id = e.patient_id GROUP BY ALL
 
 def metastatic_definition_overlap(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     draft_list: str = "METASTATIC_DRAFT",
@@ -195,7 +199,7 @@ SELECT *, count(*) AS num_of_patients FROM caught GROUP BY ALL
 
 
 def drug_match_agreement(
-    spark: SparkSession, data_dir: str, *, name: str = TRACED_DRUG_NAME
+    spark: SparkSession, data_dir: Claims, *, name: str = TRACED_DRUG_NAME
 ) -> DataFrame:
     """Count a drug's patients by which of four searches finds them.
 
@@ -223,7 +227,7 @@ FROM found GROUP BY ALL
 """
 
 
-def drug_code_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+def drug_code_spellings(spark: SparkSession, data_dir: Claims) -> DataFrame:
     """List the spellings under which each listed drug code is billed, with the lines of each.
 
     Drug lookups match the ten digits exactly, and so miss a code that is hyphenated or padded to
@@ -259,7 +263,7 @@ FROM readings JOIN code_sets USING (code) WHERE code_kind = 'drug_code' GROUP BY
 """
 
 
-def code_set_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def code_set_coverage(spark: SparkSession, data_dir: Claims) -> DataFrame:
     """Count the lines and patients behind each diagnosis code in ``code_sets``.
 
     A code that no line has in any of its five diagnoses may be a typing error in the list. Where
@@ -287,7 +291,7 @@ FROM members m
 
 
 def any_position_cohort(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """List the patients who have a cohort code anywhere on a line, however it is spelt.
 

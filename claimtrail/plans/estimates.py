@@ -7,10 +7,11 @@ from claimtrail.codes import THYROID, StudyCodes
 from claimtrail.operators import sketches
 from claimtrail.plans.terms import Study
 from claimtrail.session import side_by_side
+from claimtrail.sources.claims import Claims
 from claimtrail.sources.workspace import Workspace
 
 
-def approx_patient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_patient_counts(spark: SparkSession, data_dir: Claims) -> DataFrame:
     """Estimate the patients per main diagnosis and year, with subtotals where a key is null.
 
     One cheap pass sizes every possible cohort, usually to within 2%. Lines that lack an id, a date
@@ -20,7 +21,7 @@ def approx_patient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_progression_quantiles(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """Estimate the quartiles of the days from the index date to a later metastasis date.
 
@@ -30,7 +31,7 @@ def approx_progression_quantiles(
     return sketches.estimate_gap_quartiles(Study(spark, data_dir, codes).patients())
 
 
-def heavy_patient_ids(spark: SparkSession, data_dir: str, *, share: float = 0.01) -> DataFrame:
+def heavy_patient_ids(spark: SparkSession, data_dir: Claims, *, share: float = 0.01) -> DataFrame:
     """Find the ids that hold more than ``share`` of all identified medical lines.
 
     No real patient does: such an id stands in for people who couldn't be identified, and it
@@ -42,7 +43,7 @@ def heavy_patient_ids(spark: SparkSession, data_dir: str, *, share: float = 0.01
 
 def patient_panel_sample(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     share: float = 0.1,
     seed: int = 1,

@@ -9,11 +9,12 @@ from claimtrail.codes import SURGERY_CODE, THYROID, StudyCodes
 from claimtrail.operators import progression, survival
 from claimtrail.operators.quality import impossible_date
 from claimtrail.plans.terms import STAGE_COUNTS, TERMS, Study
+from claimtrail.sources.claims import Claims
 from claimtrail.sources.workspace import Workspace
 
 
 def patient_funnel(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, months: int = 6
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, months: int = 6
 ) -> DataFrame:
     """Answer the study's main question as four nested counts of patients.
 
@@ -34,7 +35,7 @@ UNION ALL SELECT 4, 'progressed', count(*) FROM patients WHERE gap_months > 6
 
 
 def funnel_by_year_and_coverage(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, months: int = 6
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, months: int = 6
 ) -> DataFrame:
     """Count the funnel per index year and insurance type, with subtotals where a key is null.
 
@@ -58,7 +59,7 @@ SELECT index_year, coverage, {STAGE_COUNTS} FROM insured GROUP BY CUBE (index_ye
 
 
 def progression_intervals(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """List each patient's index date, metastasis date and the complete months between them.
 
@@ -76,7 +77,7 @@ FROM patients WHERE metastasis_date IS NOT NULL
 
 def progressed_after_months(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     months: int = 6,
@@ -99,7 +100,7 @@ SELECT count(*) AS num_of_patients FROM patients WHERE gap_months > 6
 
 
 def progressed_after_days(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, days: int = 180
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, days: int = 180
 ) -> DataFrame:
     """List the patients who progressed late by a second rule, which counts days from a baseline.
 
@@ -124,7 +125,7 @@ WHERE EXISTS (
 
 
 def progression_threshold_sweep(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, max_months: int = 24
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, max_months: int = 24
 ) -> DataFrame:
     """Count the progressed patients at every threshold from 0 to ``max_months``.
 
@@ -143,7 +144,11 @@ FROM range(25) thresholds(n)
 
 
 def metastatic_by_index_cutoff(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, cutoff: str = "2018-07-01"
+    spark: SparkSession,
+    data_dir: Claims,
+    *,
+    codes: StudyCodes = THYROID,
+    cutoff: str = "2018-07-01",
 ) -> DataFrame:
     """List the metastatic patients diagnosed early enough to have been followed for long.
 
@@ -161,7 +166,7 @@ EXCEPT SELECT patient_id FROM patients WHERE index_date > DATE '2018-07-01'
 
 
 def metastasis_free_survival(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """Draw the Kaplan-Meier curve of staying free of metastasis after the index date.
 
@@ -198,7 +203,7 @@ FROM steps
 
 
 def metastasis_rates(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """Report new metastases per 100 person-years at risk, for each calendar year.
 
@@ -231,7 +236,7 @@ FROM days GROUP BY 1
 
 
 def baseline_characteristics(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """Compare, as of their diagnosis, the patients who later became metastatic with the others.
 

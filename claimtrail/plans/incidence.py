@@ -5,36 +5,37 @@ from pyspark.sql import functions as F
 
 from claimtrail.codes import THYROID, StudyCodes
 from claimtrail.operators import counts
-from claimtrail.operators.cohort import first_dates, select_lines
+from claimtrail.operators.cohort import first_dates
 from claimtrail.operators.skew import Lookup
 from claimtrail.plans.saved import SavedStudy
 from claimtrail.plans.terms import TERMS, Study
+from claimtrail.sources.claims import Claims
 from claimtrail.sources.workspace import Workspace
 
 _EARLY_LINES = "(FROM mx_claims WHERE diagnosis_code_1 IN ('C73', '193', 'C75', 'Z85.85'))"
 
 
-def cohort_size(spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID) -> DataFrame:
+def cohort_size(spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID) -> DataFrame:
     """Count the patients whose main diagnosis is ever on the early cohort list.
 
     This is the first check of whether the data can carry a study. The count is exact, and undated
     lines count.
     """
-    return counts.count_patients(select_lines(Study(spark, data_dir).medical, codes.early))
+    return counts.count_patients(Study(spark, data_dir).lines_with(codes.early))
 
 
 COHORT_SIZE_SQL = f"SELECT count(DISTINCT patient_id) AS num_of_patients FROM {_EARLY_LINES}"
 
 
 def yearly_patients(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """Count the patients under care in each year, by the early cohort list.
 
     A patient counts in every year in which they have such a line. Placeholder dates show up as
     years of their own.
     """
-    lines = select_lines(Study(spark, data_dir).medical, codes.early)
+    lines = Study(spark, data_dir).lines_with(codes.early)
     return counts.active_patients(lines).orderBy("year")
 
 
@@ -46,7 +47,7 @@ FROM {_EARLY_LINES} WHERE service_from_date IS NOT NULL GROUP BY 1 ORDER BY year
 
 def yearly_new_patients(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     workspace: Workspace | None = None,
@@ -77,7 +78,7 @@ FROM index_lines GROUP BY ALL ORDER BY year
 
 
 def yearly_new_patients_by_code(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """Split the yearly new patients by the main diagnoses on their index lines.
 
@@ -97,7 +98,7 @@ FROM index_lines GROUP BY ALL ORDER BY year, diagnosis_code_1
 
 
 def index_procedures(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """Count patients per procedure on their index lines, commonest first.
 
@@ -115,7 +116,7 @@ FROM index_lines GROUP BY ALL ORDER BY num_of_patients DESC, procedure_code NULL
 
 
 def index_procedures_by_year(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """Split ``index_procedures`` by year, to follow changes in how patients are diagnosed.
 
@@ -134,7 +135,7 @@ FROM index_lines GROUP BY ALL ORDER BY year, procedure_code NULLS FIRST
 
 
 def index_claims_per_patient(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """Count each patient's index lines, copies included.
 
@@ -150,7 +151,7 @@ SELECT patient_id, count(*) AS num_of_claims FROM index_lines GROUP BY ALL
 
 
 def washout_incidence(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, washout_days: int = 180
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, washout_days: int = 180
 ) -> DataFrame:
     """Count each year's new patients, and those who were already in the data well before.
 
@@ -177,7 +178,7 @@ FROM patients p WHERE index_date IS NOT NULL GROUP BY 1
 
 
 def rolling_prevalence(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, months: int = 12
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, months: int = 12
 ) -> DataFrame:
     """Count, for each month, the patients seen in it or in the rest of a trailing period.
 
@@ -198,7 +199,7 @@ FROM reach GROUP BY 1
 
 
 def incidence_restatement(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """Replay the yearly counts of new patients with only the claims received by each year's end.
 

@@ -15,6 +15,7 @@ from claimtrail.operators.cohort import flag_metastatic
 from claimtrail.operators.therapy import therapy_rows
 from claimtrail.plans.funnel import PROGRESSION_INTERVALS_SQL
 from claimtrail.plans.terms import TERMS, Study
+from claimtrail.sources.claims import Claims
 from claimtrail.sources.workspace import Workspace
 from claimtrail.streaming import lines, patients
 from claimtrail.streaming.feed import Feed
@@ -40,7 +41,7 @@ def _run_list(
 
 def stream_cohort_ingest(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     workspace: Workspace | None = None,
@@ -65,7 +66,7 @@ FROM broad
 
 def stream_progression(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     months: int = 6,
@@ -88,7 +89,7 @@ STREAM_PROGRESSION_SQL = f"SELECT * FROM ({PROGRESSION_INTERVALS_SQL}) WHERE mon
 
 def stream_monthly_patients(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     workspace: Workspace | None = None,
@@ -112,7 +113,7 @@ FROM cohort WHERE service_from_date IS NOT NULL GROUP BY 1
 
 def stream_treated_metastatic(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     since_year: int = 2017,

@@ -16,11 +16,12 @@ from claimtrail.functions import is_listed
 from claimtrail.operators import cohort, counts
 from claimtrail.plans.tables import FIRST_DIAGNOSIS_TABLE_SQL, FLAGGED_MEDICAL_TABLE_SQL
 from claimtrail.plans.terms import TERMS, Study
+from claimtrail.sources.claims import Claims
 from claimtrail.sources.schemas import DIAGNOSIS_COLUMNS
 
 
 def drug_by_ndc_mx(
-    spark: SparkSession, data_dir: str, *, drug_codes: Sequence[str] = TRACED_DRUG_CODES
+    spark: SparkSession, data_dir: Claims, *, drug_codes: Sequence[str] = TRACED_DRUG_CODES
 ) -> DataFrame:
     """List the patient id of every medical line that bills one of ``drug_codes``.
 
@@ -37,7 +38,11 @@ SELECT patient_id FROM mx_claims WHERE national_drug_code IN {TRACED_DRUG_CODES}
 
 
 def drug_by_name(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, name: str = TRACED_DRUG_NAME
+    spark: SparkSession,
+    data_dir: Claims,
+    *,
+    codes: StudyCodes = THYROID,
+    name: str = TRACED_DRUG_NAME,
 ) -> DataFrame:
     """Fetch the broad lines whose drug description is exactly ``name``, with all their columns.
 
@@ -50,7 +55,7 @@ DRUG_BY_NAME_SQL = f"{TERMS} SELECT * FROM broad WHERE ndc_druginformation = '{T
 
 
 def drug_by_ndc_rx(
-    spark: SparkSession, data_dir: str, *, drug_codes: Sequence[str] = PHARMACY_DRUG_CODES
+    spark: SparkSession, data_dir: Claims, *, drug_codes: Sequence[str] = PHARMACY_DRUG_CODES
 ) -> DataFrame:
     """Fetch the pharmacy lines that carry one of ``drug_codes``, with all their columns.
 
@@ -73,7 +78,7 @@ def _of_patients(lines: DataFrame, ids: Sequence[str | None] | str) -> DataFrame
 
 
 def patient_diagnoses(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, ids: Sequence[str] = ()
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, ids: Sequence[str] = ()
 ) -> DataFrame:
     """Show the five diagnoses and the drug on each cohort line of the patients under review.
 
@@ -94,7 +99,7 @@ FROM cohort SEMI JOIN review_requests USING (patient_id)
 
 
 def patient_missing_procedure(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, ids: Sequence[str] = ()
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, ids: Sequence[str] = ()
 ) -> DataFrame:
     """Fetch the index lines without a procedure code for the patients under review.
 
@@ -117,7 +122,7 @@ SELECT * FROM index_lines SEMI JOIN review_requests USING (patient_id) WHERE pro
 
 def patient_chart(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     ids: Sequence[str] = (),
     busiest: int = 10,
@@ -172,7 +177,9 @@ FROM rx_claims JOIN chosen USING (patient_id)
 """
 
 
-def index_records(spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID) -> DataFrame:
+def index_records(
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
+) -> DataFrame:
     """Fetch the rows of ``first_diagnosis_table`` straight from the claims, storing no table."""
     return Study(spark, data_dir, codes).index_lines()
 
@@ -180,7 +187,7 @@ def index_records(spark: SparkSession, data_dir: str, *, codes: StudyCodes = THY
 INDEX_RECORDS_SQL = FIRST_DIAGNOSIS_TABLE_SQL
 
 
-def flag_claims(spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID) -> DataFrame:
+def flag_claims(spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID) -> DataFrame:
     """Fetch the rows of ``flagged_medical_table`` straight from the claims, storing no table."""
     study = Study(spark, data_dir, codes)
     return cohort.flag_medical(study.cohort_lines(), study.metastatic_codes)
@@ -190,7 +197,7 @@ FLAG_CLAIMS_SQL = FLAGGED_MEDICAL_TABLE_SQL
 
 
 def first_service_flag(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """Return all medical lines, flagging those on the day of their patient's first broad line.
 

@@ -15,11 +15,12 @@ from claimtrail.operators.comorbidity import further_diagnoses
 from claimtrail.operators.progression import holds_on_index_date
 from claimtrail.operators.survival import follow_up
 from claimtrail.plans.terms import TERMS, Study
+from claimtrail.sources.claims import Claims
 
 
 def progression_risk(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     train_through: str = "2018-07-01",
@@ -39,7 +40,7 @@ def progression_risk(
 
 
 def uncoded_metastasis_score(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """Score how much each cohort patient's procedures and drugs look like metastatic care.
 
@@ -52,7 +53,7 @@ def uncoded_metastasis_score(
 
 def progression_hazard_ratios(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     recent_after: str = "2018-07-01",
@@ -81,7 +82,7 @@ def progression_hazard_ratios(
 
 def patient_segments(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     segments: int = 5,
@@ -99,7 +100,7 @@ def patient_segments(
 
 
 def new_patient_forecast(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, year: int = 2021
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, year: int = 2021
 ) -> DataFrame:
     """Forecast each payer state's new patients for the months of ``year``, from earlier years.
 
@@ -110,7 +111,7 @@ def new_patient_forecast(
 
 
 def matched_controls(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, caliper: float = 0.05
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, caliper: float = 0.05
 ) -> DataFrame:
     """Give treated metastatic patients an untreated partner who was as likely to be treated.
 
@@ -126,7 +127,7 @@ def matched_controls(
 
 def therapy_outcome_comparison(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     horizon_days: int = 730,
@@ -149,7 +150,7 @@ def therapy_outcome_comparison(
 
 
 def therapy_flow_projection(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, steps: int = 24
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, steps: int = 24
 ) -> DataFrame:
     """Project the share of newly treated patients on each therapy, refill by refill.
 

@@ -7,12 +7,13 @@ from claimtrail.codes import THYROID, StudyCodes
 from claimtrail.operators import histories, panel, payers
 from claimtrail.operators.counts import service_dates
 from claimtrail.plans.terms import TERMS, Study, over_plausible_lines
+from claimtrail.sources.claims import Claims
 from claimtrail.sources.workspace import Workspace
 
 
 def patient_summary(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     workspace: Workspace | None = None,
@@ -45,7 +46,7 @@ FROM patients p
 
 
 def patient_timeline(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """Lay out each indexed patient's diagnoses, metastases and therapy fills in order.
 
@@ -72,7 +73,7 @@ WINDOW in_order AS (PARTITION BY patient_id ORDER BY event_date, event_type, cod
 
 
 def later_metastatic_lines(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """For each of a patient's visit days, look ahead to their metastatic lines.
 
@@ -93,7 +94,7 @@ GROUP BY ALL
 
 
 def care_episodes(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, length_days: int = 180
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, length_days: int = 180
 ) -> DataFrame:
     """Divide each patient's cohort lines into episodes of ``length_days``, as payers bundle care.
 
@@ -120,7 +121,7 @@ WHERE service_from_date BETWEEN start_date AND start_date + 179 GROUP BY ALL
 
 def patient_month_panel(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     workspace: Workspace | None = None,
@@ -165,7 +166,7 @@ GROUP BY 1, 2, 3, 4
 
 
 def observation_periods(
-    spark: SparkSession, data_dir: str, *, max_gap_days: int = 365
+    spark: SparkSession, data_dir: Claims, *, max_gap_days: int = 365
 ) -> DataFrame:
     """Find the stretches of time in which each patient can be seen in the data.
 
@@ -197,7 +198,7 @@ FROM numbered GROUP BY patient_id, breaks
 
 
 def fill_diagnosis_backfill(
-    spark: SparkSession, data_dir: str, *, max_age_days: int = 180
+    spark: SparkSession, data_dir: Claims, *, max_age_days: int = 180
 ) -> DataFrame:
     """Borrow a diagnosis from the medical claims for each pharmacy line that has none.
 
@@ -225,7 +226,7 @@ WHERE r.diagnosis_code IS NULL
 
 
 def charges_around_metastasis(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, months: int = 12
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, months: int = 12
 ) -> DataFrame:
     """Add up what is charged in each calendar month before and after a patient's metastasis.
 
@@ -254,7 +255,7 @@ FROM claims JOIN patients USING (patient_id) WHERE abs(relative_month) <= 12 GRO
 
 
 def top_payers_by_state(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, places: int = 3
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, places: int = 3
 ) -> DataFrame:
     """Rank the payers of each state by their metastatic patients, down to ``places``.
 

@@ -11,14 +11,15 @@ from claimtrail.functions import matches_any
 from claimtrail.operators import counts, deliveries, progression, therapy
 from claimtrail.operators.cohort import select_lines
 from claimtrail.plans import audits, diagnoses, funnel, incidence, treatment
-from claimtrail.plans.saved import BASE, SavedStudy
-from claimtrail.plans.terms import TERMS, Study
+from claimtrail.plans.saved import SavedStudy
+from claimtrail.plans.terms import BASE, TERMS, Study
+from claimtrail.sources.claims import Claims
 from claimtrail.sources.workspace import Workspace
 
 
 def study_report(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     workspace: Workspace | None = None,
@@ -91,7 +92,7 @@ FROM ({treatment.TREATED_METASTATIC_SQL}) {_PER_COLUMN}
 
 def feed_withdrawal(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     vendor: str = "feed_dune",
     codes: StudyCodes = THYROID,

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from claimtrail.functions import Codes
 from claimtrail.operators import cohort, progression
-from claimtrail.plans.terms import Study
+from claimtrail.plans.terms import BASE, Study
 from claimtrail.session import side_by_side
 from claimtrail.sources.tables import StoredTable
 from claimtrail.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-BASE = "cohort_table"
 _FROM_BROAD_LINES = (BASE, "first_diagnosis_table")
 
 

@@ -15,18 +15,18 @@ from claimtrail.functions import as_flag
 from claimtrail.operators import cohort, progression
 from claimtrail.operators.skew import cluster
 from claimtrail.plans.funnel import PROGRESSION_INTERVALS_SQL
-from claimtrail.plans.saved import BASE, SavedStudy
-from claimtrail.plans.terms import TERMS, Study
+from claimtrail.plans.saved import SavedStudy
+from claimtrail.plans.terms import BASE, TERMS, Study
 from claimtrail.session import side_by_side
 from claimtrail.sources import files
-from claimtrail.sources.claims import ClaimsFolder
+from claimtrail.sources.claims import Claims, ClaimsFolder
 from claimtrail.sources.schemas import BILLING, SERVICE_DATES, TABLES
 from claimtrail.sources.tables import register_table
 from claimtrail.sources.workspace import Workspace
 
 
 def register_claims_table(
-    spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: Claims, *, workspace: Workspace | None = None
 ) -> DataFrame:
     """Give the medical claim files a name in the catalog, so that SQL users can query them.
 
@@ -34,25 +34,25 @@ def register_claims_table(
     exposed. Nothing is copied or changed, and registering again is harmless.
     """
     name = (workspace or Workspace.scratch(spark)).table_name("medical_claims")
-    register_table(spark, name, BILLING, ClaimsFolder(spark, data_dir).location("mx_claims"))
+    register_table(spark, name, BILLING, ClaimsFolder.of(spark, data_dir).location("mx_claims"))
     return spark.table(name)
 
 
 REGISTER_CLAIMS_TABLE_SQL = f"SELECT {', '.join(BILLING)} FROM mx_claims"
 
 
-def file_inventory(spark: SparkSession, data_dir: str, *, table: str = "mx_claims") -> DataFrame:
+def file_inventory(spark: SparkSession, data_dir: Claims, *, table: str = "mx_claims") -> DataFrame:
     """Show the bytes and rows of each file behind an input table.
 
     Use it to tick off a delivery, or to spot the tiny and the huge files that slow down scans.
     Files without rows are not listed.
     """
-    return files.list_data_files(ClaimsFolder(spark, data_dir).read(table))
+    return files.list_data_files(ClaimsFolder.of(spark, data_dir).read(table))
 
 
 def clustered_claims(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     folder: str = "clustered",
     workspace: Workspace | None = None,
@@ -63,7 +63,7 @@ def clustered_claims(
     be added up before a shuffle. Any job takes the copy as its ``data_dir`` and gives the same
     answer for less reading and shuffling. The result has the rows of each copied table.
     """
-    source = ClaimsFolder(spark, data_dir)
+    source = ClaimsFolder.of(spark, data_dir)
     target = ClaimsFolder(spark, (workspace or Workspace.scratch(spark)).folder(folder))
 
     def copy(table: str) -> DataFrame:
@@ -85,7 +85,7 @@ CLUSTERED_CLAIMS_SQL = " UNION ALL ".join(
 
 def cohort_table(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     workspace: Workspace | None = None,
@@ -105,7 +105,7 @@ COHORT_TABLE_SQL = f"{TERMS} SELECT * FROM broad"
 
 def first_diagnosis_table(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     workspace: Workspace | None = None,
@@ -125,7 +125,7 @@ FIRST_DIAGNOSIS_TABLE_SQL = f"{TERMS} SELECT * FROM index_lines"
 
 def flagged_medical_table(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     workspace: Workspace | None = None,
@@ -151,7 +151,7 @@ FROM cohort c LEFT JOIN patients p ON c.patient_id = p.patient_id
 
 def flagged_pharmacy_table(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     workspace: Workspace | None = None,
@@ -180,7 +180,7 @@ FROM rx_claims SEMI JOIN patients USING (patient_id)
 
 def progression_table(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     workspace: Workspace | None = None,
@@ -214,7 +214,7 @@ PROGRESSION_TABLE_SQL = PROGRESSION_INTERVALS_SQL
 
 def full_study_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     workspace: Workspace | None = None,
@@ -253,7 +253,7 @@ UNION ALL SELECT 'progression_table', count(*), count(DISTINCT patient_id)
 
 def working_copy_flag_update(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     workspace: Workspace | None = None,
@@ -279,7 +279,7 @@ UNION ALL SELECT *, 0 FROM broad ANTI JOIN broad_start USING (patient_id, servic
 
 def index_year_flag_update(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     year: int = 2020,
@@ -306,7 +306,7 @@ FROM index_lines
 
 def index_preview_copy(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     rows: int = 5,
@@ -324,7 +324,7 @@ def index_preview_copy(
 
 def flat_export(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     leave_out: Sequence[str] = ("diagnosis_array",),

@@ -1,6 +1,6 @@
 """The study's vocabulary, defined once for the jobs and once for their SQL statements."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from claimtrail.codes import THYROID, StudyCodes
 from claimtrail.functions import Codes, is_plausible
 from claimtrail.operators import cohort, progression, therapy
-from claimtrail.sources.claims import ClaimsFolder
+from claimtrail.sources.claims import Claims, ClaimsFolder
 from claimtrail.sources.schemas import DIAGNOSIS_COLUMNS, SERVICE_DATES
 
+BASE = "cohort_table"
+
 
 class Study:
     """One folder of claims seen through one set of code lists, as tables or as streams.
@@ -22,28 +24,28 @@ class Study:
     def __init__(
         self,
         spark: SparkSession,
-        data_dir: str,
+        data_dir: Claims,
         codes: StudyCodes = THYROID,
         streaming: bool = False,
         plausible: bool = False,
         named: Mapping[str, str | None] | None = None,
     ):
-        self.folder = ClaimsFolder(spark, data_dir, named or {})
+        self.folder = ClaimsFolder.of(spark, data_dir, **(named or {}))
         self.codes = codes
         self._open = self.folder.stream if streaming else self.folder.read
+        self._saved = None if streaming else self.folder.saved
         self._plausible = plausible
 
-    def _claims(self, table: str) -> DataFrame:
-        lines = self._open(table)
+    def _screened(self, lines: DataFrame, table: str) -> DataFrame:
         return lines.where(is_plausible(SERVICE_DATES[table])) if self._plausible else lines
 
     @cached_property
     def medical(self) -> DataFrame:
-        return self._claims("mx_claims")
+        return self._screened(self._open("mx_claims"), "mx_claims")
 
     @cached_property
     def pharmacy(self) -> DataFrame:
-        return self._claims("rx_claims")
+        return self._screened(self._open("rx_claims"), "rx_claims")
 
     @cached_property
     def metastatic_codes(self) -> Codes:
@@ -55,9 +57,21 @@ class Study:
         given = self.codes.therapies
         return self.folder.code_list("THERAPIES") if given is None else given
 
+    def lines_with(self, main_codes: Sequence[str]) -> DataFrame:
+        """Medical lines whose main diagnosis is listed, from the base table of a saved study.
+
+        A base table that was built without one of the codes is refused, as lines would be missing.
+        """
+        if not self._saved:
+            return cohort.select_lines(self.medical, main_codes)
+        base = self._saved.table(BASE)
+        if missing := set(main_codes) - set(base.notes().get("broad", ())):
+            raise ValueError(f"{base.name} was built without the codes {sorted(missing)}")
+        return cohort.select_lines(self._screened(base.scan(), "mx_claims"), main_codes)
+
     def broad_lines(self) -> DataFrame:
         """Medical lines whose main diagnosis is on the final or the early cohort list."""
-        return cohort.select_lines(self.medical, self.codes.broad)
+        return self.lines_with(self.codes.broad)
 
     def index_lines(self) -> DataFrame:
         """Broad lines on their patient's first day with one."""
@@ -65,13 +79,13 @@ class Study:
 
     def some_index_lines(self, count: int) -> DataFrame:
         """Any ``count`` index lines. As many patients are enough, so no line is shuffled."""
-        days = cohort.first_dates(self.broad_lines()).orderBy("patient_id").limit(count)
-        lines = self.broad_lines().join(days, days.columns, "left_semi")
-        return lines.select(*self.medical.columns).limit(count)
+        lines = self.broad_lines()
+        days = cohort.first_dates(lines).orderBy("patient_id").limit(count)
+        return lines.join(days, days.columns, "left_semi").select(*lines.columns).limit(count)
 
     def cohort_lines(self) -> DataFrame:
         """Medical lines whose main diagnosis is on the final cohort list."""
-        return cohort.select_lines(self.medical, self.codes.primary)
+        return self.lines_with(self.codes.primary)
 
     def marked_lines(self) -> DataFrame:
         """Cohort lines with ``secondary_diagnosis``, which is 1 on the metastatic ones."""

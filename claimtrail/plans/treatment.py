@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from claimtrail.codes import THYROID, StudyCodes
 from claimtrail.operators import signals, therapy
 from claimtrail.plans.terms import FIVE_CODES, TERMS, Study, over_plausible_lines
+from claimtrail.sources.claims import Claims
 
 
 def treated_metastatic(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, since_year: int = 2017
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, since_year: int = 2017
 ) -> DataFrame:
     """Count the patients with a metastatic line since a year who also filled a listed therapy.
 
@@ -31,7 +32,7 @@ FROM therapy_rows SEMI JOIN candidates USING (patient_id)
 
 
 def therapy_channels(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """Count each therapy's patients by whether pharmacy claims, medical claims or both name it.
 
@@ -58,7 +59,7 @@ FROM given FULL JOIN filled USING (patient_id, therapy) WHERE patient_id IS NOT
 
 
 def time_to_therapy(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """Measure each patient's wait from their metastasis date to the next therapy fill.
 
@@ -82,7 +83,9 @@ WHERE metastasis_date IS NOT NULL
 """
 
 
-def therapy_share(spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID) -> DataFrame:
+def therapy_share(
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
+) -> DataFrame:
     """Report each therapy's cohort patients, new starts and share of the treated, per quarter.
 
     A start is a patient's first fill ever of that therapy. A patient on two therapies counts for
@@ -107,7 +110,7 @@ FROM kept JOIN treated USING (quarter_start) GROUP BY ALL
 
 
 def lines_of_therapy(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, regimen_days: int = 28
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, regimen_days: int = 28
 ) -> DataFrame:
     """Number each patient's successive regimens as first, second and later lines of therapy.
 
@@ -144,7 +147,7 @@ WHERE next_start IS NULL OR fill_date < next_start GROUP BY ALL
 
 
 def therapy_switches(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, regimen_days: int = 28
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, regimen_days: int = 28
 ) -> DataFrame:
     """Count the patients who move from one regimen to another, and how soon they do.
 
@@ -164,7 +167,7 @@ FROM lines a JOIN lines b ON b.patient_id = a.patient_id AND b.line_no = a.line_
 
 
 def therapy_pathways(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID
 ) -> DataFrame:
     """Count metastatic patients per sequence of therapies, such as 'A>B>C'.
 
@@ -190,7 +193,7 @@ SELECT *, count(*) AS num_of_patients FROM taken GROUP BY ALL
 
 
 def therapy_episodes(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, max_gap_days: int = 60
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, max_gap_days: int = 60
 ) -> DataFrame:
     """Join each patient's refills of a therapy into periods of continuous use.
 
@@ -220,7 +223,7 @@ FROM numbered GROUP BY patient_id, therapy, n
 
 
 def therapy_persistence(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, max_gap_days: int = 60
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, max_gap_days: int = 60
 ) -> DataFrame:
     """Estimate how long patients stay on each therapy, allowing for those who leave the data.
 
@@ -265,7 +268,7 @@ FROM curve GROUP BY therapy
 
 
 def therapy_adherence(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, period_days: int = 180
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, period_days: int = 180
 ) -> DataFrame:
     """Measure on how many of their first ``period_days`` on a therapy a patient had it at hand.
 
@@ -296,7 +299,7 @@ FROM cupboard WHERE days = 180
 
 
 def therapy_diagnosis_signals(
-    spark: SparkSession, data_dir: str, *, codes: StudyCodes = THYROID, days: int = 180
+    spark: SparkSession, data_dir: Claims, *, codes: StudyCodes = THYROID, days: int = 180
 ) -> DataFrame:
     """Screen all diagnoses for possible side effects and triggers of each therapy.
 

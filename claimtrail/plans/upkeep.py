@@ -9,13 +9,13 @@ from claimtrail.codes import THYROID, StudyCodes
 from claimtrail.operators import deliveries, linkage, quality
 from claimtrail.plans.terms import TERMS, Study
 from claimtrail.session import side_by_side
-from claimtrail.sources.claims import ClaimsFolder
+from claimtrail.sources.claims import Claims, ClaimsFolder
 from claimtrail.sources.merged import MergedTable
 from claimtrail.sources.workspace import Workspace, materialize
 
 
 def claim_validation(
-    spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: Claims, *, workspace: Workspace | None = None
 ) -> DataFrame:
     """Store the usable medical lines, quarantine the rest with a reason, and count per vendor.
 
@@ -25,7 +25,8 @@ def claim_validation(
     the counts are taken from those two tables.
     """
     workspace = workspace or Workspace.scratch(spark)
-    judged = quality.with_verdict(ClaimsFolder(spark, data_dir).read_as_delivered("mx_claims"))
+    delivered = ClaimsFolder.of(spark, data_dir).read_as_delivered("mx_claims")
+    judged = quality.with_verdict(delivered)
     usable = F.col("verdict") == quality.VALID
     valid, quarantine = workspace.table("valid_lines"), workspace.table("quarantined_lines")
     side_by_side(
@@ -55,7 +56,7 @@ FROM mx_claims GROUP BY ALL
 
 def claim_line_upsert(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     since: str = "2021-01-01",
     workspace: Workspace | None = None,
@@ -109,7 +110,7 @@ QUALIFY row_number() OVER (
 
 def claim_header_table(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     workspace: Workspace | None = None,
     overwrite: bool = False,
@@ -159,7 +160,7 @@ FROM latest GROUP BY 1, 2, 3, 4
 
 def progression_refresh(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Claims,
     *,
     codes: StudyCodes = THYROID,
     since: str = "2021-01-01",
@@ -208,7 +209,7 @@ FROM patients LEFT JOIN first_build USING (patient_id) WHERE metastasis_date IS
 """
 
 
-def patient_id_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_id_linkage(spark: SparkSession, data_dir: Claims) -> DataFrame:
     """Map every patient id to a person, so that someone whose id changed counts once.
 
     Two ids belong together if a vendor sent the same claim number under both, and such links may

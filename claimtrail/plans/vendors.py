@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimtrail.operators import profiling, quality
 from claimtrail.plans.terms import Study
+from claimtrail.sources.claims import Claims
 
 
-def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_lag(spark: SparkSession, data_dir: Claims) -> DataFrame:
     """Measure how long each vendor takes to send a claim.
 
     One row per vendor and service month, with its lines, those received within 30 and 90 days,
@@ -29,7 +30,7 @@ WHERE days >= 0 GROUP BY 1, 2
 
 
 def delivery_volumes(
-    spark: SparkSession, data_dir: str, *, tolerance: float = 2.0, as_of: str | None = None
+    spark: SparkSession, data_dir: Claims, *, tolerance: float = 2.0, as_of: str | None = None
 ) -> DataFrame:
     """Spot the months in which a vendor sent nothing, too little or far too much.
 
@@ -70,7 +71,7 @@ FROM volumes
 
 
 def late_claims_nowcast(
-    spark: SparkSession, data_dir: str, *, as_of: str = "2022-12-31", months: int = 12
+    spark: SparkSession, data_dir: Claims, *, as_of: str = "2022-12-31", months: int = 12
 ) -> DataFrame:
     """Estimate how many lines the recent service months will have once their late claims are in.
 
@@ -114,7 +115,7 @@ FROM rated
 """
 
 
-def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_completeness(spark: SparkSession, data_dir: Claims) -> DataFrame:
     """Count the null and the blank values of every medical column, per vendor.
 
     A study that leans on a column which one vendor leaves empty loses that vendor's patients
@@ -134,7 +135,7 @@ GROUP BY ALL
 """
 
 
-def resubmission_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def resubmission_changes(spark: SparkSession, data_dir: Claims) -> DataFrame:
     """Count each vendor's claim lines that came more than once, and what changed when they did.
 
     A line is known by its vendor, claim and line number, and all three must be present. The counts

@@ -1,7 +1,7 @@
 """The input tables: Parquet files or folders named ``<table>.parquet`` under one path."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from claimtrail.functions import Codes
 from claimtrail.sources.folders import Folder
 from claimtrail.sources.schemas import TABLES, ddl, require_columns, schema_problems
+from claimtrail.sources.workspace import Workspace
 
 MAX_INLINE_CODES = 10_000
 BATCH_SETTING = "spark.claimtrail.stream.filesPerBatch"
@@ -30,19 +31,37 @@ def inline_if_short(codes: DataFrame) -> Codes:
 class ClaimsFolder:
     """Batch and streaming readers for the input tables, with their declared schemas.
 
-    ``read`` takes a table that is ``named``, as ``database.table``, from the catalog instead.
+    Every job takes one in place of a path. A table that is ``named``, as ``database.table``, then
+    comes from the catalog. If the study is ``saved`` in a workspace, batch jobs take the cohort's
+    lines from its base table, and open the medical claims only if they need other lines too.
     """
 
     spark: SparkSession
     path: str
     named: Mapping[str, str | None] = field(default_factory=dict)
+    saved: Workspace | None = None
+
+    @classmethod
+    def of(cls, spark: SparkSession, claims: "Claims", **named: str | None) -> "ClaimsFolder":
+        """The readers for a job's input, with any further tables ``named`` in the catalog."""
+        folder = claims if isinstance(claims, cls) else cls(spark, claims)
+        given = {table: name for table, name in named.items() if name}
+        return replace(folder, named={**folder.named, **given})
+
+    def __post_init__(self):
+        if unknown := self.named.keys() - TABLES.keys():
+            raise ValueError(f"There are no input tables named {sorted(unknown)}")
 
     def location(self, table: str) -> str:
         return f"{str(self.path).rstrip('/')}/{table}.parquet"
 
     def tables(self) -> list[str]:
         """Which of the input tables are there. A folder with none of them is an error."""
-        present = [table for table in TABLES if Folder(self.spark, self.location(table)).exists()]
+        present = [
+            table
+            for table in TABLES
+            if self.named.get(table) or Folder(self.spark, self.location(table)).exists()
+        ]
         if not present:
             raise FileNotFoundError(f"{self.path} holds none of the tables {', '.join(TABLES)}")
         return present
@@ -57,7 +76,9 @@ class ClaimsFolder:
         ]
 
     def read_as_delivered(self, table: str) -> DataFrame:
-        """The table with the files' own schema."""
+        """The table with the files' own schema, or with the catalog's."""
+        if name := self.named.get(table):
+            return self.spark.table(name)
         return self.spark.read.parquet(self.location(table))
 
     def read(self, table: str) -> DataFrame:
@@ -79,7 +100,11 @@ class ClaimsFolder:
     def stream(self, table: str) -> DataFrame:
         """The table's files as they arrive, at most ``BATCH_SETTING`` of them per micro-batch."""
         files_per_batch = self.spark.conf.get(BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        if name := self.named.get(table):
+            return reader.table(name).select(*self.read(table).columns)
         # A plain path must be a folder to be streamed; a glob may also match a single file.
-        glob = self.location(f"{{{table}}}")
-        reader = self.spark.readStream.schema(ddl(TABLES[table]))
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(glob)
+        return reader.schema(ddl(TABLES[table])).parquet(self.location(f"{{{table}}}"))
+
+
+Claims = str | ClaimsFolder
