@@ -122,7 +122,8 @@ def write_token_shards(
     stopped run carries on with the shards that are missing; a folder with anything else in it is
     refused.
 
-    A null text is empty and gives ``end_id`` alone, and a long one runs over many sequences. Rows
+    A null text is empty and gives ``end_id`` alone, and a long one runs over many sequences. The
+    string of a special token is ordinary text, so no text can forge the end of a document. Rows
     with null or tied ids, and repeated rows, are all written. Other columns are ignored, and no
     rows give a layout without shards.
     """
@@ -227,7 +228,7 @@ def _token_stream(
     running total is taken, and the cells' own totals then shift it into place.
     """
     bits = min((4 * shuffle_partitions(docs)).bit_length(), _MAX_CELL_BITS)
-    ids = vocabulary.encode(docs.sparkSession, whole_text(), end_id, id_bytes)
+    ids = vocabulary.encode(docs.sparkSession, whole_text(), end_id, id_bytes, literal=True)
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", whole_text()), 1)
     in_cell = Window.partitionBy("cell").orderBy("draw", "doc_id")
     so_far = F.sum("n_tokens").over(in_cell.rowsBetween(Window.unboundedPreceding, 0))

@@ -33,22 +33,30 @@ class Vocabulary:
     def size(self) -> int:
         return self.tokenizer.get_vocab_size()
 
-    def encode(self, spark: SparkSession, text: Column, end_id: int, id_bytes: int) -> Column:
+    def encode(
+        self, spark: SparkSession, text: Column, end_id: int, id_bytes: int, literal: bool = False
+    ) -> Column:
         """The ids of a non-null text and then ``end_id``, as little-endian unsigned integers.
 
         No other token is added. The ids are always those that ``tokenizers`` gives, but a plain
-        byte-level vocabulary is run by ``tiktoken``, which takes an eighth of the time.
+        byte-level vocabulary is run by ``tiktoken``, which takes an eighth of the time. With
+        ``literal``, the string of a special token is ordinary text and never gives that token's id.
         """
+        definition = json.loads(self.definition)
+        added = definition["added_tokens"]
+        whole = {token["content"] for token in added if not (literal and token["special"])}
+        specials = {"allowed_special": whole, "disallowed_special": ()}
         general = spark.sparkContext.broadcast(self.tokenizer)
-        quick = spark.sparkContext.broadcast(_as_tiktoken(json.loads(self.definition)))
+        quick = spark.sparkContext.broadcast(_as_tiktoken(definition))
         ending = end_id.to_bytes(id_bytes, "little")
 
         def ids_of(text: str) -> np.ndarray | list[int]:
             if quick.value:
                 try:
-                    return quick.value.encode_to_numpy(text, allowed_special="all")
+                    return quick.value.encode_to_numpy(text, **specials)
                 except ValueError:
                     pass  # Its pattern matcher gives up on about a million blanks in a row.
+            general.value.encode_special_tokens = literal
             return general.value.encode(text, add_special_tokens=False).ids
 
         def encode(texts: list[str]) -> pa.Array:

@@ -23,15 +23,18 @@ from tests.support import rows
 SMALL = {"sequence_length": 100, "shard_sequences": 450, "key": 7}
 
 
+@pytest.mark.parametrize("literal", [False, True])
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_ids_are_the_tokenizers_own(spark, file):
+def test_ids_are_the_tokenizers_own(spark, file, literal):
     chance = random.Random(0)
     parts = [*" \t\n\r\x0b\x1c\x85\xa0 aZé1٣½.'😀漢\0", "'s", "'LL", "the", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=count % 40)) for count in range(2000)]
     texts += [" " * 1_100_000 + "x", "a" * 100_000]
     vocabulary = Vocabulary(Path(os.environ["TOKENIZER_DIR"], file))
     docs = frame(spark, [Doc(0, text) for text in texts])
-    for text, ids in rows(docs.select("text", vocabulary.encode(spark, F.col("text"), 2, 4))):
+    encoded = vocabulary.encode(spark, F.col("text"), 2, 4, literal)
+    vocabulary.tokenizer.encode_special_tokens = literal
+    for text, ids in rows(docs.select("text", encoded)):
         expected = vocabulary.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ids, "<u4").tolist() == [*expected, 2]
 
@@ -91,6 +94,15 @@ def test_a_folder_of_another_corpus_is_refused(spark, written):
         write_token_shards(frame(spark, ODD[:5]), written[0], **SMALL)
 
 
+def test_a_text_cannot_forge_the_end_of_a_document(spark, tmp_path):
+    # Made up: a text that quotes the end token.
+    forged = "one<|endoftext|>two"
+    layout = write_token_shards(frame(spark, [Doc(1, forged)]), tmp_path)
+    *ids, end = next(read_sequences(tmp_path))[0, : layout.tokens].tolist()
+    assert end == layout.end_id and end not in ids
+    assert Vocabulary().tokenizer.decode(ids) == forged
+
+
 def test_no_documents(spark, tmp_path):
     assert write_token_shards(frame(spark, []), tmp_path).shards == 0
     assert scan_token_shards(spark, tmp_path).count() == 0
