@@ -21,12 +21,12 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimtrail.arguments import require_range
 from claimtrail.llm.batches import rows_of
-from claimtrail.llm.columns import constant, quotient, whole_text
+from claimtrail.llm.columns import constant, let, quotient, whole_text
 from claimtrail.llm.scratch import Scratch, shuffle_partitions
 from claimtrail.llm.tokens import Vocabulary
 from claimtrail.sources.folders import Folder
@@ -246,6 +246,24 @@ def _token_stream(
     return stream, starts[-1], sum(checksum for _, _, checksum in cells)
 
 
+def _parts(layout: Layout) -> Column:
+    """Each ``sequence`` that a document of the stream reaches into, with its ``ids`` there.
+
+    They are cut before they become rows. Each row would otherwise copy the whole document.
+    """
+    length, width = layout.sequence_length, layout.id_bytes
+    start, end = F.col("start"), F.col("start") + F.col("n_tokens")
+    touched = F.sequence(quotient(start, length), quotient(end - 1, length))
+
+    def part(ids: Column, sequence: Column) -> Column:
+        first = F.greatest(start, sequence * length)
+        count = F.least(end, (sequence + 1) * length) - first
+        within = F.substr(ids, (first - start) * width + 1, count * width)
+        return F.struct(sequence.alias("sequence"), within.alias("ids"))
+
+    return let(F.col("ids"), lambda ids: F.transform(touched, lambda sequence: part(ids, sequence)))
+
+
 def _write_shards(stream: DataFrame, layout: Layout, folder: str, shards: list[int]) -> DataFrame:
     """Write some shards, each in a task of its own, and return their numbers."""
     length, order = layout.sequence_length, layout.order
@@ -267,16 +285,10 @@ def _write_shards(stream: DataFrame, layout: Layout, folder: str, shards: list[i
             files.move(draft, f"{path}/{shard_name(shard)}")
             yield pa.record_batch({"shard": [shard]})
 
-    start, end = F.col("start"), F.col("start") + F.col("n_tokens")
-    touched = F.sequence(quotient(start, length), quotient(end - 1, length))
-    first = F.greatest(start, F.col("sequence") * length)
-    count = F.least(end, (F.col("sequence") + 1) * length) - first
-    part = F.substr("ids", (first - start) * layout.id_bytes + 1, count * layout.id_bytes)
     task_of = dict(zip(shards, range(len(shards))))
     tasks = constant([task_of.get(shard) for shard in range(layout.shards)], "int")
     return (
-        stream.withColumn("sequence", F.explode(touched))
-        .select("sequence", "start", part.alias("ids"))
+        stream.select("start", F.inline(_parts(layout)))
         .withColumn("slot", slot_of.asNondeterministic()("sequence"))
         .withColumn("shard", quotient(F.col("slot"), layout.shard_sequences))
         .withColumn("task", tasks[F.col("shard").cast("int")])
