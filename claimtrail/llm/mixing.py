@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from claimtrail.arguments import require_range
 from claimtrail.llm.columns import WORD, carry, whole_text
 from claimtrail.llm.scratch import Scratch, store
+from claimtrail.llm.ties import spread_ties
 
 RESULTS = ("n_tokens", "epoch", "position", "weight", "exponent")
 _LEAST_BLOCKS = 64
@@ -83,9 +84,9 @@ def mix_sources(
     again before all have been used.
 
     Documents are hashed into blocks of at most about ``block_documents``, however large their
-    source. A null source is a source of its own. A null or empty text counts one token, and a long
-    one is never cut. Rows with null or tied ids, and repeated rows, are separate documents. No
-    rows give no rows.
+    source and however many share an id. A null source is a source of its own. A null or empty text
+    counts one token, and a long one is never cut. Rows with null or tied ids, and repeated rows,
+    are separate documents. No rows give no rows.
     """
     require_range("block_documents", block_documents, 1)
     counted = F.regexp_count(whole_text(), F.lit(WORD)) if tokens is None else tokens
@@ -98,6 +99,7 @@ def mix_sources(
             n_tokens=F.greatest(counted.cast("bigint"), F.lit(1)),
         )
         .withColumn("draw", F.xxhash64(F.lit(seed), "row.doc_id", "n_tokens"))
+        .transform(spread_ties, "draw", "row.doc_id")
         # Unless the block is plainly never null, the join adds a filter that counts tokens again.
         .withColumn("block", F.coalesce(F.pmod("draw", blocks), F.lit(0)))
     )

@@ -17,6 +17,7 @@ from pyspark.sql.types import NumericType
 from claimtrail.arguments import require_range
 from claimtrail.llm.columns import carry, constant, quotient, whole_text
 from claimtrail.llm.scratch import Scratch, store
+from claimtrail.llm.ties import spread_ties
 from claimtrail.operators.skew import number_rows
 
 # The tree, and 16 histogram bins for each node of one depth, are all that is ever collected.
@@ -58,7 +59,8 @@ def assign_shards(
     Null, NaN and infinite coordinates come before all others. A null text weighs 1 like an empty
     one, and so does a null size. A very long text stays whole, at the cost of balance. Rows that
     agree in ``doc_id`` (or its being null), size and dimensions share a shard, each in its own
-    slot. Shards may be empty if rows are few, and no rows give no rows.
+    slot, unless over ``ties.CROWD`` rows have that id. Shards may be empty if rows are few, and no
+    rows give no rows.
     """
     require_range("target_bytes", target_bytes, 1)
     require_range("the number of dimensions", len(dimensions), 1)
@@ -67,6 +69,7 @@ def assign_shards(
     own = F.xxhash64("doc_id", weight, place)
     family = own if group is None else F.xxhash64(group)
     rows = carry(docs, ("shard", "slot"), weight=weight, place=place, own=own, family=family)
+    rows = spread_ties(rows, "own", "row.doc_id")
 
     with Scratch() as scratch:
         points = scratch.store(rows.drop("row"))

@@ -61,6 +61,14 @@ def test_the_mix_has_the_weights_throughout(spark):
     assert set(rows(again)) == {(row.doc_id, row.epoch) for row in found}
 
 
+def test_a_much_repeated_row_is_spread_through_the_mix(spark):
+    docs = [Doc(None, "copy")] * 1500 + [Doc(n, "text") for n in range(3000)]
+    found = mix_sources(frame(spark, docs), budget=0.5).collect()
+    assert len(found) == 2250
+    by_quarter = Counter(int(4 * row.position) for row in found if row.doc_id is None)
+    assert [by_quarter[quarter] for quarter in range(4)] == pytest.approx([187] * 4, rel=0.2)
+
+
 def test_odd_documents(spark):
     mixed = mix_sources(frame(spark, ODD, clashing=True), entropy=0, budget=2)
     found = assert_carried(mixed, RESULTS)

@@ -55,6 +55,12 @@ def test_hot_values_are_split_and_small_groups_are_not(spark):
     assert set(homes.values()) == {1}
 
 
+def test_a_row_repeated_over_half_the_corpus_unbalances_no_shard(spark):
+    docs = [Doc(None, "copy")] * 1500 + [Doc(n, "text") for n in range(1500)]
+    shards = by_shard(assign_shards(frame(spark, docs), ["source"], shards=4).collect())
+    assert all(abs(len(shards[shard]) - 750) <= 2 for shard in range(4))
+
+
 def test_a_deep_tree(spark):
     line = spark.range(3000).selectExpr("id AS doc_id")
     shards = by_shard(assign_shards(line, ["doc_id"], target_bytes=20, size=F.lit(1)).collect())
