@@ -23,15 +23,15 @@ class Scratch:
         for folder in self._folders:
             folder.remove()
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Write rows and read them back. The shuffles that led to them are freed at once."""
+    def store(self, rows: DataFrame, **options: int) -> DataFrame:
+        """Write rows with the writer's ``options``, free their shuffles, and read them back."""
         spark = rows.sparkSession
         folder = Folder(spark, f"{shared_folder(spark)}/corpus_{uuid.uuid4().hex}")
         self._folders.append(folder)
         setting = spark.conf.get(_SHUFFLE_CLEANUP)
         spark.conf.set(_SHUFFLE_CLEANUP, "true")
         try:
-            rows.write.parquet(folder.uri(), compression="zstd")
+            rows.write.options(**options).parquet(folder.uri(), compression="zstd")
         finally:
             spark.conf.set(_SHUFFLE_CLEANUP, setting)
         folder.remove_at_exit()

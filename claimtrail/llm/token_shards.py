@@ -5,6 +5,9 @@ permutation sends each sequence to a global slot, with no table of the order and
 Each range of slots is one file of fixed-stride records, so a trainer reads straight through, and
 resumes from nothing but the number of the next slot.
 
+The ids are shuffled only once, to their shards. Until then they rest in files in the shared folder,
+while their places are worked out from their lengths alone.
+
 A folder holds ``layout.json`` and the shards: bare little-endian ids, fit to be memory-mapped.
 """
 
@@ -16,18 +19,19 @@ from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from itertools import accumulate, groupby
 from operator import itemgetter
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyarrow import fs, parquet
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimtrail.arguments import require_range
 from claimtrail.llm.batches import rows_of
-from claimtrail.llm.columns import constant, let, quotient, whole_text
+from claimtrail.llm.columns import constant, quotient, whole_text
 from claimtrail.llm.scratch import Scratch, shuffle_partitions
+from claimtrail.llm.ties import spread_ties
 from claimtrail.llm.tokens import Vocabulary
 from claimtrail.sources.folders import Folder
 
@@ -37,6 +41,9 @@ _FEISTEL_STEPS = 6
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 # The token stream is measured in at most 2^17 cells, whose sizes are all that is collected.
 _MAX_CELL_BITS = 17
+# The starts of one file's documents travel in one row, which this holds to 2 MB.
+_DOCUMENTS_PER_FILE = 1 << 18
+_DOCUMENTS_AT_ONCE = 1024
 _BUFFER_BYTES = 1 << 22
 
 
@@ -222,79 +229,92 @@ def _claim(target: Folder, layout: Layout) -> set[str]:
 def _token_stream(
     docs: DataFrame, vocabulary: Vocabulary, end_id: int, id_bytes: int, scratch: Scratch
 ) -> tuple[DataFrame, int, int]:
-    """The documents' ``ids`` with their ``start`` in the stream; its length; its checksum.
+    """Store the ids. Each ``file`` with its documents' ``starts``; all tokens; their checksum.
 
     Documents follow each other in order of a hash. Its leading bits name a cell, within which the
     running total is taken, and the cells' own totals then shift it into place.
     """
     bits = min((4 * shuffle_partitions(docs)).bit_length(), _MAX_CELL_BITS)
     ids = vocabulary.encode(docs.sparkSession, whole_text(), end_id, id_bytes, literal=True)
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", whole_text()), 1)
-    in_cell = Window.partitionBy("cell").orderBy("draw", "doc_id")
-    so_far = F.sum("n_tokens").over(in_cell.rowsBetween(Window.unboundedPreceding, 0))
-    stream = scratch.store(
+    draw = F.xxhash64("doc_id", whole_text())
+    tokenized = scratch.store(
         docs.select("doc_id", draw.alias("draw"), ids.alias("ids"))
-        .withColumn("cell", F.shiftright("draw", 63 - bits).cast("int"))
         .withColumn("n_tokens", quotient(F.length("ids"), id_bytes))
-        .withColumn("start", so_far - F.col("n_tokens"))
-        .withColumn("checksum", F.hash("draw", "ids"))
+        .withColumn("digest", F.crc32("ids")),
+        maxRecordsPerFile=_DOCUMENTS_PER_FILE,
     )
-    cells = stream.groupBy("cell").agg(F.sum("n_tokens"), F.sum("checksum")).collect()
+    lengths = (
+        tokenized.select("*", F.col("_metadata.file_path").alias("file"), "_metadata.row_index")
+        .drop("ids")
+        .transform(spread_ties, "draw")
+        .withColumn("cell", (F.shiftright("draw", 64 - bits) + 2 ** (bits - 1)).cast("int"))
+    )
+    totals = lengths.groupBy("cell").agg(F.sum("n_tokens"), F.sum(F.hash("draw", "digest")))
+    cells = totals.collect()
     sizes = {cell: size for cell, size, _ in cells}
-    starts = list(accumulate((sizes.get(cell, 0) for cell in range(2**bits)), initial=0))
-    stream = stream.withColumn("start", F.col("start") + constant(starts, "bigint")[F.col("cell")])
-    return stream, starts[-1], sum(checksum for _, _, checksum in cells)
+    shifts = list(accumulate((sizes.get(cell, 0) for cell in range(2**bits)), initial=0))
 
+    in_cell = Window.partitionBy("cell").orderBy("draw", "digest")
+    so_far = F.sum("n_tokens").over(in_cell.rowsBetween(Window.unboundedPreceding, 0))
+    start = constant(shifts, "bigint")[F.col("cell")] + so_far - F.col("n_tokens")
+    in_file = F.sort_array(F.collect_list(F.struct("row_index", "start")))
+    stream = scratch.store(
+        lengths.withColumn("start", start).groupBy("file").agg(in_file["start"].alias("starts"))
+    )
+    checksum = sum(checksum for _, _, checksum in cells)
+    return stream.repartition(max(stream.count(), 1)), shifts[-1], checksum
 
-def _parts(layout: Layout) -> Column:
-    """Each ``sequence`` that a document of the stream reaches into, with its ``ids`` there.
 
-    They are cut before they become rows. Each row would otherwise copy the whole document.
-    """
+def _parts(uri: str, starts: np.ndarray, layout: Layout) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """Cut a file's documents where sequences end. Yields batches of the parts' starts and ids."""
     length, width = layout.sequence_length, layout.id_bytes
-    start, end = F.col("start"), F.col("start") + F.col("n_tokens")
-    touched = F.sequence(quotient(start, length), quotient(end - 1, length))
-
-    def part(ids: Column, sequence: Column) -> Column:
-        first = F.greatest(start, sequence * length)
-        count = F.least(end, (sequence + 1) * length) - first
-        within = F.substr(ids, (first - start) * width + 1, count * width)
-        return F.struct(sequence.alias("sequence"), within.alias("ids"))
-
-    return let(F.col("ids"), lambda ids: F.transform(touched, lambda sequence: part(ids, sequence)))
+    files, path = _open(unquote(uri))
+    with parquet.ParquetFile(path, filesystem=files, buffer_size=_BUFFER_BYTES) as file:
+        for batch in file.iter_batches(_DOCUMENTS_AT_ONCE, columns=["ids"], use_threads=False):
+            ids = batch["ids"]
+            own, starts = np.split(starts, [len(ids)])
+            _, offsets, data = ids.buffers()
+            offsets = np.frombuffer(offsets, np.int32, ids.offset + len(ids) + 1)[ids.offset :]
+            counts = (own % length + np.diff(offsets) // width - 1) // length + 1
+            owners = np.repeat(np.arange(len(ids)), counts)
+            sequences = np.arange(len(owners)) + (own // length + counts - counts.cumsum())[owners]
+            cuts = np.maximum(own[owners], sequences * length)
+            bounds = np.append(offsets[owners] + (cuts - own[owners]) * width, offsets[-1])
+            buffers = [None, pa.py_buffer(bounds.astype(np.int32)), data]
+            yield cuts, pa.Array.from_buffers(pa.binary(), len(cuts), buffers)
 
 
 def _write_shards(stream: DataFrame, layout: Layout, folder: str, shards: list[int]) -> DataFrame:
     """Write some shards, each in a task of its own, and return their numbers."""
     length, order = layout.sequence_length, layout.order
+    task_of = np.full(layout.shards, -1, np.int32)
+    task_of[shards] = np.arange(len(shards))
 
-    @F.arrow_udf("bigint")
-    def slot_of(sequences: pa.Array) -> pa.Array:
-        return pa.array(order.forward(sequences.to_numpy()))
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, document_starts in rows_of(batches):
+            for starts, ids in _parts(file, np.array(document_starts), layout):
+                slots = order.forward(starts // length)
+                tasks = task_of[slots // layout.shard_sequences]
+                parts = pa.record_batch({"task": tasks, "slot": slots, "start": starts, "ids": ids})
+                yield parts.filter(tasks >= 0)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = _open(folder)
         padding = layout.end_id.to_bytes(layout.id_bytes, "little") * length
-        for shard, rows in groupby(rows_of(batches), itemgetter(0)):
+        for task, rows in groupby(rows_of(batches), itemgetter(0)):
             # A file gets its name only when whole. Two attempts at it write the same bytes.
             draft = f"{path}/_draft-{uuid.uuid4().hex}"
             with files.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as file:
                 for _, parts in groupby(rows, itemgetter(1)):
                     record = b"".join(ids for _, _, ids in parts)
                     file.write(record + padding[len(record) :])
-            files.move(draft, f"{path}/{shard_name(shard)}")
-            yield pa.record_batch({"shard": [shard]})
+            files.move(draft, f"{path}/{shard_name(shards[task])}")
+            yield pa.record_batch({"shard": [shards[task]]})
 
-    task_of = dict(zip(shards, range(len(shards))))
-    tasks = constant([task_of.get(shard) for shard in range(layout.shards)], "int")
     return (
-        stream.select("start", F.inline(_parts(layout)))
-        .withColumn("slot", slot_of.asNondeterministic()("sequence"))
-        .withColumn("shard", quotient(F.col("slot"), layout.shard_sequences))
-        .withColumn("task", tasks[F.col("shard").cast("int")])
-        .where(F.col("task").isNotNull())
+        stream.mapInArrow(deal, "task int, slot bigint, start bigint, ids binary")
         .repartitionById(len(shards), "task")
         .sortWithinPartitions("slot", "start")
-        .select("shard", "slot", "ids")
+        .drop("start")
         .mapInArrow(write, "shard bigint")
     )

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from claimtrail.llm import scratch, token_shards
 from claimtrail.llm.token_shards import (
     Permutation,
     read_sequences,
@@ -89,6 +90,22 @@ def test_a_stopped_run_is_finished_under_another_partitioning(spark, written, tm
         assert (tmp_path / name).read_bytes() == (folder / name).read_bytes()
 
 
+def test_a_much_repeated_row_is_spread_whatever_files_hold_it(spark, tmp_path, monkeypatch):
+    docs = [Doc(None, "copy")] * 1200 + [Doc(n, f"text {n} " * (n % 5)) for n in range(2400)]
+    layout = write_token_shards(frame(spark, docs).coalesce(1), tmp_path / "one", **SMALL)
+    records = np.concatenate(list(read_sequences(tmp_path / "one")))
+    stream = records[layout.order.forward(np.arange(layout.sequences))].ravel()
+    decoded = Vocabulary().tokenizer.decode(stream[: layout.tokens - 1].tolist(), False)
+    texts = decoded.split("<|endoftext|>")
+    assert Counter(texts) == Counter(doc.text for doc in docs)
+    assert texts[:900].count("copy") == pytest.approx(300, rel=0.2)
+
+    monkeypatch.setattr(token_shards, "_DOCUMENTS_PER_FILE", 200)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: tmp_path / "shared 100%+")
+    assert write_token_shards(frame(spark, docs[::-1]), tmp_path / "many", **SMALL) == layout
+    assert np.array_equal(np.concatenate(list(read_sequences(tmp_path / "many"))), records)
+
+
 def test_a_folder_of_another_corpus_is_refused(spark, written):
     with pytest.raises(FileExistsError):
         write_token_shards(frame(spark, ODD[:5]), written[0], **SMALL)
