@@ -10,10 +10,12 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimtrail.arguments import require_range
 from claimtrail.sources.folders import Folder
 from claimtrail.sources.schemas import Columns, ddl
 
@@ -99,6 +101,17 @@ class StoredTable:
         """The folder that holds the table's current files."""
         return f"{self.path}/{self._finished()}"
 
+    def expired(self, keep: int = _VERSIONS_KEPT) -> list[str]:
+        """The folders older than the last ``keep`` finished versions, whichever run wrote them.
+
+        They are only listed, oldest first, for the storage's own retention job to remove. A write
+        that is still going on is newer than any finished version, and so is never among them.
+        """
+        require_range("keep", keep, 1)
+        versions = self._versions()
+        oldest_kept = min(islice(filter(self._is_finished, versions), keep), default="")
+        return sorted(f"{self.path}/{version}" for version in versions if version < oldest_kept)
+
     def is_older_than(self, other: "StoredTable") -> bool:
         """Whether ``other`` has been written since this table was."""
         markers = [Folder(self.spark, f"{table.location()}/_SUCCESS") for table in (self, other)]
@@ -217,11 +230,11 @@ class StoredTable:
         names = Folder(self.spark, self.path).names()
         return sorted(filter(_VERSION.fullmatch, names), reverse=True)
 
+    def _is_finished(self, version: str) -> bool:
+        return Folder(self.spark, f"{self.path}/{version}/_SUCCESS").exists()
+
     def _current(self) -> str | None:
-        for version in self._versions():
-            if Folder(self.spark, f"{self.path}/{version}/_SUCCESS").exists():
-                return version
-        return None
+        return next(filter(self._is_finished, self._versions()), None)
 
     def _finished(self) -> str:
         if version := self._current():

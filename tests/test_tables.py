@@ -173,3 +173,16 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
     assert shared_folder(named) == "hdfs:///shared"
+
+
+def test_versions_of_earlier_runs_are_listed_as_expired_but_left_in_place(spark, workspace):
+    assert workspace.table("numbers").expired() == []
+    saved = [workspace.table("numbers").save(spark.range(n), True).location() for n in range(5)]
+    table = workspace.table("numbers")
+    Path(table.path, "v000000006").mkdir()
+    assert table.expired() == saved[:2]
+    assert table.expired(keep=1) == saved[:4]
+    assert table.expired(keep=9) == []
+    assert all(Path(folder, "_SUCCESS").exists() for folder in saved)
+    with pytest.raises(ValueError):
+        table.expired(keep=0)
