@@ -178,6 +178,29 @@ def test_completeness_counts_each_vendors_nulls(spark, study):
     assert_rows(found.drop("column_name"), [("north", 3, 1, 0), (None, 10, 10, 0)])
 
 
+def test_rates_share_out_the_days_at_risk_by_year(spark, study):
+    """A is at risk for 220 days of 2020, C for 300 days of 2021, and B never."""
+    first, second = map(tuple, JOBS["metastasis_rates"](spark, study).orderBy("year").collect())
+    assert first == pytest.approx((2020, 1, 0.60233, 1, 166.02, 23.386, 1178.6), rel=1e-4)
+    assert second == (2021, 1, pytest.approx(0.82136, rel=1e-4), 0, 0, None, None)
+
+
+def test_baseline_compares_the_later_metastatic_with_the_others(spark, study):
+    """A against C; B was metastatic from the start."""
+    found = JOBS["baseline_characteristics"](spark, study)
+    expected = [
+        ("index_year", "2020", 1, 0),
+        ("index_year", "2021", 0, 1),
+        ("coverage", "UNKNOWN", 1, 1),
+        ("main_code", "193", 1, 0),
+        ("main_code", "C750", 0, 1),
+        ("second_code", "true", 1, 0),
+        ("second_code", "false", 0, 1),
+        ("surgery", "false", 1, 1),
+    ]
+    assert_rows(found.select("characteristic", "value", "num_metastatic", "num_other"), expected)
+
+
 def test_two_ids_on_one_claim_are_one_person(spark, tmp_path):
     """Under the second id alone, the patient would seem metastatic from the start."""
     resent = [visit(patient, 90, "E119", **billed("1", "5", "P1")) for patient in ("old", "new")]
