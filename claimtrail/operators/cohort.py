@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.functions import Codes, any_listed, as_flag, is_listed
+from claimtrail.operators.keyset import KeySet
 from claimtrail.operators.skew import Lookup
 
 
@@ -42,7 +43,7 @@ def numbered(patients: DataFrame) -> Lookup:
 
 def lines_of_patients(lines: DataFrame, patients: DataFrame) -> DataFrame:
     """The lines whose patient occurs in ``patients``, however often."""
-    return Lookup(patient_ids(patients)).join(lines, "left_semi")
+    return KeySet(patient_ids(patients)).select(lines)
 
 
 def first_dates(lines: DataFrame, date: str = "service_from_date") -> DataFrame:
@@ -52,7 +53,7 @@ def first_dates(lines: DataFrame, date: str = "service_from_date") -> DataFrame:
 
 def lines_on(lines: DataFrame, days: DataFrame) -> DataFrame:
     """The lines that fall on one of the distinct (patient, date) rows of ``days``."""
-    return Lookup(days, days.columns).join(lines, "left_semi")
+    return KeySet(days).select(lines)
 
 
 def index_lines(lines: DataFrame, date: str = "service_from_date") -> DataFrame:
@@ -76,8 +77,7 @@ def index_day_values(lines: DataFrame, column: str) -> DataFrame:
 
 def flag_days(lines: DataFrame, days: DataFrame, flag: str) -> DataFrame:
     """Set ``flag`` to 1 on lines that fall on a (patient, date) row of ``days``, else to 0."""
-    marks = Lookup(days.withColumn(flag, F.lit(1)), days.columns)
-    return marks.join(lines.drop(flag), "left").fillna({flag: 0})
+    return KeySet(days).flag(lines, flag)
 
 
 def flag_metastatic(lines: DataFrame, codes: Codes, column: str = "diagnosis_code_2") -> DataFrame:
@@ -94,15 +94,9 @@ def flag_medical(cohort: DataFrame, metastatic_codes: Codes) -> DataFrame:
 def flag_pharmacy(pharmacy: DataFrame, cohort: DataFrame, metastatic_codes: Codes) -> DataFrame:
     """The cohort patients' pharmacy lines with the same two flags.
 
-    Here ``first_diagnosis`` marks the day of a patient's first fill. One join both selects the
-    patients and brings that day.
+    Here ``first_diagnosis`` marks the day of a patient's first fill.
     """
-    first_fills = first_dates(pharmacy, "date_of_service").toDF("patient_id", "first_fill")
-    patients = patient_ids(cohort).join(first_fills, "patient_id", "left")
-    flagged = (
-        Lookup(patients)
-        .join(pharmacy)
-        .withColumn("first_diagnosis", as_flag(F.col("date_of_service") == F.col("first_fill")))
-        .drop("first_fill")
-    )
+    patients = KeySet(patient_ids(cohort))
+    first_fills = first_dates(pharmacy, "date_of_service").join(patients.facts, "patient_id")
+    flagged = flag_days(patients.select(pharmacy), first_fills, "first_diagnosis")
     return flag_metastatic(flagged, metastatic_codes, "diagnosis_code")

@@ -33,12 +33,15 @@ class Lookup:
 
     def join(self, lines: DataFrame, how: str = "inner") -> DataFrame:
         """``lines`` with their facts appended; ``how`` is inner, left, left_semi or left_anti."""
-        if lines.select(*self.keys).dtypes != self.facts.select(*self.keys).dtypes:
-            raise TypeError(f"{self.keys} must have the same types on both sides")
+        self._require_same_types(lines)
         joined = lines.join(self.facts, self.keys, how)
         added = [name for name in self.facts.columns if name in joined.columns]
         return joined.select(*dict.fromkeys([*lines.columns, *added]))
 
+    def _require_same_types(self, lines: DataFrame) -> None:
+        if lines.select(*self.keys).dtypes != self.facts.select(*self.keys).dtypes:
+            raise TypeError(f"{self.keys} must have the same types on both sides")
+
 
 def find_hot_keys(lines: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that have about ``HOT_KEY_ROWS`` rows and would overfill a partition.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimtrail.codes import THYROID, StudyCodes
 from claimtrail.operators import counts
 from claimtrail.operators.cohort import first_dates
-from claimtrail.operators.skew import Lookup
+from claimtrail.operators.keyset import KeySet
 from claimtrail.plans.saved import SavedStudy
 from claimtrail.plans.terms import TERMS, Study
 from claimtrail.sources.claims import Claims
@@ -60,8 +60,8 @@ def yearly_new_patients(
     """
     saved = SavedStudy.of(Study(spark, data_dir, codes), workspace)
     lines = saved.study.broad_lines()
-    first_days = Lookup(first_dates(lines), ["patient_id", "service_from_date"])
-    table = saved.reuse("first_diagnosis_table", lambda: first_days.join(lines, "left_semi"))
+    first_days = KeySet(first_dates(lines))
+    table = saved.reuse("first_diagnosis_table", lambda: first_days.select(lines))
     from_claims = counts.new_patients(first_days.facts)
     # One action makes both tallies, which have a row per calendar year.
     both = from_claims.join(counts.active_patients(table.read()), "year", "full").toArrow()
