@@ -18,9 +18,12 @@ _NUMBERING_SHARDS = 256
 class Lookup:
     """Facts with one row per key, stored once and then joined to many claim lines.
 
-    The lines are scanned once, and the way of joining is Spark's choice. Storing the facts is what
-    lets it choose well: it sees their true size, and it can split the partition of a hot key only
-    if the other side is a plain table and not an aggregate.
+    The way of joining is Spark's choice. Storing the facts is what lets it choose well: it sees
+    their true size, and it can split the partition of a hot key only if the other side is a plain
+    table and not an aggregate.
+
+    Spark judges skew by compressed bytes, though, and one long id compresses to almost nothing. In
+    a lookup by patient alone, the lines of hot ids are therefore joined where they are read.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str] = ("patient_id",)):
@@ -34,7 +37,8 @@ class Lookup:
     def join(self, lines: DataFrame, how: str = "inner") -> DataFrame:
         """``lines`` with their facts appended; ``how`` is inner, left, left_semi or left_anti."""
         self._require_same_types(lines)
-        joined = lines.join(self.facts, self.keys, how)
+        hot_keys = find_hot_keys(lines, self.keys) if self.keys == ["patient_id"] else []
+        joined = skew_join(lines, self.facts, self.keys, how, hot_keys)
         added = [name for name in self.facts.columns if name in joined.columns]
         return joined.select(*dict.fromkeys([*lines.columns, *added]))
 
@@ -61,10 +65,10 @@ def find_hot_keys(lines: DataFrame, keys: Sequence[str]) -> list[int]:
 def skew_join(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, hot_keys: Sequence[int]
 ) -> DataFrame:
-    """Join narrow ``rows`` to an aggregate with one row per key, which Spark can't split for skew.
+    """Join ``rows`` to facts with one row per key, where Spark wouldn't split the hot keys.
 
     A hot key's rows are joined in the tasks that read them, to a broadcast of one fact per hot
-    key. That reads ``rows`` twice; for claim lines, use a ``Lookup``.
+    key. That reads ``rows`` twice.
     """
     if not hot_keys:
         return rows.join(facts, list(keys), how)
