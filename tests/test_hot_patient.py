@@ -24,6 +24,7 @@ def crowded(tmp_path_factory):
     "name",
     [
         "charges_around_metastasis",
+        "uncoded_metastasis_score",
     ],
 )
 def test_a_hot_id_is_joined_in_several_tasks(spark, crowded, configure, monkeypatch, name):
