@@ -32,6 +32,7 @@ def shuffled(plan: str) -> list[str]:
     "name",
     [
         "feed_withdrawal",
+        "study_report",
     ],
 )
 def test_no_whole_line_is_shuffled(spark, dirty, configure, saved_plans, capsys, name):
