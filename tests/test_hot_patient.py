@@ -26,6 +26,7 @@ def crowded(tmp_path_factory):
         "charges_around_metastasis",
         "uncoded_metastasis_score",
         "matched_controls",
+        "patient_segments",
     ],
 )
 def test_a_hot_id_is_joined_in_several_tasks(spark, crowded, configure, monkeypatch, name):
