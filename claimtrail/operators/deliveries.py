@@ -122,24 +122,46 @@ def withdrawal_effects(cohort: DataFrame, pharmacy: DataFrame, withdrawn: Column
 
 
 def claim_headers(medical: DataFrame) -> DataFrame:
-    """One row per fully keyed claim, from the lines of its latest submission."""
-    charge = F.col("charge")
-    mixed = (F.min("patient_id") < F.max("patient_id")) | (F.min(charge) < F.max(charge))
-    header = F.struct(
-        "vendor_received_date",
-        F.max("patient_id").alias("patient_id"),
-        F.min("service_from_date").alias("first_service_date"),
-        F.max("service_from_date").alias("last_service_date"),
-        F.count_distinct("service_number").alias("num_of_lines"),
-        F.max(charge).cast("decimal(38,2)").alias("total_charge"),
-        F.coalesce(mixed, F.lit(False)).alias("has_conflict"),
-    )
+    """One row per fully keyed claim, from the lines of its latest submission.
+
+    Each value is ranked by its submission first, so that one aggregate and one shuffle are enough.
+    """
+    received = F.col("vendor_received_date")
+    latest_first = [received.isNull().alias("undated"), (-F.unix_date(received)).alias("age")]
+
+    def greatest(column: str) -> Column:
+        return F.max(F.struct(received, column))[column]
+
+    def least(column: str) -> Column:
+        return F.min(F.struct(*latest_first, F.isnull(column).alias("missing"), column))[column]
+
+    def is_current(line: Column) -> Column:
+        return line.vendor_received_date.eqNullSafe(received) & line.service_number.isNotNull()
+
+    mixed = (least("patient_id") < greatest("patient_id")) | (least("charge") < greatest("charge"))
+    submissions = F.array_distinct("lines.vendor_received_date")
     return (
         known(medical, *CLAIM_KEY)
         .withColumn("charge", parse_signed_charge("total_claim_charge_amount_vendor"))
-        .groupBy(*CLAIM_KEY, "vendor_received_date")
-        .agg(header.alias("header"))
         .groupBy(*CLAIM_KEY)
-        .agg(F.count("*").alias("num_of_submissions"), F.max("header").alias("header"))
-        .select(*CLAIM_KEY, "num_of_submissions", "header.*")
+        .agg(
+            F.collect_set(F.struct(received, "service_number")).alias("lines"),
+            F.max(received).alias("vendor_received_date"),
+            greatest("patient_id").alias("patient_id"),
+            least("service_from_date").alias("first_service_date"),
+            greatest("service_from_date").alias("last_service_date"),
+            greatest("charge").cast("decimal(38,2)").alias("total_charge"),
+            F.coalesce(mixed, F.lit(False)).alias("has_conflict"),
+        )
+        .select(
+            *CLAIM_KEY,
+            F.size(submissions).cast("bigint").alias("num_of_submissions"),
+            "vendor_received_date",
+            "patient_id",
+            "first_service_date",
+            "last_service_date",
+            F.size(F.filter("lines", is_current)).cast("bigint").alias("num_of_lines"),
+            "total_charge",
+            "has_conflict",
+        )
     )

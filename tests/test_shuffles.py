@@ -60,3 +60,11 @@ def test_a_key_set_matches_whole_keys_on_both_sides_of_its_limit(
     assert ("BroadcastHashJoin" in physical_plan(flagged, capsys)) == broadcast
     assert_rows(flagged, [(*key, int(key in held)) for key in held * 2 + nulls + others])
     assert_rows(keys.select(lines), held * 2)
+
+
+def test_claims_are_rolled_up_in_one_shuffle(spark, dirty, saved_plans, capsys):
+    name = "claim_header_table"
+    assert_same(JOBS[name](spark, dirty), ask(dirty, statement(name)))
+    plan = physical_plan(dict(saved_plans)[name], capsys)
+    assert len(shuffled(plan)) == 1
+    assert "partial_max" in plan
