@@ -28,6 +28,7 @@ def crowded(tmp_path_factory):
         "matched_controls",
         "patient_segments",
         "co_diagnoses_lookback",
+        "progression_risk",
     ],
 )
 def test_a_hot_id_is_joined_in_several_tasks(spark, crowded, configure, monkeypatch, name):
