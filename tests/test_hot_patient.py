@@ -29,6 +29,7 @@ def crowded(tmp_path_factory):
         "patient_segments",
         "co_diagnoses_lookback",
         "progression_risk",
+        "therapy_diagnosis_signals",
     ],
 )
 def test_a_hot_id_is_joined_in_several_tasks(spark, crowded, configure, monkeypatch, name):
