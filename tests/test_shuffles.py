@@ -34,6 +34,7 @@ def shuffled(plan: str) -> list[str]:
         "feed_withdrawal",
         "first_service_flag",
         "study_report",
+        "full_study_run",
     ],
 )
 def test_no_whole_line_is_shuffled(spark, dirty, configure, saved_plans, capsys, name):
