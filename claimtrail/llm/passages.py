@@ -11,6 +11,9 @@ repetitive, which is what prefix-free parsing sorts well (see ``suffix_array``).
 
 An anchor with too many bytes for one sort is salted. Each piece passes on one copy of its distinct
 windows, and those go through the same steps again with longer, more telling anchors.
+
+Passages that are measured in words are found by the same search, in texts whose words have each
+been replaced by a code of one width.
 """
 
 import logging
@@ -23,10 +26,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 from claimtrail.arguments import require_range
-from claimtrail.llm.batches import map_texts, portions, rows_of
-from claimtrail.llm.columns import carry, let, text_key, whole_text
+from claimtrail.llm.batches import map_texts, portions, rows_of, values_of
+from claimtrail.llm.columns import carry, let, quotient, text_key, whole_text
 from claimtrail.llm.scratch import Scratch, shuffle_partitions, store
 from claimtrail.llm.suffix_array import rolling_hashes, sort_suffixes
 
@@ -36,13 +40,16 @@ SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 # Long texts are handled as overlapping stretches of this many windows.
 _STRETCH_WINDOWS = 1 << 16
 _POSITION_BITS = 24
+_SORT_BYTES = 1 << 20
 _SORTED_AT_ONCE = 1 << 17
 _ANCHOR_NARROWING = 16
 _STRETCH = ["text_key", "offset"]
+_CODE_BYTES = 6
+_IS_BLANK = np.array([bytes([value]).isspace() for value in range(256)])
 
 
 def find_repeated_spans(
-    docs: DataFrame, *, min_bytes: int = 400, sort_bytes: int = 1 << 20
+    docs: DataFrame, *, min_bytes: int = 400, sort_bytes: int = _SORT_BYTES
 ) -> DataFrame:
     """For each distinct text with a repeat, its ``text_key`` and its maximal repeated ``spans``.
 
@@ -50,8 +57,43 @@ def find_repeated_spans(
     sort takes in, at some 150 bytes of memory each; it changes no result.
     """
     require_range("min_bytes", min_bytes, 2, 1 << 20)
+    return _search(_keyed(docs, min_bytes), min_bytes, sort_bytes)
+
+
+def find_repeated_words(
+    docs: DataFrame, *, min_words: int = 50, sort_bytes: int = _SORT_BYTES
+) -> DataFrame:
+    """For each distinct text with a repeat of ``min_words``, its ``text_key`` and ``word_spans``.
+
+    These are the sorted, half-open ranges of word numbers that such repeats cover, however few
+    bytes they have. Words are compared by their 48-bit hashes, and the ASCII white space between
+    them plays no part.
+    """
+    require_range("min_words", min_words, 1, 1 << 17)
+    min_bytes = min_words * _CODE_BYTES
+
+    def codes(text: bytes) -> bytes:
+        hashes = np.frombuffer(b"".join(map(xxh64_digest, text.split())), np.uint8)
+        return hashes.reshape(-1, 8)[:, :_CODE_BYTES].tobytes()
+
+    def encode(texts: list[bytes]) -> pa.Array:
+        return pa.array(list(map(codes, texts)), pa.binary())
+
+    def whole_words(span: Column) -> Column:
+        start = quotient(span.start + _CODE_BYTES - 1, _CODE_BYTES)
+        return F.struct(start.alias("start"), quotient(span.end, _CODE_BYTES).alias("end"))
+
+    texts = _keyed(docs, 2 * min_words - 1)
+    with Scratch() as scratch:
+        coded = scratch.store(texts.withColumn("data", map_texts(F.col("data"), encode, "binary")))
+        found = _search(coded.where(F.length("data") >= min_bytes), min_bytes, sort_bytes)
+    return found.select("text_key", F.transform("spans", whole_words).alias("word_spans"))
+
+
+def _search(texts: DataFrame, min_bytes: int, sort_bytes: int) -> DataFrame:
+    """The stored ``spans`` of repeated windows in ``data``, per ``text_key``."""
     require_range("sort_bytes", sort_bytes, 4 * min_bytes)
-    stretches = _stretches(docs, min_bytes)
+    stretches = _stretches(texts, min_bytes)
     reach = min_bytes - min_bytes // 6
     with Scratch() as scratch:
         found = []
@@ -82,14 +124,19 @@ def mark_repeated_passages(docs: DataFrame, **options: int) -> DataFrame:
     A null text is empty and long ones count in full. Only ``text`` is read, so null or tied ids
     don't matter, and repeated rows are copies of each other. No rows give no rows.
     """
-    marked = _with_spans(docs, ("spans", "kept"), options)
+    marked = _with_spans(docs, ("spans", "kept"), find_repeated_spans(docs, **options))
     data = F.coalesce("row.text", F.lit("")).cast("binary")
     return marked.select("row.*", "spans", _without(data, F.col("spans")).alias("kept"))
 
 
-def remove_repeated_passages(docs: DataFrame, **options: int) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, *, min_words: int | None = None, **options: int
+) -> DataFrame:
     """Cut the spans of ``mark_repeated_passages`` out of ``text``, keeping the input's columns.
 
+    With ``min_words``, the passages of ``find_repeated_words`` go too. Both kinds are judged on
+    the input, not on what the other leaves.
+
     A character goes if its first byte does. A row goes if the cut leaves only white space; rows
     without a repeat, null and empty texts among them, stay as they are.
     """
@@ -107,26 +154,58 @@ def remove_repeated_passages(docs: DataFrame, **options: int) -> DataFrame:
     untouched = F.size("spans") == 0
     text = F.col("row.text")
     rest = F.when(untouched, text).otherwise(let(text.cast("binary"), cut))
+    found = find_repeated_spans(docs, **options)
+    if min_words is None:
+        marked = _with_spans(docs, (), found)
+    else:
+        sort_bytes = options.get("sort_bytes", _SORT_BYTES)
+        by_words = find_repeated_words(docs, min_words=min_words, sort_bytes=sort_bytes)
+        both = store(found.join(by_words, "text_key", "full"))
+        marked = _add_word_spans(_with_spans(docs, (), both))
     return (
-        _with_spans(docs, (), options)
-        .withColumn("row", F.col("row").withField("text", rest))
+        marked.withColumn("row", F.col("row").withField("text", rest))
         .where(untouched | text.rlike(r"\S"))
         .select("row.*")
     )
 
 
-def _with_spans(docs: DataFrame, replaced: tuple[str, ...], options: dict[str, int]) -> DataFrame:
+def _with_spans(docs: DataFrame, replaced: tuple[str, ...], found: DataFrame) -> DataFrame:
     """Spans grow with the corpus and take far more memory than disk, so they are never broadcast.
 
     They are a stored table, which lets Spark split the join of a much-copied text.
     """
     return (
         carry(docs, replaced, text_key=text_key(whole_text()))
-        .join(find_repeated_spans(docs, **options).hint("merge"), "text_key", "left")
+        .join(found.hint("merge"), "text_key", "left")
         .withColumn("spans", F.coalesce("spans", F.array().cast(SPANS_TYPE)))
     )
 
 
+def _add_word_spans(marked: DataFrame) -> DataFrame:
+    """Widen ``spans`` by the bytes from the first to the last word of each of ``word_spans``."""
+
+    def runs(chosen: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(np.diff(chosen, prepend=False, append=False)).reshape(-1, 2)
+
+    def widen(data: bytes | None, spans: list[dict], word_spans: list[dict] | None) -> list[dict]:
+        if not word_spans:
+            return spans
+        words = runs(~_IS_BLANK[np.frombuffer(data, np.uint8)])
+        covered = np.zeros(len(data), bool)
+        for span in spans:
+            covered[span["start"] : span["end"]] = True
+        for span in word_spans:
+            covered[words[span["start"], 0] : words[span["end"] - 1, 1]] = True
+        return [{"start": start, "end": end} for start, end in runs(covered).tolist()]
+
+    def apply(data: pa.Array, spans: pa.Array, word_spans: pa.Array) -> pa.Array:
+        return pa.array(list(map(widen, *map(values_of, (data, spans, word_spans)))), spans.type)
+
+    needed = F.when(F.isnotnull("word_spans"), F.col("row.text").cast("binary"))
+    widened = F.arrow_udf(apply, SPANS_TYPE).asNondeterministic()
+    return marked.withColumn("spans", widened(needed, "spans", "word_spans"))
+
+
 def _without(data: Column, spans: Column) -> Column:
     def gaps(whole: Column) -> Column:
         starts = F.array_prepend(spans["end"], F.lit(0).cast("bigint"))
@@ -137,20 +216,23 @@ def _without(data: Column, spans: Column) -> Column:
     return F.array_join(let(data, gaps).cast("array<string>"), "").cast("binary")
 
 
-def _stretches(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """Rows of (``text_key``, ``offset``, ``data``) that hold each window of each text once."""
-    last = (F.length("data") - min_bytes).cast("bigint")
-    offsets = F.sequence(F.lit(0), last, F.lit(_STRETCH_WINDOWS))
-    stretch = F.substr("data", F.col("offset") + 1, F.lit(_STRETCH_WINDOWS + min_bytes - 1))
+def _keyed(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """The bytes of each text that has ``min_bytes`` of them, as ``data``, and its ``text_key``."""
     return (
         docs.where(F.octet_length("text") >= min_bytes)
         .select(F.col("text").cast("binary").alias("data"))
         .withColumn("text_key", text_key(F.col("data")))
-        .withColumn("offset", F.explode(offsets))
-        .select(*_STRETCH, stretch.alias("data"))
     )
 
 
+def _stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """Rows of (``text_key``, ``offset``, ``data``) that hold each window of each text once."""
+    last = (F.length("data") - min_bytes).cast("bigint")
+    offsets = F.sequence(F.lit(0), last, F.lit(_STRETCH_WINDOWS))
+    stretch = F.substr("data", F.col("offset") + 1, F.lit(_STRETCH_WINDOWS + min_bytes - 1))
+    return texts.withColumn("offset", F.explode(offsets)).select(*_STRETCH, stretch.alias("data"))
+
+
 def _outlines(stretches: DataFrame, min_bytes: int, reach: int) -> DataFrame:
     """The segments of each distinct stretch, and how many copies of it there are."""
     segments = map_texts(

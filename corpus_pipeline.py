@@ -43,11 +43,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that occurs twice, and recount ``n_chars``.
+    """Cut out every passage of 400 bytes or of 50 words that occurs twice, and recount ``n_chars``.
 
     A document goes if nothing is left of it. Null and short texts stay; ids play no part.
     """
-    cut = remove_repeated_passages(docs, min_bytes=400)
+    cut = remove_repeated_passages(docs, min_bytes=400, min_words=50)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

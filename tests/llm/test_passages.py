@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from claimtrail.llm.passages import mark_repeated_passages, remove_repeated_passages
 from claimtrail.llm.suffix_array import sort_suffixes
 from tests.llm.samples import ODD, Doc, assert_carried, frame, prose
@@ -95,5 +96,28 @@ def test_cuts_leave_whole_characters_and_drop_emptied_rows(spark):
     }
 
 
+def test_the_pipeline_cuts_fifty_repeated_words_however_short(spark):
+    fifty, fewer, long = prose(40, 50, "a b é"), prose(41, 49, "a b é"), prose(42, 120)
+    wide = " ".join(word * 9 for word in prose(43, 20).split())
+    across_stretches = " ".join(ODD[-1].text.split()[10_900:10_950])
+    assert len(fifty.encode()) < 400 <= len(wide.encode())
+    cuts = {
+        f"one {fifty} two": "one  two",
+        "three\t" + fifty.replace(" ", "\n ") + " four": "three\t four",
+        fifty: None,
+        f"x{fifty}": f"x{fifty}",
+        f"five {fewer} six": f"five {fewer} six",
+        f"seven {fewer} eight": f"seven {fewer} eight",
+        f"1{long}1 {fifty} 1{wide}1": "11  11",
+        f"2{long}2{wide}2": "222",
+        f"nine {across_stretches}\nten": "nine \nten",
+    }
+    docs = frame(spark, [ODD[-1], *(Doc(*pair) for pair in enumerate(cuts))], clashing=True)
+    found = assert_carried(corpus_pipeline.cut_repeated_passages(spark, docs, ""))
+    texts = {row["doc_id"]: row["text"] for row in found}
+    assert [texts.get(number) for number in range(len(cuts))] == list(cuts.values())
+    assert texts[ODD[-1].doc_id] == ODD[-1].text.replace(across_stretches, "")
+
+
 def test_no_documents(spark):
     assert mark_repeated_passages(frame(spark, [])).count() == 0
