@@ -3,16 +3,16 @@
 Each job reports on every document, with digests in place of texts and token ids.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtrail.llm import quality
-from claimtrail.llm.columns import WORD, as_hex, whole_text
+from claimtrail.llm.columns import WORD, as_hex, text_key, whole_text
 from claimtrail.llm.language import fit_languages, identify_languages
 from claimtrail.llm.mixing import mix_sources
 from claimtrail.llm.near_dedup import group_near_duplicates
 from claimtrail.llm.packing import cut_pieces, pack_pieces
-from claimtrail.llm.passages import mark_repeated_passages
+from claimtrail.llm.passages import find_repeated_words, mark_repeated_passages
 from claimtrail.llm.scratch import store
 from claimtrail.llm.sharding import assign_shards, document_bytes
 from claimtrail.llm.token_shards import scan_token_shards, write_token_shards
@@ -33,19 +33,33 @@ def near_duplicate_groups(
     return groups.withColumn("fingerprint", as_hex("fingerprint"))
 
 
-def repeated_passages(spark: SparkSession, data_dir: str, *, min_bytes: int = 400) -> DataFrame:
-    """Measure how much of each document also occurs elsewhere, and digest what would remain."""
+def repeated_passages(
+    spark: SparkSession, data_dir: str, *, min_bytes: int = 400, min_words: int = 50
+) -> DataFrame:
+    """Measure how much of each document also occurs elsewhere, and digest what would remain.
+
+    Only repeats of ``min_bytes`` count as removed. ``n_repeated_words`` counts the words in repeats
+    of ``min_words``, which may be shorter than that.
+    """
+
+    def covered(spans: str) -> Column:
+        zero = F.lit(0).cast("bigint")
+        return F.aggregate(spans, zero, lambda total, span: total + span.end - span.start)
+
     docs = read_table(spark, data_dir).select("doc_id", "text")
-    removed = F.aggregate(
-        "spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start
+    by_words = find_repeated_words(docs, min_words=min_words).select(
+        "text_key", covered("word_spans").alias("n_repeated_words")
     )
-    return mark_repeated_passages(docs, min_bytes=min_bytes).select(
+    by_bytes = mark_repeated_passages(docs, min_bytes=min_bytes).select(
         "doc_id",
         F.octet_length(whole_text()).cast("bigint").alias("n_bytes"),
-        removed.alias("n_removed"),
+        covered("spans").alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        text_key(whole_text()).alias("text_key"),
     )
+    both = by_bytes.join(by_words.hint("merge"), "text_key", "left")
+    return both.drop("text_key").fillna({"n_repeated_words": 0})
 
 
 def shard_assignment(spark: SparkSession, data_dir: str, *, shards: int = 16) -> DataFrame:

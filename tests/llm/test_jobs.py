@@ -10,8 +10,8 @@ import pytest
 
 import corpus_pipeline
 from claimtrail.llm import jobs
-from tests.llm.samples import ODD, assert_carried, frame
-from tests.support import assert_same
+from tests.llm.samples import ODD, Doc, assert_carried, frame, prose
+from tests.support import assert_rows, assert_same
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +39,19 @@ def test_held_out_languages(spark, small, documents):
     assert sum(right) >= 0.95 * len(right)
 
 
+def test_short_repeats_of_many_words_are_counted_but_not_removed(spark, tmp_path):
+    # Made-up texts.
+    short, copied, long = prose(50, 60, "a b c"), prose(51, 55, "a b c"), "x" * 401
+    texts = [f"one {short} two", f"three {short} four", copied, copied, long, prose(52, 90), None]
+    docs = frame(spark, [Doc(*pair) for pair in enumerate(texts)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.repeated_passages(spark, str(tmp_path))
+    assert_rows(
+        found.select("doc_id", "n_removed", "n_repeated_words"),
+        [(0, 0, 60), (1, 0, 60), (2, 0, 55), (3, 0, 55), (4, 401, 0), (5, 0, 0), (6, 0, 0)],
+    )
+
+
 def test_sixteen_shards_of_near_equal_bytes(spark, small, texts):
     sizes = Counter()
     for row in jobs.shard_assignment(spark, small).collect():
