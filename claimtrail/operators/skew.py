@@ -1,13 +1,19 @@
 """Joining, arranging and numbering rows when a few keys hold much of the data."""
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimtrail.arguments import require_range
 from claimtrail.sources.workspace import materialize
 
+TASK_SETTING = "spark.claimtrail.lookup.linesPerTask"
+# About 60 MB to sort, at 250 bytes a line.
+DEFAULT_LINES_PER_TASK = 250_000
+
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 256
 SAMPLE_SHARE = 0.001
@@ -23,7 +29,9 @@ class Lookup:
     table and not an aggregate.
 
     Spark judges skew by compressed bytes, though, and one long id compresses to almost nothing. In
-    a lookup by patient alone, the lines of hot ids are therefore joined where they are read.
+    a lookup by patient alone, the lines of hot ids are therefore joined where they are read. If the
+    others must be shuffled, each task gets about ``TASK_SETTING`` of them at most, so that more
+    lines make more tasks and not larger ones.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str] = ("patient_id",)):
@@ -37,11 +45,27 @@ class Lookup:
     def join(self, lines: DataFrame, how: str = "inner") -> DataFrame:
         """``lines`` with their facts appended; ``how`` is inner, left, left_semi or left_anti."""
         self._require_same_types(lines)
-        hot_keys = find_hot_keys(lines, self.keys) if self.keys == ["patient_id"] else []
-        joined = skew_join(lines, self.facts, self.keys, how, hot_keys)
+        size, hot_keys = _estimate(lines, self.keys) if self.keys == ["patient_id"] else (0, [])
+        joined = skew_join(lines, self.facts, self.keys, how, hot_keys, self._tasks(size, hot_keys))
         added = [name for name in self.facts.columns if name in joined.columns]
         return joined.select(*dict.fromkeys([*lines.columns, *added]))
 
+    def _tasks(self, size: int, hot_keys: Sequence[int]) -> int | None:
+        """The number of tasks that join ``size`` lines, or None to leave that to Spark.
+
+        A full list of ``hot_keys`` may miss some, and Spark splits only partitions of its choosing.
+        """
+        needed = math.ceil(size / _lines_per_task(self.facts))
+        if needed <= 1 or len(hot_keys) >= MAX_HOT_KEYS or self._fits_broadcast_limit():
+            return None
+        return max(needed, _partitions(self.facts))
+
+    def _fits_broadcast_limit(self) -> bool:
+        settings = self.facts.sparkSession._jsparkSession.sessionState().conf()
+        files = self.facts.select("_metadata.file_path", "_metadata.file_size").distinct()
+        stored = files.agg(F.zeroifnull(F.sum("file_size"))).first()[0]
+        return stored <= settings.autoBroadcastJoinThreshold()
+
     def _require_same_types(self, lines: DataFrame) -> None:
         if lines.select(*self.keys).dtypes != self.facts.select(*self.keys).dtypes:
             raise TypeError(f"{self.keys} must have the same types on both sides")
@@ -54,27 +78,42 @@ def find_hot_keys(lines: DataFrame, keys: Sequence[str]) -> list[int]:
     A key beyond the ``MAX_HOT_KEYS`` heaviest holds under 0.4% of the rows, and is left to
     Spark's adaptive skew join.
     """
+    return _estimate(lines, keys)[1]
+
+
+def _estimate(lines: DataFrame, keys: Sequence[str]) -> tuple[int, list[int]]:
+    """Roughly how many ``lines`` there are, and the hashes of their hot keys."""
     sample = lines.select(F.xxhash64(*keys).alias("key")).sample(fraction=SAMPLE_SHARE, seed=0)
     heaviest = sample.rollup("key").count().orderBy(F.desc("count"), "key")
     counts = dict(heaviest.take(MAX_HOT_KEYS + 1))
     total = counts.pop(None, 0)
-    least = max(total / _partitions(lines), HOT_KEY_ROWS * SAMPLE_SHARE)
-    return [key for key, count in counts.items() if count >= least]
+    one_task = min(total / _partitions(lines), _lines_per_task(lines) * SAMPLE_SHARE)
+    least = max(one_task, HOT_KEY_ROWS * SAMPLE_SHARE)
+    return round(total / SAMPLE_SHARE), [key for key, count in counts.items() if count >= least]
 
 
 def skew_join(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, hot_keys: Sequence[int]
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot_keys: Sequence[int],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to facts with one row per key, where Spark wouldn't split the hot keys.
 
     A hot key's rows are joined in the tasks that read them, to a broadcast of one fact per hot
-    key. That reads ``rows`` twice.
+    key. That reads ``rows`` twice. The other rows are dealt out to so many ``tasks``, if given.
     """
+
+    def dealt(side: DataFrame) -> DataFrame:
+        return side.repartition(tasks, *keys) if tasks else side
+
     if not hot_keys:
-        return rows.join(facts, list(keys), how)
+        return dealt(rows).join(dealt(facts), list(keys), how)
     hot = F.xxhash64(*keys).isin(list(hot_keys))
     in_place = rows.where(hot).join(F.broadcast(facts.where(hot)), list(keys), how)
-    return in_place.union(rows.where(~hot).join(facts, list(keys), how))
+    return in_place.union(dealt(rows.where(~hot)).join(dealt(facts), list(keys), how))
 
 
 def cluster(lines: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
@@ -98,5 +137,11 @@ def number_rows(rows: DataFrame, group: Sequence[str], key: str, name: str) -> D
     return sharded.join(shifts, shard).select(*rows.columns, number.alias(name))
 
 
+def _lines_per_task(rows: DataFrame) -> int:
+    lines = int(rows.sparkSession.conf.get(TASK_SETTING, str(DEFAULT_LINES_PER_TASK)))
+    require_range(TASK_SETTING, lines, 1)
+    return lines
+
+
 def _partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
