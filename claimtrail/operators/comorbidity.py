@@ -38,12 +38,21 @@ def diagnoses_before_index(medical: DataFrame, cohort: DataFrame, months: int =
 def further_diagnoses(medical: DataFrame, patients: Lookup) -> DataFrame:
     """One row per ``patient_no`` and ``code`` that follows the main one on any of their lines."""
     further = DIAGNOSIS_COLUMNS[1:]
-    return (
+    mentions = (
         patients.join(known(medical, "patient_id").select("patient_id", *further))
         .select("patient_no", F.explode(F.array(*further)).alias("code"))
         .where(F.col("code") != "")
-        .distinct()
     )
+    return _once_per_patient(mentions, "code")
+
+
+def _once_per_patient(mentions: DataFrame, code: str) -> DataFrame:
+    """The distinct rows of ``patient_no`` and non-null ``code``.
+
+    A set of codes per patient takes far less of a task's memory than a table of all such pairs.
+    """
+    sets = mentions.groupBy("patient_no").agg(F.collect_set(code).alias("codes"))
+    return sets.select("patient_no", F.explode("codes").alias(code))
 
 
 def _pick_next(rows: DataFrame, name: str) -> DataFrame:

@@ -1,10 +1,15 @@
 """What one task holds does not grow with the claims."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from claimtrail.operators import skew
+from claimtrail.operators.cohort import numbered, patient_ids
+from claimtrail.operators.comorbidity import further_diagnoses
 from claimtrail.plans.catalogue import JOBS
+from claimtrail.plans.terms import Study
 from tests.samples import fill, visit, write_folder
 from tests.support import assert_rows, physical_plan, rows
 
@@ -47,6 +52,7 @@ def facts(spark):
     "name",
     [
         "uncoded_metastasis_score",
+        "patient_segments",
     ],
 )
 def test_more_lines_are_joined_in_more_tasks(spark, even, small_tasks, monkeypatch, name):
@@ -77,3 +83,16 @@ def test_a_lookup_in_small_tasks_equals_a_plain_join(lines, facts, small_tasks,
 def test_small_facts_move_no_line(lines, facts, small_tasks, configure, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", "1m")
     assert "hashpartitioning" not in physical_plan(skew.Lookup(facts).join(lines), capsys)
+
+
+def shuffle_keys(plan: str) -> set[tuple[str, ...]]:
+    """The columns by which each shuffle deals out its rows."""
+    shuffles = re.findall(r"hashpartitioning\((.*?)\)", plan)
+    return {tuple(re.findall(r"(\w+)#", keys)) for keys in shuffles}
+
+
+def test_further_diagnoses_are_gathered_per_patient(spark, even, capsys):
+    medical = Study(spark, even).medical
+    diagnoses = further_diagnoses(medical.union(medical), numbered(patient_ids(medical)))
+    assert shuffle_keys(physical_plan(diagnoses, capsys)) == {("patient_no",)}
+    assert_rows(diagnoses.select("code"), [("C787",)] * 800)
