@@ -56,9 +56,8 @@ def with_features(patients: Lookup, history: DataFrame, *traits: str) -> DataFra
     facts = (
         history.select("patient_no", F.explode("facts").alias("fact"))
         .where(F.isnotnull("fact"))
-        .distinct()
         .groupBy("patient_no")
-        .agg(F.collect_list("fact").alias("facts"))
+        .agg(F.collect_set("fact").alias("facts"))
     )
     own = F.array(*(F.hash(F.lit(trait), trait) for trait in traits)).cast("array<int>")
     described = patients.facts.join(facts, "patient_no", "left").withColumn(

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from claimtrail.models import features
 from claimtrail.operators import skew
 from claimtrail.operators.cohort import numbered, patient_ids
 from claimtrail.operators.comorbidity import further_diagnoses
@@ -53,6 +54,7 @@ def facts(spark):
     [
         "uncoded_metastasis_score",
         "patient_segments",
+        "matched_controls",
     ],
 )
 def test_more_lines_are_joined_in_more_tasks(spark, even, small_tasks, monkeypatch, name):
@@ -96,3 +98,22 @@ def test_further_diagnoses_are_gathered_per_patient(spark, even, capsys):
     diagnoses = further_diagnoses(medical.union(medical), numbered(patient_ids(medical)))
     assert shuffle_keys(physical_plan(diagnoses, capsys)) == {("patient_no",)}
     assert_rows(diagnoses.select("code"), [("C787",)] * 800)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "matched_controls",
+    ],
+)
+def test_features_are_gathered_per_patient(spark, even, monkeypatch, capsys, job):
+    class Described(Exception):
+        """Ends the job once its patients have their features."""
+
+    def stop(described):
+        raise Described(described)
+
+    monkeypatch.setattr(features, "materialize", stop)
+    with pytest.raises(Described) as stopped:
+        JOBS[job](spark, even)
+    assert shuffle_keys(physical_plan(stopped.value.args[0], capsys)) == {("patient_no",)}
