@@ -55,6 +55,7 @@ def facts(spark):
         "uncoded_metastasis_score",
         "patient_segments",
         "matched_controls",
+        "progression_risk",
     ],
 )
 def test_more_lines_are_joined_in_more_tasks(spark, even, small_tasks, monkeypatch, name):
@@ -104,6 +105,7 @@ def test_further_diagnoses_are_gathered_per_patient(spark, even, capsys):
     "job",
     [
         "matched_controls",
+        "progression_risk",
     ],
 )
 def test_features_are_gathered_per_patient(spark, even, monkeypatch, capsys, job):
