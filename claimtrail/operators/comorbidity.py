@@ -28,9 +28,9 @@ def diagnoses_before_index(medical: DataFrame, cohort: DataFrame, months: int =
         .select("patient_no", F.explode(F.array(*DIAGNOSIS_COLUMNS)).alias("diagnosis_code"))
     )
     return (
-        known(mentions, "diagnosis_code")
+        _once_per_patient(known(mentions, "diagnosis_code"), "diagnosis_code")
         .groupBy("diagnosis_code")
-        .agg(F.count_distinct("patient_no").alias("num_of_patients"))
+        .agg(F.count("*").alias("num_of_patients"))
         .withColumn("share", F.col("num_of_patients") / indexed.count)
     )
 

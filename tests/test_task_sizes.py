@@ -56,6 +56,7 @@ def facts(spark):
         "patient_segments",
         "matched_controls",
         "progression_risk",
+        "co_diagnoses_lookback",
     ],
 )
 def test_more_lines_are_joined_in_more_tasks(spark, even, small_tasks, monkeypatch, name):
@@ -119,3 +120,8 @@ def test_features_are_gathered_per_patient(spark, even, monkeypatch, capsys, job
     with pytest.raises(Described) as stopped:
         JOBS[job](spark, even)
     assert shuffle_keys(physical_plan(stopped.value.args[0], capsys)) == {("patient_no",)}
+
+
+def test_earlier_diagnoses_are_gathered_per_patient(spark, even, capsys):
+    plan = physical_plan(JOBS["co_diagnoses_lookback"](spark, even), capsys)
+    assert shuffle_keys(plan) == {("patient_no",), ("diagnosis_code",)}
