@@ -22,11 +22,17 @@ def onsets_around_starts(medical: DataFrame, fills: DataFrame, days: int = 180)
         fills.groupBy("patient_id", "therapy")
         .agg(F.min("fill_date").alias("start"))
         .groupBy("patient_id")
-        .agg(F.collect_list(F.struct("therapy", "start")).alias("starts"))
+        .agg(
+            F.collect_list(F.struct("therapy", "start")).alias("starts"),
+            F.max("start").alias("last_start"),
+        )
     )
+    # A later line is near no start, and can't move an onset that is.
+    in_time = F.datediff("service_from_date", "last_start") <= days
     gap = F.datediff("onset", "start")
     return (
         treated.join(known(medical, "service_from_date"))
+        .where(in_time)
         .withColumn("diagnosis_code", F.explode(F.array(*DIAGNOSIS_COLUMNS)))
         .where(F.col("diagnosis_code") != "")
         .groupBy("patient_no", "diagnosis_code")

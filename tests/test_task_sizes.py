@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimtrail.models import features
-from claimtrail.operators import skew
+from claimtrail.operators import signals, skew
 from claimtrail.operators.cohort import numbered, patient_ids
 from claimtrail.operators.comorbidity import further_diagnoses
 from claimtrail.plans.catalogue import JOBS
@@ -57,6 +57,7 @@ def facts(spark):
         "matched_controls",
         "progression_risk",
         "co_diagnoses_lookback",
+        "therapy_diagnosis_signals",
     ],
 )
 def test_more_lines_are_joined_in_more_tasks(spark, even, small_tasks, monkeypatch, name):
@@ -125,3 +126,14 @@ def test_features_are_gathered_per_patient(spark, even, monkeypatch, capsys, job
 def test_earlier_diagnoses_are_gathered_per_patient(spark, even, capsys):
     plan = physical_plan(JOBS["co_diagnoses_lookback"](spark, even), capsys)
     assert shuffle_keys(plan) == {("patient_no",), ("diagnosis_code",)}
+
+
+def test_onsets_are_held_only_until_the_last_window_closes(spark, tmp_path, capsys):
+    visits = [visit("P", 480, second="R51"), visit("P", 481, second="R52")]
+    study = Study(spark, write_folder(tmp_path, mx_claims=visits, rx_claims=[fill("P", 0)]))
+    first = study.fills().select("patient_id", F.lit("FIRST").alias("therapy"), "fill_date")
+    last = first.select("patient_id", F.lit("LAST"), F.date_add("fill_date", 300))
+
+    pairs = signals.onsets_around_starts(study.medical, first.union(last))
+    assert re.search(r"Join condition: .*service_from_date", physical_plan(pairs, capsys))
+    assert_rows(pairs, [("LAST", "C73", 0, 1), ("LAST", "R51", 0, 1)])
