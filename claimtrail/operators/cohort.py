@@ -51,14 +51,19 @@ def first_dates(lines: DataFrame, date: str = "service_from_date") -> DataFrame:
     return known(lines, "patient_id", date).groupBy("patient_id").agg(F.min(date).alias(date))
 
 
-def lines_on(lines: DataFrame, days: DataFrame) -> DataFrame:
+def lines_on(lines: DataFrame, days: DataFrame | KeySet) -> DataFrame:
     """The lines that fall on one of the distinct (patient, date) rows of ``days``."""
-    return KeySet(days).select(lines)
+    return KeySet.of(days).select(lines)
 
 
-def index_lines(lines: DataFrame, date: str = "service_from_date") -> DataFrame:
-    """All lines on their patient's index date, with ties and repeats kept."""
-    return lines_on(lines, first_dates(lines, date))
+def index_lines(
+    lines: DataFrame, date: str = "service_from_date", first_days: KeySet | None = None
+) -> DataFrame:
+    """All lines on their patient's index date, with ties and repeats kept.
+
+    A caller that has the lines' ``first_dates`` saves a scan by passing them as ``first_days``.
+    """
+    return lines_on(lines, first_days or first_dates(lines, date))
 
 
 def index_day_values(lines: DataFrame, column: str) -> DataFrame:
@@ -75,9 +80,9 @@ def index_day_values(lines: DataFrame, column: str) -> DataFrame:
     return first_seen.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
-def flag_days(lines: DataFrame, days: DataFrame, flag: str) -> DataFrame:
+def flag_days(lines: DataFrame, days: DataFrame | KeySet, flag: str) -> DataFrame:
     """Set ``flag`` to 1 on lines that fall on a (patient, date) row of ``days``, else to 0."""
-    return KeySet(days).flag(lines, flag)
+    return KeySet.of(days).flag(lines, flag)
 
 
 def flag_metastatic(lines: DataFrame, codes: Codes, column: str = "diagnosis_code_2") -> DataFrame:
@@ -85,18 +90,28 @@ def flag_metastatic(lines: DataFrame, codes: Codes, column: str = "diagnosis_cod
     return lines.withColumn("secondary_diagnosis", as_flag(is_listed(column, codes)))
 
 
-def flag_medical(cohort: DataFrame, metastatic_codes: Codes) -> DataFrame:
-    """Add ``first_diagnosis`` (the line is on the index date) and ``secondary_diagnosis``."""
-    flagged = flag_days(cohort, first_dates(cohort), "first_diagnosis")
+def flag_medical(
+    cohort: DataFrame, metastatic_codes: Codes, first_days: KeySet | None = None
+) -> DataFrame:
+    """Add ``first_diagnosis`` (the line is on the index date) and ``secondary_diagnosis``.
+
+    A caller that has the cohort's ``first_dates`` saves a scan by passing them as ``first_days``.
+    """
+    flagged = flag_days(cohort, first_days or first_dates(cohort), "first_diagnosis")
     return flag_metastatic(flagged, metastatic_codes)
 
 
-def flag_pharmacy(pharmacy: DataFrame, cohort: DataFrame, metastatic_codes: Codes) -> DataFrame:
+def flag_pharmacy(
+    pharmacy: DataFrame, cohort: DataFrame, metastatic_codes: Codes, keep_first_flag: bool = False
+) -> DataFrame:
     """The cohort patients' pharmacy lines with the same two flags.
 
-    Here ``first_diagnosis`` marks the day of a patient's first fill.
+    Here ``first_diagnosis`` marks the day of a patient's first fill. That day doesn't depend on
+    the cohort, so lines that were flagged for a larger one can ``keep_first_flag``.
     """
     patients = KeySet(patient_ids(cohort))
-    first_fills = first_dates(pharmacy, "date_of_service").join(patients.facts, "patient_id")
-    flagged = flag_days(patients.select(pharmacy), first_fills, "first_diagnosis")
-    return flag_metastatic(flagged, metastatic_codes, "diagnosis_code")
+    fills = patients.select(pharmacy)
+    if not keep_first_flag:
+        first_fills = first_dates(pharmacy, "date_of_service").join(patients.facts, "patient_id")
+        fills = flag_days(fills, first_fills, "first_diagnosis")
+    return flag_metastatic(fills, metastatic_codes, "diagnosis_code")

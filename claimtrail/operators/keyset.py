@@ -25,8 +25,12 @@ class KeySet(Lookup):
     Either way, a key with a null in it matches nothing.
     """
 
-    def __init__(self, keys: DataFrame):
-        super().__init__(keys, keys.columns)
+    def __init__(self, keys: DataFrame, stored: bool = False):
+        super().__init__(keys, keys.columns, stored)
+
+    @classmethod
+    def of(cls, keys: "DataFrame | KeySet") -> "KeySet":
+        return keys if isinstance(keys, cls) else cls(keys)
 
     def select(self, lines: DataFrame) -> DataFrame:
         """The lines that have one of the keys."""

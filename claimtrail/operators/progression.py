@@ -43,6 +43,27 @@ def milestones(cohort: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
+def broad_milestones(broad: DataFrame, cohort_codes: Codes) -> DataFrame:
+    """Per patient with a ``broad`` line: ``first_broad_date`` and whether they are ``in_cohort``.
+
+    The other columns are the ``milestones`` of their cohort lines alone, from the same shuffle.
+    """
+    in_cohort = is_listed("diagnosis_code_1", cohort_codes)
+    date = F.col("service_from_date")
+    lines = broad.withColumn("broad_date", date).withColumns(
+        {
+            "in_cohort": in_cohort,
+            "service_from_date": F.when(in_cohort, date),
+            "secondary_diagnosis": F.when(in_cohort, F.col("secondary_diagnosis")),
+        }
+    )
+    return milestones(
+        lines,
+        F.min("broad_date").alias("first_broad_date"),
+        ever(F.col("in_cohort")).alias("in_cohort"),
+    )
+
+
 def smallest_on_index_date(value: Column) -> Column:
     """Aggregate: the smallest non-null value on the group's earliest date, else null."""
     date = F.col("service_from_date")

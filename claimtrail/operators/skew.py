@@ -32,11 +32,15 @@ class Lookup:
     a lookup by patient alone, the lines of hot ids are therefore joined where they are read. If the
     others must be shuffled, each task gets about ``TASK_SETTING`` of them at most, so that more
     lines make more tasks and not larger ones.
+
+    Facts that are just rows and columns of a result that is already ``stored`` are read from there.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str] = ("patient_id",)):
+    def __init__(
+        self, facts: DataFrame, keys: Sequence[str] = ("patient_id",), stored: bool = False
+    ):
         self.keys = list(keys)
-        self.facts = materialize(facts)
+        self.facts = facts if stored else materialize(facts)
 
     @cached_property
     def count(self) -> int:

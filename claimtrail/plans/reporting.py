@@ -106,17 +106,19 @@ def feed_withdrawal(
     repeated withdrawal ends with the same tables and the same list.
     """
     saved = SavedStudy.of(Study(spark, data_dir, codes), workspace)
+    has_earlier_fills = saved.workspace.table("flagged_pharmacy_table").exists()
     tables = saved.build_all()
+    medical, pharmacy = tables["flagged_medical_table"], tables["flagged_pharmacy_table"]
     withdrawn = F.col("vendorname").eqNullSafe(vendor)
     record = saved.workspace.table(f"withdrawal_{hashlib.sha256(vendor.encode()).hexdigest()[:12]}")
     pending = not tables[BASE].where(withdrawn).isEmpty()
     if pending or not record.exists():
-        medical, pharmacy = tables["flagged_medical_table"], tables["flagged_pharmacy_table"]
         affected = deliveries.withdrawal_effects(medical, pharmacy, withdrawn)
         record.save(affected, overwrite=record.exists(), notes={"vendor": vendor})
     if pending:
         saved.workspace.table(BASE).rewrite(lambda lines: lines.where(~withdrawn))
-        saved.build_all()
+        # Fills from an earlier run are flagged anew, as pharmacy claims may have arrived since.
+        saved.build_all(flagged_fills=None if has_earlier_fills else pharmacy)
     return record.read()
 
 

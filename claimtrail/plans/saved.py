@@ -3,21 +3,28 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.functions import Codes
 from claimtrail.operators import cohort, progression
+from claimtrail.operators.keyset import KeySet
 from claimtrail.plans.terms import BASE, Study
 from claimtrail.session import side_by_side
 from claimtrail.sources.tables import StoredTable
-from claimtrail.sources.workspace import Workspace
+from claimtrail.sources.workspace import Workspace, materialize
 
 log = logging.getLogger(__name__)
 
 _FROM_BROAD_LINES = (BASE, "first_diagnosis_table")
+_DERIVED = (
+    "first_diagnosis_table",
+    "flagged_medical_table",
+    "flagged_pharmacy_table",
+    "progression_table",
+)
 
 
 @dataclass(frozen=True)
@@ -53,10 +60,14 @@ class SavedStudy:
             raise ValueError(f"{table.name} was built with other code lists: {table.notes()}")
         return table
 
-    def build_all(self, overwrite: bool = False) -> dict[str, DataFrame]:
+    def build_all(
+        self, overwrite: bool = False, flagged_fills: DataFrame | None = None
+    ) -> dict[str, DataFrame]:
         """All five tables, read by name. Those unfinished or older than the base are built first.
 
-        The raw claims are not touched if nothing has to be built.
+        The raw claims are not touched if nothing has to be built. The base is grouped by patient
+        once, for all four tables that are made from it. If it has only lost lines, the pharmacy
+        table can be cut from ``flagged_fills``, its earlier rows from the same pharmacy claims.
         """
         study, codes = self.study, self.study.codes
         if not set(codes.primary) <= set(codes.broad):
@@ -68,26 +79,46 @@ class SavedStudy:
                 return False
             return bool(table.notes()) or not table.read().isEmpty()
 
+        @cache
+        def is_due(name: str) -> bool:
+            return overwrite or not is_usable(self.workspace.table(name))
+
         def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
             table = self.workspace.table(name)
-            if overwrite or not is_usable(table):
+            if is_due(name):
                 return self.save(name, build(), overwrite or table.exists()).read()
             log.info("Keeping %s from an earlier run", table.name)
             return self.reuse(name, build).read()
 
         base = stored(BASE, study.broad_lines)
         lines, spread = cohort.select_lines(base, codes.primary), study.metastatic_codes
-        patients = progression.milestones(cohort.flag_metastatic(lines, spread))
+        dates = progression.broad_milestones(cohort.flag_metastatic(base, spread), codes.primary)
+        if any(map(is_due, _DERIVED)):
+            dates = materialize(dates)
+        patients = dates.where("in_cohort")
+        is_flagged = flagged_fills is not None
         builds = {
-            "first_diagnosis_table": lambda: cohort.index_lines(base),
-            "flagged_medical_table": lambda: cohort.flag_medical(lines, spread),
-            "flagged_pharmacy_table": lambda: cohort.flag_pharmacy(study.pharmacy, lines, spread),
+            "first_diagnosis_table": lambda: cohort.index_lines(
+                base, first_days=_days(dates, "first_broad_date")
+            ),
+            "flagged_medical_table": lambda: cohort.flag_medical(
+                lines, spread, _days(dates, "index_date")
+            ),
+            "flagged_pharmacy_table": lambda: cohort.flag_pharmacy(
+                flagged_fills if is_flagged else study.pharmacy, patients, spread, is_flagged
+            ),
             "progression_table": lambda: progression.intervals(patients),
         }
         steps = [partial(stored, *build) for build in builds.items()]
         return {BASE: base, **dict(zip(builds, side_by_side(base.sparkSession, *steps)))}
 
 
+def _days(dates: DataFrame, column: str) -> KeySet:
+    """One of the patients' stored ``dates``, as the keys of their medical lines of that day."""
+    day = F.col(column).alias("service_from_date")
+    return KeySet(cohort.known(dates, column).select("patient_id", day), stored=True)
+
+
 def _recorded(codes: Codes) -> list:
     """A list as it is noted with a table: in order or, if it is very long, as size and checksum."""
     if isinstance(codes, DataFrame):
