@@ -23,6 +23,7 @@ INTERVAL_COLUMNS = {
     "month_difference": "decimal(38,2)",
 }
 STAGE_COLUMNS = ("num_cohort", "num_metastatic", "num_later", "num_progressed")
+FLAG_COLUMNS = ("num_first", "num_secondary", "num_both")
 
 
 def milestones(cohort: DataFrame, *extra: Column) -> DataFrame:
@@ -236,16 +237,22 @@ def metastatic_indexed_by(patients: DataFrame, cutoff: datetime.date) -> DataFra
     return patients.where(F.col("metastatic") & in_time).select("patient_id")
 
 
-def count_flags(flagged: DataFrame) -> DataFrame:
-    """Patients with each flag, and with both on one line, in a table flagged by anyone."""
+def flags_seen() -> list[Column]:
+    """Aggregates, named by ``FLAG_COLUMNS``: whether some line has each flag, and both at once."""
     first, secondary = F.col("first_diagnosis") == 1, F.col("secondary_diagnosis") == 1
-    tests = {"num_first": first, "num_secondary": secondary, "num_both": first & secondary}
-    return (
-        known(flagged, "patient_id")
-        .groupBy("patient_id")
-        .agg(*(ever(test).alias(name) for name, test in tests.items()))
-        .agg(*(F.count_if(name).alias(name) for name in tests))
-    )
+    tests = [first, secondary, first & secondary]
+    return [ever(test).alias(name) for name, test in zip(FLAG_COLUMNS, tests)]
+
+
+def count_flags(flagged: DataFrame, per_patient: bool = False) -> DataFrame:
+    """Patients with each flag, and with both on one line, in a table flagged by anyone.
+
+    With ``per_patient``, its lines are already reduced to each known patient's ``flags_seen``.
+    """
+    if not per_patient:
+        marked = flagged.where("first_diagnosis = 1 OR secondary_diagnosis = 1")
+        flagged = known(marked, "patient_id").groupBy("patient_id").agg(*flags_seen())
+    return flagged.agg(*(F.count_if(name).alias(name) for name in FLAG_COLUMNS))
 
 
 def expected_medical_flags(patients: DataFrame) -> DataFrame:

@@ -34,18 +34,22 @@ def daily_therapy(fills: DataFrame) -> DataFrame:
     return fills.groupBy("patient_id", "fill_date").agg(F.min("therapy").alias("therapy"))
 
 
-def count_treated(lines: DataFrame, rows: DataFrame, since_year: int = 2017) -> DataFrame:
+def count_treated(
+    lines: DataFrame, rows: DataFrame, since_year: int = 2017, per_patient: bool = False
+) -> DataFrame:
     """Of the patients with one of ``lines`` since a year, those with one of the therapy ``rows``.
 
     They are counted three ways: with any such row, even one before the diagnosis; with one since
-    the same year; and with one that carries no diagnosis.
+    the same year; and with one that carries no diagnosis. With ``per_patient``, the ``lines`` are
+    already reduced to the last one of each patient.
     """
     tests = {
         f"num_filled_since_{since_year}": in_year_or_later("date_of_service", since_year),
         "num_without_diagnosis": F.isnull("diagnosis_code"),
     }
     treated = rows.groupBy("patient_id").agg(*(ever(t).alias(name) for name, t in tests.items()))
-    candidates = patient_ids(lines.where(in_year_or_later("service_from_date", since_year)))
+    recent = lines.where(in_year_or_later("service_from_date", since_year))
+    candidates = recent.select("patient_id") if per_patient else patient_ids(recent)
     return treated.join(candidates, "patient_id").agg(
         F.count("*").alias("num_of_patients"), *(F.count_if(name).alias(name) for name in tests)
     )

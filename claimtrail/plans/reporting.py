@@ -14,7 +14,7 @@ from claimtrail.plans import audits, diagnoses, funnel, incidence, treatment
 from claimtrail.plans.saved import SavedStudy
 from claimtrail.plans.terms import BASE, TERMS, Study
 from claimtrail.sources.claims import Claims
-from claimtrail.sources.workspace import Workspace
+from claimtrail.sources.workspace import Workspace, materialize
 
 
 def study_report(
@@ -51,19 +51,25 @@ def study_report(
         return row.unpivot([], None, "item", "num_of_patients")
 
     suggestive = broad.where(matches_any("diagnosis_code_2", codes.metastatic_patterns))
-    stages = progression.funnel(progression.milestones(medical))
+    procedures = per_code(first, "procedure_code", year)
+    # A patient's index lines are all of one day, so the years add up with nobody counted twice.
+    all_years = procedures.groupBy("item").agg(F.sum("num_of_patients").alias("num_of_patients"))
+    patients = _medical_facts(medical)
+    stages = progression.funnel(patients)
+    # A patient has a metastatic line since some year exactly if their last one is that recent.
+    last_lines = patients.withColumnRenamed("last_metastatic_date", "service_from_date")
     treated = therapy.count_treated(
-        medical.where("secondary_diagnosis = 1"), therapy.therapy_rows(pharmacy, study.therapies)
+        last_lines, therapy.therapy_rows(pharmacy, study.therapies), per_patient=True
     )
     reports = {
         "yearly_patients": counts.active_patients(select_lines(broad, codes.early)),
         "yearly_new_patients": counts.active_patients(first),
         "yearly_new_patients_by_code": per_code(first, "diagnosis_code_1", year),
-        "index_procedures": per_code(first, "procedure_code"),
-        "index_procedures_by_year": per_code(first, "procedure_code", year),
+        "index_procedures": all_years,
+        "index_procedures_by_year": procedures,
         "metastatic_code_profile": per_code(suggestive, "diagnosis_code_2"),
         "patient_funnel": stages.withColumnRenamed("stage", "item"),
-        "flag_counts_mx": per_column(progression.count_flags(medical)),
+        "flag_counts_mx": per_column(progression.count_flags(patients, per_patient=True)),
         "flag_counts_rx": per_column(progression.count_flags(pharmacy).drop("num_both")),
         "treated_metastatic": per_column(treated),
     }
@@ -72,6 +78,13 @@ def study_report(
     return united.select("report", "year", "item", "num_of_patients")
 
 
+def _medical_facts(medical: DataFrame) -> DataFrame:
+    """All that the report needs of the flagged medical lines, as one stored row per patient."""
+    metastatic_date = F.when(F.col("secondary_diagnosis") == 1, F.col("service_from_date"))
+    last = F.max(metastatic_date).alias("last_metastatic_date")
+    return materialize(progression.milestones(medical, last, *progression.flags_seen()))
+
+
 _PER_COLUMN = "UNPIVOT (num_of_patients FOR item IN (COLUMNS(*)))"
 STUDY_REPORT_SQL = f"""
 SELECT 'yearly_patients' AS report, year, NULL::TEXT AS item, num_of_patients

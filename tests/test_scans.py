@@ -5,12 +5,14 @@ from collections import Counter
 
 import pytest
 
+from claimtrail.operators import progression
+from claimtrail.operators.cohort import known
 from claimtrail.operators.keyset import BROADCAST_SETTING
 from claimtrail.plans import reporting, tables
 from claimtrail.plans.catalogue import statement
 from claimtrail.sources import claims
 from tests.samples import deliver, fill, visit, write_folder
-from tests.support import ask, assert_same, physical_plan, rows
+from tests.support import ask, assert_rows, assert_same, physical_plan, rows
 
 OTHER_VENDORS = "(FROM mx_claims WHERE vendorname IS DISTINCT FROM 'feed_dune')"
 
@@ -115,3 +117,29 @@ def test_a_withdrawal_takes_in_fills_that_came_after_the_study(spark, odd, works
     deliver(odd, "rx_claims", [fill("tied", 1)])
     reporting.feed_withdrawal(spark, odd, workspace=workspace)
     assert_built_without_the_vendor(workspace, odd)
+
+
+def test_the_reports_share_their_scans(spark, odd, workspace, written, capsys):
+    tables.full_study_run(spark, odd, workspace=workspace)
+    written.clear()
+    report = reporting.study_report(spark, odd, workspace=workspace)
+    assert scans([*written, report], capsys)["flagged_medical_table"] == 1
+
+    report.collect()
+    as_run = physical_plan(report, capsys).partition("== Initial Plan ==")[0]
+    assert as_run.count(".first_diagnosis_table") == 3
+
+
+def test_the_report_on_odd_claims_has_the_counts_of_the_single_jobs(spark, odd):
+    assert_same(reporting.study_report(spark, odd), ask(odd, statement("study_report")))
+
+
+def test_flags_count_the_same_from_lines_and_from_patients(spark):
+    flags = [("apart", 1, 0), ("apart", 0, 1), ("both", 1, 1), ("half", None, 1)]
+    flags += [("none", 0, 0), ("invalid", 2, None), (None, 1, 1)]
+    columns = "patient_id string, first_diagnosis int, secondary_diagnosis int"
+    lines = spark.createDataFrame(flags * 2, columns)
+    patients = known(lines, "patient_id").groupBy("patient_id").agg(*progression.flags_seen())
+    assert_rows(progression.count_flags(lines), [(2, 3, 1)])
+    assert_rows(progression.count_flags(patients, per_patient=True), [(2, 3, 1)])
+    assert_rows(progression.count_flags(lines.limit(0)), [(0, 0, 0)])
