Read the first load of stream_cohort_ingest in one pass

Symptom: stream_cohort_ingest cached every batch whole and read it back twice, even for a first load into an empty table.
Evidence: On 2.4 million medical lines the cache took 191 MB. It only served to find which stored months to compare with, and there were none.
Fix: While the table has no partition, send the batch straight into the removal of copies. Later batches are cached and compared as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 756 -> 593 s, shuffle 5.41 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 2.45 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 3368 -> 2824 s, shuffle 33.19 -> 32.50 GB, spill 12.21 -> 0.00 GB, read 37.89 -> 15.69 GB, longest task 57 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 753 -> 614 s, shuffle 5.14 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 2.24 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -101,6 +101,10 @@ class StoredTable:
         """The folder that holds the table's current files."""
         return f"{self.path}/{self._finished()}"
 
+    def has_partitions(self) -> bool:
+        """Whether a partitioned table has any partition yet, judged by its folders' names alone."""
+        return any("=" in name for name in Folder(self.spark, self.location()).names())
+
     def expired(self, keep: int = _VERSIONS_KEPT) -> list[str]:
         """The folders older than the last ``keep`` finished versions, whichever run wrote them.
 

@@ -33,18 +33,27 @@ def received_with(batch: DataFrame) -> Column:
 
 
 def _append_unseen(batch: DataFrame, _batch_id: int, table: StoredTable) -> None:
+    stored = table.read()
+    if not table.has_partitions():
+        # With no stored months to choose from, the batch is read just once and needs no cache.
+        table.append(_unseen(batch, stored))
+        return
     batch.persist()
     try:
-        stored = table.read().where(received_with(batch))
-        unseen = (
-            batch.withColumn("stored", F.lit(False))
-            .unionByName(stored.withColumn("stored", F.lit(True)))
-            .groupBy(*batch.columns)
-            .agg(F.bool_or("stored").alias("stored"))
-            .where(~F.col("stored"))
-            .select(*stored.columns)
-            .hint("rebalance", PARTITION)
-        )
-        table.append(unseen.sortWithinPartitions(PARTITION, "vendor_received_date"))
+        table.append(_unseen(batch, stored.where(received_with(batch))))
     finally:
         batch.unpersist()
+
+
+def _unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The batch's distinct lines that are not ``stored``, arranged by month and day for writing."""
+    return (
+        batch.withColumn("stored", F.lit(False))
+        .unionByName(stored.withColumn("stored", F.lit(True)))
+        .groupBy(*batch.columns)
+        .agg(F.bool_or("stored").alias("stored"))
+        .where(~F.col("stored"))
+        .select(*stored.columns)
+        .hint("rebalance", PARTITION)
+        .sortWithinPartitions(PARTITION, "vendor_received_date")
+    )

@@ -83,6 +83,40 @@ def test_copies_in_a_small_later_file_are_dropped(spark, tmp_path, workspace):
     assert_same(stored, ask(folder, statement("stream_cohort_ingest")))
 
 
+@pytest.mark.parametrize("earlier", [[], [visit("A", 0, "I10")]])
+def test_the_first_lines_are_stored_without_a_cache(
+    spark, tmp_path, workspace, monkeypatch, earlier
+):
+    # Made up for the test: lines without id or dates, and lines that differ only in their nulls.
+    lines = [visit(None, None, diagnosis_array=codes) for codes in (None, [], [None], [""])]
+    lines.append(visit("A", 0, second="C787", vendor_received_date=day(5)))
+    folder = write_folder(tmp_path, mx_claims=earlier)
+    frame, cached = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda batch: cached.append(batch) or persist(batch))
+
+    def ingest():
+        stored = live.stream_cohort_ingest(spark, folder, workspace=workspace)
+        assert_same(stored, ask(folder, statement("stream_cohort_ingest")))
+
+    if earlier:
+        ingest()
+    deliver(folder, "mx_claims", lines * 2)
+    deliver(folder, "mx_claims", lines)
+    ingest()
+    assert not cached
+    deliver(folder, "mx_claims", [*lines, visit("B", None)])
+    ingest()
+
+
+def test_a_replayed_first_batch_doubles_no_line(spark, dirty, workspace, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(StoredTable, "append", then_fail(StoredTable.append))
+        live.stream_cohort_ingest(spark, dirty, workspace=workspace)
+    stored = live.stream_cohort_ingest(spark, dirty, workspace=workspace)
+    assert_same(stored, ask(dirty, statement("stream_cohort_ingest")))
+
+
 def test_a_batch_of_one_day_reads_only_its_own_month(spark, tmp_path, workspace):
     january, march = (visit("A", 0, vendor_received_date=day(when)) for when in (5, 70))
     folder = write_folder(tmp_path, mx_claims=[january, march])
